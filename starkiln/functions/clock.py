@@ -1,7 +1,8 @@
-"""Wall-clock arithmetic and calendar keys.
+"""Wall-clock arithmetic and calendar keys, for timestamps without a time zone.
 
-``unix_timestamp``, ``timestampdiff`` and ``date_trunc`` pass zoneless timestamps through the
-session's time zone, so their results jump at daylight-saving changes. Nothing here does.
+``timestampdiff`` and ``date_trunc`` pass such timestamps through the session's time zone, so their
+results jump at daylight-saving changes. ``to_date`` and ``hour`` build calendar objects for every
+row, which costs more than reading it. The functions here count seconds instead.
 """
 
 from datetime import datetime, timedelta
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 from starkiln.functions.columns import ColumnOrName, as_column
 
 MINUTES_PER_DAY = 1440
+_SECONDS_PER_DAY = 60 * MINUTES_PER_DAY
 
-# Counting from the first day of the calendar keeps counts positive, so cutting them rounds down.
-_ORIGIN = datetime.min
+_EPOCH = datetime(1970, 1, 1)
+_SECONDS_BEFORE_EPOCH = (_EPOCH - datetime.min).days * _SECONDS_PER_DAY
 
 
 def wall_clock(moment: datetime) -> Column:
     """A literal timestamp without a time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -27,16 +29,38 @@ def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("long")
 
 
-def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Unrounded minutes between two timestamps, each first cut to whole seconds."""
-    origin = wall_clock(_ORIGIN)
-    return (elapsed_seconds(origin, end) - elapsed_seconds(origin, start)) / 60
+def epoch_seconds(moment: ColumnOrName) -> Column:
+    """Seconds since 1970 began on the same wall clock, rounded down."""
+    moment = as_column(moment).cast("timestamp_ntz")
+    # unix_timestamp drops the fraction, which before 1970 would round up.
+    earlier = elapsed_seconds(wall_clock(datetime.min), moment) - _SECONDS_BEFORE_EPOCH
+    return F.when(moment >= wall_clock(_EPOCH), F.unix_timestamp(moment)).otherwise(earlier)
 
 
-def next_whole_minute(moment: ColumnOrName, since: ColumnOrName) -> Column:
-    """The first whole minute at or after a timestamp, in minutes since a date's midnight."""
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Seconds between two timestamps, each first cut to its whole second."""
+    return epoch_seconds(end) - epoch_seconds(start)
+
+
+def day_of(moment: ColumnOrName) -> Column:
+    """A timestamp's date."""
+    return F.date_from_unix_date(F.floor(epoch_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+
+
+def minute_of_day(moment: ColumnOrName) -> Column:
+    """Whole minutes since midnight, 0 to 1,439."""
+    return (F.pmod(epoch_seconds(moment), F.lit(_SECONDS_PER_DAY)) / 60).cast("int")
+
+
+def hour_of_day(moment: ColumnOrName) -> Column:
+    """Whole hours since midnight, 0 to 23."""
+    return (minute_of_day(moment) / 60).cast("int")
+
+
+def next_whole_minute(moment: ColumnOrName) -> Column:
+    """The first whole minute at or after a timestamp, in minutes since 1970 began."""
     nudged = as_column(moment) + F.lit(timedelta(minutes=1, microseconds=-1))
-    return F.floor(elapsed_seconds(as_column(since).cast("timestamp_ntz"), nudged) / 60)
+    return F.floor(epoch_seconds(nudged) / 60)
 
 
 def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:
@@ -46,27 +70,22 @@ def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:
 
 def hour_start(moment: ColumnOrName) -> Column:
     """A timestamp cut to its whole hour."""
-    return at_hour(F.to_date(moment), F.hour(moment))
+    return at_hour(wall_clock(_EPOCH), F.floor(epoch_seconds(moment) / 3600))
 
 
 def date_key(day: ColumnOrName) -> Column:
-    """A date or timestamp as the number YYYYMMDD."""
+    """A date as the number YYYYMMDD."""
     return month_key(day).cast("long") * 100 + F.dayofmonth(day)
 
 
-def time_key(moment: ColumnOrName) -> Column:
-    """A timestamp's time of day as the number HHMM."""
-    return F.hour(moment) * 100 + F.minute(moment)
-
-
-def minute_time_key(minute_of_day: ColumnOrName) -> Column:
+def time_key(minutes: ColumnOrName) -> Column:
     """Minutes since midnight as the number HHMM."""
-    minute = as_column(minute_of_day)
-    return (F.floor(minute / 60) * 100 + minute % 60).cast("int")
+    minutes = as_column(minutes)
+    return (F.floor(minutes / 60) * 100 + minutes % 60).cast("int")
 
 
 def month_key(day: ColumnOrName) -> Column:
-    """A date or timestamp as the number YYYYMM."""
+    """A date as the number YYYYMM."""
     return F.year(day) * 100 + F.month(day)
 
 
@@ -76,5 +95,5 @@ def month_number(year: ColumnOrName, month: ColumnOrName) -> Column:
 
 
 def month_number_of(day: ColumnOrName) -> Column:
-    """The ``month_number`` of a date or timestamp."""
+    """The ``month_number`` of a date."""
     return month_number(F.year(day), F.month(day))

@@ -1,8 +1,8 @@
 """Decimal rounding of doubles.
 
 Spark's ``round`` and decimal casts print every double as text and parse it again, which dominates
-the cost of a scan. The functions here give the same results with plain arithmetic, and leave to
-Spark only the values too large for that.
+the cost of a scan. Most amounts have no more places than are wanted, and the functions here spare
+those the detour.
 """
 
 import math
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.columns import ColumnOrName, as_column
 
-# Decimals of up to this many digits survive the trip through a double.
-_DOUBLE_DIGITS = 15
-
 
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -29,16 +26,19 @@ def finite_or_null(value: ColumnOrName) -> Column:
 
 def round_half_up(value: ColumnOrName, places: int = 2) -> Column:
     """Round a double as it is written, halves away from zero: 1.005 gives 1.01."""
-    exact = _last_place_units(value, places) / 10**places
-    return F.when(_has_room(value, places), exact).otherwise(F.round(value, places))
+    value = as_column(value)
+    is_round = F.rint(value * 10**places) / 10**places == value
+    # Adding zero turns minus zero into zero, as rounding does.
+    return F.when(is_round, value + 0.0).otherwise(F.round(value, places))
 
 
 def to_decimal(value: ColumnOrName, precision: int, scale: int) -> Column:
     """A double as a decimal, halves away from zero. NaN, infinite and oversized give null."""
-    target = f"decimal({precision},{scale})"
-    units = _last_place_units(value, scale).cast(f"decimal({_DOUBLE_DIGITS},0)")
-    exact = (units * F.lit(Decimal(1).scaleb(-scale))).try_cast(target)
-    return F.when(_has_room(value, scale), exact).otherwise(as_column(value).try_cast(target))
+    value, target = as_column(value), f"decimal({precision},{scale})"
+    units = F.rint(value * 10**scale)
+    is_short = (units / 10**scale == value) & (F.abs(units) < 2**31)
+    scaled = units.cast("int") * F.lit(Decimal(1).scaleb(-scale))
+    return F.when(is_short, scaled.try_cast(target)).otherwise(value.try_cast(target))
 
 
 def hundredths(value: ColumnOrName) -> Column:
@@ -55,15 +55,3 @@ def divide_half_up(dividend: Column, divisor: Column) -> Column:
     size = 2 * F.abs(dividend.cast("decimal(30,0)")) + divisor
     quotient = F.try_divide(size - F.try_mod(size, 2 * divisor), 2 * divisor).cast("decimal(30,0)")
     return F.when(dividend < 0, -quotient).otherwise(quotient)
-
-
-def _has_room(value: ColumnOrName, places: int) -> Column:
-    return F.abs(value) < 10.0 ** (_DOUBLE_DIGITS - places - 1)
-
-
-def _last_place_units(value: ColumnOrName, places: int) -> Column:
-    # Division is correctly rounded, so `half` is the very double that the written half parses to.
-    size = F.abs(value)
-    below = F.floor(size * 10**places)
-    half = (below + 0.5) / 10**places
-    return F.signum(value).cast("long") * (below + (size >= half).cast("long"))

@@ -46,9 +46,9 @@ def rounded_between(
     return over & under
 
 
-def in_month(moment: ColumnOrName, year: Column | int, month: Column | int) -> Column:
-    """Whether a date or timestamp falls in a year and month."""
-    return (F.year(moment) == year) & (F.month(moment) == month)
+def in_month(day: ColumnOrName, year: Column | int, month: Column | int) -> Column:
+    """Whether a date falls in a year and month."""
+    return (F.year(day) == year) & (F.month(day) == month)
 
 
 def not_among(value: ColumnOrName, accepted: Iterable[object]) -> Column:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.functions.clock import MINUTES_PER_DAY, date_key, minute_time_key
+from starkiln.functions.clock import MINUTES_PER_DAY, date_key, time_key
 from starkiln.functions.labels import bucketize
 from starkiln.sources.literal import literal_table
 
@@ -49,7 +49,7 @@ def dim_time(spark: SparkSession) -> DataFrame:
     """One row per minute of the day, keyed by HHMM, with its rush-hour class."""
     hour, minute = F.floor(F.col("id") / 60).cast("int"), (F.col("id") % 60).cast("int")
     return spark.range(0, MINUTES_PER_DAY, numPartitions=1).select(
-        minute_time_key("id").alias("time_key"),
+        time_key("id").alias("time_key"),
         F.format_string("%02d:%02d:00", hour, minute).alias("full_time"),
         hour.alias("hour"),
         minute.alias("minute"),

@@ -8,9 +8,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.functions.clock import minutes_between
+from starkiln.functions.clock import day_of, seconds_between
 from starkiln.functions.labels import all_labels, first_label
-from starkiln.functions.numbers import divide_half_up, round_half_up
+from starkiln.functions.numbers import divide_half_up, hundredths, round_half_up
 from starkiln.functions.predicates import all_of, fails
 
 Rules = Mapping[str, Column]
@@ -28,13 +28,15 @@ def round_measures(rows: DataFrame, columns: Iterable[str], places: int = 2) ->
 
 def derive_date_parts(rows: DataFrame, moment: str, prefix: str) -> DataFrame:
     """Add ``<prefix>_date``, ``<prefix>_year`` and ``<prefix>_month`` from a timestamp."""
-    parts = {"date": F.to_date, "year": F.year, "month": F.month}
-    return rows.withColumns({f"{prefix}_{part}": take(moment) for part, take in parts.items()})
+    day = f"{prefix}_date"
+    dated = rows.withColumn(day, day_of(moment))
+    return dated.withColumns({f"{prefix}_year": F.year(day), f"{prefix}_month": F.month(day)})
 
 
 def derive_duration(rows: DataFrame, start: str, end: str, name: str) -> DataFrame:
     """Add the minutes between two timestamps, each cut to whole seconds, to two places."""
-    return round_measures(rows.withColumn(name, minutes_between(start, end)), [name])
+    # Sixtieths never end in half a hundredth, so there is no tie to break.
+    return rows.withColumn(name, hundredths(seconds_between(start, end) / 60) / 100)
 
 
 def accepted_rows(rows: DataFrame, rules: Rules) -> DataFrame:

@@ -5,23 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.functions.columns import ColumnOrName
+from starkiln.operators.ranking import top_per_group
 from starkiln.session import shuffle_partitions
 
 COPIES_PER_TASK = 50_000
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep each key's whole row that is highest in ``order_by``. Null is lowest.
 
-    This is an aggregate rather than a window, so each task passes on one row per key however
-    many it reads. Select the columns you need first: Spark cannot prune them afterwards.
+    Each task passes on one row per key, however many it reads.
     """
-    others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
+    highest_first = [F.desc_nulls_last(name) for name in order_by]
+    return top_per_group(rows, keys, highest_first, 1, "_place").drop("_place")
 
 
 def expand_copies(rows: DataFrame, copies: str, copy_no: str = "copy_no") -> DataFrame:

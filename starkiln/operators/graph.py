@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starkiln.operators.joins import lookup_join, stack
+from starkiln.session import shuffle_partitions
 from starkiln.sources.scratch import materialize
 
 _RANK_STEPS_PER_PASS = 6
 
+_LEG_BITS = 20
+_MAX_LEGS = 1 << _LEG_BITS
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the lowest node of its component, ``root``. Roots get no row.
@@ -77,36 +81,34 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
 
     Edges have a positive whole-number ``cost``. Each pass doubles the length of the chains that
     are covered. A best chain of more than n legs begins with a best chain of exactly n, so only
-    those are extended.
+    those are extended. The result has a row per pair of nodes, so the nodes must be a lookup's.
     """
+    # A length holds the cost above the legs: lengths add, and the lowest is the best chain.
+    length, legs = F.col("length"), F.col("length") % _MAX_LEGS
 
     def best(paths: DataFrame) -> DataFrame:
-        cheapest = F.min(F.struct("cost", "legs")).alias("_best")
         distinct_ends = paths.where(F.col("source") != F.col("target"))
-        grouped = distinct_ends.groupBy("source", "target").agg(cheapest)
-        return grouped.select("source", "target", "_best.*")
+        return distinct_ends.groupBy("source", "target").agg(F.min(length).alias("length"))
 
-    paths, legs = best(edges.select("source", "target", "cost", F.lit(1).alias("legs"))), 1
+    paths, covered = best(edges.withColumn("length", F.col("cost").cast("long") * _MAX_LEGS + 1)), 1
+    tasks = shuffle_partitions(edges.sparkSession)
     while True:
         longest = Observation()
-        paths = materialize(paths.observe(longest, F.max("legs").alias("legs")))
-        if longest.get["legs"] != legs:
-            return paths
-        heads = paths.where(F.col("legs") == legs).select(
-            "source", F.col("target").alias("_via"), F.col("cost").alias("_head_cost")
-        )
-        extended = heads.join(paths.withColumnRenamed("source", "_via"), "_via").select(
-            "source",
-            "target",
-            (F.col("_head_cost") + F.col("cost")).alias("cost"),
-            (F.col("legs") + legs).alias("legs"),
+        paths = materialize(paths.observe(longest, F.max(legs).alias("legs")))
+        if longest.get["legs"] != covered:
+            cost = F.shiftright(length, _LEG_BITS).alias("cost")
+            return paths.select("source", "target", cost, legs.cast("int").alias("legs"))
+        heads = paths.where(legs == covered).toDF("source", "_via", "_head")
+        chains = heads.repartition(tasks, "source").join(
+            paths.withColumnRenamed("source", "_via"), "_via"
         )
-        paths, legs = best(stack([paths, extended])), 2 * legs
+        extended = chains.withColumn("length", F.col("_head") + length)
+        paths, covered = best(stack([paths, extended])), 2 * covered
 
 
 def _carried(scores: DataFrame, moves: DataFrame) -> DataFrame:
     moving = moves.join(scores.withColumnRenamed("node", "source"), "source")
-    return moving.select(F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("score"))
+    return moving.select("target", F.col("score") * F.col("chance")).toDF("node", "score")
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.functions.predicates import all_of
 from starkiln.session import shuffle_partitions
 from starkiln.sources.sizes import fits_broadcast
 
@@ -55,13 +56,24 @@ def role_playing_join(
     return joined
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that have one of the keys or, with "left_anti", none. Null is a key like any other.
+
+    No key is salted here, so reduce the rows to a few per key first.
+    """
+    wanted = keys.toDF(*(f"_key_{name}" for name in keys.columns))
+    same = all_of(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns)
+    return rows.join(wanted, same, how)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matching columns by name. Absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows.sparkSession)))
+    tasks = shuffle_partitions(rows.sparkSession)
+    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(tasks))
     counts = rows.groupBy(F.struct(*keys).alias("_hot_key")).agg(
         F.count("*").alias("_rows"), salts.cast("int").alias("_salts")
     )

@@ -5,12 +5,10 @@ import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starkiln.functions.predicates import all_of
 from starkiln.operators.zorder import cluster_zorder
 from starkiln.session import run_together
 from starkiln.sources.files import MIB, data_files
@@ -118,7 +116,7 @@ def first_retained_version(
     table: VersionedTable, as_of: datetime, retention: timedelta = RETENTION
 ) -> int:
     """The oldest version that is current, or was superseded no longer than ``retention`` ago."""
-    return sum(later.committed_at < as_of - retention for _, later in pairwise(table.versions()))
+    return sum(as_of - later.committed_at > retention for later in table.versions()[1:])
 
 
 def stale_files(
@@ -139,7 +137,7 @@ def stale_files(
         .agg(F.max("version").alias("version"))
     )
     superseded = F.col("version") < first_retained_version(table, as_of, retention)
-    abandoned = F.col("modified_at") < as_of - retention
+    abandoned = as_of.timestamp() - F.unix_seconds("modified_at") > retention.total_seconds()
     return files.where(F.coalesce(superseded, abandoned)).select("version", "path", "bytes")
 
 

@@ -72,16 +72,25 @@ def build_versions(daily: DataFrame, dimension: Dimension, day: str) -> DataFram
     )
 
 
-def scd2_apply(history: DataFrame, daily: DataFrame, dimension: Dimension, day: str) -> DataFrame:
-    """The whole type 2 dimension after any number of daily batches, computed in one pass.
+def scd2_apply(
+    history: DataFrame,
+    daily: DataFrame,
+    dimension: Dimension,
+    day: str,
+    last_key: Column | None = None,
+) -> DataFrame:
+    """A type 2 dimension after any number of daily batches, computed in one pass.
 
     The result equals that of merging the days one by one. Nothing is deleted, and a change in an
-    untracked attribute alone does nothing.
+    untracked attribute alone does nothing. ``history`` may be just a part that holds the staged
+    members' current rows; ``last_key`` is then the highest surrogate key of the whole.
     """
+    if last_key is None:
+        last_key = highest_key(history, "surrogate_key")
     staged = daily.select(dimension.key, *dimension.attributes, F.col(day).alias("start_date"))
     versions = materialize(build_versions(staged, dimension, "start_date"))
     closed = scd2_close(history, versions, dimension)
-    return stack([closed, scd2_new_versions(history, versions, dimension)])
+    return stack([closed, scd2_new_versions(history, versions, dimension, last_key)])
 
 
 def scd2_close(history: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
@@ -102,10 +111,12 @@ def scd2_close(history: DataFrame, versions: DataFrame, dimension: Dimension) ->
     return stack([history.where(~F.col("is_current")), current.drop("_first")])
 
 
-def scd2_new_versions(history: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
+def scd2_new_versions(
+    history: DataFrame, versions: DataFrame, dimension: Dimension, last_key: Column
+) -> DataFrame:
     """The staged versions under fresh keys, less those that only continue a current row.
 
-    Keys follow the highest stored one without gaps, in order of start date and business key.
+    Keys follow ``last_key`` without gaps, in order of start date and business key.
     """
     is_first = F.col("start_date") == F.min("start_date").over(Window.partitionBy(dimension.key))
     member_state = F.struct(dimension.key, *dimension.tracked)
@@ -114,7 +125,7 @@ def scd2_new_versions(history: DataFrame, versions: DataFrame, dimension: Dimens
         current, (member_state == F.col("_current")) & F.col("_is_first"), "left_anti"
     )
     numbered = number_rows(fresh.drop("_is_first"), ["start_date", dimension.key], "surrogate_key")
-    new_key = F.col("surrogate_key") + highest_key(history, "surrogate_key")
+    new_key = F.col("surrogate_key") + last_key
     return numbered.withColumns({"surrogate_key": new_key, CHANGE: F.lit(INSERTED)})
 
 
@@ -125,7 +136,9 @@ def classify_changes(history: DataFrame, staged: DataFrame, dimension: Dimension
     'name_only' (only untracked attributes differ) or 'unchanged'.
     """
     values = F.struct(*dimension.attributes)
-    incoming = staged.select(dimension.key, dimension.state.alias("_state"), values.alias("_values"))
+    incoming = staged.select(
+        dimension.key, dimension.state.alias("_state"), values.alias("_values")
+    )
     current = F.col("is_current")
     standing = (
         lookup_join(history, incoming, dimension.key, "inner")

@@ -16,6 +16,7 @@ from starkiln.functions.predicates import differs
 from starkiln.operators.changes import update_where
 from starkiln.operators.dedupe import latest_per_key
 from starkiln.operators.joins import lookup_join
+from starkiln.operators.periods import covering_periods
 from starkiln.operators.scd import OPEN_END, Dimension
 from starkiln.sources.scratch import materialize
 
@@ -98,47 +99,17 @@ def point_in_time_join(
     """Add to each fact the ``columns`` of the version that was valid on its day.
 
     Of several versions the latest start counts, then the highest surrogate key; ``matches`` is
-    their number. Facts and versions are never paired: the question is answered once per member
-    and day, against one row per member and day.
+    their number. The question is answered once per member and day, however many facts ask it.
     """
-    payload = F.max_by(F.struct(*columns), "surrogate_key").alias("_version")
-    periods = materialize(
-        history.where(F.col("start_date") < F.col("end_date"))
-        .groupBy(key, F.col("start_date").alias("_start"), F.col("end_date").alias("_end"))
-        .agg(F.count("*").alias("_versions"), F.max("surrogate_key").alias("_rank"), payload)
-    )
-    opening = F.struct(F.col("_start").alias("_on"), F.lit(1).alias("_sign"))
-    closing = F.struct(F.col("_end").alias("_on"), F.lit(-1).alias("_sign"))
-    events = (
-        periods.select("*", F.inline(F.array(opening, closing)))
-        .groupBy(key, "_on")
-        .agg(
-            F.sum(F.col("_sign") * F.col("_versions")).alias("_net"),
-            F.max("_end").alias("_reach"),
-        )
-    )
-    winning_starts = (
-        facts.select(key, day)
-        .distinct()
-        .join(events, key)
-        .where(F.col("_on") <= F.col(day))
-        .groupBy(key, day)
-        .agg(
-            F.sum("_net").alias("matches"),
-            F.max(F.when(F.col("_reach") > F.col(day), F.col("_on"))).alias("_start"),
-        )
-    )
-    answers = (
-        winning_starts.join(periods, [key, "_start"])
-        .where(F.col("_end") > F.col(day))
-        .groupBy(key, "_start", day, "matches")
-        .agg(F.max_by("_version", "_rank").alias("_version"))
-        .select(key, day, "_version.*", "matches")
-    )
+    version = F.struct("start_date", "surrogate_key", F.struct(*columns).alias("values"))
+    found = covering_periods(facts, day, history, key, ("start_date", "end_date"), version)
+    answers = found.select(key, day, "best.values.*", "matches")
     return lookup_join(facts, materialize(answers), [key, day]).fillna({"matches": 0})
 
 
-def month_end_counts(history: DataFrame, dimension: Dimension, first: date, last: date) -> DataFrame:
+def month_end_counts(
+    history: DataFrame, dimension: Dimension, first: date, last: date
+) -> DataFrame:
     """Count members by tracked attributes at the end of each month from ``first`` to ``last``.
 
     ``members`` counts each once, under its valid version with the latest start and then the
@@ -169,11 +140,12 @@ def month_end_counts(history: DataFrame, dimension: Dimension, first: date, last
 
     bit = F.col("_bit")
     months_after_first = F.col("_span") + bit - 1
+    month_end = F.last_day(F.add_months(F.lit(first), months_after_first))
     newly = 1 - F.bit_get("_held", bit - 1)
     return (
         stays.withColumn("_bit", F.explode(F.sequence(F.lit(1), F.lit(_MONTHS_PER_SPAN))))
         .where((F.bit_get("_held", bit) == 1) & (months_after_first < months))
-        .groupBy(F.last_day(F.add_months(F.lit(first), months_after_first)).alias("month_end"), *tracked)
+        .groupBy(month_end.alias("month_end"), *tracked)
         .agg(F.sum("_members").alias("members"), F.sum(F.col("_members") * newly).alias("arrivals"))
     )
 

@@ -9,11 +9,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starkiln.functions.predicates import all_of, differs
+from starkiln.functions.predicates import differs
 from starkiln.operators.changes import match_source, require_unique, update_where, upsert
 from starkiln.operators.dedupe import latest_per_key
-from starkiln.operators.joins import stack
-from starkiln.sources.versioned import CHANGE, INSERTED, Slice, Version, VersionedTable
+from starkiln.operators.joins import filter_by_keys, stack
+from starkiln.sources.sizes import fits_broadcast
+from starkiln.sources.versioned import CHANGE, FILE, INSERTED, Slice, Version, VersionedTable
 
 _APPLIED = "applied_batches"
 
@@ -49,7 +50,7 @@ def merge_update(
     source that holds a key twice is refused.
     """
     require_unique(source, key)
-    part = _slice_with_keys(table, source.select(key))
+    part = slice_with_keys(table, source.select(key))
     seen = Observation()
     matched = F.isnotnull("source")
     incoming = {name: F.col("source")[name].alias(name) for name in (*columns, *stamps)}
@@ -68,7 +69,7 @@ def upsert_batches(table: VersionedTable, batches: DataFrame, key: str, batch_no
     """
     for number in pending_batches(table, batch_ids(batches, batch_no)):
         batch = batches.where(F.col(batch_no) == number).drop(batch_no).dropDuplicates([key])
-        part = _slice_with_keys(table, batch.select(key))
+        part = slice_with_keys(table, batch.select(key))
         rows = upsert(part.rows, batch, key, number)
         table.rewrite(part, rows, "upsert", progress_after(table, [number]))
 
@@ -81,21 +82,38 @@ def deduplicate_table(
     return table.rewrite(part, latest_per_key(part.rows, keys, order_by), "deduplicate")
 
 
-def revise_keys(
-    table: VersionedTable,
-    keys: DataFrame,
-    revise: Callable[[DataFrame], DataFrame],
-    progress: Mapping[str, Any] | None = None,
+def replace_keys(table: VersionedTable, keys: DataFrame, rows: DataFrame) -> Version:
+    """Remove all stored rows of the given distinct keys, and add ``rows`` in their place."""
+    part = slice_with_keys(table, keys)
+    others = filter_by_keys(part.rows, keys, "left_anti")
+    return table.rewrite(part, stack([others, rows.withColumn(CHANGE, F.lit(INSERTED))]), "replace")
+
+
+def absorb(
+    table: VersionedTable, batch: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]
 ) -> Version:
-    """Replace all rows of the given distinct keys by what ``revise`` makes of them.
+    """Store what ``reduce`` leaves of a batch together with the stored rows of its keys.
+
+    ``reduce`` sees their neighbours in the same files too, and must leave reduced rows alone.
+    """
+    part = slice_with_keys(table, batch.select(key).distinct())
+    together = part.rows.unionByName(batch.select(part.rows.columns))
+    return table.rewrite(part, reduce(together), "merge")
+
+
+def append_unseen(table: VersionedTable, batch: DataFrame) -> Version:
+    """Append, once each, the rows of a batch that the table does not hold yet.
 
-    Null is a key like any other. ``revise`` may return more rows than it gets, or none.
+    Only the partitions that the batch belongs to are read. Their values must not be null.
     """
-    part = _slice_with_keys(table, keys)
-    revised = revise(_filter_by_keys(part.rows, keys, "left_semi"))
-    others = _filter_by_keys(part.rows, keys, "left_anti")
-    rows = stack([others, revised.withColumn(CHANGE, F.lit(INSERTED))])
-    return table.rewrite(part, rows, "revise", progress)
+    stored = table.read()
+    for name in table.version().partition_by:
+        stored = stored.where(F.col(name).isin(batch_ids(batch, name)))
+    if fits_broadcast(batch):
+        stored = filter_by_keys(stored, F.broadcast(batch.distinct()))
+    sightings = stack([batch, stored.withColumn("_stored", F.lit(True))])
+    rows = sightings.groupBy(*batch.columns).agg(F.count("_stored").alias("_stored"))
+    return table.append(rows.where(F.col("_stored") == 0).drop("_stored"))
 
 
 def batch_ids(batches: DataFrame, column: Column | str) -> list:
@@ -123,11 +141,10 @@ def progress_after(table: VersionedTable, batches: Sequence[int | str]) -> dict[
     return {**current.progress, _APPLIED: [*applied_batches(current), *batches]}
 
 
-def _slice_with_keys(table: VersionedTable, keys: DataFrame) -> Slice:
-    return table.slice(lambda rows: _filter_by_keys(rows, keys, "left_semi"))
+def slice_with_keys(table: VersionedTable, keys: DataFrame, among: Column | str = "true") -> Slice:
+    """The files in which a row that passes ``among`` has one of the given distinct keys."""
 
+    def pick(rows: DataFrame) -> DataFrame:
+        return filter_by_keys(rows.where(among).select(*keys.columns, FILE).distinct(), keys)
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    wanted = keys.toDF(*(f"_key_{name}" for name in keys.columns))
-    same = all_of(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns)
-    return rows.join(wanted, same, how)
+    return table.slice(pick)

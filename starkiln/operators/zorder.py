@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starkiln.functions.columns import constant_array
+from starkiln.session import split_codegen
 
 _MIN_RANK_BITS, _MAX_RANK_BITS = 8, 14
 _CURVE_BITS = 62
@@ -47,10 +48,10 @@ def cluster_zorder(
 
 def interleave_bits(columns: Sequence[str], bits: int) -> Column:
     """Weave the low bits of whole numbers into one. The first column gives the highest bit."""
+    gap = "0" * (len(columns) - 1)
+    spaced = constant_array([int(gap.join(f"{n:b}"), 2) for n in range(1 << bits)], "bigint")
     return sum(
-        F.shiftleft(F.bit_get(name, F.lit(bit)).cast("long"), bit * len(columns) + lane)
-        for lane, name in enumerate(reversed(columns))
-        for bit in range(bits)
+        F.shiftleft(F.get(spaced, name), lane) for lane, name in enumerate(reversed(columns))
     )
 
 
@@ -76,7 +77,7 @@ def _quantile_cuts(rows: DataFrame, columns: Sequence[str], bits: int) -> list[C
 
 def _with_rank(rows: DataFrame, column: str, rank: str, cuts: Column, bits: int) -> DataFrame:
     """Count the cuts below each value by binary search, one bit at a time. Null has rank 0."""
-    rows = rows.withColumn(rank, F.lit(0))
+    rows = split_codegen(rows).withColumn(rank, F.lit(0))
     for step in (1 << bit for bit in reversed(range(bits))):
         beyond = F.get(cuts, F.col(rank) + (step - 1)) < F.col(column)
         rows = rows.withColumn(rank, F.col(rank) + F.when(beyond, step).otherwise(0))

@@ -1,12 +1,13 @@
 """Applying staged customer records to dimensions of types 1, 2 and 3."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.operators.dedupe import latest_per_key
 from starkiln.operators.joins import stack
+from starkiln.operators.keys import highest_key
 from starkiln.operators.maintenance import zorder
 from starkiln.operators.scd import (
     Dimension,
@@ -18,10 +19,15 @@ from starkiln.operators.scd import (
     scd3_start,
 )
 from starkiln.operators.scd_history import current_members
-from starkiln.operators.table_writes import batch_ids, pending_batches, progress_after
+from starkiln.operators.table_writes import (
+    batch_ids,
+    pending_batches,
+    progress_after,
+    slice_with_keys,
+)
 from starkiln.sources.catalog import Database
 from starkiln.sources.inputs import read_input
-from starkiln.sources.versioned import CHANGE, Version, VersionedTable
+from starkiln.sources.versioned import CHANGE, Slice, Version, VersionedTable
 
 CUSTOMER = Dimension(
     key="customer_id",
@@ -53,18 +59,17 @@ def merge_staging(dimension: VersionedTable, staging: DataFrame) -> Version:
     """
     merged_on = staging.agg(F.max("batch_date")).scalar()
     batch = latest_records(staging).withColumn("batch_date", merged_on)
-    stored = dimension.slice()
-    return dimension.rewrite(stored, scd2_apply(stored.rows, batch, CUSTOMER, "batch_date"), "merge")
+    return dimension.rewrite(*_merge_type2(dimension, batch), "merge")
 
 
 def catch_up_type2(dimension: VersionedTable, staging: DataFrame) -> None:
     """Apply the daily batches that a type 2 dimension lacks, each change as its own version."""
-    _catch_up(dimension, staging, scd2_apply)
+    _catch_up(dimension, staging, _merge_type2)
 
 
 def catch_up_type3(dimension: VersionedTable, staging: DataFrame) -> None:
     """Apply the daily batches that a type 3 dimension lacks."""
-    _catch_up(dimension, staging, scd3_apply)
+    _catch_up(dimension, staging, _merge_type3)
 
 
 def overwrite_customers(dimension: VersionedTable, staging: DataFrame) -> Version:
@@ -142,10 +147,10 @@ def staging_change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a merge: is each staged customer new, returning, changed or unchanged?"""
     staging = read_input(spark, data_dir, "customer_staging")
     history = read_input(spark, data_dir, "customer_history")
-    records = staging.groupBy(CUSTOMER.key).agg(F.count_distinct("change_id").alias("staged_records"))
+    records = F.count_distinct("change_id").alias("staged_records")
     return (
         classify_changes(history, latest_records(staging), CUSTOMER)
-        .join(records, CUSTOMER.key)
+        .join(staging.groupBy(CUSTOMER.key).agg(records), CUSTOMER.key)
         .select(CUSTOMER.key, "change_id", "change_class", "rows_to_close", "staged_records")
     )
 
@@ -158,17 +163,31 @@ def stored_history(spark: SparkSession, data_dir: str) -> VersionedTable:
 
 
 def _last_arrivals(staging: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return latest_per_key(staging.select(CUSTOMER.key, *CUSTOMER.attributes, *_ARRIVAL), keys, _ARRIVAL)
+    records = staging.select(CUSTOMER.key, *CUSTOMER.attributes, *_ARRIVAL)
+    return latest_per_key(records, keys, _ARRIVAL)
+
+
+def _merge_type2(dimension: VersionedTable, daily: DataFrame) -> tuple[Slice, DataFrame]:
+    part = slice_with_keys(dimension, daily.select(CUSTOMER.key).distinct(), among="is_current")
+    last_key = highest_key(dimension.read(), "surrogate_key")
+    return part, scd2_apply(part.rows, daily, CUSTOMER, "batch_date", last_key)
+
+
+def _merge_type3(dimension: VersionedTable, daily: DataFrame) -> tuple[Slice, DataFrame]:
+    part = slice_with_keys(dimension, daily.select(CUSTOMER.key).distinct())
+    return part, scd3_apply(part.rows, daily, CUSTOMER, "batch_date")
 
 
-def _catch_up(dimension: VersionedTable, staging: DataFrame, apply) -> None:
-    """All pending days go into one version, so the dimension is rewritten once, not once a day."""
+def _catch_up(
+    dimension: VersionedTable,
+    staging: DataFrame,
+    merge: Callable[[VersionedTable, DataFrame], tuple[Slice, DataFrame]],
+) -> None:
+    """All pending days go into one version, so a file is rewritten once, not once a day."""
     day = F.col("batch_date").cast("string")
     if pending := pending_batches(dimension, batch_ids(staging, day)):
-        stored = dimension.slice()
-        daily = daily_records(staging.where(day.isin(pending)))
-        rows = apply(stored.rows, daily, CUSTOMER, "batch_date")
-        dimension.rewrite(stored, rows, "merge", progress_after(dimension, pending))
+        part, rows = merge(dimension, daily_records(staging.where(day.isin(pending))))
+        dimension.rewrite(part, rows, "merge", progress_after(dimension, pending))
 
 
 def _current_customers(spark: SparkSession, data_dir: str) -> DataFrame:

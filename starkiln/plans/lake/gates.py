@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.functions.clock import day_of
 from starkiln.functions.predicates import not_among
 from starkiln.operators.joins import stack
 from starkiln.operators.quality import (
@@ -46,14 +47,15 @@ def silver_gate(
     Trips count under their delivery if they still carry it, else under their partition. Either
     way, the year and month checks look at the pickup time itself.
     """
+    day = day_of("pickup_datetime")
     checks = [
         check_min_rows("row_count", limits.row_floor),
         check_positive("fare", "fare_amount"),
         check_positive("distance", "trip_distance"),
         check_positive("passengers", "passenger_count"),
         check_not_null("null_passengers", "passenger_count"),
-        check_equals("year", F.year("pickup_datetime"), F.col("file_year")),
-        check_equals("month", F.month("pickup_datetime"), F.col("file_month")),
+        check_equals("year", F.year(day), F.col("file_year")),
+        check_equals("month", F.month(day), F.col("file_month")),
         check_time_order("time_order", "pickup_datetime", "dropoff_datetime"),
         check_positive("duration", "trip_duration_mins"),
     ]

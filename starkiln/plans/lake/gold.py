@@ -15,9 +15,9 @@ from starkiln.operators.joins import role_playing_join
 from starkiln.operators.keys import monthly_surrogate_key
 from starkiln.operators.profile import table_inventory
 from starkiln.plans.lake.silver import PICKUP_MONTH, SILVER_COLUMNS, silver_trips, stored_silver
-from starkiln.session import run_together
+from starkiln.session import run_together, split_codegen
 from starkiln.sources.catalog import Database
-from starkiln.sources.files import exists, write_note
+from starkiln.sources.files import exists, write_note, write_parquet
 from starkiln.sources.inputs import read_input
 from starkiln.sources.monthly import Month, MonthlyTable
 from starkiln.sources.scratch import scratch_folder
@@ -159,12 +159,12 @@ class GoldStar:
     def load(self, silver: DataFrame, zones: DataFrame, months: Iterable[Month] = ()) -> None:
         """Label and key silver rows, and ``store`` them. The trips are not shuffled."""
         key = monthly_surrogate_key(*PICKUP_MONTH).alias(FACT_KEY)
-        self.store(label_trips(silver, zones).select(key, "*"), zones, months)
+        self.store(label_trips(split_codegen(silver), zones).select(key, "*"), zones, months)
 
     def store(self, facts: DataFrame, zones: DataFrame, months: Iterable[Month] = ()) -> None:
         """Replace the facts' months, and all dimensions."""
         writes = [partial(self.fact.replace, facts, months)] + [
-            partial(rows.write.parquet, self.path(name), mode="overwrite")
+            partial(write_parquet, rows, self.path(name), "overwrite")
             for name, rows in build_dimensions(zones).items()
         ]
         run_together(self.spark, writes)

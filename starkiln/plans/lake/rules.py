@@ -7,7 +7,7 @@ therefore run before any rounding or deriving, and most of them inside the Parqu
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starkiln.functions.clock import minutes_between
+from starkiln.functions.clock import day_of, seconds_between
 from starkiln.functions.predicates import in_month, rounded_between
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -20,19 +20,20 @@ MAX_MINUTES = 300
 
 def validity_rules() -> dict[str, Column]:
     """The tests that a trip passes or fails whichever delivery brought it."""
+    minutes = seconds_between(PICKUP, DROPOFF) / 60
     return {
         "fare": rounded_between("fare_amount", above=0),
         "distance": rounded_between("trip_distance", above=0, below=MAX_MILES),
         "passengers": F.col("passenger_count").between(1, MAX_PASSENGERS),
         "total": rounded_between("total_amount", above=0),
         "time_order": F.col(PICKUP) < F.col(DROPOFF),
-        "duration": rounded_between(minutes_between(PICKUP, DROPOFF), above=0, below=MAX_MINUTES),
+        "duration": rounded_between(minutes, above=0, below=MAX_MINUTES),
     }
 
 
 def on_time() -> Column:
     """Whether a trip was picked up in the month of its delivery."""
-    return in_month(PICKUP, F.col("file_year"), F.col("file_month"))
+    return in_month(day_of(PICKUP), F.col("file_year"), F.col("file_month"))
 
 
 def cleaning_rules() -> dict[str, Column]:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.functions.clock import at_hour
+from starkiln.functions.clock import at_hour, hour_of_day
 from starkiln.operators.joins import lookup_join
 from starkiln.operators.kmeans import kmeans
 from starkiln.plans.lake.silver import silver_trips
@@ -38,7 +38,7 @@ def hourly_pickups(silver: DataFrame, zones: DataFrame) -> DataFrame:
     counts = silver.groupBy(
         F.col("pickup_location_id").alias("location_id"),
         "pickup_date",
-        F.hour("pickup_datetime").alias("hour"),
+        hour_of_day("pickup_datetime").alias("hour"),
     ).agg(F.count("*").alias("trips"))
     return lookup_join(counts, zones.select("location_id"), "location_id", "inner")
 

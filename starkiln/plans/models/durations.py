@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.functions.clock import month_number
+from starkiln.functions.clock import hour_of_day, month_number
 from starkiln.operators.joins import lookup_join, stack
 from starkiln.operators.quantiles import MEDIAN, quantiles_of_counts, value_counts
 from starkiln.plans.lake.rules import MAX_MINUTES
@@ -86,7 +86,8 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_features(trips: DataFrame) -> DataFrame:
     band = F.floor(F.log2("trip_distance") * _BANDS_PER_DOUBLING).cast("int")
-    return trips.withColumns({_OVERALL: F.lit(0), _BAND: band, _HOUR: F.hour("pickup_datetime")})
+    hour = hour_of_day("pickup_datetime")
+    return trips.withColumns({_OVERALL: F.lit(0), _BAND: band, _HOUR: hour})
 
 
 def _median_pace(counts: DataFrame, feature: str) -> DataFrame:

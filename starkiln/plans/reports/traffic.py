@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starkiln.functions.clock import MINUTES_PER_DAY, minute_time_key, next_whole_minute, time_key
+from starkiln.functions.clock import MINUTES_PER_DAY, minute_of_day, next_whole_minute, time_key
 from starkiln.functions.money import sum_money, total_as_double
 from starkiln.operators.calendars import dim_date, dim_time
 from starkiln.operators.joins import lookup_join
@@ -21,13 +21,9 @@ def summarise_borough_flows(gold: DataFrame, calendar: DataFrame, clock: DataFra
     ``share`` is a flow's part of all trips that leave its borough at such a time.
     """
     days = calendar.select(F.col("full_date").alias("pickup_date"), "is_weekend")
-    timed = lookup_join(
-        lookup_join(gold, days, "pickup_date", "inner").withColumn(
-            "time_key", time_key("pickup_datetime")
-        ),
-        clock.select("time_key", "time_of_day"),
-        "time_key",
-    )
+    keyed = gold.withColumn("time_key", time_key(minute_of_day("pickup_datetime")))
+    dated = lookup_join(keyed, days, "pickup_date", "inner")
+    timed = lookup_join(dated, clock.select("time_key", "time_of_day"), "time_key")
     minutes = F.sum("trip_duration_mins")
     flows = timed.groupBy("pickup_borough", "dropoff_borough", "is_weekend", "time_of_day").agg(
         F.count("*").alias("trips"),
@@ -59,27 +55,26 @@ def find_daily_peaks(gold: DataFrame) -> DataFrame:
     changes = (
         gold.select(
             "pickup_borough",
-            "pickup_date",
-            next_whole_minute("pickup_datetime", since="pickup_date").alias("first"),
-            next_whole_minute("dropoff_datetime", since="pickup_date").alias("stop"),
+            next_whole_minute("pickup_datetime").alias("first"),
+            next_whole_minute("dropoff_datetime").alias("stop"),
         )
         .withColumn("day", F.explode(F.when(first < stop, days_spanned)))
         .select(
             "pickup_borough",
-            F.date_add("pickup_date", day.cast("int")).alias("full_date"),
+            F.date_from_unix_date(day.cast("int")).alias("full_date"),
             F.explode(steps).alias("step", "minute"),
         )
         .groupBy("pickup_borough", "full_date", "minute")
         .agg(F.sum("step").alias("step"))
     )
-    under_way = F.sum("step").over(Window.partitionBy("pickup_borough", "full_date").orderBy("minute"))
+    day_so_far = Window.partitionBy("pickup_borough", "full_date").orderBy("minute")
     earliest_peak = F.min_by("minute", F.struct(-F.col("under_way"), "minute"))
     return (
-        changes.withColumn("under_way", under_way)
+        changes.withColumn("under_way", F.sum("step").over(day_so_far))
         .groupBy("pickup_borough", "full_date")
         .agg(
             F.max("under_way").alias("peak_trips"),
-            minute_time_key(earliest_peak).alias("peak_time_key"),
+            time_key(earliest_peak).alias("peak_time_key"),
             F.sum(-F.col("step") * F.col("minute")).alias("trip_minutes"),
         )
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.functions.clock import hour_of_day
 from starkiln.functions.labels import bucketize
 from starkiln.functions.money import mean_as_double, sum_money, total_as_double
 from starkiln.plans.lake.silver import silver_trips
@@ -29,7 +30,7 @@ def summarise_vendors(silver: DataFrame) -> DataFrame:
 def rank_hours(silver: DataFrame, top: int = 5) -> DataFrame:
     """The hours of the day with the most pickups; of equally busy ones, the earlier."""
     return (
-        silver.groupBy(F.hour("pickup_datetime").alias("hour"))
+        silver.groupBy(hour_of_day("pickup_datetime").alias("hour"))
         .agg(F.count("*").alias("trip_count"), _mean("fare_amount").alias("avg_fare"))
         .orderBy(F.desc("trip_count"), "hour")
         .limit(top)

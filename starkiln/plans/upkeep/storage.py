@@ -60,7 +60,8 @@ def keep_staging_versions(table: VersionedTable, staging: DataFrame) -> None:
     """Overwrite a staging table with each daily batch in turn, dating the version by its batch."""
     for day in batch_ids(staging, "batch_date"):
         midnight = datetime.combine(day, time(), UTC)
-        table.overwrite(staging.where(F.col("batch_date") == day), committed_at=midnight)
+        batch = staging.where(F.col("batch_date") == day.isoformat())
+        table.overwrite(batch, committed_at=midnight)
 
 
 def retention_report(
@@ -101,7 +102,8 @@ def stale_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable.scratch(spark, "staging")
     keep_staging_versions(table, read_input(spark, data_dir, "customer_staging"))
     last_write = table.version().committed_at if table.version_count() else datetime.now(UTC)
-    return retention_report(table, last_write + _REPORT_DELAY)
+    # The same as moving the report date, which a batch on the calendar's last day would not allow.
+    return retention_report(table, last_write, RETENTION - _REPORT_DELAY)
 
 
 def _delivery_files(table: VersionedTable, when: str) -> DataFrame:

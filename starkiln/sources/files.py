@@ -1,5 +1,7 @@
-"""Looking at folders and small files on any file system that Spark can reach."""
+"""Parquet folders and small files, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +9,23 @@ from pyspark.sql import functions as F
 
 MIB = 1024 * 1024
 
+# A task meets few partitions, so it keeps a file open for each instead of sorting its rows first.
+# Once made, the setting must stay: a write that another thread planned without a sort relies on it.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "8"
+
+
+def write_parquet(
+    rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()
+) -> None:
+    """Write rows without a shuffle. Overwriting replaces only the partitions that get rows."""
+    settings = rows.sparkSession.conf
+    if partition_by and settings.get(_OPEN_FILES_SETTING, None) is None:
+        settings.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    if mode == "overwrite" and not partition_by and _reads_from(rows, path):
+        raise ValueError(f"{path} would be emptied before the rows are read from it")
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode=mode)
+
 
 def data_files(spark: SparkSession, *paths: str) -> DataFrame:
     """One row per data file under the paths: ``path``, ``bytes`` and ``modified_at``.
@@ -72,6 +91,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def _reads_from(rows: DataFrame, folder: str) -> bool:
+    system, location = _locate(rows.sparkSession, folder)
+    inside = system.makeQualified(location).toUri().getPath() + "/"
+    return any(unquote(urlsplit(file).path).startswith(inside) for file in rows.inputFiles())
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

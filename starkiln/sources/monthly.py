@@ -5,10 +5,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.sources.files import entry_names, exists
+from starkiln.sources.files import entry_names, exists, write_parquet
 from starkiln.sources.literal import literal_table
 from starkiln.sources.schema import column_list
 
@@ -85,8 +85,7 @@ class MonthlyTable:
         task has succeeded, so a stopped load can simply be run again.
         """
         before = {month: entry_names(self.spark, self.folder(month)) for month in months}
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(rows, "overwrite")
         for month, names in before.items():
             if names and names == entry_names(self.spark, self.folder(month)):
                 self._write_empty(rows, month)
@@ -95,7 +94,7 @@ class MonthlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the months that the rows belong to."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, "append")
 
     def partition_counts(self) -> DataFrame:
         """The number of ``rows`` stored per month. No data column is read."""
@@ -105,13 +104,13 @@ class MonthlyTable:
         found = (re.fullmatch(rf"{column}=(-?\d+)", n) for n in entry_names(self.spark, parent))
         return [int(match[1]) for match in found if match]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str) -> None:
         # Input arrives grouped by month already. Shuffling on it would leave one task per month.
         month = self.partition_by[1]
         if self.month_format != "%d":
             rows = rows.withColumn(month, F.format_string(self.month_format, month))
-        return rows.write.partitionBy(*self.partition_by)
+        write_parquet(rows, self.path, mode, self.partition_by)
 
     def _write_empty(self, like: DataFrame, month: Month) -> None:
         empty = literal_table(self.spark, [], like.drop(*self.partition_by).schema)
-        empty.write.mode("overwrite").parquet(self.folder(month))
+        write_parquet(empty, self.folder(month), "overwrite")

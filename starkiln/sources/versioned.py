@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starkiln.sources.files import MIB, entry_names, exists, read_note, write_note
+from starkiln.sources.files import MIB, entry_names, exists, read_note, write_note, write_parquet
 from starkiln.sources.literal import literal_table
 from starkiln.sources.schema import quoted, sql_text
 from starkiln.sources.scratch import scratch_folder
@@ -29,6 +29,7 @@ from starkiln.sources.sizes import estimated_bytes
 CHANGE = "_change"
 INSERTED, UPDATED = "inserted", "updated"
 
+FILE = "_file"
 WRITE_PREFIX = "write_id="
 
 _HISTORY_SCHEMA = (
@@ -141,6 +142,11 @@ class VersionedTable:
         version = self.version(number)
         return self.scan(version, version.paths)
 
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest version wrote itself, without those it carried over."""
+        version = self.version()
+        return self.scan(version, version.paths[-1:])
+
     def scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
         """Some folders or files of the table, read with a version's columns."""
         if not paths:
@@ -158,10 +164,10 @@ class VersionedTable:
         ]
         return literal_table(self.spark, rows, _HISTORY_SCHEMA)
 
-    def ensure(self, schema: StructType) -> None:
+    def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table without rows unless it exists."""
         if not self.version_count():
-            self.commit("create", Contents(schema))
+            self.commit("create", Contents(schema, partition_by))
 
     def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Start the table afresh with these rows. An older table's versions stay readable."""
@@ -198,13 +204,16 @@ class VersionedTable:
         return self.commit("append", contents.beside(current.paths, current.row_count), progress)
 
     def slice(self, pick: Callable[[DataFrame], DataFrame] | None = None) -> Slice:
-        """The files that hold any row which ``pick`` keeps; without it, the whole table."""
+        """The files that hold any row which ``pick`` keeps; without it, the whole table.
+
+        ``pick`` gets the rows with the name of their ``FILE``, and must pass that column on.
+        """
         current = self.version()
         rows = self.scan(current, current.paths)
         if pick is None or not current.paths or estimated_bytes(rows) < self._small_bytes:
             return Slice(rows)
-        picked = pick(rows.withColumn("_file", F.col("_metadata.file_path")))
-        files = {_relative(uri) for (uri,) in picked.select("_file").distinct().collect()}
+        picked = pick(rows.withColumn(FILE, F.col("_metadata.file_path")))
+        files = {_relative(uri) for (uri,) in picked.select(FILE).distinct().collect()}
         affected = self.scan(current, sorted(files))
         others = self.paths_without(current, files)
         return Slice(affected, others, current.row_count - affected.count())
@@ -223,8 +232,7 @@ class VersionedTable:
     def restore(self, number: int) -> Version:
         """Make an earlier version current again, as a new version. No data is copied."""
         old = self.version(number)
-        added = max(old.row_count - self.version().row_count, 0)
-        contents = Contents(old.schema, old.partition_by, old.paths, old.row_count, added)
+        contents = Contents(old.schema, old.partition_by, old.paths, old.row_count)
         return self.commit("restore", contents, old.progress)
 
     def written_folders(self) -> list[str]:
@@ -255,7 +263,7 @@ class VersionedTable:
             F.count_if(change == UPDATED).alias("rows_updated"),
         ).drop(CHANGE)
         path = f"{WRITE_PREFIX}w{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.data_folder}/{path}")
+        write_parquet(rows, f"{self.data_folder}/{path}", partition_by=partition_by)
         return Contents(rows.schema, partition_by, [path], **counts.get)
 
     def commit(
@@ -274,6 +282,7 @@ class VersionedTable:
             committed_at = max(committed_at, previous.committed_at)
             rows_before = previous.row_count
             progress = previous.progress if progress is None else progress
+        rows_added = max(contents.rows_added, contents.row_count - rows_before)
         version = Version(
             number=number,
             committed_at=committed_at,
@@ -282,9 +291,9 @@ class VersionedTable:
             partition_by=list(contents.partition_by),
             paths=list(contents.paths),
             row_count=contents.row_count,
-            rows_added=contents.rows_added,
+            rows_added=rows_added,
             rows_updated=contents.rows_updated,
-            rows_removed=rows_before + contents.rows_added - contents.row_count,
+            rows_removed=rows_before + rows_added - contents.row_count,
             progress=dict(progress or {}),
         )
         write_note(self.spark, self._note_path(number), version.to_json())

@@ -1,30 +1,35 @@
 """Hourly trip totals that, once published, never change.
 
-An hour is final when a valid trip more than the lateness limit after its end has been seen. Spark's
-own watermark would drop later rows without a trace, and one clock that is wrong by years would
-push it past every real trip. So the line is kept with the table instead, only plausible trips move
-it, and every row that does not count is kept in a side table with the reason.
+An hour is final once a valid trip has been seen that lies the lateness limit or more after its end.
+Spark's own watermark would drop later rows without a trace, and one clock that is wrong by years
+would push it past every real trip. So the line is kept with the table instead, only plausible trips
+move it, and every row that does not count is kept in a side table with the reason.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starkiln.functions.clock import hour_start, month_number, month_number_of, wall_clock
+from starkiln.functions.clock import (
+    day_of,
+    epoch_seconds,
+    hour_start,
+    month_number,
+    month_number_of,
+)
 from starkiln.functions.labels import first_label
 from starkiln.functions.money import add_totals, sum_money, total_as_double
 from starkiln.functions.predicates import all_of, fails
 from starkiln.operators.cleaning import round_measures
-from starkiln.operators.joins import stack
+from starkiln.operators.joins import lookup_join, stack
 from starkiln.plans.lake.rules import PICKUP, validity_rules
-from starkiln.sources.inputs import DELIVERY, read_input
-from starkiln.sources.literal import as_schema
-from starkiln.sources.monthly import months_in
-from starkiln.sources.scratch import scratch_folder
+from starkiln.sources.inputs import DELIVERY
+from starkiln.sources.literal import as_schema, literal_table
+from starkiln.sources.scratch import cached
 from starkiln.sources.versioned import VersionedTable
-from starkiln.streaming.runtime import StreamRun, read_feed_stream, run_to_end
+from starkiln.streaming.runtime import StreamRun, run_to_end, stream_input
 
 LATENESS = timedelta(days=2)
 
@@ -35,7 +40,9 @@ _HOURS_SCHEMA = (
     "hour_start timestamp_ntz, trips bigint, fares struct<blocks: double, cents: bigint>,"
     " published_in bigint"
 )
-_LAST_BATCH, _OPEN_FROM = "last_batch", "open_from"
+
+# The line is a time in epoch seconds. Hours that end at or before it are final.
+_LAST_BATCH, _LINE = "last_batch", "line"
 
 
 def start_final_hours(
@@ -48,24 +55,23 @@ def start_final_hours(
     """Total valid trips per hour into ``hours``, and put all other rows into ``diverted``.
 
     ``published_in`` is null while an hour is open, then the micro-batch that made it final. The
-    ``reason`` of a diverted row is 'wrong_clock', 'invalid' or 'late'.
+    ``reason`` of a diverted row is 'wrong_clock', 'invalid' or 'late'. Deliveries that share a
+    micro-batch are judged in their order, so a backlog ends as if each had come in its time.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The side table goes first: the line moves with `hours`, and a replay must see it unmoved.
         progress = hours.version().progress
         if batch_id <= progress.get(_LAST_BATCH, -1):
             return
-        open_from = datetime.fromisoformat(progress.get(_OPEN_FROM, datetime.min.isoformat()))
-        judged = batch.withColumn("reason", _reason(open_from))
-        if batch_id > diverted.version().progress.get(_LAST_BATCH, -1):
-            diverted.append(judged.where(F.isnotnull("reason")), progress={_LAST_BATCH: batch_id})
-
-        counted = judged.where(F.isnull("reason"))
-        newest = counted.agg(hour_start(F.max(PICKUP) - F.lit(lateness))).first()[0]
-        open_from = max(open_from, newest or open_from)
-        totals = _add_to_hours(hours.read(), counted, open_from, batch_id)
-        hours.overwrite(totals, {_LAST_BATCH: batch_id, _OPEN_FROM: open_from.isoformat()})
+        checked = batch.withColumn("reason", _defect())
+        with cached(_hourly_totals(checked.where(F.isnull("reason")), *DELIVERY)) as arrived:
+            lines, line = _draw_lines(arrived, progress.get(_LINE), lateness)
+            # The side table goes first: the line moves with `hours`, and a replay needs it unmoved.
+            if batch_id > diverted.version().progress.get(_LAST_BATCH, -1):
+                diverted.append(_set_aside(checked, lines), progress={_LAST_BATCH: batch_id})
+            in_time = lookup_join(arrived, lines, DELIVERY).where(fails(_is_final(F.col(_LINE))))
+            totals = _add_to_hours(hours.read(), in_time, line, batch_id)
+            hours.overwrite(totals, {_LAST_BATCH: batch_id, _LINE: line})
 
     hours.ensure(as_schema(_HOURS_SCHEMA))
     diverted.ensure(raw.withColumn("reason", F.lit("")).schema)
@@ -85,26 +91,19 @@ def account_for_rows(hours: VersionedTable, diverted: VersionedTable) -> DataFra
 
 
 def stream_final_hours_and_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the deliveries to the stream in their order, restarting it for each one."""
-    trips, inbox = read_input(spark, data_dir, "taxi_trips"), scratch_folder(spark, "inbox")
+    """Stream all trips into final hours, and account for every row, counted or diverted."""
     hours, diverted = (VersionedTable.scratch(spark, label) for label in ("hours", "diverted"))
-    arrivals, run = read_feed_stream(spark, inbox, "taxi_trips"), StreamRun.scratch(spark)
-    for year, month in months_in(trips, DELIVERY):
-        delivery = trips.where((F.col("file_year") == year) & (F.col("file_month") == month))
-        delivery.write.mode("append").parquet(inbox)
-        run_to_end(start_final_hours(arrivals, hours, diverted, run))
-    if not hours.version_count():
-        run_to_end(start_final_hours(arrivals, hours, diverted, run))
+    raw = stream_input(spark, data_dir, "taxi_trips")
+    run_to_end(start_final_hours(raw, hours, diverted, StreamRun.scratch(spark)))
     return account_for_rows(hours, diverted)
 
 
-def _reason(open_from: datetime) -> Column:
-    months_behind = month_number(*DELIVERY) - month_number_of(PICKUP)
+def _defect() -> Column:
+    months_behind = month_number(*DELIVERY) - month_number_of(day_of(PICKUP))
     return first_label(
         {
             "wrong_clock": fails(months_behind.between(0, MAX_MONTHS_BEHIND)),
             "invalid": fails(all_of(validity_rules().values())),
-            "late": F.col(PICKUP) < wall_clock(open_from),
         }
     )
 
@@ -113,16 +112,41 @@ def _hourly_totals(raw: DataFrame, *by: str) -> DataFrame:
     return (
         round_measures(raw, ["fare_amount"])
         .groupBy(hour_start(PICKUP).alias("hour_start"), *by)
-        .agg(F.count("*").alias("trips"), sum_money("fare_amount").alias("fares"))
+        .agg(
+            F.count("*").alias("trips"),
+            sum_money("fare_amount").alias("fares"),
+            F.max(epoch_seconds(PICKUP)).alias("newest"),
+        )
     )
 
 
-def _add_to_hours(
-    stored: DataFrame, trips: DataFrame, open_from: datetime, batch_id: int
-) -> DataFrame:
-    closes_now = F.when(F.col("hour_start") < wall_clock(open_from), batch_id)
+def _draw_lines(
+    arrived: DataFrame, line: int | None, lateness: timedelta
+) -> tuple[DataFrame, int | None]:
+    """The line that each delivery meets, and the one that the last leaves behind."""
+    met = []
+    for year, month, newest in sorted(arrived.groupBy(*DELIVERY).max("newest").collect()):
+        met.append((year, month, line))
+        drawn = newest - int(lateness.total_seconds())
+        line = drawn if line is None else max(line, drawn)
+    schema = f"file_year int, file_month int, {_LINE} bigint"
+    return literal_table(arrived.sparkSession, met, schema), line
+
+
+def _is_final(line: Column, moment: str = "hour_start") -> Column:
+    return F.floor(epoch_seconds(moment) / 3600) < F.floor(line / 3600)
+
+
+def _set_aside(checked: DataFrame, lines: DataFrame) -> DataFrame:
+    reason = F.coalesce("reason", F.when(_is_final(F.col(_LINE), PICKUP), "late"))
+    judged = lookup_join(checked, lines, DELIVERY).withColumn("reason", reason)
+    return judged.where(F.isnotnull("reason")).drop(_LINE)
+
+
+def _add_to_hours(stored: DataFrame, new: DataFrame, line: int | None, batch_id: int) -> DataFrame:
+    closes_now = F.when(_is_final(F.lit(line).cast("long")), batch_id)
     return (
-        stack([stored, _hourly_totals(trips)])
+        stack([stored, new])
         .groupBy("hour_start")
         .agg(
             F.sum("trips").alias("trips"),

@@ -57,7 +57,9 @@ def find_overdue(milestones: DataFrame, promised: timedelta = PROMISED_TIME) ->
     openings = milestones.where(placed).groupBy("order_id").agg(opening.alias("opening"))
 
     closes = ~placed & (F.col("revision") > F.col("opening.revision"))
-    closing = F.min_by(F.struct("status", "rider_id", "delivered_at"), F.when(closes, F.col("revision")))
+    closing = F.min_by(
+        F.struct("status", "rider_id", "delivered_at"), F.when(closes, F.col("revision"))
+    )
     took_too_long = F.col("closing.delivered_at") > F.col("opening.ordered_at") + F.lit(promised)
     outcomes = {
         "open": F.isnull("closing"),
@@ -81,7 +83,8 @@ def find_overdue(milestones: DataFrame, promised: timedelta = PROMISED_TIME) ->
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order feed into an empty table, and return every order's latest state."""
-    orders, feed = VersionedTable.scratch(spark, "orders"), stream_input(spark, data_dir, "food_orders")
+    orders = VersionedTable.scratch(spark, "orders")
+    feed = stream_input(spark, data_dir, "food_orders")
     run_to_end(start_order_upsert(feed, orders, StreamRun.scratch(spark)))
     return orders.read()
 

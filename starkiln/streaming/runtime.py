@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from starkiln.operators.table_writes import revise_keys
+from starkiln.operators.joins import filter_by_keys
+from starkiln.operators.table_writes import absorb, replace_keys
 from starkiln.sources.files import is_folder
 from starkiln.sources.inputs import FEED_COLUMNS, input_path
 from starkiln.sources.literal import literal_table
 from starkiln.sources.schema import column_list
-from starkiln.sources.scratch import scratch_folder
+from starkiln.sources.scratch import cached, scratch_folder
 from starkiln.sources.versioned import VersionedTable
 
 # A backlog is worked off in micro-batches of at most this size, so that a stop loses little work.
@@ -48,24 +49,17 @@ class StreamRun:
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Call a function with each micro-batch and its number. The batch is computed once."""
-
-        def apply_cached(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                apply(batch, batch_id)
-            finally:
-                batch.unpersist()
-
-        return self.writer(rows, "batches").outputMode(mode).foreachBatch(apply_cached).start()
+        """Call a function with each micro-batch and its number."""
+        return self.writer(rows, "batches").outputMode(mode).foreachBatch(apply).start()
 
     def keep_summary(
         self, summary: DataFrame, table: VersionedTable, keys: Sequence[str]
     ) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate, storing only the groups that changed."""
 
-        def store(changed: DataFrame, batch_id: int) -> None:
-            revise_keys(table, changed.select(*keys), lambda stored: changed)
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) as changed:
+                replace_keys(table, changed.select(*keys), changed)
 
         table.ensure(summary.schema)
         return self.for_each_batch(summary, store, mode="update")
@@ -79,7 +73,7 @@ class StreamRun:
         not care about order, repeats, or whether some of its input was reduced before.
         """
         table.ensure(_result_schema(rows, reduce))
-        return self.for_each_batch(rows, lambda batch, batch_id: _absorb(table, batch, key, reduce))
+        return self.for_each_batch(rows, lambda batch, batch_id: absorb(table, batch, key, reduce))
 
     def keep_derived(
         self,
@@ -93,9 +87,10 @@ class StreamRun:
         """Keep ``memory`` as ``keep_reduced`` does, and ``result`` equal to ``derive`` of it."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            keys = _absorb(memory, batch, key, reduce)
-            remembered = memory.read().join(keys, key, "left_semi")
-            revise_keys(result, keys, lambda stored: derive(remembered))
+            absorb(memory, batch, key, reduce)
+            # That write holds all rows of the batch's keys, but maybe only some of other keys.
+            keys = batch.select(key).distinct()
+            replace_keys(result, keys, filter_by_keys(derive(memory.read_last_write()), keys))
 
         memory.ensure(_result_schema(rows, reduce))
         result.ensure(_result_schema(memory.read(), derive))
@@ -129,11 +124,5 @@ def run_to_end(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _absorb(table: VersionedTable, batch: DataFrame, key: str, reduce: PerKey) -> DataFrame:
-    keys = batch.select(key).distinct()
-    revise_keys(table, keys, lambda stored: reduce(stored.unionByName(batch.select(stored.columns))))
-    return keys
-
-
 def _result_schema(rows: DataFrame, transform: PerKey) -> StructType:
     return transform(literal_table(rows.sparkSession, [], rows.schema)).schema

@@ -4,34 +4,26 @@ None of these jobs sets a watermark: trips arrive up to a month late and some cl
 years, so any watermark would lose valid rows. ``final_hours`` is the job that draws such a line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starkiln.functions.clock import hour_start
+from starkiln.functions.clock import day_of, hour_start, month_key
 from starkiln.functions.money import sum_money, total_as_double
 from starkiln.functions.predicates import all_of, fails
 from starkiln.operators.profile import match_counts
+from starkiln.operators.table_writes import append_unseen
 from starkiln.plans.lake.gates import GateLimits
 from starkiln.plans.lake.gold import LABELLED_TYPES, label_trips, with_zone_labels
-from starkiln.plans.lake.rules import cleaning_rules
+from starkiln.plans.lake.rules import PICKUP, cleaning_rules
 from starkiln.plans.lake.silver import PICKUP_MONTH, clean_trips
-from starkiln.session import session_settings
+from starkiln.session import split_codegen
 from starkiln.sources.inputs import DELIVERY, TRIP_COLUMNS, read_input
 from starkiln.sources.schema import column_list
 from starkiln.sources.scratch import scratch_folder
 from starkiln.sources.versioned import VersionedTable
 from starkiln.streaming.runtime import StreamRun, run_to_end, stream_input
 
-# State that grows with the data is kept on the executors' disks instead of their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _WATCHED_RULES = ("fare", "total", "distance", "passengers", "duration", "period")
 
 
@@ -43,35 +35,47 @@ def start_lake_stream(
     Spark's file sink logs the files of each finished micro-batch, and readers see no others.
     """
     silver = clean_trips(raw)
-    layers = {"silver": (silver, silver_path), "gold": (label_trips(silver, zones), gold_path)}
+    gold = label_trips(split_codegen(silver), zones)
+    layers = {"silver": (silver, silver_path), "gold": (gold, gold_path)}
     return [
         run.writer(rows, name).partitionBy(*PICKUP_MONTH).start(path, format="parquet")
         for name, (rows, path) in layers.items()
     ]
 
 
-def start_dedupe(raw: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Append each distinct raw trip to a folder once, however much later it comes again."""
-    keys = {f"_{name}": _comparable(name, kind) for name, kind in TRIP_COLUMNS.items()}
-    first_arrivals = raw.withColumns(keys).dropDuplicates(list(keys)).select(*TRIP_COLUMNS)
-    with session_settings(raw.sparkSession, _STATE_ON_DISK):
-        return run.writer(first_arrivals, "first-arrivals").start(path, format="parquet")
+def start_dedupe(raw: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
+    """Append each distinct raw trip to a table once, however much later it comes again.
+
+    ``dropDuplicates`` would hold every trip ever seen as stream state, and send all copies of a
+    trip to one task. Here the table itself is the memory. It is partitioned by ``pickup_month``,
+    as YYYYMM or 0, so a micro-batch is compared only with the months that its trips belong to.
+    """
+    month = F.coalesce(month_key(day_of(PICKUP)), F.lit(0))
+    trips = raw.select(*TRIP_COLUMNS, month.alias("pickup_month"))
+    table.ensure(trips.schema, partition_by=["pickup_month"])
+    return run.for_each_batch(trips, lambda batch, batch_id: append_unseen(table, batch))
 
 
 def start_hourly_revenue(
     raw: DataFrame, zones: DataFrame, table: VersionedTable, run: StreamRun
 ) -> StreamingQuery:
     """Keep trips and revenue per pickup zone and hour current. The state is one row per each."""
-    trips = with_zone_labels(clean_trips(raw), zones, roles=["pickup"])
-    summary = trips.groupBy(
-        hour_start("pickup_datetime").alias("hour_start"), "pickup_location_id", "pickup_zone"
-    ).agg(
-        F.count("*").alias("trips"),
-        F.sum("passenger_count").alias("passengers"),
-        total_as_double(sum_money("fare_amount")).alias("revenue"),
-        F.max("fare_amount").alias("max_fare"),
+    key = ["hour_start", "pickup_location_id"]
+    totals = (
+        clean_trips(raw)
+        .withColumn("hour_start", hour_start("pickup_datetime"))
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("passenger_count").alias("passengers"),
+            total_as_double(sum_money("fare_amount")).alias("revenue"),
+            F.max("fare_amount").alias("max_fare"),
+        )
     )
-    return run.keep_summary(summary, table, ["hour_start", "pickup_location_id"])
+    summary = with_zone_labels(totals, zones, roles=["pickup"]).select(
+        *key, "pickup_zone", "trips", "passengers", "revenue", "max_fare"
+    )
+    return run.keep_summary(summary, table, key)
 
 
 def start_quality_monitor(
@@ -102,23 +106,25 @@ def start_quality_monitor(
 
 def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all trips into silver and gold, and return gold as read back."""
-    lake, raw = scratch_folder(spark, "lake"), stream_input(spark, data_dir, "taxi_trips")
+    silver, gold = scratch_folder(spark, "silver"), scratch_folder(spark, "gold")
+    raw = stream_input(spark, data_dir, "taxi_trips")
     zones = read_input(spark, data_dir, "taxi_zones")
-    run_to_end(*start_lake_stream(raw, zones, f"{lake}/silver", f"{lake}/gold", StreamRun.scratch(spark)))
-    gold = spark.read.schema(column_list(LABELLED_TYPES)).parquet(f"{lake}/gold")
-    return gold.select(*LABELLED_TYPES)
+    run_to_end(*start_lake_stream(raw, zones, silver, gold, StreamRun.scratch(spark)))
+    return spark.read.schema(column_list(LABELLED_TYPES)).parquet(gold).select(*LABELLED_TYPES)
 
 
 def stream_trip_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all raw trips through deduplication, and return the stored records."""
-    path, raw = scratch_folder(spark, "trips"), stream_input(spark, data_dir, "taxi_trips")
-    run_to_end(start_dedupe(raw, path, StreamRun.scratch(spark)))
-    return spark.read.schema(column_list(TRIP_COLUMNS)).parquet(path)
+    table = VersionedTable.scratch(spark, "trips")
+    raw = stream_input(spark, data_dir, "taxi_trips")
+    run_to_end(start_dedupe(raw, table, StreamRun.scratch(spark)))
+    return table.read().select(*TRIP_COLUMNS)
 
 
 def stream_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all trips into the summary per pickup zone and hour, and return it."""
-    table, raw = VersionedTable.scratch(spark, "hourly"), stream_input(spark, data_dir, "taxi_trips")
+    table = VersionedTable.scratch(spark, "hourly")
+    raw = stream_input(spark, data_dir, "taxi_trips")
     zones = read_input(spark, data_dir, "taxi_zones")
     run_to_end(start_hourly_revenue(raw, zones, table, StreamRun.scratch(spark)))
     return table.read()
@@ -126,11 +132,7 @@ def stream_hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all trips past the quality monitor, and return its counts and alerts."""
-    table, raw = VersionedTable.scratch(spark, "quality"), stream_input(spark, data_dir, "taxi_trips")
+    table = VersionedTable.scratch(spark, "quality")
+    raw = stream_input(spark, data_dir, "taxi_trips")
     run_to_end(start_quality_monitor(raw, table, StreamRun.scratch(spark)))
     return table.read()
-
-
-def _comparable(name: str, kind: str) -> Column:
-    """Stream state compares keys bit by bit, so minus zero and the many NaNs need one form each."""
-    return F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) if kind == "double" else F.col(name)
