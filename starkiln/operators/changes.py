@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starkiln.errors import JobError
 from starkiln.functions.labels import first_label
 from starkiln.functions.predicates import differs
 from starkiln.operators.joins import lookup_join, stack
@@ -18,7 +19,7 @@ from starkiln.sources.versioned import CHANGE, INSERTED, UPDATED
 LAST_BATCH, TIMES_REPLACED = "last_batch", "times_replaced"
 
 
-class RepeatedKeyError(ValueError):
+class RepeatedKeyError(JobError):
     """A merge source holds a key twice, so the result would depend on row order."""
 
 

@@ -18,7 +18,8 @@ Rules = Mapping[str, Column]
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns in place. A value that does not fit becomes null instead of ending the job."""
-    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
+    changes = [(name, kind) for name, kind in types.items() if (name, kind) not in rows.dtypes]
+    return rows.withColumns({name: F.col(name).try_cast(kind) for name, kind in changes})
 
 
 def round_measures(rows: DataFrame, columns: Iterable[str], places: int = 2) -> DataFrame:

@@ -107,7 +107,8 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _carried(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    moving = moves.join(scores.withColumnRenamed("node", "source"), "source")
+    # A step leaves the scores partitioned by node, so this join costs it no further shuffle.
+    moving = moves.join(scores.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
     return moving.select("target", F.col("score") * F.col("chance")).toDF("node", "score")
 
 

@@ -52,9 +52,8 @@ def _add_seeds(
     centres = list(centres)
     while len(centres) < clusters:
         distance = _nearest(vector, centres)["centre_distance"] if centres else F.lit(1.0)
-        unserved = points.withColumn("_distance", distance).where(F.col("_distance") > _SETTLED_SHIFT)
-        need = F.col("_distance") ** 2 * F.col(importance)
-        seed = unserved.orderBy(need.desc(), key).first()
+        need = distance**2 * F.col(importance)
+        seed = points.where(distance > _SETTLED_SHIFT).orderBy(need.desc(), key).first()
         if seed is None:
             break
         centres.append(seed[vector])

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from starkiln.errors import JobError
 from starkiln.operators.zorder import cluster_zorder
 from starkiln.session import run_together
 from starkiln.sources.files import MIB, data_files
@@ -21,8 +22,11 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * MIB
 RETENTION = timedelta(days=7)
 
+# A filter can skip files only if there are several, however small the table.
+MIN_CLUSTERED_FILES = 16
 
-class RewriteMismatchError(RuntimeError):
+
+class RewriteMismatchError(JobError):
     """Rewritten files do not hold the rows of the files they were to replace."""
 
 
@@ -90,7 +94,7 @@ def zorder(
     By default the number of files follows from the table's size.
     """
     rows = table.read()
-    files = files or max(math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES), 1)
+    files = files or max(math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES), MIN_CLUSTERED_FILES)
     if table.version().row_count:
         rows = cluster_zorder(rows, columns, files, files_per_value)
     return _commit_layout(table, "zorder", table.stage(rows))

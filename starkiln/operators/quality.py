@@ -6,15 +6,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.errors import JobError
 from starkiln.functions.columns import ColumnOrName, as_column
 from starkiln.functions.labels import first_label
 from starkiln.functions.predicates import not_among
 from starkiln.operators.joins import stack
+from starkiln.sources.scratch import materialize
 
 _REPORT_COLUMNS = ("check_no", "check_name", "observed", "passed", "first_failure")
 
 
-class QualityGateError(RuntimeError):
+class QualityGateError(JobError):
     """A gate was enforced and one of its checks failed."""
 
     def __init__(self, check_name: str, observed: int, group: dict[str, object]) -> None:
@@ -109,11 +111,16 @@ def run_gate(
     return report.withColumn("first_failure", first_failure).select(*by, *_REPORT_COLUMNS)
 
 
-def enforce(report: DataFrame) -> None:
-    """Raise ``QualityGateError`` for the first failed check of the first group that has one."""
+def enforce(report: DataFrame) -> DataFrame:
+    """Raise ``QualityGateError`` for the first failed check of the first group that has one.
+
+    A report without failures is returned, and can be shown without checking anything again.
+    """
     by = [name for name in report.columns if name not in _REPORT_COLUMNS]
-    failure = report.where("first_failure").orderBy(*by, "check_no").first()
+    measured = materialize(report)
+    failure = measured.where("first_failure").orderBy(*by, "check_no").first()
     if failure is not None:
         raise QualityGateError(
             failure["check_name"], failure["observed"], {name: failure[name] for name in by}
         )
+    return measured

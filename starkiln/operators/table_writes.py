@@ -9,17 +9,26 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starkiln.errors import JobError
 from starkiln.functions.predicates import differs
 from starkiln.operators.changes import match_source, require_unique, update_where, upsert
 from starkiln.operators.dedupe import latest_per_key
 from starkiln.operators.joins import filter_by_keys, stack
 from starkiln.sources.sizes import fits_broadcast
-from starkiln.sources.versioned import CHANGE, FILE, INSERTED, Slice, Version, VersionedTable
+from starkiln.sources.versioned import (
+    CHANGE,
+    FILE,
+    INSERTED,
+    SchemaMismatchError,
+    Slice,
+    Version,
+    VersionedTable,
+)
 
 _APPLIED = "applied_batches"
 
 
-class BatchOrderError(ValueError):
+class BatchOrderError(JobError):
     """A batch arrived after a later one had been applied, and would undo it."""
 
 
@@ -33,6 +42,8 @@ class MergeReport(NamedTuple):
 
 def update_table(table: VersionedTable, test: Column, assignments: Mapping[str, Column]) -> Version:
     """``UPDATE table SET assignments WHERE test``."""
+    if unknown := sorted(set(assignments).difference(table.version().schema.names)):
+        raise SchemaMismatchError(f"the table has no column {', '.join(unknown)}")
     part = table.slice(lambda rows: rows.where(test))
     return table.rewrite(part, update_where(part.rows, test, assignments), "update")
 
@@ -104,13 +115,16 @@ def absorb(
 def append_unseen(table: VersionedTable, batch: DataFrame) -> Version:
     """Append, once each, the rows of a batch that the table does not hold yet.
 
-    Only the partitions that the batch belongs to are read. Their values must not be null.
+    Only the partitions that the batch belongs to are read, so their values must not be null. For
+    a small batch, only stored rows with a matching hash are shuffled.
     """
     stored = table.read()
     for name in table.version().partition_by:
         stored = stored.where(F.col(name).isin(batch_ids(batch, name)))
     if fits_broadcast(batch):
-        stored = filter_by_keys(stored, F.broadcast(batch.distinct()))
+        digest = F.xxhash64(*batch.columns)
+        wanted = F.broadcast(batch.select(digest.alias("_digest")))
+        stored = stored.join(wanted, digest == F.col("_digest"), "left_semi")
     sightings = stack([batch, stored.withColumn("_stored", F.lit(True))])
     rows = sightings.groupBy(*batch.columns).agg(F.count("_stored").alias("_stored"))
     return table.append(rows.where(F.col("_stored") == 0).drop("_stored"))

@@ -65,7 +65,11 @@ def reconcile_fares(raw: DataFrame, silver: DataFrame, gold: DataFrame) -> DataF
         first_label(raw_kinds, "rejected_credit").alias("kind"),
     )
     gold_kind = first_label({"unlabelled": any_of(map(F.isnull, _LABELS))}, "labelled")
-    layers = [bronze, silver.withColumn("kind", F.lit("silver")), gold.withColumn("kind", gold_kind)]
+    layers = [
+        bronze,
+        silver.withColumn("kind", F.lit("silver")),
+        gold.withColumn("kind", gold_kind),
+    ]
     group = [*PICKUP_MONTH, "payment_type"]
     totals = stack(
         layer.groupBy(*group, "kind").agg(sum_money("fare_amount").alias("total"))

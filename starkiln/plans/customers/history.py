@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starkiln.functions.clock import day_of
 from starkiln.operators.calendars import CALENDAR_END, CALENDAR_START
 from starkiln.operators.keys import number_rows
 from starkiln.operators.scd_history import (
@@ -29,7 +30,7 @@ def repair_dimension(dimension: VersionedTable) -> Version:
 
 def attach_customer_versions(orders: DataFrame, history: DataFrame) -> DataFrame:
     """Each order in its latest state, with the customer version valid on the order's date."""
-    dated = orders.withColumn("order_date", F.to_date("ordered_at"))
+    dated = orders.withColumn("order_date", day_of("ordered_at"))
     latest = latest_revision(dated, "order_id", CUSTOMER.key, "order_date", "total_amount")
     columns = ["surrogate_key", *CUSTOMER.tracked]
     return point_in_time_join(materialize(latest), history, CUSTOMER.key, "order_date", columns)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.functions.clock import month_key
+from starkiln.functions.clock import day_of, month_key
 from starkiln.functions.money import sum_money, total_as_double
 from starkiln.operators.cleaning import accepted_rows
 from starkiln.operators.dedupe import expand_copies
@@ -24,12 +24,13 @@ def find_late_trips(raw: DataFrame, loaded_months: Sequence[Month]) -> DataFrame
 
     A trip that its own month's delivery already held, equal in every column, is only a resend.
     """
-    picked_up = F.struct(F.year(PICKUP).alias("file_year"), F.month(PICKUP).alias("file_month"))
+    day = day_of(PICKUP)
+    picked_up = F.struct(F.year(day).alias("file_year"), F.month(day).alias("file_month"))
     loaded = [year * 100 + month for year, month in loaded_months if 1 <= month <= 12]
     trip = F.struct(*TRIP_COLUMNS).alias("trip")
     valid = accepted_rows(raw, validity_rules())
     candidates = materialize(
-        valid.where((picked_up < F.struct(*DELIVERY)) & month_key(PICKUP).isin(loaded))
+        valid.where((picked_up < F.struct(*DELIVERY)) & month_key(day).isin(loaded))
         .groupBy(trip)
         .agg(F.count("*").alias("copies"))
     )

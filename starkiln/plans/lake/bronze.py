@@ -4,11 +4,12 @@ import logging
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.errors import JobError
 from starkiln.session import run_together
-from starkiln.sources.files import MIB, data_files
+from starkiln.sources.files import MIB, data_files, partition_value
 from starkiln.sources.inputs import DELIVERY, TRIP_COLUMNS, read_input
 from starkiln.sources.monthly import Month, MonthlyTable, months_in
 from starkiln.sources.scratch import scratch_folder
@@ -19,7 +20,7 @@ log = logging.getLogger(__name__)
 MIN_DELIVERY_BYTES = 10 * MIB
 
 
-class UndersizedDeliveryError(ValueError):
+class UndersizedDeliveryError(JobError):
     """A delivery is too small to be complete."""
 
 
@@ -31,6 +32,11 @@ def bronze_table(spark: SparkSession, path: str) -> MonthlyTable:
     )
 
 
+def check_size(spark: SparkSession, source: str, min_bytes: int = MIN_DELIVERY_BYTES) -> DataFrame:
+    """One row with a delivery's ``files`` and ``bytes``, and whether it ``passed`` the minimum."""
+    return data_files(spark, source).agg(*_size_figures(min_bytes))
+
+
 def land_delivery(
     spark: SparkSession,
     source: str,
@@ -44,8 +50,8 @@ def land_delivery(
     The month is the delivery's own, whatever the trips' clocks say. An undersized delivery is
     refused before anything is replaced.
     """
-    size = data_files(spark, source).agg(F.sum("bytes")).first()[0] or 0
-    if size < min_bytes:
+    _, size, passed = check_size(spark, source, min_bytes).first()
+    if not passed:
         raise UndersizedDeliveryError(f"{source} has {size} bytes, below the minimum {min_bytes}")
     rows = spark.read.parquet(source).withColumns({"year": F.lit(year), "month": F.lit(month)})
     bronze_table(spark, target).replace(rows, [Month(year, month)])
@@ -60,8 +66,9 @@ def read_deliveries(bronze: MonthlyTable, months: Iterable[Month] | None = None)
 def split_deliveries(raw: DataFrame, inbox: str) -> dict[Month, str]:
     """Write an extract of several deliveries as one folder of Parquet files each."""
     table = MonthlyTable(raw.sparkSession, inbox, DELIVERY, dict(raw.dtypes))
-    table.replace(raw)
-    return {month: table.folder(month) for month in months_in(raw, DELIVERY)}
+    jobs = [partial(months_in, raw, DELIVERY), partial(table.replace, raw)]
+    months, _ = run_together(raw.sparkSession, jobs)
+    return {month: table.folder(month) for month in months}
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +82,19 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     run_together(spark, landings)
     run_together(spark, landings[-1:])
-    return bronze.read().withColumn("month", F.format_string(bronze.month_format, "month"))
+    landed = bronze.read(deliveries)
+    return landed.withColumn("month", F.format_string(bronze.month_format, "month"))
+
+
+def delivery_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's size as Parquet files, and whether landing would accept it."""
+    inbox = scratch_folder(spark, "inbox")
+    deliveries = split_deliveries(read_input(spark, data_dir, "taxi_trips"), inbox)
+    delivery = [partition_value(name).cast("int").alias(name) for name in DELIVERY]
+    files = data_files(spark, *deliveries.values())
+    return files.groupBy(*delivery).agg(*_size_figures(MIN_DELIVERY_BYTES))
+
+
+def _size_figures(min_bytes: int) -> list[Column]:
+    size = F.coalesce(F.sum("bytes"), F.lit(0))
+    return [F.count("*").alias("files"), size.alias("bytes"), (size >= min_bytes).alias("passed")]

@@ -184,9 +184,8 @@ class GoldStar:
             FACT_VIEW: (self.fact.path, list(self.fact.columns)),
             **{f"vw_{name}": (self.path(name), []) for name in DIMENSIONS},
         }
-        run_together(
-            self.spark, (partial(database.replace_view, view, *over) for view, over in views.items())
-        )
+        definitions = (partial(database.replace_view, view, *over) for view, over in views.items())
+        run_together(self.spark, definitions)
         return list(views)
 
 
@@ -216,6 +215,11 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact.read()
 
 
+def gold_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the gold star, and list the rows and columns of its seven tables as read by path."""
+    return stored_gold(spark, data_dir).inventory()
+
+
 def publish_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the gold star as seven views, and list the rows and columns seen through each."""
     star, database = stored_gold(spark, data_dir), Database.scratch(spark, "gold")

@@ -4,11 +4,14 @@ The limits apply to values rounded to two places, but the tests are stated on th
 therefore run before any rounding or deriving, and most of them inside the Parquet reader.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starkiln.functions.clock import day_of, seconds_between
 from starkiln.functions.predicates import in_month, rounded_between
+from starkiln.operators.cleaning import Rules
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
@@ -18,7 +21,8 @@ MAX_PASSENGERS = 6
 MAX_MINUTES = 300
 
 
-def validity_rules() -> dict[str, Column]:
+@cache
+def validity_rules() -> Rules:
     """The tests that a trip passes or fails whichever delivery brought it."""
     minutes = seconds_between(PICKUP, DROPOFF) / 60
     return {
@@ -31,11 +35,12 @@ def validity_rules() -> dict[str, Column]:
     }
 
 
+@cache
 def on_time() -> Column:
     """Whether a trip was picked up in the month of its delivery."""
     return in_month(day_of(PICKUP), F.col("file_year"), F.col("file_month"))
 
 
-def cleaning_rules() -> dict[str, Column]:
+def cleaning_rules() -> Rules:
     """All tests that a trip must pass to reach silver."""
     return {**validity_rules(), "period": on_time()}

@@ -20,7 +20,7 @@ from starkiln.plans.lake.bronze import (
 )
 from starkiln.plans.lake.gates import GateLimits, gold_gate, silver_gate
 from starkiln.plans.lake.gold import GoldStar, label_trips
-from starkiln.plans.lake.silver import PICKUP_MONTH, clean_trips, silver_table
+from starkiln.plans.lake.silver import PICKUP_MONTH, clean_trips, quarantine_table, silver_table
 from starkiln.session import run_together
 from starkiln.sources.catalog import Database
 from starkiln.sources.inputs import DELIVERY, read_input
@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Lake:
-    """The three layers under one storage root."""
+    """The three layers, and the trips that cleaning rejects, under one storage root."""
 
     spark: SparkSession
     root: str
@@ -46,6 +46,10 @@ class Lake:
     def silver(self) -> MonthlyTable:
         return silver_table(self.spark, f"{self.root}/silver")
 
+    @property
+    def quarantine(self) -> MonthlyTable:
+        return quarantine_table(self.spark, f"{self.root}/quarantine")
+
     @property
     def gold(self) -> GoldStar:
         return GoldStar.current(self.spark, f"{self.root}/gold")

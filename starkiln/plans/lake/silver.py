@@ -172,6 +172,11 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def silver_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver, and count the rows that each of its monthly partitions holds."""
+    return stored_silver(spark, data_dir).partition_counts()
+
+
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw trip that cleaning drops, unchanged, with all the rules it breaks."""
     quarantine = quarantine_table(spark, scratch_folder(spark, "quarantine"))

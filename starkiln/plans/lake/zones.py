@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.labels import first_label
 from starkiln.functions.predicates import any_of
+from starkiln.operators.changes import changes_between
 from starkiln.operators.joins import lookup_join, role_playing_join
 from starkiln.operators.keys import number_rows
 from starkiln.plans.lake.gold import ROLES, ZONE_LABELS, GoldStar, stored_gold, with_zone_labels
+from starkiln.plans.lake.silver import ROUTE, silver_trips
 from starkiln.sources.csv_files import parse_line, read_lines
 from starkiln.sources.inputs import read_input
 from starkiln.sources.scratch import materialize
@@ -56,6 +58,25 @@ def loaded_zones(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "loaded").select(*ZONE_COLUMNS)
 
 
+def read_zones(spark: SparkSession, path: str) -> DataFrame:
+    """A zone lookup from Parquet or, if the path ends in ``.csv``, from a zone file."""
+    if path.endswith(".csv"):
+        return materialize(loaded_zones(parse_zone_lines(read_zone_file(spark, path))))
+    return spark.read.parquet(path).select(*ZONE_COLUMNS)
+
+
+def compare_editions(old_zones: DataFrame, new_zones: DataFrame, trips: DataFrame) -> DataFrame:
+    """The zones that a new lookup inserts, deletes or updates, and the trips that would notice."""
+    ends = F.explode(F.create_map(F.lit(True), ROUTE[0], F.lit(False), ROUTE[1]))
+    visits = (
+        trips.select(ends.alias("starts", "location_id"))
+        .groupBy("location_id")
+        .agg(F.count_if("starts").alias("pickups"), F.count_if(~F.col("starts")).alias("dropoffs"))
+    )
+    changes = changes_between(old_zones, new_zones, "location_id")
+    return changes.join(visits, "location_id", "left").fillna(0, ["pickups", "dropoffs"])
+
+
 def relabel_zones(star: GoldStar, zones: DataFrame) -> GoldStar:
     """Write the star's next edition with a new zone lookup, keeping keys and all other columns.
 
@@ -84,6 +105,15 @@ def zone_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_zone_lines(read_input(spark, data_dir, "zone_file_lines"))
 
 
+def zone_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the new zone file would change, to be looked at before gold is relabelled with it."""
+    return compare_editions(
+        read_input(spark, data_dir, "taxi_zones"),
+        loaded_zones(zone_csv_load(spark, data_dir)),
+        silver_trips(spark, data_dir),
+    )
+
+
 def gold_zone_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, relabel it with the new zone file, and show each trip's new labels."""
     old = stored_gold(spark, data_dir)

@@ -31,14 +31,21 @@ _SUMMARY_KEY = ("pickup_date", "vendor_id")
 
 
 def merge_corrections(ledger: VersionedTable, appends: DataFrame) -> MergeReport:
-    """Take each stored trip's amounts from its latest resend, noting the batch in ``corrected_in``."""
-    latest = latest_per_key(appends.select("trip_id", "batch_no", *AMOUNTS), ["trip_id"], ["batch_no"])
-    source = latest.withColumnRenamed("batch_no", "corrected_in")
+    """Take each stored trip's amounts from its latest resend, noted in ``corrected_in``."""
+    latest = latest_per_key(appends, ["trip_id"], ["batch_no"])
+    source = latest.select("trip_id", *AMOUNTS, F.col("batch_no").alias("corrected_in"))
     report = merge_update(ledger, source, "trip_id", AMOUNTS, stamps=["corrected_in"])
     log.info("Merged corrections into %s: %s", ledger.root, report)
     return report
 
 
+def apply_batches(ledger: VersionedTable, first_load: DataFrame, appends: DataFrame) -> None:
+    """Upsert the batches that a ledger lacks, creating it from the first load if it is absent."""
+    if not ledger.version_count():
+        ledger.create(prepare_for_upserts(first_load, appends.drop("batch_no")))
+    upsert_batches(ledger, appends, "trip_id", "batch_no")
+
+
 def update_daily_totals(summary: VersionedTable, first_load: DataFrame, appends: DataFrame) -> None:
     """Bring a stored summary per day and vendor up to date, one version per new batch.
 
@@ -101,7 +108,8 @@ def restore_table_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that each batch inserts or changes, with their state before and after."""
     first_load = read_input(spark, data_dir, "trip_ledger")
-    return change_feed(first_load, read_input(spark, data_dir, "trip_appends"), "trip_id", "batch_no")
+    appends = read_input(spark, data_dir, "trip_appends")
+    return change_feed(first_load, appends, "trip_id", "batch_no")
 
 
 def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,10 +122,8 @@ def incremental_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upserted_ledger(spark: SparkSession, data_dir: str) -> VersionedTable:
     ledger = VersionedTable.scratch(spark, "ledger")
-    appends = read_input(spark, data_dir, "trip_appends")
     first_load = read_input(spark, data_dir, "trip_ledger")
-    ledger.create(prepare_for_upserts(first_load, appends.drop("batch_no")))
-    upsert_batches(ledger, appends, "trip_id", "batch_no")
+    apply_batches(ledger, first_load, read_input(spark, data_dir, "trip_appends"))
     return ledger
 
 

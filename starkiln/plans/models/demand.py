@@ -45,7 +45,8 @@ def hourly_pickups(silver: DataFrame, zones: DataFrame) -> DataFrame:
 
 def cluster_zones(hourly: DataFrame, kinds: int = 4) -> DataFrame:
     """Sort zones into kinds by the share of their pickups that each hour of the day has."""
-    by_hour = (F.sum(F.when(F.col("hour") == h, F.col("trips")).otherwise(0)) for h in range(_HOURS))
+    hour, trips = F.col("hour"), F.col("trips")
+    by_hour = (F.sum(F.when(hour == each, trips).otherwise(0)) for each in range(_HOURS))
     profiles = (
         hourly.groupBy("location_id")
         .agg(F.sum("trips").alias("trips"), F.array(*by_hour).alias("counts"))
@@ -53,7 +54,7 @@ def cluster_zones(hourly: DataFrame, kinds: int = 4) -> DataFrame:
             "location_id",
             "trips",
             (F.array_position("counts", F.array_max("counts")) - 1).cast("int").alias("peak_hour"),
-            F.transform("counts", lambda count: count / F.col("trips")).alias("profile"),
+            F.transform("counts", lambda count: count / trips).alias("profile"),
         )
     )
     return kmeans(materialize(profiles), "location_id", "profile", kinds, "trips").drop("profile")

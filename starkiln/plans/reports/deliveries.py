@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starkiln.functions.clock import elapsed_seconds, month_key, month_number_of
+from starkiln.functions.clock import day_of, elapsed_seconds, month_key, month_number_of
 from starkiln.functions.labels import fold_text
 from starkiln.functions.money import sum_decimals
 from starkiln.functions.numbers import divide_half_up
@@ -34,8 +34,8 @@ def summarise_cuisines(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     )
     dated = orders.withColumns(
         {
-            "month_key": month_key("ordered_at"),
-            "later_day": F.to_date("delivered_at") > F.to_date("ordered_at"),
+            "month_key": month_key(day_of("ordered_at")),
+            "later_day": day_of("delivered_at") > day_of("ordered_at"),
         }
     )
     needed = ("customer_id", "month_key", "later_day", "total_amount", "delivery_fee")
@@ -83,7 +83,7 @@ def rank_restaurants(orders: DataFrame, restaurants: DataFrame, top: int = 3) ->
 def summarise_riders(
     orders: DataFrame, riders: DataFrame, promised_seconds: int = PROMISED_SECONDS
 ) -> DataFrame:
-    """Per rider, even an idle one: deliveries, their median and 90th percentile time, and late ones.
+    """Per rider, even an idle one: deliveries, median and 90th percentile time, and late ones.
 
     A delivery is timed only if it has both times and they are in order.
     """
@@ -124,16 +124,17 @@ def build_cohorts(
     Orders outside the given days have wrong clocks and would found false cohorts. The rest are
     reduced to one row per customer and month before any window runs.
     """
-    day = F.to_date("ordered_at")
+    day = day_of("ordered_at")
     active_months = (
         delivered_orders(orders, "customer_id", "ordered_at", "total_amount")
         .where(F.isnotnull("customer_id") & day.between(start, end))
         .groupBy("customer_id", F.trunc(day, "month").alias("month"))
         .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("revenue"))
     )
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
     months_since = month_number_of("month") - month_number_of("first_month")
     cohorts = (
-        active_months.withColumn("first_month", F.min("month").over(Window.partitionBy("customer_id")))
+        active_months.withColumn("first_month", first_month)
         .groupBy(
             month_key("first_month").alias("cohort_month"),
             months_since.cast("int").alias("months_since"),

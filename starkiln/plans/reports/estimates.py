@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.functions.clock import month_key
+from starkiln.functions.clock import day_of, month_key
 from starkiln.operators.joins import lookup_join
 from starkiln.operators.sampling import stratified_sample
 from starkiln.plans.lake.gold import gold_trips
@@ -55,7 +55,7 @@ def sketch_customers(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     Store the result: any set of months can then be combined without reading orders again.
     """
     cities = latest_revision(restaurants, "restaurant_id", "res_city")
-    dated = orders.withColumn("month_key", month_key("ordered_at"))
+    dated = orders.withColumn("month_key", month_key(day_of("ordered_at")))
     latest = latest_revision(dated, "order_id", "customer_id", "restaurant_id", "month_key")
     return (
         lookup_join(latest.dropna(subset=["customer_id", "month_key"]), cities, "restaurant_id")
@@ -108,7 +108,7 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct customers per restaurant city, monthly and overall, from stored sketches."""
+    """Estimated distinct customers per city, monthly and overall, from stored sketches."""
     orders = read_input(spark, data_dir, "food_orders")
     sketches = sketch_customers(orders, read_input(spark, data_dir, "food_restaurants"))
     return estimate_customers(materialize(sketches))

@@ -39,7 +39,7 @@ def find_daily_peaks(gold: DataFrame) -> DataFrame:
     """Per pickup borough and day, the most trips under way at one whole minute, and when.
 
     A trip adds one where it starts and takes one away where it ends, and is cut at midnight. The
-    steps are summed per minute first, so a running total covers at most one row per minute of a day.
+    steps are summed per minute first, so a running total never covers more than a day's minutes.
     """
     first, stop, day = F.col("first"), F.col("stop"), F.col("day")
     days_spanned = F.sequence(

@@ -8,6 +8,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.functions.clock import day_of
 from starkiln.operators.joins import stack
 from starkiln.operators.maintenance import (
     RETENTION,
@@ -21,6 +22,7 @@ from starkiln.operators.maintenance import (
 from starkiln.operators.table_writes import batch_ids
 from starkiln.plans.lake.rules import PICKUP
 from starkiln.session import run_together
+from starkiln.sources.files import partition_value
 from starkiln.sources.inputs import DELIVERY, read_input
 from starkiln.sources.literal import literal_table
 from starkiln.sources.versioned import VersionedTable
@@ -48,12 +50,13 @@ def compact_trips(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES)
     compact(table, target_bytes)
     contents = (
         table.read()
-        .groupBy(*DELIVERY, F.to_date(PICKUP))
+        .groupBy(*DELIVERY, day_of(PICKUP))
         .count()
         .groupBy(*DELIVERY)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("pickup_days"))
     )
-    return contents.join(before, list(DELIVERY)).join(_delivery_files(table, "after"), list(DELIVERY))
+    after = _delivery_files(table, "after")
+    return contents.join(before, list(DELIVERY)).join(after, list(DELIVERY))
 
 
 def keep_staging_versions(table: VersionedTable, staging: DataFrame) -> None:
@@ -107,6 +110,6 @@ def stale_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivery_files(table: VersionedTable, when: str) -> DataFrame:
-    values = F.str_to_map("partition", F.lit("/"), F.lit("="))
-    by_delivery = table_files(table).groupBy(*(values[n].cast("int").alias(n) for n in DELIVERY))
-    return by_delivery.agg(F.count("*").alias(f"files_{when}"), F.sum("bytes").alias(f"bytes_{when}"))
+    delivery = [partition_value(name).cast("int").alias(name) for name in DELIVERY]
+    figures = [F.count("*").alias(f"files_{when}"), F.sum("bytes").alias(f"bytes_{when}")]
+    return table_files(table).groupBy(*delivery).agg(*figures)

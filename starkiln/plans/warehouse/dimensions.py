@@ -55,7 +55,8 @@ def refresh_dimensions(
     refused, *counts = run_together(
         spark, [refusals.collect, *(partial(database.reload, *table) for table in tables)]
     )
-    refresh = DimensionRefresh({spec.name: n for (spec, _), n in zip(tables, counts)}, dict(refused))
+    loaded = {spec.name: count for (spec, _), count in zip(tables, counts, strict=True)}
+    refresh = DimensionRefresh(loaded, dict(refused))
     log.info("Refreshed %s: %s", database.name, refresh)
     return refresh
 

@@ -1,5 +1,6 @@
 """Creating and using a Spark session."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -29,6 +30,13 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def job_session() -> SparkSession:
+    """The session that is active or that ``spark-submit`` has set up, or else a local one."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session(os.cpu_count() or 1)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

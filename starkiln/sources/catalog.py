@@ -8,6 +8,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.errors import JobError
+from starkiln.sources.files import full_path
 from starkiln.sources.schema import TableSpec, column_list, quoted, sql_text
 from starkiln.sources.scratch import scratch_folder
 from starkiln.sources.versioned import VersionedTable
@@ -30,6 +32,7 @@ class Database:
     @classmethod
     def open(cls, spark: SparkSession, name: str, location: str) -> Self:
         """The database of that name, created if it is absent."""
+        location = full_path(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {sql_text(location)}")
         return cls(spark, name, location)
 
@@ -104,10 +107,10 @@ class Database:
         rows = self.table(table)
         stored = [name.lower() for name in rows.columns]
         if missing := [old for old in renames if old.lower() not in stored]:
-            raise ValueError(f"{table} has no column {', '.join(missing)}")
+            raise JobError(f"{table} has no column {', '.join(missing)}")
         taken = stored + [new.lower() for new in renames.values()]
         if clashes := [new for new in renames.values() if taken.count(new.lower()) > 1]:
-            raise ValueError(f"{table} would have two columns named {', '.join(clashes)}")
+            raise JobError(f"{table} would have two columns named {', '.join(clashes)}")
         renamed = rows.withColumnsRenamed(dict(renames))
         described = self.spark.catalog.listColumns(self.qualified(table))
         partition_by = [new for new, old in zip(renamed.columns, described) if old.isPartition]
@@ -118,7 +121,7 @@ class Database:
         selected = ", ".join(map(quoted, columns)) or "*"
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(view)}"
-            f" AS SELECT {selected} FROM parquet.{quoted(path)}"
+            f" AS SELECT {selected} FROM parquet.{quoted(full_path(self.spark, path))}"
         )
 
     def _has(self, table: str) -> bool:

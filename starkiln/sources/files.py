@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIB = 1024 * 1024
@@ -38,6 +38,17 @@ def data_files(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+def partition_value(column: str) -> Column:
+    """For ``data_files``, the text that a file's folders give a partition column."""
+    return F.regexp_extract("path", f".*/{column}=([^/]*)/", 1)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its parent folders spelled out."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)

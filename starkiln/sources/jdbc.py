@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.errors import JobError
 from starkiln.functions.predicates import all_of
 from starkiln.sources.schema import TableSpec, column_list
 from starkiln.sources.scratch import is_local, scratch_folder
@@ -17,7 +18,7 @@ _ROWS_PER_INSERT = 10_000
 _LOAD_ATTEMPTS = 3
 
 
-class IncompleteLoadError(RuntimeError):
+class IncompleteLoadError(JobError):
     """The database does not hold the rows that were sent."""
 
 

@@ -1,24 +1,40 @@
 """Parquet tables with one folder per month, which are loaded and reloaded month by month."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial, reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starkiln.errors import JobError
+from starkiln.session import run_together
 from starkiln.sources.files import entry_names, exists, write_parquet
 from starkiln.sources.literal import literal_table
 from starkiln.sources.schema import column_list
 
 
+class MissingDataError(JobError):
+    """A table or month that a job needs has not been loaded."""
+
+
 class Month(NamedTuple):
     """A calendar month."""
 
     year: int
     month: int
 
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """The month written as YYYY-MM."""
+        if not (found := re.fullmatch(r"(\d{4})-(0[1-9]|1[0-2])", text)):
+            raise ValueError(f"{text} is not a month of the form YYYY-MM")
+        return cls(int(found[1]), int(found[2]))
+
     def __str__(self) -> str:
         return f"{self.year}-{self.month:02d}"
 
@@ -36,9 +52,9 @@ def months_in(rows: DataFrame, columns: Sequence[str]) -> list[Month]:
 class MonthlyTable:
     """A Parquet folder partitioned by the year and month columns named in ``partition_by``.
 
-    The table is read against its declared ``columns``. If ``keeps_file_schema`` is set, they only
-    stand in while there is no file to take a schema from. ``month_format`` is how the month is
-    written in folder names.
+    The table is read against its declared ``columns``. If ``keeps_file_schema`` is set, each month
+    is read with the schema of its own files instead, and types that differ between months are
+    widened. ``month_format`` is how the month is written in folder names.
     """
 
     spark: SparkSession
@@ -61,6 +77,12 @@ class MonthlyTable:
         """Whether a load has been completed here."""
         return bool(self._numbered_folders(self.path, self.partition_by[0]))
 
+    def require(self, months: Iterable[Month]) -> Self:
+        """The table itself, provided that it holds all these months."""
+        if missing := sorted(set(months).difference(self.months())):
+            raise MissingDataError(f"{self.path} lacks {', '.join(map(str, missing))}")
+        return self
+
     def folder(self, month: Month) -> str:
         """Where a month's files lie."""
         year_name, month_name = self.partition_by
@@ -68,15 +90,22 @@ class MonthlyTable:
         return f"{self.path}/{year_name}={month.year}/{month_name}={number}"
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
-        """The whole table, or some months of it without listing the others."""
-        wanted = [self.path] if months is None else map(self.folder, months)
+        """Some months, of which absent ones are empty, or the whole table, which must exist."""
+        if months is None and not self.exists():
+            raise MissingDataError(f"nothing has been loaded into {self.path}")
+        wanted = map(self.folder, self.months() if months is None else months)
         folders = [folder for folder in wanted if exists(self.spark, folder)]
         if not folders:
             return literal_table(self.spark, [], column_list(self.columns))
-        reader = self.spark.read.option("basePath", self.path)
-        if self.keeps_file_schema:
-            return reader.parquet(*folders)
-        return reader.schema(column_list(self.columns)).parquet(*folders).select(*self.columns)
+        if not self.keeps_file_schema:
+            return self._scan(folders, column_list(self.columns)).select(*self.columns)
+
+        alike = defaultdict(list)
+        found = run_together(self.spark, (partial(self._scan, [folder]) for folder in folders))
+        for folder, rows in zip(folders, found, strict=True):
+            alike[rows.schema].append(folder)
+        scans = (self._scan(group, schema) for schema, group in alike.items())
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
     def replace(self, rows: DataFrame, months: Iterable[Month] = ()) -> None:
         """Replace the months that the rows belong to, and leave all others alone.
@@ -97,8 +126,11 @@ class MonthlyTable:
         self._write(rows, "append")
 
     def partition_counts(self) -> DataFrame:
-        """The number of ``rows`` stored per month. No data column is read."""
-        return self.read().groupBy(*self.partition_by).agg(F.count("*").alias("rows"))
+        """The ``row_count`` of each stored month. No data column is read."""
+        return self.read().groupBy(*self.partition_by).agg(F.count("*").alias("row_count"))
+
+    def _scan(self, folders: list[str], schema: StructType | str | None = None) -> DataFrame:
+        return self.spark.read.load(folders, "parquet", schema, basePath=self.path)
 
     def _numbered_folders(self, parent: str, column: str) -> list[int]:
         found = (re.fullmatch(rf"{column}=(-?\d+)", n) for n in entry_names(self.spark, parent))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starkiln.errors import JobError
 from starkiln.sources.files import MIB, entry_names, exists, read_note, write_note, write_parquet
 from starkiln.sources.literal import literal_table
 from starkiln.sources.schema import quoted, sql_text
@@ -38,11 +39,11 @@ _HISTORY_SCHEMA = (
 )
 
 
-class UnknownVersionError(LookupError):
+class UnknownVersionError(JobError):
     """The version was never written, or its write did not finish."""
 
 
-class SchemaMismatchError(ValueError):
+class SchemaMismatchError(JobError):
     """A batch does not fit the table's columns."""
 
 
@@ -62,6 +63,12 @@ class Version:
     rows_removed: int
     progress: dict[str, Any]
 
+    def __str__(self) -> str:
+        return (
+            f"version {self.number} ({self.operation}): {self.row_count} rows,"
+            f" {self.rows_added} added, {self.rows_updated} updated, {self.rows_removed} removed"
+        )
+
     def to_json(self) -> str:
         plain = {"committed_at": self.committed_at.isoformat(), "schema": self.schema.jsonValue()}
         return json.dumps(asdict(self) | plain)
