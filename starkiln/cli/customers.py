@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starkiln.operators.scd import classify_changes
 from starkiln.operators.scd_history import audit_history
 from starkiln.plans.customers import changes, history
-from starkiln.sources.versioned import VersionedTable
+from starkiln.sources.versioned import Version, VersionedTable
 
-_APPLY = {1: changes.overwrite_customers, 2: changes.catch_up_type2, 3: changes.catch_up_type3}
+
+def create(spark: SparkSession, table: str, source: str, scd_type: int = 2) -> Version:
+    """Start a dimension of any type from the rows of a type 2 history."""
+    rows = changes.starting_rows(spark.read.parquet(source), scd_type)
+    return VersionedTable(spark, table).create(rows)
 
 
 def preview(spark: SparkSession, table: str, source: str) -> DataFrame:
@@ -24,10 +28,10 @@ def merge(spark: SparkSession, table: str, source: str) -> DataFrame:
     return dimension.history()
 
 
-def catch_up(spark: SparkSession, table: str, source: str, scd_type: int = 2) -> DataFrame:
-    """Apply the daily batches that a dimension does not include yet."""
+def catch_up(spark: SparkSession, table: str, source: str) -> DataFrame:
+    """Apply the daily batches that a dimension, of whichever type, does not include yet."""
     dimension = VersionedTable(spark, table)
-    _APPLY[scd_type](dimension, spark.read.parquet(source))
+    changes.catch_up(dimension, spark.read.parquet(source))
     return dimension.history()
 
 

@@ -45,6 +45,7 @@ OPTIONS = {
     "retain_days": {"type": int, "help": "how long old versions are kept (default %(default)s)"},
     "scd_type": {"type": int, "choices": (1, 2, 3), "help": "the kind of dimension (default 2)"},
     # Reports and streams.
+    "query": {"help": "a Spark SQL statement"},
     "top": {"type": int, "help": "how many to list (default %(default)s)"},
     "skip": {"type": int, "help": "how many to pass over first"},
     "interval": {"help": "keep running, and look for files this often, such as '1 minute'"},

@@ -12,6 +12,13 @@ from starkiln.plans.reports import deliveries, revenue, traffic, trips
 from starkiln.sources.inputs import DELIVERY, read_input
 
 
+def sql(spark: SparkSession, lake: str, query: str) -> DataFrame:
+    """Any SQL over 'bronze', 'silver' and the gold views, such as 'vw_fact_taxi_trips'."""
+    for name, rows in Lake(spark, lake).tables().items():
+        rows.createOrReplaceTempView(name)
+    return spark.sql(query)
+
+
 def vendors(spark: SparkSession, lake: str) -> DataFrame:
     """Trips, fares and distance per vendor in silver."""
     return trips.summarise_vendors(_silver(spark, lake))

@@ -1,4 +1,4 @@
-"""Follow a folder of arriving files. Tables and the checkpoint go under the target."""
+"""Follow a folder of arriving files. Each job keeps its tables and checkpoint under the target."""
 
 from pyspark.sql import SparkSession
 
@@ -12,16 +12,17 @@ from starkiln.streaming.runtime import StreamRun, read_feed_stream, run_to_end
 def lake(
     spark: SparkSession, source: str, target: str, zones: str, interval: str | None = None
 ) -> None:
-    """Clean and label trips into 'silver' and 'gold'."""
+    """Clean and label trips into 'streamed-silver' and 'streamed-gold'."""
     raw, lookup = read_feed_stream(spark, source, "taxi_trips"), read_zones(spark, zones)
-    layers = f"{target}/silver", f"{target}/gold"
-    run_to_end(*trips.start_lake_stream(raw, lookup, *layers, _run(target, interval)))
+    silver, gold = f"{target}/streamed-silver", f"{target}/streamed-gold"
+    run_to_end(*trips.start_lake_stream(raw, lookup, silver, gold, _run(target, "lake", interval)))
 
 
 def dedupe(spark: SparkSession, source: str, target: str, interval: str | None = None) -> None:
     """Store each distinct raw trip once, in 'trips'."""
     raw = read_feed_stream(spark, source, "taxi_trips")
-    run_to_end(trips.start_dedupe(raw, *_tables(spark, target, "trips"), _run(target, interval)))
+    table = VersionedTable(spark, f"{target}/trips")
+    run_to_end(trips.start_dedupe(raw, table, _run(target, "dedupe", interval)))
 
 
 def hourly_revenue(
@@ -29,21 +30,22 @@ def hourly_revenue(
 ) -> None:
     """Keep trips and revenue per pickup zone and hour current, in 'totals'."""
     raw, lookup = read_feed_stream(spark, source, "taxi_trips"), read_zones(spark, zones)
-    tables = _tables(spark, target, "totals")
-    run_to_end(trips.start_hourly_revenue(raw, lookup, *tables, _run(target, interval)))
+    table = VersionedTable(spark, f"{target}/totals")
+    run_to_end(trips.start_hourly_revenue(raw, lookup, table, _run(target, "revenue", interval)))
 
 
 def final_hours(spark: SparkSession, source: str, target: str, interval: str | None = None) -> None:
     """Publish each hour's totals once, in 'hours', and keep all other rows in 'diverted'."""
     raw = read_feed_stream(spark, source, "taxi_trips")
-    tables = _tables(spark, target, "hours", "diverted")
-    run_to_end(start_final_hours(raw, *tables, _run(target, interval)))
+    hours, diverted = (VersionedTable(spark, f"{target}/{name}") for name in ("hours", "diverted"))
+    run_to_end(start_final_hours(raw, hours, diverted, _run(target, "final-hours", interval)))
 
 
 def quality(spark: SparkSession, source: str, target: str, interval: str | None = None) -> None:
     """Keep reject rates and alerts per delivery and vendor current, in 'alerts'."""
-    raw, tables = read_feed_stream(spark, source, "taxi_trips"), _tables(spark, target, "alerts")
-    run_to_end(trips.start_quality_monitor(raw, *tables, _run(target, interval)))
+    raw = read_feed_stream(spark, source, "taxi_trips")
+    table = VersionedTable(spark, f"{target}/alerts")
+    run_to_end(trips.start_quality_monitor(raw, table, _run(target, "quality", interval)))
 
 
 def customer_history(
@@ -51,16 +53,18 @@ def customer_history(
 ) -> None:
     """Build type 2 customer history from change records, in 'dimension'."""
     staging = read_feed_stream(spark, source, "customer_staging")
-    tables = _tables(spark, target, "records", "dimension")
-    run_to_end(customers.start_customer_history(staging, *tables, _run(target, interval)))
+    records, dimension = (VersionedTable(spark, f"{target}/{n}") for n in ("records", "dimension"))
+    run = _run(target, "customer-history", interval)
+    run_to_end(customers.start_customer_history(staging, records, dimension, run))
 
 
 def latest_orders(
     spark: SparkSession, source: str, target: str, interval: str | None = None
 ) -> None:
     """Keep each order at its highest revision, in 'orders'."""
-    feed, tables = read_feed_stream(spark, source, "food_orders"), _tables(spark, target, "orders")
-    run_to_end(orders.start_order_upsert(feed, *tables, _run(target, interval)))
+    feed = read_feed_stream(spark, source, "food_orders")
+    table = VersionedTable(spark, f"{target}/orders")
+    run_to_end(orders.start_order_upsert(feed, table, _run(target, "latest-orders", interval)))
 
 
 def overdue_orders(
@@ -68,13 +72,9 @@ def overdue_orders(
 ) -> None:
     """Keep a list of the orders that are late or still open, in 'overdue'."""
     feed = read_feed_stream(spark, source, "food_orders")
-    tables = _tables(spark, target, "milestones", "overdue")
-    run_to_end(orders.start_overdue_watch(feed, *tables, _run(target, interval)))
-
-
-def _tables(spark: SparkSession, target: str, *names: str) -> list[VersionedTable]:
-    return [VersionedTable(spark, f"{target}/{name}") for name in names]
+    steps, overdue = (VersionedTable(spark, f"{target}/{n}") for n in ("milestones", "overdue"))
+    run_to_end(orders.start_overdue_watch(feed, steps, overdue, _run(target, "overdue", interval)))
 
 
-def _run(target: str, interval: str | None) -> StreamRun:
-    return StreamRun(f"{target}/checkpoint", interval)
+def _run(target: str, job: str, interval: str | None) -> StreamRun:
+    return StreamRun(f"{target}/checkpoints/{job}", interval)

@@ -13,6 +13,7 @@ from starkiln.errors import JobError
 from starkiln.functions.labels import first_label
 from starkiln.functions.predicates import differs
 from starkiln.operators.joins import lookup_join, stack
+from starkiln.sources.sizes import fits_broadcast
 from starkiln.sources.versioned import CHANGE, INSERTED, UPDATED
 
 # The audit columns that upserts keep on every row.
@@ -50,21 +51,16 @@ def match_source(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 def upsert(stored: DataFrame, batch: DataFrame, key: str, batch_no: int) -> DataFrame:
     """Insert a batch's new keys, and replace the stored rows from which it differs.
 
-    Both sides have one row per key. ``stored`` has the batch's columns and the audit columns.
+    Both sides have one row per key. ``stored`` has the batch's columns and the audit columns. If
+    the batch is small, only the stored rows that it matches are shuffled.
     """
-    values = [name for name in batch.columns if name != key]
-    joined = stored.select(key, F.struct(*values).alias("_old"), LAST_BATCH, TIMES_REPLACED).join(
-        batch.select(key, F.struct(*values).alias("_new")), key, "full"
+    keys = batch.select(key)
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return _upsert_by_join(stored, batch, key, batch_no)
+    matched, others = (stored.join(F.broadcast(keys), key, how) for how in ("semi", "anti"))
+    return stack([_upsert_by_join(matched, batch, key, batch_no), others]).select(
+        *stored.columns, CHANGE
     )
-    inserted = F.isnull("_old")
-    replaced = F.isnotnull("_old") & F.isnotnull("_new") & differs("_old", "_new")
-    return joined.select(
-        key,
-        *(F.coalesce("_new", "_old")[name].alias(name) for name in values),
-        F.when(inserted | replaced, batch_no).otherwise(F.col(LAST_BATCH)).alias(LAST_BATCH),
-        (F.coalesce(TIMES_REPLACED, F.lit(0)) + replaced.cast("int")).alias(TIMES_REPLACED),
-        first_label({INSERTED: inserted, UPDATED: replaced}).alias(CHANGE),
-    ).select(*stored.columns, CHANGE)
 
 
 def prepare_for_upserts(rows: DataFrame, batch_layout: DataFrame) -> DataFrame:
@@ -103,6 +99,22 @@ def change_feed(base: DataFrame, batches: DataFrame, key: str, batch_no: str) ->
     return _as_feed(pairs.where(F.isnotnull(batch_no)), [batch_no, key])
 
 
+def _upsert_by_join(stored: DataFrame, batch: DataFrame, key: str, batch_no: int) -> DataFrame:
+    values = [name for name in batch.columns if name != key]
+    joined = stored.select(key, F.struct(*values).alias("_old"), LAST_BATCH, TIMES_REPLACED).join(
+        batch.select(key, F.struct(*values).alias("_new")), key, "full"
+    )
+    inserted = F.isnull("_old")
+    replaced = F.isnotnull("_old") & F.isnotnull("_new") & differs("_old", "_new")
+    return joined.select(
+        key,
+        *(F.coalesce("_new", "_old")[name].alias(name) for name in values),
+        F.when(inserted | replaced, batch_no).otherwise(F.col(LAST_BATCH)).alias(LAST_BATCH),
+        (F.coalesce(TIMES_REPLACED, F.lit(0)) + replaced.cast("int")).alias(TIMES_REPLACED),
+        first_label({INSERTED: inserted, UPDATED: replaced}).alias(CHANGE),
+    ).select(*stored.columns, CHANGE)
+
+
 def _as_feed(pairs: DataFrame, identity: Sequence[str]) -> DataFrame:
     def entry(change_type: str, side: str) -> Column:
         return F.struct(F.lit(change_type).alias("change_type"), F.col(side).alias("_row"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.clock import day_of, seconds_between
-from starkiln.functions.labels import all_labels, first_label
+from starkiln.functions.labels import all_labels
 from starkiln.functions.numbers import divide_half_up, hundredths, round_half_up
 from starkiln.functions.predicates import all_of, fails
 
@@ -47,10 +47,10 @@ def accepted_rows(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def rejected_rows(rows: DataFrame, rules: Rules) -> DataFrame:
     """All other rows, with ``first_reason`` and ``reasons``, the rules they break, in order."""
-    broken = {name: fails(test) for name, test in rules.items()}
-    return rows.where(fails(all_of(rules.values()))).withColumns(
-        {"first_reason": first_label(broken), "reasons": all_labels(broken)}
-    )
+    reasons = all_labels({name: fails(test) for name, test in rules.items()})
+    rejected = rows.where(fails(all_of(rules.values()))).withColumn("reasons", reasons)
+    first_reason = F.substring_index("reasons", ",", 1).alias("first_reason")
+    return rejected.select(*rows.columns, first_reason, "reasons")
 
 
 def attrition(rows: DataFrame, rules: Rules, by: Sequence[str], detail: str) -> DataFrame:

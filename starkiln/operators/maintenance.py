@@ -89,15 +89,15 @@ def zorder(
     files: int | None = None,
     files_per_value: int | None = None,
 ) -> Version:
-    """Rewrite a table without partition folders, clustered on several columns.
+    """Rewrite a table, clustered on several columns inside each of its partitions.
 
     By default the number of files follows from the table's size.
     """
-    rows = table.read()
+    current, rows = table.version(), table.read()
     files = files or max(math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES), MIN_CLUSTERED_FILES)
-    if table.version().row_count:
-        rows = cluster_zorder(rows, columns, files, files_per_value)
-    return _commit_layout(table, "zorder", table.stage(rows))
+    if current.row_count:
+        rows = cluster_zorder(rows, columns, files, files_per_value, current.partition_by)
+    return _commit_layout(table, "zorder", table.stage(rows, current.partition_by))
 
 
 def file_number() -> Column:

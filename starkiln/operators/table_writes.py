@@ -115,17 +115,9 @@ def absorb(
 def append_unseen(table: VersionedTable, batch: DataFrame) -> Version:
     """Append, once each, the rows of a batch that the table does not hold yet.
 
-    Only the partitions that the batch belongs to are read, so their values must not be null. For
-    a small batch, only stored rows with a matching hash are shuffled.
+    Only the partitions that the batch belongs to are read, so their values must not be null.
     """
-    stored = table.read()
-    for name in table.version().partition_by:
-        stored = stored.where(F.col(name).isin(batch_ids(batch, name)))
-    if fits_broadcast(batch):
-        digest = F.xxhash64(*batch.columns)
-        wanted = F.broadcast(batch.select(digest.alias("_digest")))
-        stored = stored.join(wanted, digest == F.col("_digest"), "left_semi")
-    sightings = stack([batch, stored.withColumn("_stored", F.lit(True))])
+    sightings = stack([batch, _possible_copies(table, batch).withColumn("_stored", F.lit(True))])
     rows = sightings.groupBy(*batch.columns).agg(F.count("_stored").alias("_stored"))
     return table.append(rows.where(F.col("_stored") == 0).drop("_stored"))
 
@@ -162,3 +154,17 @@ def slice_with_keys(table: VersionedTable, keys: DataFrame, among: Column | str
         return filter_by_keys(rows.where(among).select(*keys.columns, FILE).distinct(), keys)
 
     return table.slice(pick)
+
+
+def _possible_copies(table: VersionedTable, batch: DataFrame) -> DataFrame:
+    """The stored rows in a batch's partitions; for a small batch, those with one of its hashes."""
+    current, stored = table.version(), table.read()
+    if not current.row_count:
+        return stored
+    for name in current.partition_by:
+        stored = stored.where(F.col(name).isin(batch_ids(batch, name)))
+    if not fits_broadcast(batch):
+        return stored
+    digest = F.xxhash64(*batch.columns)
+    wanted = F.broadcast(batch.select(digest.alias("_digest")))
+    return stored.join(wanted, digest == F.col("_digest"), "left_semi")

@@ -20,12 +20,17 @@ _SAMPLES_PER_RANK = 8
 
 
 def cluster_zorder(
-    rows: DataFrame, columns: Sequence[str], files: int, files_per_value: int | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    files: int,
+    files_per_value: int | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Arrange rows read from Parquet in at most ``files`` sorted partitions of similar size.
 
     Rows that are equal in all the columns are split over several partitions if they would
-    overfill one. ``files_per_value`` limits that, and with it the files a lookup must open.
+    overfill one. ``files_per_value`` limits that, and with it the files a lookup must open. The
+    curve starts afresh for each value of the ``within`` columns, such as a table's partitions.
     """
     wanted_bits = min(max(math.ceil(math.log2(files)) + 4, _MIN_RANK_BITS), _MAX_RANK_BITS)
     bits = min(wanted_bits, _CURVE_BITS // len(columns))
@@ -37,7 +42,7 @@ def cluster_zorder(
     for name, rank, cuts in zip(columns, ranks, _quantile_cuts(rows, columns, bits), strict=True):
         ranked = _with_rank(ranked, name, rank, cuts, bits)
 
-    order = ["_curve", *columns]
+    order = [*within, "_curve", *columns]
     return (
         ranked.select(*rows.columns, "_salt", interleave_bits(ranks, bits).alias("_curve"))
         .repartitionByRange(files, *order, "_salt")

@@ -1,6 +1,6 @@
 """Applying staged customer records to dimensions of types 1, 2 and 3."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ LOOKUP_COLUMNS = ("is_current", "customer_name")
 _FILES_PER_NAME = 3
 
 _ARRIVAL = ("batch_date", "change_id")
+_UNCHANGED = "unchanged"
 
 
 def latest_records(staging: DataFrame) -> DataFrame:
@@ -62,22 +63,32 @@ def merge_staging(dimension: VersionedTable, staging: DataFrame) -> Version:
     return dimension.rewrite(*_merge_type2(dimension, batch), "merge")
 
 
-def catch_up_type2(dimension: VersionedTable, staging: DataFrame) -> None:
-    """Apply the daily batches that a type 2 dimension lacks, each change as its own version."""
-    _catch_up(dimension, staging, _merge_type2)
+def starting_rows(history: DataFrame, scd_type: int) -> DataFrame:
+    """The first rows of a dimension of type 1, 2 or 3, from a type 2 history."""
+    if scd_type == 1:
+        return current_members(history, CUSTOMER).withColumn("action", F.lit(_UNCHANGED))
+    if scd_type == 3:
+        return scd3_start(current_members(history, CUSTOMER), CUSTOMER)
+    return history
 
 
-def catch_up_type3(dimension: VersionedTable, staging: DataFrame) -> None:
-    """Apply the daily batches that a type 3 dimension lacks."""
-    _catch_up(dimension, staging, _merge_type3)
+def catch_up(dimension: VersionedTable, staging: DataFrame) -> None:
+    """Apply the daily batches that a dimension lacks. Its columns tell which type it is.
 
-
-def overwrite_customers(dimension: VersionedTable, staging: DataFrame) -> Version:
-    """Apply staged records to a type 1 dimension, noting in ``action`` what this load did."""
-    stored = dimension.slice()
-    rows = scd1_apply(stored.rows, latest_records(staging), CUSTOMER)
-    action = F.coalesce(CHANGE, F.lit("unchanged"))
-    return dimension.rewrite(stored, rows.withColumn("action", action), "merge")
+    All pending days go into one table version, so a file is rewritten once, not once a day.
+    """
+    day = F.col("batch_date").cast("string")
+    pending = pending_batches(dimension, batch_ids(staging, day))
+    if not pending:
+        return
+    records, columns = staging.where(day.isin(pending)), dimension.version().schema.names
+    if "surrogate_key" in columns:
+        part, rows = _merge_type2(dimension, daily_records(records))
+    elif "previous_city" in columns:
+        part, rows = _merge_type3(dimension, daily_records(records))
+    else:
+        part, rows = _merge_type1(dimension, latest_records(records))
+    dimension.rewrite(part, rows, "merge", progress_after(dimension, pending))
 
 
 def cluster_for_lookups(dimension: VersionedTable, files: int | None = None) -> Version:
@@ -115,26 +126,18 @@ def scd2_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type 2 dimension after catching up on every daily batch."""
-    dimension = stored_history(spark, data_dir)
-    catch_up_type2(dimension, read_input(spark, data_dir, "customer_staging"))
-    return dimension.read()
+    """The type 2 dimension after every daily batch, with each change as its own version."""
+    return _caught_up(spark, data_dir, scd_type=2)
 
 
 def scd1_customer_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current customers, overwritten with their latest staged values."""
-    dimension = VersionedTable.scratch(spark, "customers")
-    dimension.create(_current_customers(spark, data_dir))
-    overwrite_customers(dimension, read_input(spark, data_dir, "customer_staging"))
-    return dimension.read()
+    return _caught_up(spark, data_dir, scd_type=1)
 
 
 def scd3_customer_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers after every daily batch, with their previous city and department."""
-    dimension = VersionedTable.scratch(spark, "customers")
-    dimension.create(scd3_start(_current_customers(spark, data_dir), CUSTOMER))
-    catch_up_type3(dimension, read_input(spark, data_dir, "customer_staging"))
-    return dimension.read()
+    return _caught_up(spark, data_dir, scd_type=3)
 
 
 def scd2_backdated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,18 +158,31 @@ def staging_change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_history(spark: SparkSession, data_dir: str) -> VersionedTable:
-    """The type 2 dimension of a data folder as a versioned table in scratch storage."""
+def stored_dimension(spark: SparkSession, data_dir: str, scd_type: int = 2) -> VersionedTable:
+    """The customer dimension of a data folder as a versioned table in scratch storage."""
     dimension = VersionedTable.scratch(spark, "customers")
-    dimension.create(read_input(spark, data_dir, "customer_history"))
+    dimension.create(starting_rows(read_input(spark, data_dir, "customer_history"), scd_type))
     return dimension
 
 
+def _caught_up(spark: SparkSession, data_dir: str, scd_type: int) -> DataFrame:
+    dimension = stored_dimension(spark, data_dir, scd_type)
+    catch_up(dimension, read_input(spark, data_dir, "customer_staging"))
+    return dimension.read()
+
+
 def _last_arrivals(staging: DataFrame, keys: Sequence[str]) -> DataFrame:
     records = staging.select(CUSTOMER.key, *CUSTOMER.attributes, *_ARRIVAL)
     return latest_per_key(records, keys, _ARRIVAL)
 
 
+def _merge_type1(dimension: VersionedTable, latest: DataFrame) -> tuple[Slice, DataFrame]:
+    """Every row is rewritten, since ``action`` tells of each what the last load did with it."""
+    whole = dimension.slice()
+    rows = scd1_apply(whole.rows, latest, CUSTOMER)
+    return whole, rows.withColumn("action", F.coalesce(CHANGE, F.lit(_UNCHANGED)))
+
+
 def _merge_type2(dimension: VersionedTable, daily: DataFrame) -> tuple[Slice, DataFrame]:
     part = slice_with_keys(dimension, daily.select(CUSTOMER.key).distinct(), among="is_current")
     last_key = highest_key(dimension.read(), "surrogate_key")
@@ -176,19 +192,3 @@ def _merge_type2(dimension: VersionedTable, daily: DataFrame) -> tuple[Slice, Da
 def _merge_type3(dimension: VersionedTable, daily: DataFrame) -> tuple[Slice, DataFrame]:
     part = slice_with_keys(dimension, daily.select(CUSTOMER.key).distinct())
     return part, scd3_apply(part.rows, daily, CUSTOMER, "batch_date")
-
-
-def _catch_up(
-    dimension: VersionedTable,
-    staging: DataFrame,
-    merge: Callable[[VersionedTable, DataFrame], tuple[Slice, DataFrame]],
-) -> None:
-    """All pending days go into one version, so a file is rewritten once, not once a day."""
-    day = F.col("batch_date").cast("string")
-    if pending := pending_batches(dimension, batch_ids(staging, day)):
-        part, rows = merge(dimension, daily_records(staging.where(day.isin(pending))))
-        dimension.rewrite(part, rows, "merge", progress_after(dimension, pending))
-
-
-def _current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_members(read_input(spark, data_dir, "customer_history"), CUSTOMER)

@@ -13,7 +13,7 @@ from starkiln.operators.scd_history import (
     point_in_time_join,
     repair_history,
 )
-from starkiln.plans.customers.changes import CUSTOMER, stored_history
+from starkiln.plans.customers.changes import CUSTOMER, stored_dimension
 from starkiln.plans.warehouse.delivery_star import latest_revision
 from starkiln.sources.csv_files import export_csv, read_export
 from starkiln.sources.inputs import read_input
@@ -54,7 +54,7 @@ def scd2_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension with mended periods and all its surrogate keys."""
-    dimension = stored_history(spark, data_dir)
+    dimension = stored_dimension(spark, data_dir)
     repair_dimension(dimension)
     return dimension.read()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starkiln.errors import JobError
 from starkiln.session import run_together
-from starkiln.sources.files import MIB, data_files, partition_value
+from starkiln.sources.files import MIB, data_files, exists, partition_value
 from starkiln.sources.inputs import DELIVERY, TRIP_COLUMNS, read_input
 from starkiln.sources.monthly import Month, MonthlyTable, months_in
 from starkiln.sources.scratch import scratch_folder
@@ -21,7 +21,7 @@ MIN_DELIVERY_BYTES = 10 * MIB
 
 
 class UndersizedDeliveryError(JobError):
-    """A delivery is too small to be complete."""
+    """A delivery is absent, or too small to be complete."""
 
 
 def bronze_table(spark: SparkSession, path: str) -> MonthlyTable:
@@ -45,11 +45,13 @@ def land_delivery(
     month: int,
     min_bytes: int = MIN_DELIVERY_BYTES,
 ) -> None:
-    """Copy the Parquet files at ``source`` into bronze, replacing that month and no other.
+    """Copy the Parquet file or folder ``source`` into bronze, replacing that month and no other.
 
     The month is the delivery's own, whatever the trips' clocks say. An undersized delivery is
     refused before anything is replaced.
     """
+    if not exists(spark, source):
+        raise UndersizedDeliveryError(f"{source} has not arrived")
     _, size, passed = check_size(spark, source, min_bytes).first()
     if not passed:
         raise UndersizedDeliveryError(f"{source} has {size} bytes, below the minimum {min_bytes}")

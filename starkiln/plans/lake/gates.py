@@ -13,6 +13,7 @@ from starkiln.functions.clock import day_of
 from starkiln.functions.predicates import not_among
 from starkiln.operators.joins import stack
 from starkiln.operators.quality import (
+    Check,
     check_accepted_values,
     check_counts_match,
     check_equals,
@@ -39,16 +40,10 @@ class GateLimits:
     accepted_vendors: tuple[int, ...] = tuple(VENDOR_NAMES)
 
 
-def silver_gate(
-    trips: DataFrame, months: Sequence[Month], limits: GateLimits = GateLimits()
-) -> DataFrame:
-    """The nine silver checks per month, also for those of ``months`` that have no trips.
-
-    Trips count under their delivery if they still carry it, else under their partition. Either
-    way, the year and month checks look at the pickup time itself.
-    """
+def silver_checks(limits: GateLimits) -> list[Check]:
+    """The nine checks of the silver gate. Year and month are taken from the pickup time itself."""
     day = day_of("pickup_datetime")
-    checks = [
+    return [
         check_min_rows("row_count", limits.row_floor),
         check_positive("fare", "fare_amount"),
         check_positive("distance", "trip_distance"),
@@ -59,27 +54,49 @@ def silver_gate(
         check_time_order("time_order", "pickup_datetime", "dropoff_datetime"),
         check_positive("duration", "trip_duration_mins"),
     ]
-    return run_gate([(_by_delivery(trips), checks)], DELIVERY, _month_table(trips, months))
 
 
-def gold_gate(
-    silver: DataFrame, gold: DataFrame, months: Sequence[Month], limits: GateLimits = GateLimits()
-) -> DataFrame:
-    """The eight checks per month that gold neither lost, multiplied nor mislabelled silver rows."""
-    silver_checks = [
+def gold_checks(limits: GateLimits) -> tuple[list[Check], list[Check]]:
+    """The eight checks of the gold gate: those on silver, then those on gold."""
+    on_silver = [
         check_min_rows("silver_rows", limits.row_floor),
         check_positive("silver_fare", "fare_amount"),
         check_positive("silver_distance", "trip_distance"),
     ]
-    gold_checks = [
+    on_gold = [
         check_counts_match("gold_rows", "silver_rows"),
         check_not_null("null_vendor", "vendor_id"),
         check_not_null("null_fare", "fare_amount"),
         check_not_null("null_borough", "pickup_borough").report_only(),
         check_accepted_values("invalid_vendor", "vendor_id", limits.accepted_vendors),
     ]
-    subjects = [(_by_delivery(silver), silver_checks), (_by_delivery(gold), gold_checks)]
-    return run_gate(subjects, DELIVERY, _month_table(silver, months))
+    return on_silver, on_gold
+
+
+def silver_gate(
+    trips: DataFrame, months: Sequence[Month], limits: GateLimits = GateLimits()
+) -> DataFrame:
+    """Whether each month is clean, also those of ``months`` that have no trips.
+
+    Trips count under their delivery if they still carry it, else under their partition.
+    """
+    return _gate_by_month(months, (trips, silver_checks(limits)))
+
+
+def gold_gate(
+    silver: DataFrame, gold: DataFrame, months: Sequence[Month], limits: GateLimits = GateLimits()
+) -> DataFrame:
+    """Whether each month of gold has neither lost, multiplied nor mislabelled silver rows."""
+    on_silver, on_gold = gold_checks(limits)
+    return _gate_by_month(months, (silver, on_silver), (gold, on_gold))
+
+
+def both_gates(
+    silver: DataFrame, gold: DataFrame, months: Sequence[Month], limits: GateLimits = GateLimits()
+) -> DataFrame:
+    """The silver gate and then the gold gate as one report, for which silver is read only once."""
+    on_silver, on_gold = gold_checks(limits)
+    return _gate_by_month(months, (silver, silver_checks(limits) + on_silver), (gold, on_gold))
 
 
 def trips_of_unknown_vendors(gold: DataFrame, limits: GateLimits = GateLimits()) -> DataFrame:
@@ -129,5 +146,7 @@ def _by_delivery(trips: DataFrame) -> DataFrame:
     return trips.withColumnsRenamed(dict(zip(PICKUP_MONTH, DELIVERY)))
 
 
-def _month_table(like: DataFrame, months: Sequence[Month]) -> DataFrame:
-    return literal_table(like.sparkSession, months, "file_year int, file_month int")
+def _gate_by_month(months: Sequence[Month], *subjects: tuple[DataFrame, list[Check]]) -> DataFrame:
+    spark = subjects[0][0].sparkSession
+    expected = literal_table(spark, months, "file_year int, file_month int")
+    return run_gate([(_by_delivery(rows), checks) for rows, checks in subjects], DELIVERY, expected)

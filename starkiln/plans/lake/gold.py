@@ -51,6 +51,7 @@ CODE_LISTS = {
 }
 DIMENSIONS = (*CODE_LISTS, "dim_location", "dim_date", "dim_time")
 FACT, FACT_VIEW = "fact_taxi_trips_enriched", "vw_fact_taxi_trips"
+DIMENSION_VIEWS = {f"vw_{name}": name for name in DIMENSIONS}
 
 ROLES = ("pickup", "dropoff")
 ZONE_LABELS = ("borough", "zone", "service_zone")
@@ -182,7 +183,7 @@ class GoldStar:
         """Point one view per table at this edition, and return the views' names."""
         views = {
             FACT_VIEW: (self.fact.path, list(self.fact.columns)),
-            **{f"vw_{name}": (self.path(name), []) for name in DIMENSIONS},
+            **{view: (self.path(name), []) for view, name in DIMENSION_VIEWS.items()},
         }
         definitions = (partial(database.replace_view, view, *over) for view, over in views.items())
         run_together(self.spark, definitions)

@@ -18,8 +18,8 @@ from starkiln.plans.lake.bronze import (
     read_deliveries,
     split_deliveries,
 )
-from starkiln.plans.lake.gates import GateLimits, gold_gate, silver_gate
-from starkiln.plans.lake.gold import GoldStar, label_trips
+from starkiln.plans.lake.gates import GateLimits, both_gates
+from starkiln.plans.lake.gold import DIMENSION_VIEWS, FACT_VIEW, GoldStar, label_trips
 from starkiln.plans.lake.silver import PICKUP_MONTH, clean_trips, quarantine_table, silver_table
 from starkiln.session import run_together
 from starkiln.sources.catalog import Database
@@ -54,6 +54,14 @@ class Lake:
     def gold(self) -> GoldStar:
         return GoldStar.current(self.spark, f"{self.root}/gold")
 
+    def tables(self) -> dict[str, DataFrame]:
+        """What has been loaded so far: 'bronze', 'silver', and gold under its views' names."""
+        layers = {"bronze": self.bronze, "silver": self.silver, FACT_VIEW: self.gold.fact}
+        tables = {name: table.read() for name, table in layers.items() if table.exists()}
+        if FACT_VIEW in tables:
+            tables |= {view: self.gold.dimension(name) for view, name in DIMENSION_VIEWS.items()}
+        return tables
+
     def land(self, month: Month, source: str, min_bytes: int = MIN_DELIVERY_BYTES) -> None:
         """Check a delivery's size and put it into bronze."""
         land_delivery(self.spark, source, self.bronze.path, *month, min_bytes)
@@ -131,18 +139,13 @@ def _gate_months(
     lake: Lake, months: Sequence[Month], zones: DataFrame, limits: GateLimits
 ) -> dict[Month, _Verdict]:
     silver = clean_trips(read_deliveries(lake.bronze, months))
-    gates = [
-        silver_gate(silver, months, limits),
-        gold_gate(silver, label_trips(silver, zones), months, limits),
-    ]
     rows, failures = {}, {}
-    for report in run_together(lake.spark, (gate.collect for gate in gates)):
-        for check in report:
-            month = Month(check.file_year, check.file_month)
-            if check.check_name == "row_count":
-                rows[month] = check.observed
-            if check.first_failure:
-                failures.setdefault(month, check.check_name)
+    for check in both_gates(silver, label_trips(silver, zones), months, limits).collect():
+        month = Month(check.file_year, check.file_month)
+        if check.check_name == "row_count":
+            rows[month] = check.observed
+        if check.first_failure:
+            failures[month] = check.check_name
     return {month: _Verdict(rows[month], failures.get(month)) for month in months}
 
 

@@ -102,7 +102,10 @@ def as_silver(raw: DataFrame, *carried: str) -> DataFrame:
 
 def clean_trips(raw: DataFrame) -> DataFrame:
     """The silver rows of raw trips, as a batch or a stream. Repeated trips stay."""
-    return as_silver(accepted_rows(raw, cleaning_rules()))
+    trips = as_silver(accepted_rows(raw, cleaning_rules()), *DELIVERY)
+    # A clean trip's month is its delivery's. Saying so lets a filter on months skip raw files.
+    month = {own: F.col(name).cast("int") for own, name in zip(PICKUP_MONTH, DELIVERY)}
+    return trips.withColumns(month).drop(*DELIVERY)
 
 
 def load_silver(raw: DataFrame, silver: MonthlyTable) -> SilverLoad:

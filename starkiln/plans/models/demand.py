@@ -4,12 +4,13 @@ import logging
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkiln.functions.clock import at_hour, hour_of_day
 from starkiln.operators.joins import lookup_join
 from starkiln.operators.kmeans import kmeans
+from starkiln.operators.ranking import top_per_group
 from starkiln.plans.lake.silver import silver_trips
 from starkiln.sources.inputs import read_input
 from starkiln.sources.scratch import materialize
@@ -21,9 +22,11 @@ _HOURS, _DAYS = 24, 7
 # A day's weight in the forecast halves with every this many days of age.
 HALF_LIFE_DAYS = 21
 
-# A zone's own count for an hour of the week is trusted as much as the city's pattern once the
-# pattern expects this many trips there.
-PRIOR_TRIPS = 10.0
+# A zone's own count is trusted as much as a wider pattern once that expects this many trips.
+PRIOR_TRIPS = 8.0
+
+# An hour counts for at most this many times its zone's third busiest. More is a one-off burst.
+BURST_FACTOR = 2
 
 
 class ForecastErrors(NamedTuple):
@@ -64,11 +67,12 @@ def forecast_week(hourly: DataFrame, first_day: date) -> DataFrame:
     """``forecast_trips`` for each hour of a week and each zone, from earlier days only.
 
     The city's weekly pattern, scaled to the zone's size, is the starting point. It is corrected by
-    the zone's own history for that hour of the week, the more so the busier that hour is.
+    the zone's own history for that hour of the day and then for that hour of the week, each time
+    the more so the more trips there are to go by.
     """
     earlier = hourly.where(F.col("pickup_date") < first_day)
     age = F.datediff(earlier.agg(F.max("pickup_date")).scalar(), "pickup_date")
-    weighted = earlier.withColumns(
+    weighted = _without_bursts(earlier).withColumns(
         {"weekday": F.weekday("pickup_date"), "weight": F.pow(0.5, age / HALF_LIFE_DAYS)}
     )
     days = weighted.select("pickup_date", "weekday", "weight").distinct()
@@ -93,9 +97,12 @@ def forecast_week(hourly: DataFrame, first_day: date) -> DataFrame:
         .join(F.broadcast(exposure), "weekday", "left")
         .fillna(0.0, ["seen", "city"])
     )
-    expected = F.col("share") * F.col("city")
-    correction = (F.col("seen") + PRIOR_TRIPS) / (expected + PRIOR_TRIPS)
-    forecast = F.coalesce(F.try_divide(expected * correction, "weeks"), F.lit(0.0))
+    known = known.withColumn("expected", F.col("share") * F.col("city"))
+    for level in (["location_id", "hour"], cell):
+        own, expected = (F.sum(n).over(Window.partitionBy(*level)) for n in ("seen", "expected"))
+        correction = (own + PRIOR_TRIPS) / (expected + PRIOR_TRIPS)
+        known = known.withColumn("expected", F.col("expected") * correction)
+    forecast = F.coalesce(F.try_divide("expected", "weeks"), F.lit(0.0))
     return known.select("location_id", "hour_start", forecast.alias("forecast_trips"))
 
 
@@ -139,5 +146,11 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest
 
 
+def _without_bursts(hourly: DataFrame) -> DataFrame:
+    busiest = top_per_group(hourly, ["location_id"], [F.desc("trips")], 3, "place")
+    limits = busiest.groupBy("location_id").agg((BURST_FACTOR * F.min("trips")).alias("limit"))
+    return lookup_join(hourly, limits, "location_id").withColumn("trips", F.least("trips", "limit"))
+
+
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_pickups(silver_trips(spark, data_dir), read_input(spark, data_dir, "taxi_zones"))

@@ -11,11 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.functions.clock import hour_of_day, month_number
+from starkiln.functions.clock import hour_of_day
 from starkiln.operators.joins import lookup_join, stack
 from starkiln.operators.quantiles import MEDIAN, quantiles_of_counts, value_counts
 from starkiln.plans.lake.rules import MAX_MINUTES
 from starkiln.plans.lake.silver import PICKUP_MONTH, ROUTE, silver_trips
+from starkiln.sources.monthly import months_in
 from starkiln.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -73,13 +74,14 @@ def measure_errors(predictions: DataFrame) -> ModelErrors:
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all months but the latest, and predict every trip of that one."""
-    trips, month = silver_trips(spark, data_dir), month_number(*PICKUP_MONTH)
-    latest = F.lit(trips.agg(F.max(month)).first()[0])
+    trips = silver_trips(spark, data_dir)
+    year, month = max(months_in(trips, PICKUP_MONTH), default=(0, 0))
+    held_out = (F.col("pickup_year") == year) & (F.col("pickup_month") == month)
     path = f"{scratch_folder(spark, 'models')}/duration"
-    train_duration_model(trips.where(month < latest), path)
+    train_duration_model(trips.where(~held_out), path)
 
     shown = ("pickup_datetime", *ROUTE, "trip_distance", "trip_duration_mins")
-    predictions = predict_durations(trips.where(month == latest).select(*shown), path)
+    predictions = predict_durations(trips.where(held_out).select(*shown), path)
     log.info("Duration errors on the latest month: %s", measure_errors(predictions))
     return predictions.drop("baseline_mins")
 

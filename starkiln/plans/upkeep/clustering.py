@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.operators.maintenance import file_number, file_ranges
 from starkiln.operators.zorder import cluster_zorder
-from starkiln.plans.customers.changes import cluster_for_lookups, stored_history
+from starkiln.plans.customers.changes import cluster_for_lookups, stored_dimension
 from starkiln.plans.lake.silver import silver_trips
 from starkiln.sources.versioned import VersionedTable
 
@@ -41,6 +41,6 @@ def zorder_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zorder_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the customer dimension into 16 files, and show which file each row was read from."""
-    dimension = stored_history(spark, data_dir)
+    dimension = stored_dimension(spark, data_dir)
     cluster_for_lookups(dimension, files=16)
     return dimension.read().withColumn("file_no", file_number())

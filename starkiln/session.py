@@ -1,8 +1,9 @@
 """Creating and using a Spark session."""
 
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Limit shuffles inside a block. A stream that is started there keeps the number for good."""
+    usual = shuffle_partitions(spark)
+    if usual <= limit:
+        yield
+        return
+    spark.conf.set("spark.sql.shuffle.partitions", limit)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def split_codegen(rows: DataFrame) -> DataFrame:
     """The same rows in the same tasks, but compiled apart from the steps that follow.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.errors import JobError
-from starkiln.sources.files import full_path
+from starkiln.sources.files import full_path, make_folder
 from starkiln.sources.schema import TableSpec, column_list, quoted, sql_text
 from starkiln.sources.scratch import scratch_folder
 from starkiln.sources.versioned import VersionedTable
@@ -56,9 +56,11 @@ class Database:
 
     def ensure_table(self, spec: TableSpec) -> None:
         """Create a typed table if it is absent, and add the declared columns that it lacks."""
+        folder = f"{self.location}/{spec.name}"
+        make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({column_list(spec.columns)})"
-            f" USING parquet LOCATION {sql_text(f'{self.location}/{spec.name}')}"
+            f" USING parquet LOCATION {sql_text(folder)}"
         )
         stored = {name.lower() for name in self.table(spec.name).columns}
         missing = {name: kind for name, kind in spec.columns.items() if name.lower() not in stored}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starkiln.functions.columns import ColumnOrName, as_column
+from starkiln.functions.columns import ColumnOrName
 from starkiln.sources.literal import as_schema
 
 _DIALECT = {
@@ -66,8 +66,9 @@ def parse_line(line: ColumnOrName, schema: StructType | str) -> Column:
     """One line as a struct; null if it misuses quotes or has too few fields.
 
     Spark's parser repairs such lines silently, so they are told apart first. Surplus fields are
-    ignored and empty fields are null.
+    cut off, and empty fields are null.
     """
-    line, schema = as_column(line), as_schema(schema)
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1},}}+\z")
-    return F.when(well_formed, F.from_csv(line, F.lit(schema.toDDL()), _DIALECT))
+    schema = as_schema(schema)
+    leading = rf"{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}"
+    wanted = F.nullif(F.regexp_extract(line, rf"\A({leading})(?:,{_FIELD})*+\z", 1), F.lit(""))
+    return F.from_csv(wanted, F.lit(schema.toDDL()), _DIALECT)

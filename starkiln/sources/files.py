@@ -92,12 +92,18 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by someone else")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder of a new, unique name, which is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+    make_folder(spark, path)
     system, location = _locate(spark, path)
-    if not system.mkdirs(location):
-        raise OSError(f"cannot create {path}")
     system.deleteOnExit(location)
     return system.makeQualified(location).toString()
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from starkiln.operators.joins import filter_by_keys
 from starkiln.operators.table_writes import absorb, replace_keys
+from starkiln.session import fewer_shuffle_partitions
 from starkiln.sources.files import is_folder
 from starkiln.sources.inputs import FEED_COLUMNS, input_path
 from starkiln.sources.literal import literal_table
@@ -20,6 +21,9 @@ from starkiln.sources.versioned import VersionedTable
 # A backlog is worked off in micro-batches of at most this size, so that a stop loses little work.
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# A summary has few rows, but each partition of its state costs files in every micro-batch.
+MAX_STATE_PARTITIONS = 32
+
 # A transformation in which the rows of one key never affect those of another.
 PerKey = Callable[[DataFrame], DataFrame]
 
@@ -29,7 +33,7 @@ class StreamRun:
     """Where a stream records its progress, and how often it looks for files.
 
     With an ``interval`` such as "1 minute" it runs until stopped. Without one it handles the files
-    that are there and ends.
+    that are there and ends. Every job needs a checkpoint of its own.
     """
 
     checkpoint: str
@@ -62,7 +66,8 @@ class StreamRun:
                 replace_keys(table, changed.select(*keys), changed)
 
         table.ensure(summary.schema)
-        return self.for_each_batch(summary, store, mode="update")
+        with fewer_shuffle_partitions(summary.sparkSession, MAX_STATE_PARTITIONS):
+            return self.for_each_batch(summary, store, mode="update")
 
     def keep_reduced(
         self, rows: DataFrame, key: str, table: VersionedTable, reduce: PerKey

@@ -81,6 +81,12 @@ def test_bits_are_woven_with_the_first_column_highest(spark):
     assert woven.collect() == [(0b100_101,), (0b010_100,)]
 
 
+def test_clustering_keeps_a_tables_partitions(fragmented):
+    zorder(fragmented, ["id"], files=2)
+    assert describe_table(fragmented).first().partition_count == 2
+    assert bag(fragmented.read()) == bag(fragmented.read(0))
+
+
 def test_clustering_splits_a_hot_value_and_keeps_every_row(spark, new_table):
     table, cold = new_table(), F.col("id") % 3 > 0
     name = F.when(cold, F.md5(F.col("id").cast("string"))).otherwise("hot")

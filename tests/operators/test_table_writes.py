@@ -3,7 +3,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from starkiln.operators.changes import RepeatedKeyError, changes_between, prepare_for_upserts
+from starkiln.operators.changes import (
+    RepeatedKeyError,
+    changes_between,
+    prepare_for_upserts,
+    upsert,
+)
 from starkiln.operators.table_writes import (
     BatchOrderError,
     append_unseen,
@@ -13,7 +18,7 @@ from starkiln.operators.table_writes import (
 )
 from starkiln.sources.literal import literal_table
 from starkiln.sources.versioned import SchemaMismatchError
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 
 SCHEMA = "id int, a double, b double"
 
@@ -72,6 +77,22 @@ def test_upserts_resume_with_the_next_batch_and_refuse_an_overtaken_one(spark, n
         upsert_batches(new_table(), batches, "id", "batch")
 
 
+def test_a_small_batch_gives_the_same_without_shuffling_a_large_table(spark, configure):
+    rows = spark.range(60_000).select(F.lit("old").alias("text"), "id")
+    batch = literal_table(spark, [("old", 1), ("new", 2), ("new", -1)], "text string, id bigint")
+    stored = prepare_for_upserts(rows, batch)
+    joined_whole = upsert(stored, batch, "id", 1)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined_in_part = upsert(stored, batch, "id", 1)
+
+    assert "LeftAnti" in plan_of(joined_in_part)
+    assert "LeftAnti" not in plan_of(joined_whole)
+    assert joined_in_part.toArrow().sort_by("id").columns == (
+        joined_whole.toArrow().sort_by("id").columns
+    )
+
+
 def test_a_large_batch_adds_only_unseen_rows(spark, table, as_if_large):
     batch = literal_table(spark, [(2, None, 4.0), (2, 0.0, 4.0), (2, -0.0, 4.0)], SCHEMA)
     assert [append_unseen(table, batch).rows_added for _ in range(2)] == [1, 0]

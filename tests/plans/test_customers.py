@@ -5,9 +5,8 @@ from datetime import date
 
 import pytest
 
-from starkiln.operators.scd import OPEN_END, scd3_start
-from starkiln.operators.scd_history import current_members
-from starkiln.plans.customers.changes import CUSTOMER, catch_up_type2, catch_up_type3, merge_staging
+from starkiln.operators.scd import OPEN_END
+from starkiln.plans.customers.changes import catch_up, merge_staging, starting_rows
 from starkiln.plans.customers.history import export_history, repair_dimension
 from starkiln.sources.inputs import read_input
 from tests.helpers import bag, feed
@@ -47,26 +46,21 @@ def test_a_merge_closes_and_opens_in_one_version_and_a_replay_changes_nothing(sp
     ]
 
 
-@pytest.mark.parametrize(
-    ("catch_up", "start"),
-    [
-        (catch_up_type2, lambda history: history),
-        (catch_up_type3, lambda history: scd3_start(current_members(history, CUSTOMER), CUSTOMER)),
-    ],
-    ids=["type 2", "type 3"],
-)
-def test_catching_up_in_steps_equals_doing_so_at_once(spark, odd_dir, new_table, catch_up, start):
+@pytest.mark.parametrize("scd_type", [1, 2, 3])
+def test_catching_up_in_steps_equals_doing_so_at_once(spark, odd_dir, new_table, scd_type):
+    history = read_input(spark, odd_dir, "customer_history")
     staging = read_input(spark, odd_dir, "customer_staging")
     at_once, in_steps = new_table("at-once"), new_table("in-steps")
     for dimension in (at_once, in_steps):
-        dimension.create(start(read_input(spark, odd_dir, "customer_history")).repartition(20))
+        dimension.create(starting_rows(history, scd_type).repartition(20))
 
     catch_up(at_once, staging)
     for day in (1, 5, 9, 9):
         catch_up(in_steps, staging.where(f"day(batch_date) <= {day}"))
 
     assert in_steps.version_count() == 4
-    assert bag(in_steps.read()) == bag(at_once.read())
+    # A type 1 dimension's action describes its last load only, which differs between the two.
+    assert bag(in_steps.read().drop("action")) == bag(at_once.read().drop("action"))
 
 
 def test_the_damaged_dimension_stays_readable_after_its_repair(spark, odd_dir, new_table):

@@ -162,9 +162,10 @@ def test_a_held_month_keeps_what_was_published_and_stops_no_other(lake, zones, d
     assert database.table(FACT_VIEW).count() == 3
 
 
-def test_a_delivery_that_is_cut_off_is_held(lake, zones, deliver, database):
-    report = run_months(lake, {JANUARY: deliver(trip())}, zones, database)
-    assert report.collect() == [(2024, 1, 0, 0, "delivery_size", "held", 0, 0.0)]
+def test_a_delivery_that_is_cut_off_or_absent_is_held(lake, zones, deliver, database):
+    deliveries = {JANUARY: deliver(trip()), FEBRUARY: f"{lake.root}/absent.parquet"}
+    report = run_months(lake, deliveries, zones, database)
+    assert bag(report) == bag([(*m, 0, 0, "delivery_size", "held", 0, 0) for m in deliveries])
 
 
 def test_a_run_that_stopped_before_gold_can_be_started_again(

@@ -6,7 +6,7 @@ import pytest
 
 from starkiln.plans.lake.silver import clean_trips
 from starkiln.plans.models import demand, durations, network, tariff
-from tests.feeds import trip, write_feeds
+from tests.feeds import ZONES, trip, write_feeds
 from tests.helpers import feed
 
 ROUTE = ["pickup_location_id", "dropoff_location_id"]
@@ -99,6 +99,15 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     assert found.forecast_trips.sum() == pytest.approx(found.actual_trips.sum(), rel=0.35)
 
 
+def test_one_burst_of_trips_does_not_bend_the_forecast(spark, tmp_path):
+    daily = [trip(datetime(2024, 1, 1, 8) + timedelta(days=n)) for n in range(35)]
+    feeds = {"taxi_trips": daily + [daily[10]] * 5000, "taxi_zones": ZONES}
+
+    found = frame(demand.zone_demand_forecast(spark, write_feeds(tmp_path, feeds)))
+
+    assert (found.forecast_trips - found.actual_trips).abs().max() < 0.5
+
+
 def test_the_forecast_stands_beside_the_true_counts(spark, data_dir, gold, zone_ids):
     trips = gold[gold.pickup_location_id.isin(zone_ids)]
     counts = trips.groupby(["pickup_location_id", trips.pickup_datetime.dt.floor("h")]).size()

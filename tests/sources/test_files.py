@@ -30,7 +30,11 @@ def test_lines_that_misuse_quotes_or_lack_fields_do_not_parse(spark):
     cases = {
         'a,"b,""c"""': ("a", 'b,"c"'),
         ' a\\,"",surplus': (" a\\", None),
+        "a,b" + ",more" * 30_000: ("a", "b"),
+        'a\rb,"c\r\nd"': ("a\rb", "c\r\nd"),
+        ",": (None, None),
         "alone": None,
+        'a,b,sur"plus': None,
         'a"b,c': None,
         '"a"b,c': None,
         'a,"open': None,

@@ -67,6 +67,8 @@ def test_a_month_goes_step_by_step_from_its_file_to_a_database(
     run(f"lake publish {lake} --database published")
     assert spark.table("published.vw_fact_taxi_trips").count() == 2
     assert ask(f"report pickup-zones {lake}")["pickup_zone"].to_pylist() == ["Harbour"]
+    days = "SELECT day_of_week FROM vw_fact_taxi_trips JOIN vw_dim_date ON pickup_date = full_date"
+    assert ask(f"report sql {lake} --query '{days}'")[0].to_pylist() == ["Monday"] * 2
 
     run(f"warehouse taxi-star {star} {lake} {zones}")
     run(f"warehouse dimensions {star} --zone-file {zone_file}")
@@ -107,7 +109,7 @@ def test_a_table_is_changed_and_looked_back_on(run, ask, tmp_path, odd_dir):
 
 def test_the_customer_dimension_is_caught_up_and_repaired(run, ask, tmp_path, odd_dir):
     table = f"--table {tmp_path}/customers"
-    run(f"table create {table} --source {odd_dir}/customer_history.parquet")
+    run(f"customers create {table} --source {odd_dir}/customer_history.parquet")
 
     run(f"customers catch-up {table} --source {odd_dir}/customer_staging.parquet")
     expected = run_sql(odd_dir, load_statement("scd2_daily_batches"))
@@ -117,7 +119,8 @@ def test_the_customer_dimension_is_caught_up_and_repaired(run, ask, tmp_path, od
     assert ask(f"customers audit {table}").num_rows == 0
 
 
-def test_a_stream_is_run_to_the_end_of_its_files(run, ask, tmp_path, odd_dir):
-    run(f"stream latest-orders --source {odd_dir}/food_orders.parquet --target {tmp_path}")
+def test_two_streams_under_one_target_each_see_all_files(run, ask, tmp_path, odd_dir):
+    for job in ("overdue-orders", "latest-orders"):
+        run(f"stream {job} --source {odd_dir}/food_orders.parquet --target {tmp_path}")
     expected = run_sql(odd_dir, load_statement("stream_order_upsert"))
     assert_same_table(ask(f"table show --table {tmp_path}/orders"), expected)
