@@ -42,11 +42,22 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return epoch_seconds(end) - epoch_seconds(start)
 
 
+def duration_minutes(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """``seconds_between`` in minutes, to two places. Sixtieths never leave a tie to break."""
+    return F.rint(seconds_between(start, end) / 60 * 100) / 100
+
+
 def day_of(moment: ColumnOrName) -> Column:
     """A timestamp's date."""
     return F.date_from_unix_date(F.floor(epoch_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
 
 
+def date_parts(moment: ColumnOrName, prefix: str) -> dict[str, Column]:
+    """A timestamp's ``<prefix>_date``, ``<prefix>_year`` and ``<prefix>_month``, by name."""
+    day = day_of(moment)
+    return {f"{prefix}_date": day, f"{prefix}_year": F.year(day), f"{prefix}_month": F.month(day)}
+
+
 def minute_of_day(moment: ColumnOrName) -> Column:
     """Whole minutes since midnight, 0 to 1,439."""
     return (F.pmod(epoch_seconds(moment), F.lit(_SECONDS_PER_DAY)) / 60).cast("int")

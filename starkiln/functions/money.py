@@ -4,6 +4,11 @@ A sum of doubles depends on row order, and a sum of wide decimals is several tim
 *total* is therefore a struct of two primitives that both add exactly: whole blocks of 8,192
 dollars, and the cents left over. Totals can be stored, negated and added again. They are exact up
 to 7e19 dollars over 2e13 rows, and no single amount, however absurd, makes them overflow.
+
+Aggregate into a named total first, then convert that column::
+
+    totals = trips.groupBy("vendor_id").agg(sum_money("fare_amount").alias("revenue"))
+    totals.withColumn("revenue", total_as_decimal("revenue", 15))
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -16,43 +21,36 @@ from starkiln.functions.numbers import divide_half_up, finite_or_null, hundredth
 _BLOCK = 8192
 
 
-def as_total(amount: ColumnOrName) -> Column:
-    """One amount, already rounded to cents, as a total. Null, NaN and infinity add nothing."""
+def sum_money(amount: ColumnOrName) -> Column:
+    """Aggregate amounts, already rounded to cents, into a total. NaN and infinity add nothing."""
     amount = finite_or_null(amount)
     blocks = F.rint(amount / _BLOCK)
-    return _total(blocks, hundredths(amount - blocks * _BLOCK).cast("long"))
+    return _total(F.sum(blocks), F.sum(hundredths(amount - blocks * _BLOCK).cast("long")))
 
 
 def add_totals(total: ColumnOrName, over: WindowSpec | None = None) -> Column:
-    """Aggregate totals into one, per group or over a window. An empty sum is zero."""
+    """Aggregate totals into one, per group or over a window."""
     sums = [F.sum(as_column(total)[part]) for part in ("blocks", "cents")]
-    if over is not None:
-        sums = [part.over(over) for part in sums]
-    return _total(*(F.coalesce(part, F.lit(0)) for part in sums))
-
-
-def sum_money(amount: ColumnOrName) -> Column:
-    """Aggregate amounts, already rounded to cents, into a total."""
-    return add_totals(as_total(amount))
+    return _total(*(part if over is None else part.over(over) for part in sums))
 
 
-def total_as_decimal(total: ColumnOrName, precision: int) -> Column:
+def total_as_decimal(total: str, precision: int) -> Column:
     """A total as ``decimal(precision, 2)``, null if it does not fit."""
     return (_cents(total) / 100).try_cast(f"decimal({precision},2)")
 
 
-def total_as_double(total: ColumnOrName) -> Column:
+def total_as_double(total: str) -> Column:
     """A total as the nearest double."""
     return F.coalesce((_cents(total) / 100).cast("double"), _magnitude(total))
 
 
-def mean_as_decimal(total: ColumnOrName, count: ColumnOrName, precision: int) -> Column:
+def mean_as_decimal(total: str, count: str, precision: int) -> Column:
     """A total over a count, rounded half up to cents; null if it does not fit."""
-    cents = divide_half_up(_cents(total), as_column(count))
+    cents = divide_half_up(_cents(total), F.col(count))
     return (cents / 100).try_cast(f"decimal({precision},2)")
 
 
-def mean_as_double(total: ColumnOrName, count: ColumnOrName) -> Column:
+def mean_as_double(total: str, count: str) -> Column:
     """A total over a count, rounded half up to cents, as the nearest double."""
     exact = mean_as_decimal(total, count, 32).cast("double")
     return F.coalesce(exact, F.try_divide(_magnitude(total), count))
@@ -64,13 +62,15 @@ def sum_decimals(amount: ColumnOrName, precision: int = 20) -> Column:
 
 
 def _total(blocks: Column, cents: Column) -> Column:
-    return F.struct(blocks.alias("blocks"), cents.alias("cents"))
+    """A total from the sums of its parts. An empty sum is zero."""
+    zero = F.lit(0)
+    return F.struct(F.ifnull(blocks, zero).alias("blocks"), F.ifnull(cents, zero).alias("cents"))
 
 
-def _cents(total: ColumnOrName) -> Column:
-    total = as_column(total)
-    return total["blocks"].try_cast("decimal(22,0)") * (_BLOCK * 100) + total["cents"]
+def _cents(total: str) -> Column:
+    blocks = F.col(f"{total}.blocks").try_cast("decimal(22,0)")
+    return blocks * (_BLOCK * 100) + F.col(f"{total}.cents")
 
 
-def _magnitude(total: ColumnOrName) -> Column:
-    return as_column(total)["blocks"] * _BLOCK
+def _magnitude(total: str) -> Column:
+    return F.col(f"{total}.blocks") * _BLOCK

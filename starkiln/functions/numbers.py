@@ -54,4 +54,4 @@ def divide_half_up(dividend: Column, divisor: Column) -> Column:
     """
     size = 2 * F.abs(dividend.cast("decimal(30,0)")) + divisor
     quotient = F.try_divide(size - F.try_mod(size, 2 * divisor), 2 * divisor).cast("decimal(30,0)")
-    return F.when(dividend < 0, -quotient).otherwise(quotient)
+    return (F.signum(dividend).cast("byte") * quotient).cast("decimal(30,0)")

@@ -14,6 +14,7 @@ from starkiln.sources.sizes import fits_broadcast
 # a thousandth of the rows, and is joined like the rest.
 MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 20_000
+_SAMPLES_PER_SALT = 200
 
 
 def lookup_join(
@@ -34,11 +35,10 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         joined = rows.join(F.broadcast(lookup), keys, how)
-    elif rows.isStreaming:
-        joined = rows.join(lookup, keys, how)
-    else:
-        hot_keys = _hot_keys(rows if keys_like is None else keys_like, keys)
+    elif not rows.isStreaming and (hot_keys := _hot_keys(keys_like or rows, keys)):
         joined = _salted_join(rows, lookup, keys, how, hot_keys)
+    else:
+        joined = rows.join(lookup, keys, how)
     return joined.select(*rows.columns, *(name for name in lookup.columns if name not in keys))
 
 
@@ -71,14 +71,27 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    tasks = shuffle_partitions(rows.sparkSession)
-    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(tasks))
-    counts = rows.groupBy(F.struct(*keys).alias("_hot_key")).agg(
-        F.count("*").alias("_rows"), salts.cast("int").alias("_salts")
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The most frequent keys with their number of salts, if there are any.
+
+    They are estimated from a sample, which decides where rows go but never which rows join. The
+    list is fixed here, so that both sides of the join are sure to see the same one.
+    """
+    spark, share = rows.sparkSession, min(_SAMPLES_PER_SALT / ROWS_PER_SALT, 1.0)
+    needed = F.ceil(F.col("count") / share / ROWS_PER_SALT)
+    salts = F.least(needed, F.lit(shuffle_partitions(spark)))
+    hottest = (
+        rows.select(F.struct(*keys).alias("_hot_key"))
+        .sample(share, seed=0)
+        .groupBy("_hot_key")
+        .count()
+        .where(salts > 1)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .select("_hot_key", salts.cast("int").alias("_salts"))
     )
-    hottest = counts.where(F.col("_salts") > 1).orderBy(F.desc("_rows"), "_hot_key")
-    return hottest.limit(MAX_HOT_KEYS).drop("_rows")
+    found = hottest.toArrow()
+    return spark.createDataFrame(found, hottest.schema) if found.num_rows else None
 
 
 def _salted_join(
@@ -87,9 +100,10 @@ def _salted_join(
     def with_salt_counts(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), "left")
 
-    # The input partition is a salt that separates identical rows, yet is the same on a retry.
+    # A row's values and its input task give a salt that is the same when the task is repeated.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
     salts = F.coalesce("_salts", F.lit(1))
-    own_salt = (F.spark_partition_id() % salts).alias("_salt")
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts).alias("_salt")
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     spread = with_salt_counts(rows).select(*rows.columns, own_salt)
     repeated = with_salt_counts(lookup).select(*lookup.columns, every_salt)

@@ -2,11 +2,12 @@
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starkiln.errors import JobError
@@ -55,32 +56,36 @@ def describe_table(table: VersionedTable) -> DataFrame:
     )
 
 
-def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Version:
-    """Rewrite each partition that has more files than its size calls for.
+def compact(
+    table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, small_share: float = 0.5
+) -> Version:
+    """Merge each partition's small files: those below ``small_share`` of the target size.
 
-    Tasks each read several small files and write one, so nothing is shuffled. Other partitions
-    keep their files. Readers switch over only after the new files are shown to hold the same rows.
+    Tasks each read several files and write one, so nothing is shuffled, and all other files stay.
+    Readers switch over only after the new files are shown to hold the same rows.
     """
-    current = table.version()
-    crowded = (
-        table_files(table)
-        .groupBy("partition")
-        .agg(F.count("*").alias("files"), F.ceil(F.sum("bytes") / target_bytes).alias("wanted"))
-        .where(F.col("files") > F.col("wanted"))
-        .collect()
-    )
-    by_partition = table.files_by_partition(current)
-    old_files = [by_partition[row["partition"]] for row in crowded]
-    merged = [
-        table.scan(current, files).coalesce(row["wanted"])
-        for files, row in zip(old_files, crowded, strict=True)
-    ]
-    staged = run_together(
-        table.spark, (partial(table.stage, rows, current.partition_by) for rows in merged)
-    )
-    replaced = {file for files in old_files for file in files}
-    written = [path for contents in staged for path in contents.paths]
-    return _swap_files(table, "compact", replaced, written)
+    current, small = table.version(), defaultdict(dict)
+    for file in table_files(table).where(F.col("bytes") < small_share * target_bytes).collect():
+        small[file["partition"]][file["file"]] = file["bytes"]
+
+    def files_needed(sizes: dict[str, int]) -> int:
+        return math.ceil(sum(sizes.values()) / target_bytes)
+
+    def merge(sizes: dict[str, int]) -> Contents:
+        read = Observation()
+        rows = table.scan(current, sorted(sizes)).coalesce(files_needed(sizes))
+        merged = table.stage(rows.observe(read, *_fingerprint(rows)), current.partition_by)
+        written = table.scan(current, merged.paths).agg(*_fingerprint(rows)).first().asDict()
+        if written != read.get:
+            raise RewriteMismatchError(f"{table.root}: read {read.get}, but wrote {written}")
+        return merged
+
+    crowded = [sizes for sizes in small.values() if len(sizes) > files_needed(sizes)]
+    staged = run_together(table.spark, (partial(merge, sizes) for sizes in crowded))
+    paths = table.paths_without(current, {file for sizes in crowded for file in sizes})
+    paths += [path for contents in staged for path in contents.paths]
+    contents = Contents(current.schema, current.partition_by, paths, current.row_count)
+    return _commit_layout(table, "compact", contents)
 
 
 def zorder(
@@ -145,20 +150,6 @@ def stale_files(
     return files.where(F.coalesce(superseded, abandoned)).select("version", "path", "bytes")
 
 
-def _swap_files(
-    table: VersionedTable, operation: str, replaced: set[str], written: list[str]
-) -> Version:
-    current = table.version()
-    if replaced:
-        sides = (table.scan(current, paths) for paths in (sorted(replaced), written))
-        before, after = run_together(table.spark, (partial(_fingerprint, rows) for rows in sides))
-        if before != after:
-            raise RewriteMismatchError(f"{table.root}: expected {before}, but wrote {after}")
-    paths = [*table.paths_without(current, replaced), *written]
-    contents = Contents(current.schema, current.partition_by, paths, current.row_count)
-    return _commit_layout(table, operation, contents)
-
-
 def _commit_layout(table: VersionedTable, operation: str, contents: Contents) -> Version:
     before = _footprint(table)
     version = table.commit(operation, contents)
@@ -171,7 +162,9 @@ def _footprint(table: VersionedTable) -> str:
     return f"{files[0]} files of {files[1]} bytes"
 
 
-def _fingerprint(rows: DataFrame) -> Row:
+def _fingerprint(rows: DataFrame) -> list[Column]:
     """A count and a checksum that do not depend on row order."""
-    checksum = F.sum(F.hash(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(10,0)"))
-    return rows.agg(F.count("*").alias("rows"), checksum.alias("checksum")).first()
+    digest = F.hash(*rows.columns, *map(F.isnull, rows.columns))
+    # In two halves, so that not even trillions of equal rows overflow a sum.
+    halves = F.sum(F.shiftright(digest, 16)), F.sum(digest.bitwiseAND(0xFFFF))
+    return [F.count("*").alias("rows"), F.concat_ws("/", *halves).alias("checksum")]

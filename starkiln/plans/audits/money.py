@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.functions.labels import first_label
@@ -76,11 +76,16 @@ def reconcile_fares(raw: DataFrame, silver: DataFrame, gold: DataFrame) -> DataF
         for layer in layers
     )
 
-    def account(kinds: tuple[str, ...]) -> Column:
-        return total_as_decimal(add_totals(F.when(F.col("kind").isin(*kinds), F.col("total"))), 20)
-
-    report = totals.groupBy(*group).agg(*(account(k).alias(n) for n, k in _ACCOUNTS.items()))
-    return report.withColumnsRenamed(dict(zip(PICKUP_MONTH, DELIVERY)))
+    accounts = [
+        add_totals(F.when(F.col("kind").isin(*kinds), F.col("total"))).alias(name)
+        for name, kinds in _ACCOUNTS.items()
+    ]
+    return (
+        totals.groupBy(*group)
+        .agg(*accounts)
+        .withColumns({name: total_as_decimal(name, 20) for name in _ACCOUNTS})
+        .withColumnsRenamed(dict(zip(PICKUP_MONTH, DELIVERY)))
+    )
 
 
 def find_fare_outliers(

@@ -68,9 +68,10 @@ def restated_daily_totals(silver: MonthlyTable) -> DataFrame:
         .agg(
             F.count_if(~late).alias("on_time_trips"),
             F.count_if(late).alias("late_trips"),
-            total_as_double(sum_money(F.when(~late, F.col("fare_amount")))).alias("revenue_before"),
-            total_as_double(sum_money("fare_amount")).alias("revenue_after"),
+            sum_money(F.when(~late, F.col("fare_amount"))).alias("revenue_before"),
+            sum_money("fare_amount").alias("revenue_after"),
         )
+        .withColumns({name: total_as_double(name) for name in ("revenue_before", "revenue_after")})
     )
 
 

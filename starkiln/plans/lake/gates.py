@@ -25,7 +25,7 @@ from starkiln.operators.quality import (
 )
 from starkiln.plans.lake.bronze import MIN_DELIVERY_BYTES
 from starkiln.plans.lake.gold import VENDOR_NAMES, gold_trips, stored_gold
-from starkiln.plans.lake.silver import PICKUP_MONTH, conform_trips, stored_silver
+from starkiln.plans.lake.silver import PICKUP_MONTH, as_silver, stored_silver
 from starkiln.sources.inputs import DELIVERY, read_input
 from starkiln.sources.literal import literal_table
 from starkiln.sources.monthly import Month, months_in
@@ -118,7 +118,7 @@ def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver gate's report on stored silver and, for contrast, on the unfiltered deliveries."""
     raw = read_input(spark, data_dir, "taxi_trips")
     months = months_in(raw, DELIVERY)
-    candidates = {"silver": stored_silver(spark, data_dir).read(), "unfiltered": conform_trips(raw)}
+    candidates = {"silver": stored_silver(spark, data_dir).read(), "unfiltered": _unfiltered(raw)}
     reports = stack(
         silver_gate(trips, months).withColumn("candidate", F.lit(name))
         for name, trips in candidates.items()
@@ -140,6 +140,12 @@ def unknown_vendor_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips_of_unknown_vendors(gold_trips(spark, data_dir))
 
 
+def _unfiltered(raw: DataFrame) -> DataFrame:
+    """A passenger count too large for silver's type is kept, so as not to pass for missing."""
+    trips = as_silver(raw.withColumn("counted", F.col("passenger_count")), "counted", *DELIVERY)
+    return trips.withColumn("passenger_count", F.col("counted"))
+
+
 def _by_delivery(trips: DataFrame) -> DataFrame:
     if set(DELIVERY) <= set(trips.columns):
         return trips

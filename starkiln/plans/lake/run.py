@@ -109,8 +109,10 @@ def run_months(
 
 def month_totals(trips: DataFrame) -> DataFrame:
     """The ``rows`` and fare ``revenue`` of silver or gold trips per pickup month."""
-    return trips.groupBy(*PICKUP_MONTH).agg(
-        F.count("*").alias("rows"), total_as_double(sum_money("fare_amount")).alias("revenue")
+    return (
+        trips.groupBy(*PICKUP_MONTH)
+        .agg(F.count("*").alias("rows"), sum_money("fare_amount").alias("revenue"))
+        .withColumn("revenue", total_as_double("revenue"))
     )
 
 

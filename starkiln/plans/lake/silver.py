@@ -2,24 +2,20 @@
 
 import logging
 from collections.abc import Iterable
+from functools import cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.operators.cleaning import (
-    accepted_rows,
-    cast_columns,
-    derive_date_parts,
-    derive_duration,
-    rejected_rows,
-    round_measures,
-)
+from starkiln.functions.clock import date_parts, duration_minutes
+from starkiln.functions.numbers import round_half_up
+from starkiln.operators.cleaning import accepted_rows, cast_columns, rejected_rows
 from starkiln.operators.keys import number_rows
 from starkiln.operators.profile import match_counts, numeric_statistics
 from starkiln.plans.lake.profiles import MEASURES, defect_counts
-from starkiln.plans.lake.rules import cleaning_rules
-from starkiln.sources.inputs import DELIVERY, FEED_COLUMNS, read_input
+from starkiln.plans.lake.rules import DROPOFF, PICKUP, cleaning_rules
+from starkiln.sources.inputs import DELIVERY, FEED_COLUMNS, TRIP_COLUMNS, read_input
 from starkiln.sources.monthly import Month, MonthlyTable, months_in
 from starkiln.sources.scratch import scratch_folder
 
@@ -33,7 +29,6 @@ RENAMES = {
     "ratecodeid": "rate_code_id",
     "pulocationid": "pickup_location_id",
     "dolocationid": "dropoff_location_id",
-    "airport_fee": "airport_fee",
 }
 ROUNDED = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
 
@@ -85,27 +80,16 @@ def silver_table(spark: SparkSession, path: str) -> MonthlyTable:
     return MonthlyTable(spark, path, PICKUP_MONTH, SILVER_COLUMNS)
 
 
-def conform_trips(raw: DataFrame) -> DataFrame:
-    """Rename, round and derive, dropping no row and no column."""
-    return (
-        raw.withColumnsRenamed(RENAMES)
-        .transform(round_measures, ROUNDED)
-        .transform(derive_date_parts, "pickup_datetime", "pickup")
-        .transform(derive_duration, "pickup_datetime", "dropoff_datetime", "trip_duration_mins")
-    )
-
-
 def as_silver(raw: DataFrame, *carried: str) -> DataFrame:
-    """Raw trips in silver's columns and types, plus any ``carried`` columns."""
-    return cast_columns(conform_trips(raw), SILVER_COLUMNS).select(*SILVER_COLUMNS, *carried)
+    """Raw trips renamed, typed, rounded and derived but not filtered, plus ``carried`` columns."""
+    return raw.select(*_silver_values().values(), *carried)
 
 
 def clean_trips(raw: DataFrame) -> DataFrame:
     """The silver rows of raw trips, as a batch or a stream. Repeated trips stay."""
-    trips = as_silver(accepted_rows(raw, cleaning_rules()), *DELIVERY)
     # A clean trip's month is its delivery's. Saying so lets a filter on months skip raw files.
-    month = {own: F.col(name).cast("int") for own, name in zip(PICKUP_MONTH, DELIVERY)}
-    return trips.withColumns(month).drop(*DELIVERY)
+    month = {own: F.col(name).cast("int").alias(own) for own, name in zip(PICKUP_MONTH, DELIVERY)}
+    return accepted_rows(raw, cleaning_rules()).select(*(_silver_values() | month).values())
 
 
 def load_silver(raw: DataFrame, silver: MonthlyTable) -> SilverLoad:
@@ -193,6 +177,18 @@ def assign_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_trip_keys(trips).select("trip_key", *TRIP_KEY_ORDER)
 
 
+@cache
+def _silver_values() -> dict[str, Column]:
+    """Each silver column as an expression over the raw ones."""
+    values = {
+        **{RENAMES.get(name, name): F.col(name) for name in TRIP_COLUMNS},
+        **{name: round_half_up(name) for name in ROUNDED},
+        **date_parts(PICKUP, "pickup"),
+        "trip_duration_mins": duration_minutes(PICKUP, DROPOFF),
+    }
+    return {name: values[name].try_cast(kind).alias(name) for name, kind in SILVER_COLUMNS.items()}
+
+
 def _month_offset(keys_per_month: int) -> Column:
     offset = (F.col("pickup_year").cast("long") * 100 + F.col("pickup_month")) * keys_per_month
     overflow = F.raise_error("a month has more trips than keys; raise keys_per_month")

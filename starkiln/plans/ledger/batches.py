@@ -9,7 +9,7 @@ from starkiln.functions.money import add_totals, sum_money, total_as_double
 from starkiln.operators.changes import LAST_BATCH, TIMES_REPLACED, change_feed, prepare_for_upserts
 from starkiln.operators.cleaning import round_measures
 from starkiln.operators.dedupe import latest_per_key
-from starkiln.operators.joins import stack
+from starkiln.operators.joins import lookup_join, stack
 from starkiln.operators.table_writes import (
     MergeReport,
     applied_batches,
@@ -58,6 +58,9 @@ def update_daily_totals(summary: VersionedTable, first_load: DataFrame, appends:
     if not pending:
         return
 
+    if applied_batches(summary.version()):
+        touched = appends.where(F.col("batch_no").isin(pending)).select("trip_id").distinct()
+        appends = lookup_join(appends, touched, "trip_id", "inner")
     feed = change_feed(first_load, appends, "trip_id", "batch_no")
     sign = F.when(F.col("change_type") == "update_before", -1).otherwise(1)
     deltas = materialize(_signed_totals(feed.withColumn("sign", sign), "batch_no"))

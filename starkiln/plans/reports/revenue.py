@@ -53,10 +53,8 @@ def summarise_weekdays(gold: DataFrame, calendar: DataFrame) -> DataFrame:
     return (
         lookup_join(_trips_and_fares(gold, "pickup_date"), days, "pickup_date", "inner")
         .groupBy("day_of_week")
-        .agg(
-            F.sum("trips").alias("trips"),
-            mean_as_decimal(add_totals("fares"), F.sum("trips"), 10).alias("avg_fare"),
-        )
+        .agg(F.sum("trips").alias("trips"), add_totals("fares").alias("fares"))
+        .select("day_of_week", "trips", mean_as_decimal("fares", "trips", 10).alias("avg_fare"))
         .orderBy(F.desc("trips"), "day_of_week")
     )
 
@@ -80,10 +78,10 @@ def build_revenue_cube(gold: DataFrame) -> DataFrame:
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("trips").alias("trips"),
         F.sum("passengers").alias("passengers"),
-        total_as_double(add_totals("fares")).alias("revenue"),
+        add_totals("fares").alias("fares"),
         F.count_distinct("pickup_location_id").alias("pickup_zones"),
     )
-    return cube.select(
+    return cube.withColumn("revenue", total_as_double("fares")).select(
         "rolled_up", *_CUBE_DIMENSIONS, "trips", "passengers", "revenue", "pickup_zones"
     )
 
@@ -107,15 +105,18 @@ def build_zone_trend(trips: DataFrame, zones: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("location_id").orderBy(F.unix_date("pickup_date"))
     month_so_far = Window.partitionBy("location_id", "month").orderBy("pickup_date")
     week_before = F.sum("trips").over(by_day.rangeBetween(-7, -7))
+    spans = {
+        "revenue": by_day.rangeBetween(0, 0),
+        "revenue_7d": by_day.rangeBetween(-6, 0),
+        "revenue_mtd": month_so_far,
+    }
     return series.select(
         "location_id",
         "pickup_date",
         F.coalesce("trips", F.lit(0)).alias("trips"),
-        total_as_decimal(add_totals("fares", by_day.rangeBetween(0, 0)), 20).alias("revenue"),
-        total_as_decimal(add_totals("fares", by_day.rangeBetween(-6, 0)), 20).alias("revenue_7d"),
-        total_as_decimal(add_totals("fares", month_so_far), 20).alias("revenue_mtd"),
+        *(add_totals("fares", span).alias(name) for name, span in spans.items()),
         F.coalesce(week_before, F.lit(0)).alias("trips_week_before"),
-    )
+    ).withColumns({name: total_as_decimal(name, 20) for name in spans})
 
 
 def revenue_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,12 +27,13 @@ def summarise_borough_flows(gold: DataFrame, calendar: DataFrame, clock: DataFra
     minutes = F.sum("trip_duration_mins")
     flows = timed.groupBy("pickup_borough", "dropoff_borough", "is_weekend", "time_of_day").agg(
         F.count("*").alias("trips"),
-        total_as_double(sum_money("fare_amount")).alias("revenue"),
+        sum_money("fare_amount").alias("revenue"),
         (minutes / F.count("*")).alias("avg_duration_mins"),
         (60 * F.sum("trip_distance") / minutes).alias("speed_mph"),
     )
     leaving = F.sum("trips").over(Window.partitionBy("pickup_borough", "is_weekend", "time_of_day"))
-    return flows.withColumn("share", F.col("trips") / leaving)
+    share = F.col("trips") / leaving
+    return flows.withColumns({"revenue": total_as_double("revenue"), "share": share})
 
 
 def find_daily_peaks(gold: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def rank_routes(silver: DataFrame, zones: DataFrame, top: int = 5) -> DataFrame:
     """
     trips = silver.dropna(subset=ROUTE)
     routes = trips.groupBy(*ROUTE).agg(
-        F.count("*").alias("trips"), total_as_double(sum_money("fare_amount")).alias("revenue")
+        F.count("*").alias("trips"), sum_money("fare_amount").alias("fares")
     )
     labelled = with_zone_labels(routes, zones)
     busiest = materialize(
@@ -102,7 +103,7 @@ def rank_routes(silver: DataFrame, zones: DataFrame, top: int = 5) -> DataFrame:
         "pickup_zone",
         "dropoff_zone",
         "trips",
-        "revenue",
+        total_as_double("fares").alias("revenue"),
         "median_mins",
     )
 

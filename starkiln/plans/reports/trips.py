@@ -15,36 +15,30 @@ LARGEST_TRIP_SIZE = "Very Long (10+ miles)"
 
 def summarise_vendors(silver: DataFrame) -> DataFrame:
     """Trips, fares and distance per vendor id, highest fare total first."""
-    return (
-        silver.groupBy("vendor_id")
-        .agg(
-            F.count("*").alias("trip_count"),
-            total_as_double(sum_money("fare_amount")).alias("total_fare"),
-            _mean("fare_amount").alias("avg_fare"),
-            _mean("trip_distance").alias("avg_distance"),
-        )
-        .orderBy(F.desc("total_fare"), "vendor_id")
+    totals = silver.groupBy("vendor_id").agg(
+        F.count("*").alias("trip_count"),
+        sum_money("fare_amount").alias("fares"),
+        sum_money("trip_distance").alias("miles"),
     )
+    return totals.select(
+        "vendor_id",
+        "trip_count",
+        total_as_double("fares").alias("total_fare"),
+        mean_as_double("fares", "trip_count").alias("avg_fare"),
+        mean_as_double("miles", "trip_count").alias("avg_distance"),
+    ).orderBy(F.desc("total_fare"), "vendor_id")
 
 
 def rank_hours(silver: DataFrame, top: int = 5) -> DataFrame:
     """The hours of the day with the most pickups; of equally busy ones, the earlier."""
-    return (
-        silver.groupBy(hour_of_day("pickup_datetime").alias("hour"))
-        .agg(F.count("*").alias("trip_count"), _mean("fare_amount").alias("avg_fare"))
-        .orderBy(F.desc("trip_count"), "hour")
-        .limit(top)
-    )
+    hours = _mean_fares(silver, hour_of_day("pickup_datetime").alias("hour"), "trip_count")
+    return hours.orderBy(F.desc("trip_count"), "hour").limit(top)
 
 
 def summarise_trip_sizes(silver: DataFrame) -> DataFrame:
     """Trips and mean fare per distance band, most trips first."""
-    size = bucketize("trip_distance", TRIP_SIZES, LARGEST_TRIP_SIZE)
-    return (
-        silver.groupBy(size.alias("trip_size"))
-        .agg(F.count("*").alias("trips"), _mean("fare_amount").alias("avg_fare"))
-        .orderBy(F.desc("trips"), "trip_size")
-    )
+    size = bucketize("trip_distance", TRIP_SIZES, LARGEST_TRIP_SIZE).alias("trip_size")
+    return _mean_fares(silver, size, "trips").orderBy(F.desc("trips"), "trip_size")
 
 
 def vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +56,10 @@ def trip_size_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_trip_sizes(silver_trips(spark, data_dir))
 
 
-def _mean(measure: str) -> Column:
-    return mean_as_double(sum_money(measure), F.count("*"))
+def _mean_fares(silver: DataFrame, group: Column, count: str) -> DataFrame:
+    return (
+        silver.groupBy(group)
+        .agg(F.count("*").alias(count), sum_money("fare_amount").alias("fares"))
+        .withColumn("avg_fare", mean_as_double("fares", count))
+        .drop("fares")
+    )

@@ -47,7 +47,7 @@ def compact_trips(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES)
     ``row_count`` and ``pickup_days`` are read from the compacted files.
     """
     before = _delivery_files(table, "before")
-    compact(table, target_bytes)
+    compact(table, target_bytes, small_share=1)
     contents = (
         table.read()
         .groupBy(*DELIVERY, day_of(PICKUP))

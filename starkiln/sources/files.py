@@ -33,7 +33,8 @@ def data_files(spark: SparkSession, *paths: str) -> DataFrame:
     Spark lists the files and opens none. Markers, checksums and logs are left out.
     """
     listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
-    return listing.select(
+    # Tasks are cut by file size, which for a mere listing would make far too many.
+    return listing.coalesce(spark.sparkContext.defaultParallelism).select(
         "path", F.col("length").alias("bytes"), F.col("modificationTime").alias("modified_at")
     )
 
@@ -69,6 +70,14 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of one entry of a folder, if it has any, without listing the rest."""
+    system, location = _locate(spark, folder)
+    if system.exists(location) and (entries := system.listStatusIterator(location)).hasNext():
+        return entries.next().getPath().toString()
+    return None
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
     system, location = _locate(spark, path)
@@ -115,5 +124,5 @@ def _reads_from(rows: DataFrame, folder: str) -> bool:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

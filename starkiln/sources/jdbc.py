@@ -14,7 +14,7 @@ from starkiln.sources.scratch import is_local, scratch_folder
 
 SETTINGS_PREFIX = "spark.starkiln.jdbc."
 
-_ROWS_PER_INSERT = 10_000
+_WRITE_DEFAULTS = {"truncate": True, "batchsize": 10_000, "numPartitions": 32}
 _LOAD_ATTEMPTS = 3
 
 
@@ -27,7 +27,7 @@ class SqlDatabase:
     """A database reached over JDBC.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. ``numPartitions``
-    limits the number of connections that a load opens.
+    limits the number of connections that a load opens, by default to 32.
     """
 
     spark: SparkSession
@@ -87,7 +87,7 @@ class SqlDatabase:
         return self.url.startswith("jdbc:derby")
 
     def _writer(self, spec: TableSpec, rows: DataFrame) -> DataFrameWriter:
-        options = {"truncate": True, "batchsize": _ROWS_PER_INSERT, **self.options}
+        options = {**_WRITE_DEFAULTS, **self.options}
         # Derby measures text in UTF-16 units, of which one code point can take two.
         units = 2 if self._is_derby else 1
         if texts := {name: f"varchar({n * units})" for name, n in spec.text_widths.items()}:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from starkiln.errors import JobError
 from starkiln.session import run_together
-from starkiln.sources.files import entry_names, exists, write_parquet
+from starkiln.sources.files import any_entry, entry_names, exists, write_parquet
 from starkiln.sources.literal import literal_table
 from starkiln.sources.schema import column_list
 
@@ -113,10 +113,10 @@ class MonthlyTable:
         Any of ``months`` that gets no rows is emptied. Spark swaps the folders only after every
         task has succeeded, so a stopped load can simply be run again.
         """
-        before = {month: entry_names(self.spark, self.folder(month)) for month in months}
+        old_files = {month: any_entry(self.spark, self.folder(month)) for month in months}
         self._write(rows, "overwrite")
-        for month, names in before.items():
-            if names and names == entry_names(self.spark, self.folder(month)):
+        for month, old_file in old_files.items():
+            if old_file and exists(self.spark, old_file):
                 self._write_empty(rows, month)
         if not self.exists():
             self._write_empty(rows, _NO_MONTH)

@@ -7,7 +7,6 @@ Nothing is ever deleted. A table takes one writer at a time.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -120,6 +119,7 @@ class VersionedTable:
         self._view = view
         self._small_bytes = small_bytes
         self._known_versions = 0
+        self._last_read: Version | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
@@ -138,7 +138,9 @@ class VersionedTable:
         number = max(count - 1, 0) if number is None else number
         if not 0 <= number < count:
             raise UnknownVersionError(f"{self.root} has no finished version {number}")
-        return Version.from_json(read_note(self.spark, self._note_path(number)))
+        if self._last_read is None or self._last_read.number != number:
+            self._last_read = Version.from_json(read_note(self.spark, self._note_path(number)))
+        return self._last_read
 
     def versions(self) -> list[Version]:
         """All versions, oldest first."""
@@ -246,18 +248,11 @@ class VersionedTable:
         """The folder of every write so far, whether or not it became a version."""
         return entry_names(self.spark, self.data_folder)
 
-    def files_by_partition(self, version: Version) -> dict[str, list[str]]:
-        """A version's files under their partition folder, which may be empty text."""
-        files = defaultdict(list)
-        for file in map(_relative, self.scan(version, version.paths).inputFiles()):
-            files["/".join(file.split("/")[1:-1])].append(file)
-        return files
-
     def paths_without(self, version: Version, files: set[str]) -> list[str]:
         """A version's paths less some files. Folders that lose nothing stay one entry."""
         opened = {file.split("/")[0] for file in files}.intersection(version.paths)
-        inside = map(_relative, self.scan(version, sorted(opened)).inputFiles())
-        return sorted({*version.paths, *inside} - opened - files)
+        inside = self.scan(version, sorted(opened)).inputFiles() if opened else []
+        return sorted({*version.paths, *map(_relative, inside)} - opened - files)
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Contents:
         """Write rows to a new folder, counting them on the way. No reader sees them yet."""

@@ -68,9 +68,10 @@ def start_hourly_revenue(
         .agg(
             F.count("*").alias("trips"),
             F.sum("passenger_count").alias("passengers"),
-            total_as_double(sum_money("fare_amount")).alias("revenue"),
+            sum_money("fare_amount").alias("revenue"),
             F.max("fare_amount").alias("max_fare"),
         )
+        .withColumn("revenue", total_as_double("revenue"))
     )
     summary = with_zone_labels(totals, zones, roles=["pickup"]).select(
         *key, "pickup_zone", "trips", "passengers", "revenue", "max_fare"

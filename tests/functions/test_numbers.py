@@ -25,6 +25,13 @@ def doubles(spark, values):
     return literal_table(spark, [(value,) for value in values], "x double")
 
 
+def total_of(rows):
+    """The sum as a decimal and as a double, and the sum over the number of rows."""
+    total = rows.agg(sum_money("x").alias("t"), F.count("*").alias("n"))
+    forms = total_as_decimal("t", 20), total_as_double("t"), mean_as_decimal("t", "n", 20)
+    return total.select(*forms).first()
+
+
 def as_written(value):
     return Decimal(repr(value)).quantize(CENT, ROUND_HALF_UP)
 
@@ -63,23 +70,17 @@ def test_money_adds_exactly_in_any_order(spark, tasks):
     chance = random.Random(1)
     values = [chance.randrange(-(10**14), 10**15) / 100 for _ in range(300)] + [0.01] * 300
     exact = sum(map(as_written, values))
-    total = sum_money("x")
-    rows = doubles(spark, [*values, None, math.nan, math.inf]).repartition(tasks)
 
-    found = rows.agg(
-        total_as_decimal(total, 20), total_as_double(total), mean_as_decimal(total, F.lit(600), 20)
-    ).first()
+    found = total_of(doubles(spark, [*values, None, math.nan, math.inf]).repartition(tasks))
 
     assert found[0] == exact
     assert found[1] == float(exact)
-    assert abs(Fraction(found[2]) - Fraction(exact) / 600) <= Fraction(1, 200)
+    assert abs(Fraction(found[2]) - Fraction(exact) / 603) <= Fraction(1, 200)
 
 
 def test_an_absurd_amount_gives_null_instead_of_an_overflow(spark):
-    total = sum_money("x")
-    found = doubles(spark, [1e300, 5.0]).agg(total_as_decimal(total, 20), total_as_double(total))
-    assert tuple(found.first()) == (None, 1e300)
+    assert total_of(doubles(spark, [1e300, 5.0])) == (None, 1e300, None)
 
 
 def test_an_empty_sum_is_zero(spark):
-    assert doubles(spark, [None]).agg(total_as_double(sum_money("x"))).first()[0] == 0
+    assert total_of(doubles(spark, [None])) == (0, 0, 0)

@@ -43,10 +43,21 @@ def test_compaction_keeps_the_rows_and_the_partitions_that_are_fine(fragmented):
 
 def test_compaction_aims_at_the_target_size(fragmented):
     size = table_files(fragmented).where("partition = 'part=0'").agg(F.sum("bytes")).first()[0]
-    compact(fragmented, target_bytes=size // 3 + 1)
+    compact(fragmented, target_bytes=size // 3 + 1, small_share=1)
     assert table_files(fragmented).where("partition = 'part=0'").count() == 3
 
 
+def test_files_that_are_large_enough_are_not_rewritten(spark, fragmented):
+    fragmented.append(spark.range(0, 9000, numPartitions=1).withColumn("part", F.lit(0)))
+    large = table_files(fragmented).orderBy(F.desc("bytes")).first()
+
+    compact(fragmented, target_bytes=2 * large.bytes)
+
+    files = table_files(fragmented).where("partition = 'part=0'").collect()
+    assert len(files) == 2
+    assert large in files
+
+
 def test_a_rewrite_that_changes_a_row_is_not_committed(fragmented, monkeypatch):
     stage = fragmented.stage
     monkeypatch.setattr(fragmented, "stage", lambda rows, by: stage(rows.replace(5, 6, "id"), by))

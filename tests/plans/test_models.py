@@ -56,6 +56,12 @@ def test_durations_beat_the_median_pace_on_the_held_out_month(spark, data_dir, g
     assert error <= 0.8 * (tested.trip_distance * pace - tested.trip_duration_mins).abs().mean()
 
 
+def test_even_odd_trips_get_a_usable_prediction(spark, odd_dir):
+    tested = frame(durations.trip_duration_model(spark, odd_dir))
+    assert len(tested) > 0
+    assert tested.predicted_mins.between(0, 300, inclusive="right").all()
+
+
 def test_predictions_ignore_the_true_duration_and_cover_unseen_trips(spark, tmp_path):
     later = datetime(2024, 2, 1, 23)
     unseen = [trip(later, seconds, trip_distance=4.0, pulocationid=None) for seconds in (60, 9000)]

@@ -1,5 +1,5 @@
 from starkiln.plans.upkeep import clustering, storage
-from starkiln.statements import expand_statement
+from starkiln.statements import load_statement
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -17,8 +17,8 @@ def test_clustered_trips_are_unchanged_and_found_by_zone_or_time(spark, data_dir
     stored = clustering.zorder_trips(spark, data_dir).toArrow()
     values, trips = stored.drop_columns("file_no"), stored.to_pandas()
 
-    statement = f"SELECT {', '.join(values.column_names)} FROM ${{bronze_to_silver}}"
-    assert_same_table(values, run_sql(data_dir, expand_statement(statement)))
+    silver = run_sql(data_dir, load_statement("bronze_to_silver"))
+    assert_same_table(values, silver.select(values.column_names))
     assert trips.file_no.between(0, 63).all()
     if len(trips) >= 2000:
         assert trips.file_no.value_counts().max() <= len(trips) / 32
@@ -39,7 +39,7 @@ def test_clustered_customers_are_unchanged_and_found_in_few_files(spark, data_di
 
 def test_table_detail_counts_what_was_stored(spark, odd_dir):
     detail = {row.table_name: row for row in storage.table_detail(spark, odd_dir).collect()}
-    months = run_sql(odd_dir, "SELECT DISTINCT file_year, file_month FROM taxi_trips").num_rows
+    months = run_sql(odd_dir, load_statement("delivery_contents")).num_rows
 
     assert {name: row.partition_count for name, row in detail.items()} == {
         "taxi_trips": months,
@@ -65,11 +65,7 @@ def test_compacted_deliveries_keep_their_rows_and_days(spark, odd_dir, new_table
 
     report = storage.compact_trips(table).toArrow()
 
-    contents = """
-        SELECT file_year, file_month, count(*) AS row_count,
-            count(DISTINCT [tpep_pickup_datetime::DATE]) AS pickup_days
-        FROM taxi_trips GROUP BY ALL
-    """
-    assert_same_table(report.select(range(4)), run_sql(odd_dir, contents))
+    contents = run_sql(odd_dir, load_statement("delivery_contents"))
+    assert_same_table(report.select(contents.column_names), contents)
     assert set(report["files_after"].to_pylist()) == {1}
     assert max(report["files_before"].to_pylist()) == 4
