@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.operators.joins import stack
 from starkiln.operators.ranking import top_per_group
 from starkiln.session import shuffle_partitions
+from starkiln.sources.sizes import fits_broadcast
 
 COPIES_PER_TASK = 50_000
 
@@ -20,6 +22,25 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return top_per_group(rows, keys, highest_first, 1, "_place").drop("_place")
 
 
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows that ``seen`` lacks, each with its number of ``copies``.
+
+    Both sides are counted in one aggregation, so no task meets all copies of a row, and null and
+    NaN equal themselves. If the rows are few, only seen rows with one of their hashes take part.
+    """
+    digest = F.xxhash64(*rows.columns)
+    digests = rows.select(digest.alias("_digest"))
+    if fits_broadcast(digests):
+        seen = seen.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+    return (
+        stack([rows.withColumn("_new", F.lit(True)), seen.select(*rows.columns)])
+        .groupBy(*rows.columns)
+        .agg(F.count("_new").alias("copies"), F.count("*").alias("_sightings"))
+        .where(F.col("copies") == F.col("_sightings"))
+        .drop("_sightings")
+    )
+
+
 def expand_copies(rows: DataFrame, copies: str, copy_no: str = "copy_no") -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, numbering the copies from 1.
 

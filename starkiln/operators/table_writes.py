@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from starkiln.errors import JobError
 from starkiln.functions.predicates import differs
 from starkiln.operators.changes import match_source, require_unique, update_where, upsert
-from starkiln.operators.dedupe import latest_per_key
+from starkiln.operators.dedupe import latest_per_key, unseen_rows
 from starkiln.operators.joins import filter_by_keys, stack
-from starkiln.sources.sizes import fits_broadcast
 from starkiln.sources.versioned import (
     CHANGE,
     FILE,
@@ -117,9 +116,10 @@ def append_unseen(table: VersionedTable, batch: DataFrame) -> Version:
 
     Only the partitions that the batch belongs to are read, so their values must not be null.
     """
-    sightings = stack([batch, _possible_copies(table, batch).withColumn("_stored", F.lit(True))])
-    rows = sightings.groupBy(*batch.columns).agg(F.count("_stored").alias("_stored"))
-    return table.append(rows.where(F.col("_stored") == 0).drop("_stored"))
+    current, stored = table.version(), table.read()
+    for name in current.partition_by if current.row_count else ():
+        stored = stored.where(F.col(name).isin(batch_ids(batch, name)))
+    return table.append(unseen_rows(batch, stored).drop("copies"))
 
 
 def batch_ids(batches: DataFrame, column: Column | str) -> list:
@@ -154,17 +154,3 @@ def slice_with_keys(table: VersionedTable, keys: DataFrame, among: Column | str
         return filter_by_keys(rows.where(among).select(*keys.columns, FILE).distinct(), keys)
 
     return table.slice(pick)
-
-
-def _possible_copies(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """The stored rows in a batch's partitions; for a small batch, those with one of its hashes."""
-    current, stored = table.version(), table.read()
-    if not current.row_count:
-        return stored
-    for name in current.partition_by:
-        stored = stored.where(F.col(name).isin(batch_ids(batch, name)))
-    if not fits_broadcast(batch):
-        return stored
-    digest = F.xxhash64(*batch.columns)
-    wanted = F.broadcast(batch.select(digest.alias("_digest")))
-    return stored.join(wanted, digest == F.col("_digest"), "left_semi")

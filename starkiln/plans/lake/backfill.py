@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.clock import day_of, month_key
 from starkiln.functions.money import sum_money, total_as_double
 from starkiln.operators.cleaning import accepted_rows
-from starkiln.operators.dedupe import expand_copies
+from starkiln.operators.dedupe import expand_copies, unseen_rows
 from starkiln.plans.lake.rules import PICKUP, on_time, validity_rules
 from starkiln.plans.lake.silver import PICKUP_MONTH, SILVER_COLUMNS, as_silver, stored_silver
 from starkiln.sources.inputs import DELIVERY, TRIP_COLUMNS, read_input
@@ -27,17 +27,10 @@ def find_late_trips(raw: DataFrame, loaded_months: Sequence[Month]) -> DataFrame
     day = day_of(PICKUP)
     picked_up = F.struct(F.year(day).alias("file_year"), F.month(day).alias("file_month"))
     loaded = [year * 100 + month for year, month in loaded_months if 1 <= month <= 12]
-    trip = F.struct(*TRIP_COLUMNS).alias("trip")
     valid = accepted_rows(raw, validity_rules())
-    candidates = materialize(
-        valid.where((picked_up < F.struct(*DELIVERY)) & month_key(day).isin(loaded))
-        .groupBy(trip)
-        .agg(F.count("*").alias("copies"))
-    )
-    # While the candidates are few, Spark applies this semi-join ahead of the distinct's shuffle.
-    resends = valid.where(on_time()).select(trip).distinct().join(candidates, "trip", "left_semi")
-    late = candidates.join(resends, "trip", "left_anti")
-    return as_silver(late.select("trip.*", "copies"), "copies")
+    overdue = valid.where((picked_up < F.struct(*DELIVERY)) & month_key(day).isin(loaded))
+    late = unseen_rows(materialize(overdue.select(*TRIP_COLUMNS)), valid.where(on_time()))
+    return as_silver(late, "copies")
 
 
 def backfill_late_trips(

@@ -7,6 +7,7 @@ Nothing is ever deleted. A table takes one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -128,8 +129,14 @@ class VersionedTable:
 
     def version_count(self) -> int:
         """The number of finished versions; 0 if the table does not exist yet."""
-        while exists(self.spark, self._note_path(self._known_versions)):
-            self._known_versions += 1
+
+        def is_absent(number: int) -> bool:
+            return not exists(self.spark, self._note_path(number))
+
+        low = high = self._known_versions
+        while not is_absent(high):
+            low, high = high + 1, 2 * high + 1 - self._known_versions
+        self._known_versions = bisect_left(range(high), True, lo=low, key=is_absent)
         return self._known_versions
 
     def version(self, number: int | None = None) -> Version:
@@ -190,7 +197,7 @@ class VersionedTable:
     ) -> Version:
         """Replace all rows and columns. The rows may be computed from the table itself."""
         partition_by = self.version().partition_by if self.version_count() else ()
-        contents = self.stage(_all_inserted(rows), partition_by)
+        contents = self.stage(rows if CHANGE in rows.columns else _all_inserted(rows), partition_by)
         return self.commit("overwrite", contents, progress, committed_at)
 
     def append(

@@ -75,7 +75,7 @@ def start_final_hours(
 
     hours.ensure(as_schema(_HOURS_SCHEMA))
     diverted.ensure(raw.withColumn("reason", F.lit("")).schema)
-    return run.for_each_batch(raw, apply)
+    return run.for_each_batch(raw, apply, diverted)
 
 
 def account_for_rows(hours: VersionedTable, diverted: VersionedTable) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starkiln.operators.joins import filter_by_keys
+from starkiln.operators.maintenance import compact
 from starkiln.operators.table_writes import absorb, replace_keys
 from starkiln.session import fewer_shuffle_partitions
 from starkiln.sources.files import is_folder
@@ -38,6 +39,7 @@ class StreamRun:
 
     checkpoint: str
     interval: str | None = None
+    compact_every: int = 100
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -51,10 +53,24 @@ class StreamRun:
         return rows.writeStream.option("checkpointLocation", location).trigger(**trigger)
 
     def for_each_batch(
-        self, rows: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
+        self,
+        rows: DataFrame,
+        apply: Callable[[DataFrame, int], object],
+        *tables: VersionedTable,
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Call a function with each micro-batch and its number."""
-        return self.writer(rows, "batches").outputMode(mode).foreachBatch(apply).start()
+        """Call a function with each micro-batch and its number.
+
+        The stream is the one writer of its ``tables``, so it also compacts them now and then.
+        """
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            apply(batch, batch_id)
+            if (batch_id + 1) % self.compact_every == 0:
+                for table in tables:
+                    compact(table)
+
+        return self.writer(rows, "batches").outputMode(mode).foreachBatch(apply_and_tidy).start()
 
     def keep_summary(
         self, summary: DataFrame, table: VersionedTable, keys: Sequence[str]
@@ -67,7 +83,7 @@ class StreamRun:
 
         table.ensure(summary.schema)
         with fewer_shuffle_partitions(summary.sparkSession, MAX_STATE_PARTITIONS):
-            return self.for_each_batch(summary, store, mode="update")
+            return self.for_each_batch(summary, store, table, mode="update")
 
     def keep_reduced(
         self, rows: DataFrame, key: str, table: VersionedTable, reduce: PerKey
@@ -78,7 +94,7 @@ class StreamRun:
         not care about order, repeats, or whether some of its input was reduced before.
         """
         table.ensure(_result_schema(rows, reduce))
-        return self.for_each_batch(rows, lambda batch, batch_id: absorb(table, batch, key, reduce))
+        return self.for_each_batch(rows, lambda batch, _: absorb(table, batch, key, reduce), table)
 
     def keep_derived(
         self,
@@ -99,7 +115,7 @@ class StreamRun:
 
         memory.ensure(_result_schema(rows, reduce))
         result.ensure(_result_schema(memory.read(), derive))
-        return self.for_each_batch(rows, apply)
+        return self.for_each_batch(rows, apply, memory, result)
 
 
 def read_feed_stream(

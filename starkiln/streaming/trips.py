@@ -53,7 +53,7 @@ def start_dedupe(raw: DataFrame, table: VersionedTable, run: StreamRun) -> Strea
     month = F.coalesce(month_key(day_of(PICKUP)), F.lit(0))
     trips = raw.select(*TRIP_COLUMNS, month.alias("pickup_month"))
     table.ensure(trips.schema, partition_by=["pickup_month"])
-    return run.for_each_batch(trips, lambda batch, batch_id: append_unseen(table, batch))
+    return run.for_each_batch(trips, lambda batch, _: append_unseen(table, batch), table)
 
 
 def start_hourly_revenue(

@@ -57,6 +57,12 @@ def test_history_is_kept_with_the_table_and_its_times_never_fall(spark, table, n
     assert newer.committed_at >= older.committed_at
 
 
+def test_a_newly_opened_table_finds_its_last_version(table, new_table):
+    for count in range(2, 20):
+        table.restore(0)
+        assert new_table().version_count() == count
+
+
 def test_a_restore_copies_nothing_and_keeps_the_undone_version(spark, table):
     table.append(spark.range(5, 8), progress={"batch": 1})
     files = parquet_files(table.root)

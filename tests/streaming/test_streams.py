@@ -26,7 +26,7 @@ class Inbox:
         self.feed, self.folder = feed, folder / "inbox"
         self.folder.mkdir()
         self.rows = read_feed_stream(spark, str(self.folder), feed)
-        self.run = StreamRun(str(folder / "checkpoint"))
+        self.run = StreamRun(str(folder / "checkpoint"), compact_every=3)
 
     def receive(self, rows):
         number = len(list(self.folder.iterdir()))
@@ -79,6 +79,7 @@ def test_repeats_are_dropped_across_restarts(inbox, new_table, assert_equals):
     raw = inbox("taxi_trips")
     raw.play_odd_feed(lambda: trips.start_dedupe(raw.rows, new_table(), raw.run))
     assert_equals(new_table().read().select(*TRIP_COLUMNS), "stream_trip_dedupe")
+    assert new_table().version().operation == "compact"
 
 
 def test_late_trips_correct_their_own_hour(inbox, zones, new_table, assert_equals):
