@@ -1,5 +1,6 @@
 """Change, inspect and look after any versioned table."""
 
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
@@ -47,6 +48,16 @@ def show(spark: SparkSession, table: str, version: int | None = None) -> DataFra
     return VersionedTable(spark, table).read(version)
 
 
+def sql(spark: SparkSession, table: str, query: str) -> DataFrame:
+    """Any SQL over the views 'latest', 'history', and 'version_0', 'version_1' and so on."""
+    stored = VersionedTable(spark, table)
+    for number in set(re.findall(r"\bversion_(\d+)\b", query)):
+        stored.read(int(number)).createOrReplaceTempView(f"version_{number}")
+    stored.read().createOrReplaceTempView("latest")
+    stored.history().createOrReplaceTempView("history")
+    return spark.sql(query)
+
+
 def changes(
     spark: SparkSession, table: str, key: str, since: int, version: int | None = None
 ) -> DataFrame:

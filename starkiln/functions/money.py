@@ -41,7 +41,7 @@ def total_as_decimal(total: str, precision: int) -> Column:
 
 def total_as_double(total: str) -> Column:
     """A total as the nearest double."""
-    return F.coalesce((_cents(total) / 100).cast("double"), _magnitude(total))
+    return F.coalesce((_cents(total) / 100).cast("double"), _blocks(total) * _BLOCK)
 
 
 def mean_as_decimal(total: str, count: str, precision: int) -> Column:
@@ -53,7 +53,7 @@ def mean_as_decimal(total: str, count: str, precision: int) -> Column:
 def mean_as_double(total: str, count: str) -> Column:
     """A total over a count, rounded half up to cents, as the nearest double."""
     exact = mean_as_decimal(total, count, 32).cast("double")
-    return F.coalesce(exact, F.try_divide(_magnitude(total), count))
+    return F.coalesce(exact, F.try_divide(_blocks(total), count) * _BLOCK)
 
 
 def sum_decimals(amount: ColumnOrName, precision: int = 20) -> Column:
@@ -67,10 +67,9 @@ def _total(blocks: Column, cents: Column) -> Column:
     return F.struct(F.ifnull(blocks, zero).alias("blocks"), F.ifnull(cents, zero).alias("cents"))
 
 
-def _cents(total: str) -> Column:
-    blocks = F.col(f"{total}.blocks").try_cast("decimal(22,0)")
-    return blocks * (_BLOCK * 100) + F.col(f"{total}.cents")
+def _blocks(total: str) -> Column:
+    return F.col(f"{total}.blocks")
 
 
-def _magnitude(total: str) -> Column:
-    return F.col(f"{total}.blocks") * _BLOCK
+def _cents(total: str) -> Column:
+    return _blocks(total).try_cast("decimal(22,0)") * (_BLOCK * 100) + F.col(f"{total}.cents")

@@ -29,6 +29,10 @@ AMOUNTS = ("fare_amount", "tip_amount", "total_amount")
 
 _SUMMARY_KEY = ("pickup_date", "vendor_id")
 
+# A fare this large would swallow the others in its sum. It is stored in a row of its own instead,
+# which a correction removes without a trace.
+_OUTSIZED_FARE = 1e13
+
 
 def merge_corrections(ledger: VersionedTable, appends: DataFrame) -> MergeReport:
     """Take each stored trip's amounts from its latest resend, noted in ``corrected_in``."""
@@ -65,12 +69,8 @@ def update_daily_totals(summary: VersionedTable, first_load: DataFrame, appends:
     sign = F.when(F.col("change_type") == "update_before", -1).otherwise(1)
     deltas = materialize(_signed_totals(feed.withColumn("sign", sign), "batch_no"))
     for number in pending:
-        totals = (
-            stack([summary.read(), deltas.where(F.col("batch_no") == number)])
-            .groupBy(*_SUMMARY_KEY)
-            .agg(F.sum("trips").alias("trips"), add_totals("fares").alias("fares"))
-            .where(F.col("trips") > 0)
-        )
+        entries = stack([summary.read(), deltas.where(F.col("batch_no") == number)])
+        totals = _add_up(entries, *_SUMMARY_KEY, "outsized_fare").where(F.col("trips") > 0)
         summary.overwrite(totals, progress_after(summary, [number]))
 
 
@@ -82,9 +82,8 @@ def totals_after_each_batch(summary: VersionedTable) -> DataFrame:
         )
         for version in summary.versions()
     )
-    return states.where(F.isnotnull("batch_no")).select(
-        "batch_no", *_SUMMARY_KEY, "trips", total_as_double("fares").alias("fare_total")
-    )
+    totals = _add_up(states.where(F.isnotnull("batch_no")), "batch_no", *_SUMMARY_KEY)
+    return totals.withColumn("fare_total", total_as_double("fares")).drop("fares")
 
 
 def merge_fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +130,15 @@ def _upserted_ledger(spark: SparkSession, data_dir: str) -> VersionedTable:
 
 
 def _signed_totals(trips: DataFrame, *by: str) -> DataFrame:
-    rounded = round_measures(trips, ["fare_amount"])
-    return rounded.groupBy(*by, *_SUMMARY_KEY).agg(
-        F.sum("sign").alias("trips"), sum_money(F.col("sign") * F.col("fare_amount")).alias("fares")
+    fare = F.col("fare_amount")
+    outsized = F.when(F.abs(fare) >= _OUTSIZED_FARE, fare).alias("outsized_fare")
+    return (
+        round_measures(trips, ["fare_amount"])
+        .groupBy(*by, *_SUMMARY_KEY, outsized)
+        .agg(F.sum("sign").alias("trips"), sum_money(F.col("sign") * fare).alias("fares"))
     )
+
+
+def _add_up(totals: DataFrame, *by: str) -> DataFrame:
+    sums = F.sum("trips").alias("trips"), add_totals("fares").alias("fares")
+    return totals.groupBy(*by).agg(*sums)

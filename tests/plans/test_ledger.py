@@ -19,6 +19,18 @@ def test_a_raise_of_exactly_half_a_cent_counts_as_a_whole_one(spark, new_table):
     assert dict(differences.collect()) == {1: 1.01, 2: -0.34, 3: None, 4: 0.0, 5: 0.0}
 
 
+def test_absurd_fares_leave_no_trace_in_the_totals_once_corrected(spark, new_table):
+    absurd = [{"trip_id": n, "fare_amount": fare} for n, fare in enumerate((1e300, 1e25, 9000.01))]
+    corrections = [{"trip_id": n, "batch_no": n, "fare_amount": 5.0} for n in (0, 1)]
+
+    update_daily_totals(
+        new_table(), feed(spark, "trip_ledger", absurd), feed(spark, "trip_appends", corrections)
+    )
+
+    totals = totals_after_each_batch(new_table()).select("batch_no", "fare_total")
+    assert dict(totals.collect()) == {0: 1e25, 1: 9010.01}
+
+
 def test_daily_totals_kept_up_in_steps_equal_a_recount(spark, odd_dir, new_table):
     first_load = read_input(spark, odd_dir, "trip_ledger")
     appends = read_input(spark, odd_dir, "trip_appends")

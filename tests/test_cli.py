@@ -102,6 +102,7 @@ def test_a_table_is_changed_and_looked_back_on(run, ask, tmp_path, odd_dir):
     expected = run_sql(odd_dir, load_statement("versioned_trip_table"))
     assert_same_table(ask(f"table show {table} --version 4"), expected)
     assert ask(f"table changes {table} --key trip_id --since 0").num_rows == 0
+    assert ask(f"table sql {table} --query 'TABLE latest EXCEPT TABLE version_0'").num_rows == 0
     assert ask(f"table history {table}").num_rows == 6
     assert ask(f"table stale-files {table} --retain-days 0").num_rows > 0
     run(f"table show {table} --version 6", status=1)
