@@ -144,7 +144,7 @@ def pending_batches(table: VersionedTable, offered: Iterable[int | str]) -> list
 def progress_after(table: VersionedTable, batches: Sequence[int | str]) -> dict[str, Any]:
     """The progress to commit together with the result of these batches."""
     current = table.version()
-    return {**current.progress, _APPLIED: [*applied_batches(current), *batches]}
+    return {**current.progress, _APPLIED: sorted({*applied_batches(current), *batches})}
 
 
 def slice_with_keys(table: VersionedTable, keys: DataFrame, among: Column | str = "true") -> Slice:

@@ -56,11 +56,14 @@ def daily_records(staging: DataFrame) -> DataFrame:
 def merge_staging(dimension: VersionedTable, staging: DataFrame) -> Version:
     """Merge all staged records into a type 2 dimension as one batch of their latest date.
 
-    Closed and new rows land in one version. Merging the same records again changes nothing.
+    Closed and new rows land in one version. Merging the same records again changes nothing, and
+    ``catch_up`` will take their days as applied.
     """
-    merged_on = staging.agg(F.max("batch_date")).scalar()
+    days = batch_ids(staging, F.col("batch_date").cast("string"))
+    merged_on = F.lit(max(days, default=None)).cast("date")
     batch = latest_records(staging).withColumn("batch_date", merged_on)
-    return dimension.rewrite(*_merge_type2(dimension, batch), "merge")
+    part, rows = _merge_type2(dimension, batch)
+    return dimension.rewrite(part, rows, "merge", progress_after(dimension, days))
 
 
 def starting_rows(history: DataFrame, scd_type: int) -> DataFrame:

@@ -51,9 +51,9 @@ def predict_durations(trips: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_mins`` and ``baseline_mins`` from a stored model; null if it is empty."""
     model = trips.sparkSession.read.parquet(path)
     scored = _with_features(trips)
-    for feature in (_OVERALL, _BAND, _HOUR):
+    for feature in (_BAND, _HOUR):
         scored = lookup_join(scored, _effects_of(model, feature), feature)
-    overall = F.col(f"{_OVERALL}_effect")
+    overall = model.where(F.col("feature") == _OVERALL).select("effect").scalar()
     pace = F.coalesce(f"{_BAND}_effect", overall) + F.coalesce(f"{_HOUR}_effect", F.lit(0.0))
     minutes = _minutes(pace)
     return scored.select(

@@ -29,11 +29,12 @@ def test_a_merge_closes_and_opens_in_one_version_and_a_replay_changes_nothing(sp
     ]
     dimension = new_table()
     dimension.create(feed(spark, "customer_history", stored))
+    staging = feed(spark, "customer_staging", staged)
 
-    merged, replayed = (
-        merge_staging(dimension, feed(spark, "customer_staging", staged)) for _ in range(2)
-    )
+    merged, replayed = (merge_staging(dimension, staging) for _ in range(2))
+    catch_up(dimension, staging)
 
+    assert dimension.version().number == replayed.number
     assert (merged.number, merged.rows_added, merged.rows_updated) == (1, 3, 2)
     assert (replayed.rows_added, replayed.rows_updated) == (0, 0)
     assert sorted(dimension.read().collect()) == [
