@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from starkiln.functions.clock import hour_of_day
 from starkiln.operators.joins import lookup_join, stack
 from starkiln.operators.quantiles import MEDIAN, quantiles_of_counts, value_counts
-from starkiln.plans.lake.rules import MAX_MINUTES
 from starkiln.plans.lake.silver import PICKUP_MONTH, ROUTE, silver_trips
 from starkiln.sources.monthly import months_in
 from starkiln.sources.scratch import materialize, scratch_folder
@@ -55,10 +54,9 @@ def predict_durations(trips: DataFrame, path: str) -> DataFrame:
         scored = lookup_join(scored, _effects_of(model, feature), feature)
     overall = model.where(F.col("feature") == _OVERALL).select("effect").scalar()
     pace = F.coalesce(f"{_BAND}_effect", overall) + F.coalesce(f"{_HOUR}_effect", F.lit(0.0))
-    minutes = _minutes(pace)
     return scored.select(
         *trips.columns,
-        F.when(minutes > MAX_MINUTES, MAX_MINUTES).otherwise(minutes).alias("predicted_mins"),
+        _minutes(pace).alias("predicted_mins"),
         _minutes(overall).alias("baseline_mins"),
     )
 
