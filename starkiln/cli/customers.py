@@ -11,7 +11,7 @@ from starkiln.sources.versioned import Version, VersionedTable
 def create(spark: SparkSession, table: str, source: str, scd_type: int = 2) -> Version:
     """Start a dimension of any type from the rows of a type 2 history."""
     rows = changes.starting_rows(spark.read.parquet(source), scd_type)
-    return VersionedTable(spark, table).create(rows)
+    return VersionedTable(spark, table).create(rows, key=changes.CUSTOMER.key)
 
 
 def preview(spark: SparkSession, table: str, source: str) -> DataFrame:

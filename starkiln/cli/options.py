@@ -12,6 +12,8 @@ def delivery(text: str) -> tuple[Month, str]:
 OPTIONS = {
     # Stored data.
     "lake": {"help": "the folder that holds bronze, silver and gold"},
+    "layer": {"choices": ("silver", "gold"), "help": "the silver table or the gold fact"},
+    "star": {"choices": ("taxi", "delivery"), "help": "which star (default %(default)s)"},
     "table": {"help": "the folder of a versioned table"},
     "database": {"help": "the name of a database in the session's catalog"},
     "location": {"help": "the folder of that database"},
@@ -48,5 +50,7 @@ OPTIONS = {
     "query": {"help": "a Spark SQL statement"},
     "top": {"type": int, "help": "how many to list (default %(default)s)"},
     "skip": {"type": int, "help": "how many to pass over first"},
+    "lateness_hours": {"type": int, "help": "how long an hour stays open (default %(default)s)"},
+    "months_behind": {"type": int, "help": "older pickups are wrong clocks (default %(default)s)"},
     "interval": {"help": "keep running, and look for files this often, such as '1 minute'"},
 }

@@ -1,11 +1,13 @@
 """Follow a folder of arriving files. Each job keeps its tables and checkpoint under the target."""
 
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 
 from starkiln.plans.lake.zones import read_zones
 from starkiln.sources.versioned import VersionedTable
 from starkiln.streaming import customers, orders, trips
-from starkiln.streaming.final_hours import start_final_hours
+from starkiln.streaming.final_hours import LATENESS, MAX_MONTHS_BEHIND, start_final_hours
 from starkiln.streaming.runtime import StreamRun, read_feed_stream, run_to_end
 
 
@@ -34,11 +36,19 @@ def hourly_revenue(
     run_to_end(trips.start_hourly_revenue(raw, lookup, table, _run(target, "revenue", interval)))
 
 
-def final_hours(spark: SparkSession, source: str, target: str, interval: str | None = None) -> None:
+def final_hours(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    interval: str | None = None,
+    lateness_hours: int = LATENESS // timedelta(hours=1),
+    months_behind: int = MAX_MONTHS_BEHIND,
+) -> None:
     """Publish each hour's totals once, in 'hours', and keep all other rows in 'diverted'."""
     raw = read_feed_stream(spark, source, "taxi_trips")
     hours, diverted = (VersionedTable(spark, f"{target}/{name}") for name in ("hours", "diverted"))
-    run_to_end(start_final_hours(raw, hours, diverted, _run(target, "final-hours", interval)))
+    run, lateness = _run(target, "final-hours", interval), timedelta(hours=lateness_hours)
+    run_to_end(start_final_hours(raw, hours, diverted, run, lateness, months_behind))
 
 
 def quality(spark: SparkSession, source: str, target: str, interval: str | None = None) -> None:

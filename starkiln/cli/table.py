@@ -10,20 +10,28 @@ from pyspark.sql import functions as F
 from starkiln.operators import maintenance
 from starkiln.operators.changes import changes_between
 from starkiln.operators.table_writes import deduplicate_table, update_table
+from starkiln.sources.csv_files import read_csv
 from starkiln.sources.files import MIB
 from starkiln.sources.versioned import Version, VersionedTable
 
 
 def create(
-    spark: SparkSession, table: str, source: str, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    table: str,
+    source: str,
+    partition_by: Sequence[str] = (),
+    key: str | None = None,
 ) -> Version:
-    """Start a table afresh from Parquet files."""
-    return VersionedTable(spark, table).create(spark.read.parquet(source), partition_by)
+    """Start a table afresh from Parquet files, stored by ranges of its key if one is named."""
+    return VersionedTable(spark, table).create(spark.read.parquet(source), partition_by, key)
 
 
 def append(spark: SparkSession, table: str, source: str, widen: bool = False) -> Version:
-    """Add rows, matching columns by name."""
-    return VersionedTable(spark, table).append(spark.read.parquet(source), widen)
+    """Add rows: from Parquet by column name, or from a .csv file with the table's own columns."""
+    stored = VersionedTable(spark, table)
+    if source.endswith(".csv"):
+        return stored.append(read_csv(spark, source, stored.version().schema))
+    return stored.append(spark.read.parquet(source), widen)
 
 
 def update(spark: SparkSession, table: str, where: str, assign: Sequence[str]) -> Version:

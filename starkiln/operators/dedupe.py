@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starkiln.operators.joins import stack
 from starkiln.operators.ranking import top_per_group
 from starkiln.session import shuffle_partitions
-from starkiln.sources.sizes import fits_broadcast
 
 COPIES_PER_TASK = 50_000
+MAX_BROADCAST_DIGESTS = 500_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -22,16 +22,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return top_per_group(rows, keys, highest_first, 1, "_place").drop("_place")
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
+def unseen_rows(rows: DataFrame, seen: DataFrame, digest: str | None = None) -> DataFrame:
     """The distinct rows that ``seen`` lacks, each with its number of ``copies``.
 
-    Both sides are counted in one aggregation, so no task meets all copies of a row, and null and
-    NaN equal themselves. If the rows are few, only seen rows with one of their hashes take part.
+    The sides first meet as distinct hashes alone, or as their ``digest`` column if they have one.
+    Only seen rows with a shared hash are then compared whole. Both sides are counted in one
+    aggregation, so no task meets all copies of a row, and null and NaN equal themselves.
     """
-    digest = F.xxhash64(*rows.columns)
-    digests = rows.select(digest.alias("_digest"))
-    if fits_broadcast(digests):
-        seen = seen.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+    hashed = F.col(digest) if digest else F.xxhash64(*rows.columns)
+    ours, theirs = (side.select(hashed.alias("_digest")).distinct() for side in (rows, seen))
+    shared = ours.join(theirs, "_digest")
+    found = shared.limit(MAX_BROADCAST_DIGESTS + 1).toArrow()
+    if found.num_rows <= MAX_BROADCAST_DIGESTS:
+        shared = F.broadcast(rows.sparkSession.createDataFrame(found, shared.schema))
+    seen = seen.join(shared, hashed == F.col("_digest"), "left_semi")
     return (
         stack([rows.withColumn("_new", F.lit(True)), seen.select(*rows.columns)])
         .groupBy(*rows.columns)

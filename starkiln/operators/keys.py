@@ -66,5 +66,9 @@ def number_rows(
     shifts = stretches.select(
         "_group", "_stretch", (last_number - F.col("_last_slot")).alias("_shift")
     )
-    shifted = lookup_join(stored, materialize(shifts), ["_group", "_stretch"])
+    if within:
+        shifted = lookup_join(stored, materialize(shifts), ["_group", "_stretch"])
+    else:
+        # Without groups there is one shift per task.
+        shifted = stored.join(F.broadcast(shifts), "_stretch")
     return shifted.select(*rows.columns, (F.col("_slot") + F.col("_shift")).alias(name))

@@ -2,21 +2,20 @@
 
 import logging
 import math
-from collections import defaultdict
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.errors import JobError
 from starkiln.operators.zorder import cluster_zorder
 from starkiln.session import run_together
-from starkiln.sources.files import MIB, data_files
-from starkiln.sources.literal import literal_table
+from starkiln.sources.files import MIB, data_files, exists
 from starkiln.sources.sizes import estimated_bytes
-from starkiln.sources.versioned import WRITE_PREFIX, Contents, Version, VersionedTable
+from starkiln.sources.versioned import Contents, Version, VersionedTable, folder_of
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +30,16 @@ class RewriteMismatchError(JobError):
     """Rewritten files do not hold the rows of the files they were to replace."""
 
 
-def table_files(table: VersionedTable, paths: Sequence[str] | None = None) -> DataFrame:
-    """The data files under some paths of a table, by default those of its latest version.
+def table_files(table: VersionedTable, folders: Sequence[str] | None = None) -> DataFrame:
+    """The data files under some folders of a table, by default those of its latest version.
 
-    Besides ``path`` and ``bytes``, each has its name within the table, ``file``, and its
-    ``partition`` folder, which is empty text in a table without partitions.
+    Besides ``path`` and ``bytes``, each has its ``folder`` and its ``partition``, which is empty
+    text in a table without partitions.
     """
-    paths = table.version().paths if paths is None else paths
-    files = data_files(table.spark, *(f"{table.data_folder}/{path}" for path in paths))
-    name = F.concat(F.lit(WRITE_PREFIX), F.substring_index("path", f"/{WRITE_PREFIX}", -1))
-    return files.withColumns({"file": name, "partition": F.regexp_extract(name, "/(.*)/", 1)})
+    folders = table.version().folders if folders is None else folders
+    files = data_files(table.spark, *table.locations(folders))
+    folder = folder_of("path")
+    return files.withColumns({"folder": folder, "partition": F.regexp_extract(folder, "/(.*)", 1)})
 
 
 def describe_table(table: VersionedTable) -> DataFrame:
@@ -59,32 +58,35 @@ def describe_table(table: VersionedTable) -> DataFrame:
 def compact(
     table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES, small_share: float = 0.5
 ) -> Version:
-    """Merge each partition's small files: those below ``small_share`` of the target size.
+    """Merge, in each partition, the folders whose files average below a share of the target size.
 
-    Tasks each read several files and write one, so nothing is shuffled, and all other files stay.
-    Readers switch over only after the new files are shown to hold the same rows.
+    Tasks each read several files and write one, so nothing is shuffled, and all other folders
+    stay. Readers switch over only after the new files are shown to hold the same rows.
     """
-    current, small = table.version(), defaultdict(dict)
-    for file in table_files(table).where(F.col("bytes") < small_share * target_bytes).collect():
-        small[file["partition"]][file["file"]] = file["bytes"]
-
-    def files_needed(sizes: dict[str, int]) -> int:
-        return math.ceil(sum(sizes.values()) / target_bytes)
-
-    def merge(sizes: dict[str, int]) -> Contents:
-        read = Observation()
-        rows = table.scan(current, sorted(sizes)).coalesce(files_needed(sizes))
-        merged = table.stage(rows.observe(read, *_fingerprint(rows)), current.partition_by)
-        written = table.scan(current, merged.paths).agg(*_fingerprint(rows)).first().asDict()
-        if written != read.get:
-            raise RewriteMismatchError(f"{table.root}: read {read.get}, but wrote {written}")
-        return merged
-
-    crowded = [sizes for sizes in small.values() if len(sizes) > files_needed(sizes)]
-    staged = run_together(table.spark, (partial(merge, sizes) for sizes in crowded))
-    paths = table.paths_without(current, {file for sizes in crowded for file in sizes})
-    paths += [path for contents in staged for path in contents.paths]
-    contents = Contents(current.schema, current.partition_by, paths, current.row_count)
+    current, needed = table.version(), F.ceil(F.sum("bytes") / target_bytes)
+    crowded = (
+        table_files(table)
+        .groupBy("partition", "folder")
+        .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+        .where(F.col("bytes") / F.col("files") < small_share * target_bytes)
+        .groupBy("partition")
+        .agg(F.collect_list("folder"), needed, (F.sum("files") > needed).alias("crowded"))
+        .where("crowded")
+        .drop("partition", "crowded")
+        .collect()
+    )
+
+    def merge(folders: list[str], files: int) -> Sequence[str]:
+        rows = table.scan(current, folders)
+        return table.stage(rows, current.layout, files).folders
+
+    merged = run_together(table.spark, (partial(merge, *partition) for partition in crowded))
+    old = sorted(folder for folders, _ in crowded for folder in folders)
+    new = [folder for folders in merged for folder in folders]
+    if old:
+        require_same_rows(table.scan(current, old), table.scan(current, new))
+    folders = sorted(set(current.folders).difference(old).union(new))
+    contents = Contents(current.schema, current.layout, folders, current.row_count)
     return _commit_layout(table, "compact", contents)
 
 
@@ -92,17 +94,29 @@ def zorder(
     table: VersionedTable,
     columns: Sequence[str],
     files: int | None = None,
-    files_per_value: int | None = None,
+    share_per_value: float | None = None,
 ) -> Version:
     """Rewrite a table, clustered on several columns inside each of its partitions.
 
-    By default the number of files follows from the table's size.
+    By default the number of files follows from the table's size. Rows that are equal in all the
+    columns are spread over at most the share ``share_per_value`` of the files.
     """
     current, rows = table.version(), table.read()
+    layout = current.layout
     files = files or max(math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES), MIN_CLUSTERED_FILES)
     if current.row_count:
-        rows = cluster_zorder(rows, columns, files, files_per_value, current.partition_by)
-    return _commit_layout(table, "zorder", table.stage(rows, current.partition_by))
+        spread = share_per_value and math.ceil(share_per_value * files)
+        placed = cluster_zorder(layout.placed(rows), columns, files, spread, layout.folder_columns)
+        rows = placed.select(*rows.columns)
+    return _commit_layout(table, "zorder", table.stage(rows, layout, files))
+
+
+def require_same_rows(old: DataFrame, new: DataFrame) -> None:
+    """Raise ``RewriteMismatchError`` unless the counts and checksums of two tables agree."""
+    sums = (rows.agg(*_fingerprint(old)).first for rows in (old, new))
+    read, written = run_together(old.sparkSession, sums)
+    if written != read:
+        raise RewriteMismatchError(f"read {read.asDict()}, but wrote {written.asDict()}")
 
 
 def file_number() -> Column:
@@ -125,7 +139,11 @@ def first_retained_version(
     table: VersionedTable, as_of: datetime, retention: timedelta = RETENTION
 ) -> int:
     """The oldest version that is current, or was superseded no longer than ``retention`` ago."""
-    return sum(as_of - later.committed_at > retention for later in table.versions()[1:])
+
+    def is_recent(number: int) -> bool:
+        return as_of - table.version(number).committed_at <= retention
+
+    return bisect_left(range(1, table.version_count()), True, key=is_recent)
 
 
 def stale_files(
@@ -135,31 +153,26 @@ def stale_files(
 
     Old leftovers of stopped writes have a null version. This is a dry run: nothing is deleted.
     """
-    last_use = {path: version.number for version in table.versions() for path in version.paths}
-    uses = literal_table(table.spark, last_use.items(), "entry string, version int")
-    entries = F.array("file", F.substring_index("file", "/", 1))
-    files = (
-        table_files(table, table.written_folders())
-        .withColumn("entry", F.explode(entries))
-        .join(uses, "entry", "left")
-        .groupBy("path", "bytes", "modified_at")
-        .agg(F.max("version").alias("version"))
-    )
+    uses = table.notes().select("number", F.explode("folders").alias("folder"))
+    last_uses = uses.groupBy("folder").agg(F.max("number").alias("version"))
+    everything = [""] if exists(table.spark, table.data_folder) else []
+    files = table_files(table, everything).join(last_uses, "folder", "left")
     superseded = F.col("version") < first_retained_version(table, as_of, retention)
     abandoned = as_of.timestamp() - F.unix_seconds("modified_at") > retention.total_seconds()
     return files.where(F.coalesce(superseded, abandoned)).select("version", "path", "bytes")
 
 
 def _commit_layout(table: VersionedTable, operation: str, contents: Contents) -> Version:
-    before = _footprint(table)
+    listings = table_files(table), table_files(table, contents.folders)
+    before, after = run_together(table.spark, (partial(_footprint, files) for files in listings))
     version = table.commit(operation, contents)
-    log.info("%s of %s: %s before, %s after", operation, table.root, before, _footprint(table))
+    log.info("%s of %s: %s before, %s after", operation, table.root, before, after)
     return version
 
 
-def _footprint(table: VersionedTable) -> str:
-    files = table_files(table).agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-    return f"{files[0]} files of {files[1]} bytes"
+def _footprint(files: DataFrame) -> str:
+    count, size = files.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    return f"{count} files of {size} bytes"
 
 
 def _fingerprint(rows: DataFrame) -> list[Column]:

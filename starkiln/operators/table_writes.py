@@ -1,10 +1,12 @@
 """Changing a versioned table. Each call commits one version, all or nothing.
 
-Only the files that hold affected rows are rewritten.
+Only the partition folders that hold affected rows are rewritten. A table that is stored by ranges
+of the key that a batch is merged on does not even read the others.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -14,17 +16,18 @@ from starkiln.functions.predicates import differs
 from starkiln.operators.changes import match_source, require_unique, update_where, upsert
 from starkiln.operators.dedupe import latest_per_key, unseen_rows
 from starkiln.operators.joins import filter_by_keys, stack
+from starkiln.sources.layout import KEY_FROM
 from starkiln.sources.versioned import (
     CHANGE,
-    FILE,
     INSERTED,
     SchemaMismatchError,
     Slice,
     Version,
     VersionedTable,
+    folder_of,
 )
 
-_APPLIED = "applied_batches"
+_APPLIED, _FOLDER = "applied_batches", "_folder"
 
 
 class BatchOrderError(JobError):
@@ -40,11 +43,12 @@ class MergeReport(NamedTuple):
 
 
 def update_table(table: VersionedTable, test: Column, assignments: Mapping[str, Column]) -> Version:
-    """``UPDATE table SET assignments WHERE test``."""
+    """``UPDATE table SET assignments WHERE test``. Values take their column's type."""
     if unknown := sorted(set(assignments).difference(table.version().schema.names)):
         raise SchemaMismatchError(f"the table has no column {', '.join(unknown)}")
-    part = table.slice(lambda rows: rows.where(test))
-    return table.rewrite(part, update_where(part.rows, test, assignments), "update")
+    part = _slice_holding(table, lambda rows: rows.where(test))
+    updated = update_where(part.rows, test, _as_stored(table, assignments))
+    return table.rewrite(part, updated, "update")
 
 
 def merge_update(
@@ -63,7 +67,7 @@ def merge_update(
     part = slice_with_keys(table, source.select(key))
     seen = Observation()
     matched = F.isnotnull("source")
-    incoming = {name: F.col("source")[name].alias(name) for name in (*columns, *stamps)}
+    incoming = _as_stored(table, {name: F.col("source")[name] for name in (*columns, *stamps)})
     changed = matched & differs(F.struct(*columns), F.struct(*(incoming[n] for n in columns)))
     merged = update_where(match_source(part.rows, source, key), changed, incoming)
     merged = merged.observe(seen, F.count_if(matched).alias("matched")).drop("source")
@@ -104,22 +108,25 @@ def absorb(
 ) -> Version:
     """Store what ``reduce`` leaves of a batch together with the stored rows of its keys.
 
-    ``reduce`` sees their neighbours in the same files too, and must leave reduced rows alone.
+    ``reduce`` sees their neighbours in the same folders too, and must leave reduced rows alone.
     """
     part = slice_with_keys(table, batch.select(key).distinct())
     together = part.rows.unionByName(batch.select(part.rows.columns))
     return table.rewrite(part, reduce(together), "merge")
 
 
-def append_unseen(table: VersionedTable, batch: DataFrame) -> Version:
+def append_unseen(table: VersionedTable, batch: DataFrame, digest: str | None = None) -> Version:
     """Append, once each, the rows of a batch that the table does not hold yet.
 
-    Only the partitions that the batch belongs to are read, so their values must not be null.
+    Only the partitions that the batch belongs to are read, so their values must not be null or
+    empty. If ``digest`` names a stored hash of the row, little else is read of them.
     """
-    current, stored = table.version(), table.read()
-    for name in current.partition_by if current.row_count else ():
-        stored = stored.where(F.col(name).isin(batch_ids(batch, name)))
-    return table.append(unseen_rows(batch, stored).drop("copies"))
+    current = table.version()
+    folders, partition_by = set(current.folders), current.layout.partition_by
+    for name in partition_by if folders else ():
+        folders &= set(current.folders_of(name, batch_ids(batch, F.col(name).cast("string"))))
+    unseen = unseen_rows(batch, table.scan(current, sorted(folders)), digest).drop("copies")
+    return table.append(unseen.hint("rebalance", *partition_by) if partition_by else unseen)
 
 
 def batch_ids(batches: DataFrame, column: Column | str) -> list:
@@ -147,10 +154,36 @@ def progress_after(table: VersionedTable, batches: Sequence[int | str]) -> dict[
     return {**current.progress, _APPLIED: sorted({*applied_batches(current), *batches})}
 
 
-def slice_with_keys(table: VersionedTable, keys: DataFrame, among: Column | str = "true") -> Slice:
-    """The files in which a row that passes ``among`` has one of the given distinct keys."""
-
-    def pick(rows: DataFrame) -> DataFrame:
-        return filter_by_keys(rows.where(among).select(*keys.columns, FILE).distinct(), keys)
+def slice_with_keys(table: VersionedTable, keys: DataFrame) -> Slice:
+    """The folders that hold, or are to hold, the rows of some distinct keys.
 
-    return table.slice(pick)
+    If the table is stored by ranges of a key column, the keys alone tell which those are, and
+    ranges that have grown too large are split as they are rewritten.
+    """
+    current = table.version()
+    layout = current.layout
+    if layout.key not in keys.columns:
+        columns = [*keys.columns, _FOLDER]
+        return _slice_holding(
+            table, lambda rows: filter_by_keys(rows.select(columns).distinct(), keys)
+        )
+    arriving = dict(keys.groupBy(layout.range_start()).count().collect())
+    part = table.slice(current.folders_of(KEY_FROM, arriving))
+    if current.row_count - part.other_rows + sum(arriving.values()) <= layout.rows_per_range:
+        return part
+    return part._replace(layout=layout.split_for(stack([part.rows, keys])))
+
+
+def _slice_holding(table: VersionedTable, pick: Callable[[DataFrame], DataFrame]) -> Slice:
+    if len(table.version().folders) <= 1:
+        return table.slice()
+    located = table.read().withColumn(_FOLDER, folder_of("_metadata.file_path"))
+    return table.slice([unquote(folder) for folder in batch_ids(pick(located), _FOLDER)])
+
+
+def _as_stored(table: VersionedTable, values: Mapping[str, Column]) -> dict[str, Column]:
+    schema = table.version().schema
+    return {
+        name: (value.cast(schema[name].dataType) if name in schema.names else value).alias(name)
+        for name, value in values.items()
+    }

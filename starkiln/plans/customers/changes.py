@@ -1,8 +1,9 @@
 """Applying staged customer records to dimensions of types 1, 2 and 3."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.operators.dedupe import latest_per_key
@@ -37,7 +38,10 @@ CUSTOMER = Dimension(
 
 # Most lookups ask for the current row of a customer known by name.
 LOOKUP_COLUMNS = ("is_current", "customer_name")
-_FILES_PER_NAME = 3
+
+# One name, or null, may fill this share of the files. If it holds a third of the rows, its files
+# are then under twice the usual size, and a lookup still skips most of the table.
+_FILE_SHARE_PER_NAME = 3 / 16
 
 _ARRIVAL = ("batch_date", "change_id")
 _UNCHANGED = "unchanged"
@@ -56,14 +60,16 @@ def daily_records(staging: DataFrame) -> DataFrame:
 def merge_staging(dimension: VersionedTable, staging: DataFrame) -> Version:
     """Merge all staged records into a type 2 dimension as one batch of their latest date.
 
-    Closed and new rows land in one version. Merging the same records again changes nothing, and
-    ``catch_up`` will take their days as applied.
+    Closed and new rows land in one version. Records of days that the dimension already includes
+    are passed over, so a replay changes nothing, however many batches have come in between.
     """
-    days = batch_ids(staging, F.col("batch_date").cast("string"))
-    merged_on = F.lit(max(days, default=None)).cast("date")
-    batch = latest_records(staging).withColumn("batch_date", merged_on)
+    pending = pending_batches(dimension, batch_ids(staging, _batch_day()))
+    if not pending:
+        return replace(dimension.version(), rows_added=0, rows_updated=0, rows_removed=0)
+    latest = latest_records(staging.where(_batch_day().isin(pending)))
+    batch = latest.withColumn("batch_date", F.lit(pending[-1]).cast("date"))
     part, rows = _merge_type2(dimension, batch)
-    return dimension.rewrite(part, rows, "merge", progress_after(dimension, days))
+    return dimension.rewrite(part, rows, "merge", progress_after(dimension, pending))
 
 
 def starting_rows(history: DataFrame, scd_type: int) -> DataFrame:
@@ -78,13 +84,12 @@ def starting_rows(history: DataFrame, scd_type: int) -> DataFrame:
 def catch_up(dimension: VersionedTable, staging: DataFrame) -> None:
     """Apply the daily batches that a dimension lacks. Its columns tell which type it is.
 
-    All pending days go into one table version, so a file is rewritten once, not once a day.
+    All pending days go into one table version, so a row is rewritten once, not once a day.
     """
-    day = F.col("batch_date").cast("string")
-    pending = pending_batches(dimension, batch_ids(staging, day))
+    pending = pending_batches(dimension, batch_ids(staging, _batch_day()))
     if not pending:
         return
-    records, columns = staging.where(day.isin(pending)), dimension.version().schema.names
+    records, columns = staging.where(_batch_day().isin(pending)), dimension.version().schema.names
     if "surrogate_key" in columns:
         part, rows = _merge_type2(dimension, daily_records(records))
     elif "previous_city" in columns:
@@ -96,7 +101,7 @@ def catch_up(dimension: VersionedTable, staging: DataFrame) -> None:
 
 def cluster_for_lookups(dimension: VersionedTable, files: int | None = None) -> Version:
     """Lay a type 2 dimension out so that a lookup by flag and name skips most files."""
-    return zorder(dimension, LOOKUP_COLUMNS, files, _FILES_PER_NAME)
+    return zorder(dimension, LOOKUP_COLUMNS, files, _FILE_SHARE_PER_NAME)
 
 
 def splice_by_effective_date(history: DataFrame, staging: DataFrame) -> DataFrame:
@@ -121,7 +126,7 @@ def scd2_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save dimension and staging as named tables, merge them, and cluster the result."""
     database = Database.scratch(spark, "customers")
     dimension = database.versioned_table("dim_customer")
-    dimension.create(read_input(spark, data_dir, "customer_history"))
+    dimension.create(read_input(spark, data_dir, "customer_history"), key=CUSTOMER.key)
     database.save("customer_staging", read_input(spark, data_dir, "customer_staging"))
     merge_staging(dimension, database.table("customer_staging"))
     cluster_for_lookups(dimension)
@@ -164,7 +169,8 @@ def staging_change_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_dimension(spark: SparkSession, data_dir: str, scd_type: int = 2) -> VersionedTable:
     """The customer dimension of a data folder as a versioned table in scratch storage."""
     dimension = VersionedTable.scratch(spark, "customers")
-    dimension.create(starting_rows(read_input(spark, data_dir, "customer_history"), scd_type))
+    history = read_input(spark, data_dir, "customer_history")
+    dimension.create(starting_rows(history, scd_type), key=CUSTOMER.key)
     return dimension
 
 
@@ -174,6 +180,10 @@ def _caught_up(spark: SparkSession, data_dir: str, scd_type: int) -> DataFrame:
     return dimension.read()
 
 
+def _batch_day() -> Column:
+    return F.col("batch_date").cast("string")
+
+
 def _last_arrivals(staging: DataFrame, keys: Sequence[str]) -> DataFrame:
     records = staging.select(CUSTOMER.key, *CUSTOMER.attributes, *_ARRIVAL)
     return latest_per_key(records, keys, _ARRIVAL)
@@ -187,7 +197,7 @@ def _merge_type1(dimension: VersionedTable, latest: DataFrame) -> tuple[Slice, D
 
 
 def _merge_type2(dimension: VersionedTable, daily: DataFrame) -> tuple[Slice, DataFrame]:
-    part = slice_with_keys(dimension, daily.select(CUSTOMER.key).distinct(), among="is_current")
+    part = slice_with_keys(dimension, daily.select(CUSTOMER.key).distinct())
     last_key = highest_key(dimension.read(), "surrogate_key")
     return part, scd2_apply(part.rows, daily, CUSTOMER, "batch_date", last_key)
 

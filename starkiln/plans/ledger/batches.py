@@ -9,18 +9,14 @@ from starkiln.functions.money import add_totals, sum_money, total_as_double
 from starkiln.operators.changes import LAST_BATCH, TIMES_REPLACED, change_feed, prepare_for_upserts
 from starkiln.operators.cleaning import round_measures
 from starkiln.operators.dedupe import latest_per_key
-from starkiln.operators.joins import lookup_join, stack
+from starkiln.operators.joins import stack
 from starkiln.operators.table_writes import (
     MergeReport,
     applied_batches,
-    batch_ids,
     merge_update,
-    pending_batches,
-    progress_after,
     upsert_batches,
 )
 from starkiln.sources.inputs import read_input
-from starkiln.sources.scratch import materialize
 from starkiln.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -46,32 +42,35 @@ def merge_corrections(ledger: VersionedTable, appends: DataFrame) -> MergeReport
 def apply_batches(ledger: VersionedTable, first_load: DataFrame, appends: DataFrame) -> None:
     """Upsert the batches that a ledger lacks, creating it from the first load if it is absent."""
     if not ledger.version_count():
-        ledger.create(prepare_for_upserts(first_load, appends.drop("batch_no")))
+        ledger.create(prepare_for_upserts(first_load, appends.drop("batch_no")), key="trip_id")
     upsert_batches(ledger, appends, "trip_id", "batch_no")
 
 
 def update_daily_totals(summary: VersionedTable, first_load: DataFrame, appends: DataFrame) -> None:
     """Bring a stored summary per day and vendor up to date, one version per new batch.
 
-    The first load is summed only once. After that a batch costs its own changes: a corrected trip
-    is taken out of its old group and added to its new one. A replayed batch counts once.
+    A correction must take a trip out of the group it was in, so the trips' latest states are kept
+    in a ledger under the summary's folder. Batches may therefore come one call at a time, and a
+    replayed batch counts once.
     """
-    if not summary.version_count():
-        summary.create(_signed_totals(first_load.withColumn("sign", F.lit(1))))
-    pending = pending_batches(summary, batch_ids(appends, "batch_no"))
-    if not pending:
-        return
-
-    if applied_batches(summary.version()):
-        touched = appends.where(F.col("batch_no").isin(pending)).select("trip_id").distinct()
-        appends = lookup_join(appends, touched, "trip_id", "inner")
-    feed = change_feed(first_load, appends, "trip_id", "batch_no")
-    sign = F.when(F.col("change_type") == "update_before", -1).otherwise(1)
-    deltas = materialize(_signed_totals(feed.withColumn("sign", sign), "batch_no"))
-    for number in pending:
-        entries = stack([summary.read(), deltas.where(F.col("batch_no") == number)])
+    ledger = VersionedTable(summary.spark, f"{summary.root}/trips")
+    state = ("trip_id", *_SUMMARY_KEY, "fare_amount")
+    apply_batches(ledger, first_load.select(*state), appends.select(*state, "batch_no"))
+    follow_ledger(summary, ledger)
+
+
+def follow_ledger(summary: VersionedTable, ledger: VersionedTable) -> None:
+    """Give a summary one version for each version of a ledger that it has not seen.
+
+    The first load is summed only once. After that, what a version replaced is subtracted and what
+    it wrote is added, so a batch costs only the key ranges that it changed.
+    """
+    for number in range(summary.version_count(), ledger.version_count()):
+        replaced, written = ledger.read_rewritten(number)
+        changes = [_signed_totals(replaced, -1), _signed_totals(written, 1)]
+        entries = stack([summary.read(), *changes] if number else changes)
         totals = _add_up(entries, *_SUMMARY_KEY, "outsized_fare").where(F.col("trips") > 0)
-        summary.overwrite(totals, progress_after(summary, [number]))
+        summary.overwrite(totals, ledger.version(number).progress)
 
 
 def totals_after_each_batch(summary: VersionedTable) -> DataFrame:
@@ -80,7 +79,7 @@ def totals_after_each_batch(summary: VersionedTable) -> DataFrame:
         summary.read(version.number).withColumn(
             "batch_no", F.lit(max(applied_batches(version), default=None)).cast("int")
         )
-        for version in summary.versions()
+        for version in map(summary.version, range(summary.version_count()))
     )
     totals = _add_up(states.where(F.isnotnull("batch_no")), "batch_no", *_SUMMARY_KEY)
     return totals.withColumn("fare_total", total_as_double("fares")).drop("fares")
@@ -89,7 +88,7 @@ def totals_after_each_batch(summary: VersionedTable) -> DataFrame:
 def merge_fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrected amounts into the stored ledger, inserting nothing."""
     ledger = VersionedTable.scratch(spark, "ledger")
-    ledger.create(read_input(spark, data_dir, "trip_ledger"))
+    ledger.create(read_input(spark, data_dir, "trip_ledger"), key="trip_id")
     merge_corrections(ledger, read_input(spark, data_dir, "trip_appends"))
     return ledger.read()
 
@@ -129,13 +128,13 @@ def _upserted_ledger(spark: SparkSession, data_dir: str) -> VersionedTable:
     return ledger
 
 
-def _signed_totals(trips: DataFrame, *by: str) -> DataFrame:
+def _signed_totals(trips: DataFrame, sign: int) -> DataFrame:
     fare = F.col("fare_amount")
     outsized = F.when(F.abs(fare) >= _OUTSIZED_FARE, fare).alias("outsized_fare")
     return (
         round_measures(trips, ["fare_amount"])
-        .groupBy(*by, *_SUMMARY_KEY, outsized)
-        .agg(F.sum("sign").alias("trips"), sum_money(F.col("sign") * fare).alias("fares"))
+        .groupBy(*_SUMMARY_KEY, outsized)
+        .agg((sign * F.count("*")).alias("trips"), sum_money(sign * fare).alias("fares"))
     )
 
 

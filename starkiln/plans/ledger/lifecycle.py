@@ -1,6 +1,5 @@
 """A ledger's life from creation to compaction, and looking back at its versions."""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +9,13 @@ from starkiln.functions.numbers import finite_or_null
 from starkiln.operators.changes import pair_versions
 from starkiln.operators.cleaning import round_measures
 from starkiln.operators.joins import stack
-from starkiln.operators.maintenance import compact, stale_files
+from starkiln.operators.maintenance import compact
 from starkiln.operators.table_writes import batch_ids, deduplicate_table, update_table
+from starkiln.plans.upkeep.storage import record_stale_files
 from starkiln.sources.catalog import Database
 from starkiln.sources.inputs import read_input
 from starkiln.sources.versioned import Version, VersionedTable
 
-log = logging.getLogger(__name__)
-
 
 def raise_fares(ledger: VersionedTable, vendor_id: int = 1, factor: float = 1.10) -> Version:
     """Multiply one vendor's fares and totals by a factor, unrounded."""
@@ -58,8 +56,7 @@ def versioned_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a named ledger through its life, and return its last version: one row per trip."""
     ledger = Database.scratch(spark, "ledger").versioned_table("trips")
     _live(ledger, data_dir)
-    expired = stale_files(ledger, datetime.now(UTC))
-    log.info("Files of %s past retention: %d", ledger.root, expired.count())
+    record_stale_files(ledger, datetime.now(UTC))
     return ledger.read()
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.operators.maintenance import file_number, file_ranges
 from starkiln.operators.zorder import cluster_zorder
-from starkiln.plans.customers.changes import cluster_for_lookups, stored_dimension
+from starkiln.plans.customers.changes import cluster_for_lookups
 from starkiln.plans.lake.silver import silver_trips
+from starkiln.sources.inputs import read_input
 from starkiln.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,7 @@ def zorder_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zorder_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the customer dimension into 16 files, and show which file each row was read from."""
-    dimension = stored_dimension(spark, data_dir)
+    dimension = VersionedTable.scratch(spark, "customers")
+    dimension.create(read_input(spark, data_dir, "customer_history"))
     cluster_for_lookups(dimension, files=16)
     return dimension.read().withColumn("file_no", file_number())

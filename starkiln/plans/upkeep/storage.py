@@ -1,9 +1,10 @@
 """How tables use their storage, and how to use less of it."""
 
+import logging
 from collections.abc import Mapping
 from datetime import UTC, datetime, time, timedelta
 from functools import partial
-from itertools import zip_longest
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,12 @@ from starkiln.operators.maintenance import (
 from starkiln.operators.table_writes import batch_ids
 from starkiln.plans.lake.rules import PICKUP
 from starkiln.session import run_together
-from starkiln.sources.files import partition_value
+from starkiln.sources.files import partition_value, write_parquet
 from starkiln.sources.inputs import DELIVERY, read_input
-from starkiln.sources.literal import literal_table
 from starkiln.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 # The feeds that the detail report stores, and their partition columns.
 _STORED_FEEDS = {"taxi_trips": DELIVERY, "trip_ledger": (), "customer_history": ()}
 
@@ -67,22 +69,38 @@ def keep_staging_versions(table: VersionedTable, staging: DataFrame) -> None:
         table.overwrite(batch, committed_at=midnight)
 
 
+def record_stale_files(
+    table: VersionedTable, as_of: datetime, retention: timedelta = RETENTION
+) -> DataFrame:
+    """Write the paths of a table's stale files under its ``stale-files`` folder, and return them.
+
+    That is the list for whoever clears storage. Nothing is deleted here.
+    """
+    listing, folder = stale_files(table, as_of, retention), f"stale-files/{uuid4().hex}"
+    write_parquet(listing, f"{table.root}/{folder}")
+    log.info("Files of %s that are stale at %s are listed in %s", table.root, as_of, folder)
+    return table.spark.read.schema(listing.schema).parquet(f"{table.root}/{folder}")
+
+
 def retention_report(
     table: VersionedTable, as_of: datetime, retention: timedelta = RETENTION
 ) -> DataFrame:
-    """Per version, whether it is past retention, and the files and bytes that would free."""
-    versions, retained = table.versions(), first_retained_version(table, as_of, retention)
-    days = [version.committed_at.date() for version in versions]
-    lifetimes = literal_table(
-        table.spark,
-        [
-            (version.number, day, next_day, version.row_count, version.number < retained)
-            for version, day, next_day in zip_longest(versions, days, days[1:])
-        ],
-        "version int, committed_on date, superseded_on date, row_count bigint, stale boolean",
+    """Per version, whether it is past retention, and the files and bytes that would free.
+
+    The files themselves are listed by ``record_stale_files``.
+    """
+    version, day = F.col("number"), F.substring_index("committed_at", "T", 1).cast("date")
+    notes = table.notes()
+    successions = notes.select((version - 1).alias("number"), day.alias("superseded_on"))
+    lifetimes = notes.join(successions, "number", "left").select(
+        version.alias("version"),
+        day.alias("committed_on"),
+        "superseded_on",
+        "row_count",
+        (version < first_retained_version(table, as_of, retention)).alias("stale"),
     )
     freed = (
-        stale_files(table, as_of, retention)
+        record_stale_files(table, as_of, retention)
         .groupBy("version")
         .agg(F.count("*").alias("stale_files"), F.sum("bytes").alias("stale_bytes"))
     )

@@ -22,6 +22,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.maxConcurrentOutputFileWriters": "8",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
@@ -44,10 +45,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def fewer_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+def fewer_shuffle_partitions(spark: SparkSession, limit: int | None) -> Iterator[None]:
     """Limit shuffles inside a block. A stream that is started there keeps the number for good."""
     usual = shuffle_partitions(spark)
-    if usual <= limit:
+    if limit is None or usual <= limit:
         yield
         return
     spark.conf.set("spark.sql.shuffle.partitions", limit)

@@ -22,8 +22,9 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A CSV file with a header, read against a declared schema. Empty fields are null."""
-    return spark.read.options(**_DIALECT).csv(path, schema=schema, header=True)
+    """A CSV file whose header and lines must fit a declared schema. Empty fields are null."""
+    reader = spark.read.options(**_DIALECT)
+    return reader.csv(path, schema=schema, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:

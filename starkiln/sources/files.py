@@ -9,18 +9,11 @@ from pyspark.sql import functions as F
 
 MIB = 1024 * 1024
 
-# A task meets few partitions, so it keeps a file open for each instead of sorting its rows first.
-# Once made, the setting must stay: a write that another thread planned without a sort relies on it.
-_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "8"
-
 
 def write_parquet(
     rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = ()
 ) -> None:
     """Write rows without a shuffle. Overwriting replaces only the partitions that get rows."""
-    settings = rows.sparkSession.conf
-    if partition_by and settings.get(_OPEN_FILES_SETTING, None) is None:
-        settings.set(_OPEN_FILES_SETTING, _OPEN_FILES)
     if mode == "overwrite" and not partition_by and _reads_from(rows, path):
         raise ValueError(f"{path} would be emptied before the rows are read from it")
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
@@ -70,6 +63,21 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def partition_folders(
+    spark: SparkSession, root: str, name: str, columns: Sequence[str]
+) -> list[str]:
+    """The innermost folders of a write to ``name`` with these partition columns, from the root."""
+    folders = [name]
+    for column in columns:
+        folders = [
+            f"{folder}/{entry}"
+            for folder in folders
+            for entry in entry_names(spark, f"{root}/{folder}")
+            if entry.startswith(f"{column}=")
+        ]
+    return folders
+
+
 def any_entry(spark: SparkSession, folder: str) -> str | None:
     """The path of one entry of a folder, if it has any, without listing the rest."""
     system, location = _locate(spark, folder)
@@ -108,6 +116,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. A target that exists is refused."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a folder of a new, unique name, which is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"

@@ -11,8 +11,9 @@ ALWAYS_BROADCAST_BYTES = 1 * MIB
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate: the size of the files read, scaled to the columns kept.
 
-    Filters and aggregations do not lower it and joins multiply it, so it errs on the large side.
-    The exception is ``explode``; materialize such rows before asking.
+    Filters and aggregations do not lower it, and joins multiply it. It knows nothing of
+    ``explode`` or of compression, so it bounds only rows with distinct keys, such as a lookup's:
+    millions of equal rows fit into a few kilobytes.
     """
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

@@ -1,41 +1,42 @@
 """Parquet tables whose earlier versions stay readable.
 
 Every write is an ordinary Spark write into a new folder, ``data/write_id=...``. A version is a
-small note, ``versions/N.json``, that lists the folders and files it consists of. The note is
-written last, so a stopped write is never visible, and unchanged files are shared between versions.
-Nothing is ever deleted. A table takes one writer at a time.
+small note, ``versions/N.json``, that names the partition folders it consists of. The note is
+written last, so a stopped write is never visible, and unchanged folders are shared between
+versions. Nothing is ever deleted. A table takes one writer at a time.
 """
 
 import json
+import re
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Any, NamedTuple, Self
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkiln.errors import JobError
-from starkiln.sources.files import MIB, entry_names, exists, read_note, write_note, write_parquet
+from starkiln.sources.files import exists, partition_folders, read_note, write_note, write_parquet
+from starkiln.sources.layout import ROWS_PER_RANGE, Layout
 from starkiln.sources.literal import literal_table
 from starkiln.sources.schema import quoted, sql_text
 from starkiln.sources.scratch import scratch_folder
-from starkiln.sources.sizes import estimated_bytes
 
 # Rows handed to a write may say in this column what happened to them. It is counted, not stored.
 CHANGE = "_change"
 INSERTED, UPDATED = "inserted", "updated"
 
-FILE = "_file"
-WRITE_PREFIX = "write_id="
+_WRITE_PREFIX = "write_id="
 
-_HISTORY_SCHEMA = (
-    "version int, committed_at timestamp, operation string, row_count bigint, column_count int,"
-    " rows_added bigint, rows_updated bigint, rows_removed bigint"
+_NOTE_SCHEMA = (
+    "number int, committed_at string, operation string, folders array<string>,"
+    " schema struct<fields: array<struct<name: string>>>, row_count bigint, rows_added bigint,"
+    " rows_updated bigint, rows_removed bigint"
 )
 
 
@@ -55,8 +56,8 @@ class Version:
     committed_at: datetime
     operation: str
     schema: StructType
-    partition_by: list[str]
-    paths: list[str]
+    layout: Layout
+    folders: list[str]
     row_count: int
     rows_added: int
     rows_updated: int
@@ -69,6 +70,11 @@ class Version:
             f" {self.rows_added} added, {self.rows_updated} updated, {self.rows_removed} removed"
         )
 
+    def folders_of(self, column: str, values: Iterable[object]) -> list[str]:
+        """The folders in which a partition column has one of some numbers, dates or texts."""
+        wanted = {f"{column}={value}" for value in values}
+        return [name for name in self.folders if wanted & set(map(unquote, name.split("/")))]
+
     def to_json(self) -> str:
         plain = {"committed_at": self.committed_at.isoformat(), "schema": self.schema.jsonValue()}
         return json.dumps(asdict(self) | plain)
@@ -78,47 +84,53 @@ class Version:
         note = json.loads(text)
         note["committed_at"] = datetime.fromisoformat(note["committed_at"])
         note["schema"] = StructType.fromJson(note["schema"])
+        note["layout"] = Layout(**note["layout"])
         return cls(**note)
 
 
 class Contents(NamedTuple):
-    """Written files and what they hold, before or after they become a version."""
+    """Written folders and what they hold, before or after they become a version."""
 
     schema: StructType
-    partition_by: Sequence[str] = ()
-    paths: Sequence[str] = ()
+    layout: Layout = Layout()
+    folders: Sequence[str] = ()
     row_count: int = 0
     rows_added: int = 0
     rows_updated: int = 0
 
-    def beside(self, paths: Sequence[str], row_count: int) -> Self:
-        """These contents together with files that are carried over unchanged."""
-        return self._replace(paths=[*paths, *self.paths], row_count=row_count + self.row_count)
+    def beside(self, folders: Sequence[str], rows: int) -> Self:
+        """These contents together with folders that are carried over unchanged."""
+        return self._replace(folders=[*folders, *self.folders], row_count=rows + self.row_count)
 
 
 class Slice(NamedTuple):
-    """The rows of the files that a change must rewrite, and the rest of the table."""
+    """The rows that a change must rewrite, the layout to give them, and the rest of the table."""
 
     rows: DataFrame
-    other_paths: Sequence[str] = ()
+    layout: Layout
+    other_folders: Sequence[str] = ()
     other_rows: int = 0
 
 
 class VersionedTable:
     """A table with numbered versions under ``root``.
 
-    ``view`` names a catalog view to keep on the latest version. A table below ``small_bytes`` is
-    rewritten whole on a change, which is cheaper than finding out which files are affected.
+    ``view`` names a catalog view to keep on the latest version. ``rows_per_range`` applies if the
+    table is created with a key.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, view: str | None = None, small_bytes: int = 64 * MIB
+        self,
+        spark: SparkSession,
+        root: str,
+        view: str | None = None,
+        rows_per_range: int = ROWS_PER_RANGE,
     ) -> None:
         self.spark = spark
         self.root = root
         self.data_folder = f"{root}/data"
         self._view = view
-        self._small_bytes = small_bytes
+        self._rows_per_range = rows_per_range
         self._known_versions = 0
         self._last_read: Version | None = None
 
@@ -149,45 +161,68 @@ class VersionedTable:
             self._last_read = Version.from_json(read_note(self.spark, self._note_path(number)))
         return self._last_read
 
-    def versions(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [self.version(number) for number in range(self.version_count())]
-
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest, with the columns it had then."""
         version = self.version(number)
-        return self.scan(version, version.paths)
-
-    def read_last_write(self) -> DataFrame:
-        """The rows that the latest version wrote itself, without those it carried over."""
-        version = self.version()
-        return self.scan(version, version.paths[-1:])
-
-    def scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
-        """Some folders or files of the table, read with a version's columns."""
-        if not paths:
+        return self.scan(version, version.folders)
+
+    def read_rewritten(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders that a version replaced, and of those it put in their place."""
+        new = self.version(number)
+        if not number:
+            return self.scan(new, []), self.scan(new, new.folders)
+        old = self.version(number - 1)
+        gone, added = set(old.folders) - set(new.folders), set(new.folders) - set(old.folders)
+        return self.scan(old, sorted(gone)), self.scan(new, sorted(added))
+
+    def scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        """Some folders of the table, read with a version's columns."""
+        if not folders:
             return literal_table(self.spark, [], version.schema)
         reader = self.spark.read.schema(version.schema).option("basePath", self.data_folder)
-        rows = reader.parquet(*(f"{self.data_folder}/{path}" for path in paths))
-        return rows.select(*map(quoted, version.schema.names))
+        return reader.parquet(*self.locations(folders)).select(*map(quoted, version.schema.names))
+
+    def locations(self, folders: Iterable[str]) -> list[str]:
+        """The paths by which Spark's readers find some folders of the table."""
+        return [f"{self.data_folder}/{_no_pattern(folder)}" for folder in folders]
+
+    def notes(self) -> DataFrame:
+        """The notes of all versions as rows, however many there are."""
+        if not self.version_count():
+            return literal_table(self.spark, [], _NOTE_SCHEMA)
+        return self.spark.read.json(f"{self.root}/versions", _NOTE_SCHEMA, pathGlobFilter="*.json")
 
     def history(self) -> DataFrame:
         """One row per version with its time, operation and row metrics, newest first."""
-        rows = [
-            (v.number, v.committed_at, v.operation, v.row_count, len(v.schema))
-            + (v.rows_added, v.rows_updated, v.rows_removed)
-            for v in reversed(self.versions())
-        ]
-        return literal_table(self.spark, rows, _HISTORY_SCHEMA)
-
-    def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        versions = self.notes().select(
+            F.col("number").alias("version"),
+            F.col("committed_at").cast("timestamp"),
+            "operation",
+            "row_count",
+            F.size("schema.fields").alias("column_count"),
+            "rows_added",
+            "rows_updated",
+            "rows_removed",
+        )
+        return versions.orderBy(F.desc("version"))
+
+    def ensure(
+        self, schema: StructType, partition_by: Sequence[str] = (), key: str | None = None
+    ) -> None:
         """Create the table without rows unless it exists."""
         if not self.version_count():
-            self.commit("create", Contents(schema, partition_by))
+            self.commit("create", Contents(schema, Layout(partition_by, key, self._rows_per_range)))
 
-    def create(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
-        """Start the table afresh with these rows. An older table's versions stay readable."""
-        return self.commit("create", self.stage(_all_inserted(rows), partition_by), progress={})
+    def create(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), key: str | None = None
+    ) -> Version:
+        """Start the table afresh with these rows. An older table's versions stay readable.
+
+        Name the ``key`` that later batches will be merged on, to store the rows by its ranges.
+        """
+        layout = Layout(partition_by, key, self._rows_per_range)
+        contents = self.stage(_all_inserted(rows), layout.split_for(rows) if key else layout)
+        return self.commit("create", contents, progress={})
 
     def overwrite(
         self,
@@ -196,8 +231,8 @@ class VersionedTable:
         committed_at: datetime | None = None,
     ) -> Version:
         """Replace all rows and columns. The rows may be computed from the table itself."""
-        partition_by = self.version().partition_by if self.version_count() else ()
-        contents = self.stage(rows if CHANGE in rows.columns else _all_inserted(rows), partition_by)
+        layout = self.version().layout if self.version_count() else Layout()
+        contents = self.stage(rows if CHANGE in rows.columns else _all_inserted(rows), layout)
         return self.commit("overwrite", contents, progress, committed_at)
 
     def append(
@@ -209,30 +244,22 @@ class VersionedTable:
         read them as null. A column of another type is always refused.
         """
         current = self.version()
-        stored = {field.name.lower(): field.dataType.simpleString() for field in current.schema}
-        for name, found in rows.dtypes:
-            if name.lower() not in stored and not widen:
-                raise SchemaMismatchError(f"the table has no column {name}; widen it to add one")
-            if found != stored.get(name.lower(), found):
-                raise SchemaMismatchError(f"{name} is {stored[name.lower()]}, not {found}")
+        extra = {name.lower() for name in rows.columns} - set(map(str.lower, current.schema.names))
+        if extra and not widen:
+            raise SchemaMismatchError(f"the table has no column {min(extra)}; widen it to add one")
+        _require_stored_types(current, rows)
         aligned = self.scan(current, []).unionByName(rows, allowMissingColumns=True)
-        contents = self.stage(_all_inserted(aligned), current.partition_by)
-        return self.commit("append", contents.beside(current.paths, current.row_count), progress)
-
-    def slice(self, pick: Callable[[DataFrame], DataFrame] | None = None) -> Slice:
-        """The files that hold any row which ``pick`` keeps; without it, the whole table.
+        return self.rewrite(self.slice([]), _all_inserted(aligned), "append", progress)
 
-        ``pick`` gets the rows with the name of their ``FILE``, and must pass that column on.
-        """
+    def slice(self, folders: Sequence[str] | None = None) -> Slice:
+        """Some folders of the latest version, by default all, to be rewritten."""
         current = self.version()
-        rows = self.scan(current, current.paths)
-        if pick is None or not current.paths or estimated_bytes(rows) < self._small_bytes:
-            return Slice(rows)
-        picked = pick(rows.withColumn(FILE, F.col("_metadata.file_path")))
-        files = {_relative(uri) for (uri,) in picked.select(FILE).distinct().collect()}
-        affected = self.scan(current, sorted(files))
-        others = self.paths_without(current, files)
-        return Slice(affected, others, current.row_count - affected.count())
+        folders = current.folders if folders is None else folders
+        rows, others = self.scan(current, folders), sorted(set(current.folders) - set(folders))
+        if not others:
+            return Slice(rows, current.layout)
+        other_rows = current.row_count - (rows.count() if folders else 0)
+        return Slice(rows, current.layout, others, other_rows)
 
     def rewrite(
         self,
@@ -241,39 +268,38 @@ class VersionedTable:
         operation: str,
         progress: Mapping[str, Any] | None = None,
     ) -> Version:
-        """Put new rows in the place of a slice."""
-        contents = self.stage(rows, self.version().partition_by)
-        return self.commit(operation, contents.beside(part.other_paths, part.other_rows), progress)
+        """Put new rows in the place of a slice. Types cannot change while other folders stay."""
+        if part.other_folders:
+            _require_stored_types(self.version(), rows)
+        contents = self.stage(rows, part.layout).beside(part.other_folders, part.other_rows)
+        return self.commit(operation, contents, progress)
 
     def restore(self, number: int) -> Version:
         """Make an earlier version current again, as a new version. No data is copied."""
         old = self.version(number)
-        contents = Contents(old.schema, old.partition_by, old.paths, old.row_count)
+        contents = Contents(old.schema, old.layout, old.folders, old.row_count)
         return self.commit("restore", contents, old.progress)
 
-    def written_folders(self) -> list[str]:
-        """The folder of every write so far, whether or not it became a version."""
-        return entry_names(self.spark, self.data_folder)
-
-    def paths_without(self, version: Version, files: set[str]) -> list[str]:
-        """A version's paths less some files. Folders that lose nothing stay one entry."""
-        opened = {file.split("/")[0] for file in files}.intersection(version.paths)
-        inside = self.scan(version, sorted(opened)).inputFiles() if opened else []
-        return sorted({*version.paths, *map(_relative, inside)} - opened - files)
+    def stage(
+        self, rows: DataFrame, layout: Layout = Layout(), tasks: int | None = None
+    ) -> Contents:
+        """Write rows to a new folder, counting them on the way. No reader sees them yet.
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Contents:
-        """Write rows to a new folder, counting them on the way. No reader sees them yet."""
+        Given a number of ``tasks``, at most that many write the rows in the order they have.
+        """
+        arranged = layout.placed(rows).coalesce(tasks) if tasks else layout.gathered(rows)
         change = F.col(CHANGE) if CHANGE in rows.columns else F.lit("")
         counts = Observation()
-        rows = rows.observe(
+        counted = arranged.observe(
             counts,
             F.count("*").alias("row_count"),
             F.count_if(change == INSERTED).alias("rows_added"),
             F.count_if(change == UPDATED).alias("rows_updated"),
-        ).drop(CHANGE)
-        path = f"{WRITE_PREFIX}w{uuid4().hex}"
-        write_parquet(rows, f"{self.data_folder}/{path}", partition_by=partition_by)
-        return Contents(rows.schema, partition_by, [path], **counts.get)
+        )
+        write, columns = f"{_WRITE_PREFIX}w{uuid4().hex}", layout.folder_columns
+        write_parquet(counted.drop(CHANGE), f"{self.data_folder}/{write}", partition_by=columns)
+        folders = partition_folders(self.spark, self.data_folder, write, columns)
+        return Contents(rows.drop(CHANGE).schema, layout, folders, **counts.get)
 
     def commit(
         self,
@@ -282,7 +308,7 @@ class VersionedTable:
         progress: Mapping[str, Any] | None = None,
         committed_at: datetime | None = None,
     ) -> Version:
-        """Make staged files the next version. Without ``progress``, the earlier one is kept."""
+        """Make staged rows the next version. Without ``progress``, the earlier one is kept."""
         number = self.version_count()
         committed_at = (committed_at or datetime.now(UTC)).astimezone(UTC)
         rows_before = 0
@@ -297,8 +323,8 @@ class VersionedTable:
             committed_at=committed_at,
             operation=operation,
             schema=contents.schema.toNullable(),
-            partition_by=list(contents.partition_by),
-            paths=list(contents.paths),
+            layout=contents.layout,
+            folders=list(contents.folders),
             row_count=contents.row_count,
             rows_added=rows_added,
             rows_updated=contents.rows_updated,
@@ -317,18 +343,30 @@ class VersionedTable:
                 for field in version.schema
             )
             return f"SELECT {', '.join(typed)} WHERE false"
-        files = quoted(f"{self.data_folder}/{{{','.join(version.paths)}}}")
+        folders = quoted(f"{self.data_folder}/{{{','.join(map(_no_pattern, version.folders))}}}")
         options = f"'mergeSchema' = 'true', 'basePath' = {sql_text(self.data_folder)}"
         columns = ", ".join(map(quoted, version.schema.names))
-        return f"SELECT {columns} FROM parquet.{files} WITH ({options})"
+        return f"SELECT {columns} FROM parquet.{folders} WITH ({options})"
 
     def _note_path(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"
 
 
+def folder_of(path: Column | str) -> Column:
+    """The folder of a table's data file, as versions name it."""
+    return F.regexp_extract(path, f".*/({_WRITE_PREFIX}.*)/", 1)
+
+
 def _all_inserted(rows: DataFrame) -> DataFrame:
     return rows.withColumn(CHANGE, F.lit(INSERTED))
 
 
-def _relative(uri: str) -> str:
-    return WRITE_PREFIX + unquote(uri).rpartition(f"/{WRITE_PREFIX}")[2]
+def _require_stored_types(version: Version, rows: DataFrame) -> None:
+    stored = {field.name.lower(): field.dataType.simpleString() for field in version.schema}
+    for name, found in rows.dtypes:
+        if found != stored.get(name.lower(), found):
+            raise SchemaMismatchError(f"{name} is {stored[name.lower()]}, not {found}")
+
+
+def _no_pattern(folder: str) -> str:
+    return re.sub(r"[,}]", r"\\\g<0>", folder)

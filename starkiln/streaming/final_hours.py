@@ -1,9 +1,10 @@
 """Hourly trip totals that, once published, never change.
 
-An hour is final once a valid trip has been seen that lies the lateness limit or more after its end.
-Spark's own watermark would drop later rows without a trace, and one clock that is wrong by years
-would push it past every real trip. So the line is kept with the table instead, only plausible trips
-move it, and every row that does not count is kept in a side table with the reason.
+A delivery may come in many files and in any order, so it counts as complete only when a later one
+begins. An hour is final once a complete delivery has a valid trip that lies the lateness limit or
+more after its end. Spark's own watermark would drop later rows without a trace, and one clock that
+is wrong by years would push it past every real trip. So the line is kept with the table instead,
+only plausible trips move it, and every row that does not count is kept in a side table.
 """
 
 from datetime import timedelta
@@ -32,8 +33,6 @@ from starkiln.sources.versioned import VersionedTable
 from starkiln.streaming.runtime import StreamRun, run_to_end, stream_input
 
 LATENESS = timedelta(days=2)
-
-# A trip cannot start after its delivery's month, and is not believed this many months before it.
 MAX_MONTHS_BEHIND = 3
 
 _HOURS_SCHEMA = (
@@ -42,7 +41,7 @@ _HOURS_SCHEMA = (
 )
 
 # The line is a time in epoch seconds. Hours that end at or before it are final.
-_LAST_BATCH, _LINE = "last_batch", "line"
+_LAST_BATCH, _LINE, _NEWEST = "last_batch", "line", "newest_pickups"
 
 
 def start_final_hours(
@@ -51,27 +50,31 @@ def start_final_hours(
     diverted: VersionedTable,
     run: StreamRun,
     lateness: timedelta = LATENESS,
+    max_months_behind: int = MAX_MONTHS_BEHIND,
 ) -> StreamingQuery:
     """Total valid trips per hour into ``hours``, and put all other rows into ``diverted``.
 
     ``published_in`` is null while an hour is open, then the micro-batch that made it final. The
-    ``reason`` of a diverted row is 'wrong_clock', 'invalid' or 'late'. Deliveries that share a
-    micro-batch are judged in their order, so a backlog ends as if each had come in its time.
+    ``reason`` of a diverted row is 'invalid', 'late' or 'wrong_clock': a pickup after its
+    delivery's month, or more than ``max_months_behind`` months before it.
+
+    A row is judged only against the line that earlier deliveries drew. As long as deliveries come
+    in their order, it makes no difference how they are cut into micro-batches.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         progress = hours.version().progress
         if batch_id <= progress.get(_LAST_BATCH, -1):
             return
-        checked = batch.withColumn("reason", _defect())
+        checked = batch.withColumn("reason", _defect(max_months_behind))
         with cached(_hourly_totals(checked.where(F.isnull("reason")), *DELIVERY)) as arrived:
-            lines, line = _draw_lines(arrived, progress.get(_LINE), lateness)
+            lines, drawn = _draw_lines(arrived, progress, lateness)
             # The side table goes first: the line moves with `hours`, and a replay needs it unmoved.
             if batch_id > diverted.version().progress.get(_LAST_BATCH, -1):
                 diverted.append(_set_aside(checked, lines), progress={_LAST_BATCH: batch_id})
             in_time = lookup_join(arrived, lines, DELIVERY).where(fails(_is_final(F.col(_LINE))))
-            totals = _add_to_hours(hours.read(), in_time, line, batch_id)
-            hours.overwrite(totals, {_LAST_BATCH: batch_id, _LINE: line})
+            totals = _add_to_hours(hours.read(), in_time, drawn[_LINE], batch_id)
+            hours.overwrite(totals, {_LAST_BATCH: batch_id, **drawn})
 
     hours.ensure(as_schema(_HOURS_SCHEMA))
     diverted.ensure(raw.withColumn("reason", F.lit("")).schema)
@@ -98,11 +101,11 @@ def stream_final_hours_and_late_rows(spark: SparkSession, data_dir: str) -> Data
     return account_for_rows(hours, diverted)
 
 
-def _defect() -> Column:
+def _defect(max_months_behind: int) -> Column:
     months_behind = month_number(*DELIVERY) - month_number_of(day_of(PICKUP))
     return first_label(
         {
-            "wrong_clock": fails(months_behind.between(0, MAX_MONTHS_BEHIND)),
+            "wrong_clock": fails(months_behind.between(0, max_months_behind)),
             "invalid": fails(all_of(validity_rules().values())),
         }
     )
@@ -120,17 +123,20 @@ def _hourly_totals(raw: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _draw_lines(
-    arrived: DataFrame, line: int | None, lateness: timedelta
-) -> tuple[DataFrame, int | None]:
-    """The line that each delivery meets, and the one that the last leaves behind."""
-    met = []
-    for year, month, newest in sorted(arrived.groupBy(*DELIVERY).max("newest").collect()):
-        met.append((year, month, line))
-        drawn = newest - int(lateness.total_seconds())
+def _draw_lines(arrived: DataFrame, progress: dict, lateness: timedelta) -> tuple[DataFrame, dict]:
+    """The line that each delivery meets, and the progress, whose line is the last of them."""
+    seen = [*progress.get(_NEWEST, []), *arrived.groupBy(*DELIVERY).max("newest").collect()]
+    newest = {(year, month): pickup for year, month, pickup in sorted(map(tuple, seen))}
+    met, line = [], progress.get(_LINE)
+    for delivery, pickup in newest.items():
+        met.append((*delivery, line))
+        drawn = pickup - int(lateness.total_seconds())
         line = drawn if line is None else max(line, drawn)
     schema = f"file_year int, file_month int, {_LINE} bigint"
-    return literal_table(arrived.sparkSession, met, schema), line
+    return literal_table(arrived.sparkSession, met, schema), {
+        _LINE: met[-1][-1] if met else None,
+        _NEWEST: [[*delivery, pickup] for delivery, pickup in newest.items()],
+    }
 
 
 def _is_final(line: Column, moment: str = "hour_start") -> Column:

@@ -22,9 +22,6 @@ from starkiln.sources.versioned import VersionedTable
 # A backlog is worked off in micro-batches of at most this size, so that a stop loses little work.
 MAX_BATCH_BYTES = 256 * 1024**3
 
-# A summary has few rows, but each partition of its state costs files in every micro-batch.
-MAX_STATE_PARTITIONS = 32
-
 # A transformation in which the rows of one key never affect those of another.
 PerKey = Callable[[DataFrame], DataFrame]
 
@@ -35,11 +32,15 @@ class StreamRun:
 
     With an ``interval`` such as "1 minute" it runs until stopped. Without one it handles the files
     that are there and ends. Every job needs a checkpoint of its own.
+
+    A summary keeps its state in as many partitions as the session shuffles into, and each costs
+    files in every micro-batch. ``state_partitions`` lowers that setting while the query starts.
     """
 
     checkpoint: str
     interval: str | None = None
     compact_every: int = 100
+    state_partitions: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -82,7 +83,7 @@ class StreamRun:
                 replace_keys(table, changed.select(*keys), changed)
 
         table.ensure(summary.schema)
-        with fewer_shuffle_partitions(summary.sparkSession, MAX_STATE_PARTITIONS):
+        with fewer_shuffle_partitions(summary.sparkSession, self.state_partitions):
             return self.for_each_batch(summary, store, table, mode="update")
 
     def keep_reduced(
@@ -90,10 +91,11 @@ class StreamRun:
     ) -> StreamingQuery:
         """Keep a table equal to ``reduce`` of all rows so far, reworking only the keys that arrive.
 
-        The table is the stream's whole state, so it can grow beyond any executor. ``reduce`` must
-        not care about order, repeats, or whether some of its input was reduced before.
+        The table is the stream's whole state, so it can grow beyond any executor. It is stored by
+        ranges of the key, and a micro-batch touches only its own. ``reduce`` must not care about
+        order, repeats, or whether some of its input was reduced before.
         """
-        table.ensure(_result_schema(rows, reduce))
+        table.ensure(_result_schema(rows, reduce), key=key)
         return self.for_each_batch(rows, lambda batch, _: absorb(table, batch, key, reduce), table)
 
     def keep_derived(
@@ -108,13 +110,12 @@ class StreamRun:
         """Keep ``memory`` as ``keep_reduced`` does, and ``result`` equal to ``derive`` of it."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            absorb(memory, batch, key, reduce)
-            # That write holds all rows of the batch's keys, but maybe only some of other keys.
+            _, written = memory.read_rewritten(absorb(memory, batch, key, reduce).number)
             keys = batch.select(key).distinct()
-            replace_keys(result, keys, filter_by_keys(derive(memory.read_last_write()), keys))
+            replace_keys(result, keys, filter_by_keys(derive(written), keys))
 
-        memory.ensure(_result_schema(rows, reduce))
-        result.ensure(_result_schema(memory.read(), derive))
+        memory.ensure(_result_schema(rows, reduce), key=key)
+        result.ensure(_result_schema(memory.read(), derive), key=key)
         return self.for_each_batch(rows, apply, memory, result)
 
 

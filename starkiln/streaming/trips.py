@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starkiln.functions.clock import day_of, hour_start, month_key
+from starkiln.functions.clock import date_key, day_of, hour_start
 from starkiln.functions.money import sum_money, total_as_double
 from starkiln.functions.predicates import all_of, fails
 from starkiln.operators.profile import match_counts
@@ -47,13 +47,14 @@ def start_dedupe(raw: DataFrame, table: VersionedTable, run: StreamRun) -> Strea
     """Append each distinct raw trip to a table once, however much later it comes again.
 
     ``dropDuplicates`` would hold every trip ever seen as stream state, and send all copies of a
-    trip to one task. Here the table itself is the memory. It is partitioned by ``pickup_month``,
-    as YYYYMM or 0, so a micro-batch is compared only with the months that its trips belong to.
+    trip to one task. Here the table itself is the memory. It is partitioned by ``pickup_day``, as
+    YYYYMMDD or 0, and holds a ``digest`` of each trip. A micro-batch reads the digests of its own
+    days, and compares whole trips only where one of them matches.
     """
-    month = F.coalesce(month_key(day_of(PICKUP)), F.lit(0))
-    trips = raw.select(*TRIP_COLUMNS, month.alias("pickup_month"))
-    table.ensure(trips.schema, partition_by=["pickup_month"])
-    return run.for_each_batch(trips, lambda batch, _: append_unseen(table, batch), table)
+    day = F.coalesce(date_key(day_of(PICKUP)), F.lit(0)).alias("pickup_day")
+    trips = raw.select(*TRIP_COLUMNS, F.xxhash64(*TRIP_COLUMNS).alias("digest"), day)
+    table.ensure(trips.schema, partition_by=["pickup_day"])
+    return run.for_each_batch(trips, lambda batch, _: append_unseen(table, batch, "digest"), table)
 
 
 def start_hourly_revenue(

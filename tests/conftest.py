@@ -53,8 +53,8 @@ def database(spark):
 
 @pytest.fixture
 def new_table(spark, tmp_path):
-    """Opens tables that, however small, rewrite only the files that a change affects."""
-    return lambda name="table": VersionedTable(spark, str(tmp_path / name), small_bytes=0)
+    """Opens tables that, if they have a key, are cut into ranges however small they are."""
+    return lambda name="table": VersionedTable(spark, str(tmp_path / name), rows_per_range=20)
 
 
 @pytest.fixture
@@ -78,3 +78,4 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("starkiln.sources.sizes.ALWAYS_BROADCAST_BYTES", 0)
     monkeypatch.setattr("starkiln.operators.joins.ROWS_PER_SALT", 3)
+    monkeypatch.setattr("starkiln.operators.dedupe.MAX_BROADCAST_DIGESTS", 0)

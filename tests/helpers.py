@@ -2,7 +2,7 @@
 
 import io
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -39,3 +39,17 @@ def breaking(rows):
     """The same rows, except that any task which computes them fails."""
     stop = F.when(F.spark_partition_id() >= 0, F.raise_error("stopped for the test"))
     return rows.repartition(1).where(stop.isNull())
+
+
+@contextmanager
+def unreadable(table, test):
+    """For one block, any task fails that opens a file of a table in which a row meets the test."""
+    paths = table.read().where(test).select("_metadata.file_path").distinct().collect()
+    files = [Path(path.removeprefix("file:")) for (path,) in paths]
+    contents = {file: file.read_bytes() for file in files}
+    assert files
+    for file in files:
+        file.write_bytes(b"damaged for the test")
+    yield
+    for file in files:
+        file.write_bytes(contents[file])

@@ -60,7 +60,7 @@ def test_files_that_are_large_enough_are_not_rewritten(spark, fragmented):
 
 def test_a_rewrite_that_changes_a_row_is_not_committed(fragmented, monkeypatch):
     stage = fragmented.stage
-    monkeypatch.setattr(fragmented, "stage", lambda rows, by: stage(rows.replace(5, 6, "id"), by))
+    monkeypatch.setattr(fragmented, "stage", lambda rows, *by: stage(rows.replace(5, 6, "id"), *by))
     with pytest.raises(RewriteMismatchError):
         compact(fragmented)
     assert fragmented.version_count() == 1
@@ -109,3 +109,13 @@ def test_clustering_splits_a_hot_value_and_keeps_every_row(spark, new_table):
     assert len(sizes) <= 16
     assert max(sizes) < 6000 / 8
     assert bag(table.read()) == bag(table.read(0))
+
+
+def test_compaction_and_clustering_keep_a_tables_key_ranges(spark, new_table):
+    table, rows = new_table(), spark.range(60).withColumn("value", F.hash("id"))
+    created = table.create(rows, key="id")
+    table.append(rows)
+
+    assert len(compact(table).folders) == len(created.folders) == 6
+    assert len(zorder(table, ["value"], files=12).folders) == 6
+    assert bag(table.read()) == bag(rows.union(rows))

@@ -1,4 +1,6 @@
 import math
+import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from starkiln.operators.changes import (
     prepare_for_upserts,
     upsert,
 )
+from starkiln.operators.dedupe import unseen_rows
 from starkiln.operators.table_writes import (
     BatchOrderError,
     append_unseen,
@@ -18,20 +21,21 @@ from starkiln.operators.table_writes import (
 )
 from starkiln.sources.literal import literal_table
 from starkiln.sources.versioned import SchemaMismatchError
-from tests.helpers import bag, plan_of
+from tests.helpers import bag, parquet_files, plan_of, unreadable
 
 SCHEMA = "id int, a double, b double"
 
 
 @pytest.fixture
 def table(spark, new_table):
-    """Three rows, each in a file of its own."""
+    """Three rows, the first in a folder of its own."""
     table = new_table()
-    table.create(literal_table(spark, [(1, 1.0, 2.0), (2, None, 4.0), (3, 5.0, 6.0)], SCHEMA))
+    table.create(literal_table(spark, [(1, 1.0, 2.0)], SCHEMA))
+    table.append(literal_table(spark, [(2, None, 4.0), (3, 5.0, 6.0)], SCHEMA))
     return table
 
 
-def test_an_update_sees_old_values_and_rewrites_only_affected_files(table):
+def test_an_update_sees_old_values_and_rewrites_only_affected_folders(table):
     before = set(table.read().inputFiles())
 
     version = update_table(table, F.col("a") < 3, {"a": F.col("b"), "b": F.col("a")})
@@ -41,6 +45,59 @@ def test_an_update_sees_old_values_and_rewrites_only_affected_files(table):
     assert len(before - set(table.read().inputFiles())) == 1
 
 
+def test_updates_and_merges_keep_the_type_of_a_decimal_column(spark, new_table):
+    table, rows = new_table(), [(n, Decimal("10.05")) for n in range(100)]
+    table.create(literal_table(spark, rows, "id int, total decimal(10,2)"), key="id")
+
+    update_table(table, F.col("id") == 0, {"total": F.col("total") * 1.10})
+    merge_update(table, literal_table(spark, [(99, 2.5)], "id int, total double"), "id", ["total"])
+
+    assert len(table.version().folders) > 2
+    assert table.read().dtypes == table.read(0).dtypes
+    assert bag(table.read()) == bag([(0, Decimal("11.06")), *rows[1:-1], (99, Decimal("2.50"))])
+
+
+def test_odd_partition_values_are_updated_alone_and_seen_through_the_view(spark, database):
+    table = database.versioned_table("places")
+    places = list(enumerate(["a b", "50%/x=y", None, "é+", "{a,b}*"]))
+    table.create(literal_table(spark, places, "id int, place string"), ["place"])
+
+    update_table(table, F.col("id").isin(1, 4), {"id": -F.col("id")})
+
+    assert bag(table.read_rewritten(1)[0]) == bag([places[1], places[4]])
+    expected = [(-n if n in (1, 4) else n, place) for n, place in places]
+    assert bag(database.table("places")) == bag(table.read()) == bag(expected)
+
+
+def test_a_batch_of_neighbouring_keys_reads_and_rewrites_only_their_ranges(spark, new_table):
+    table = new_table()
+    rows = spark.range(100).select((F.col("id") * 10**15).alias("id"), F.lit(0).alias("value"))
+    table.create(prepare_for_upserts(rows, rows), key="id")
+    batch = rows.where(F.col("id") > 95 * 10**15).withColumn("value", F.lit(1))
+
+    with unreadable(table, F.col("id") < 85 * 10**15):
+        upsert_batches(table, batch.withColumn("batch", F.lit(1)), "id", "batch")
+        merge_update(table, batch.withColumn("value", F.lit(2)), "id", ["value"])
+
+    assert all(table.read_rewritten(number)[1].count() <= 11 for number in (1, 2))
+    assert dict(table.read().groupBy("value").count().collect()) == {0: 96, 2: 4}
+
+
+def test_a_range_that_keeps_growing_is_split(spark, new_table):
+    table = new_table()
+    batches = spark.range(-50, 100).withColumn("batch", ((F.col("id") + 50) / 50).cast("int"))
+    batches = batches.withColumn("value", F.col("id"))
+    table.create(prepare_for_upserts(*[batches.drop("batch").limit(0)] * 2), key="id")
+
+    upsert_batches(table, batches, "id", "batch")
+
+    version = table.version()
+    assert all(table.scan(version, [folder]).count() <= 20 for folder in version.folders)
+    assert len(table.read().inputFiles()) == len(version.folders) <= 20
+    assert len(parquet_files(table.root)) <= len(version.folders) + 2
+    assert bag(table.read().select("id")) == bag(batches.select("id"))
+
+
 def test_an_update_of_a_mistyped_column_is_refused(table):
     with pytest.raises(SchemaMismatchError):
         update_table(table, F.lit(True), {"typo": F.lit(1)})
@@ -59,7 +116,7 @@ def test_a_merge_updates_what_differs_and_inserts_nothing(spark, table):
 def test_a_merge_source_with_a_key_twice_is_refused(spark, table):
     with pytest.raises(RepeatedKeyError):
         merge_update(table, literal_table(spark, [(1, 0.0, 0.0)] * 2, SCHEMA), "id", ["a"])
-    assert table.version_count() == 1
+    assert table.version_count() == 2
 
 
 def test_upserts_resume_with_the_next_batch_and_refuse_an_overtaken_one(spark, new_table):
@@ -93,6 +150,15 @@ def test_a_small_batch_gives_the_same_without_shuffling_a_large_table(spark, con
     )
 
 
+def test_millions_of_copies_of_a_row_broadcast_one_hash(spark):
+    copies = spark.range(3_000_000).select((F.col("id") / 2_999_999).cast("long").alias("id"))
+    unseen = unseen_rows(copies, spark.range(-1000, 1))
+
+    assert unseen.collect() == [(1, 1)]
+    assert re.search(r"LocalRelation \[_digest.*rowCount=1\)", plan_of(unseen, "cost"))
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(unseen))
+
+
 def test_a_large_batch_adds_only_unseen_rows(spark, table, as_if_large):
     batch = literal_table(spark, [(2, None, 4.0), (2, 0.0, 4.0), (2, -0.0, 4.0)], SCHEMA)
     assert [append_unseen(table, batch).rows_added for _ in range(2)] == [1, 0]

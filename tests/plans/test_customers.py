@@ -4,9 +4,16 @@ import csv
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from starkiln.operators.maintenance import file_ranges
 from starkiln.operators.scd import OPEN_END
-from starkiln.plans.customers.changes import catch_up, merge_staging, starting_rows
+from starkiln.plans.customers.changes import (
+    catch_up,
+    cluster_for_lookups,
+    merge_staging,
+    starting_rows,
+)
 from starkiln.plans.customers.history import export_history, repair_dimension
 from starkiln.sources.inputs import read_input
 from tests.helpers import bag, feed
@@ -47,13 +54,38 @@ def test_a_merge_closes_and_opens_in_one_version_and_a_replay_changes_nothing(sp
     ]
 
 
+def test_merging_an_old_batch_again_after_a_later_one_changes_nothing(spark, odd_dir, new_table):
+    dimension, staging = new_table(), read_input(spark, odd_dir, "customer_staging")
+    dimension.create(read_input(spark, odd_dir, "customer_history"), key="customer_id")
+    early, late = staging.where("day(batch_date) <= 4"), staging.where("day(batch_date) > 4")
+
+    versions = [merge_staging(dimension, batch) for batch in (early, late, early, staging)]
+
+    assert [version.rows_added > 0 for version in versions] == [True, True, False, False]
+    assert dimension.version_count() == 3
+
+
+def test_a_hot_name_is_spread_over_more_files_as_the_files_grow_in_number(spark, new_table):
+    name = F.when(F.col("id") % 3 > 0, F.md5(F.col("id").cast("string")))
+    dimension, spreads = new_table(), []
+    columns = {"customer_name": name, "is_current": F.lit(True)}
+    dimension.create(spark.range(6000).withColumns(columns))
+
+    for files in (16, 64):
+        cluster_for_lookups(dimension, files)
+        unnamed = dimension.read().where("customer_name IS NULL")
+        spreads.append(file_ranges(unnamed, []).count())
+
+    assert spreads[0] <= 3 and spreads[1] >= 10
+
+
 @pytest.mark.parametrize("scd_type", [1, 2, 3])
 def test_catching_up_in_steps_equals_doing_so_at_once(spark, odd_dir, new_table, scd_type):
     history = read_input(spark, odd_dir, "customer_history")
     staging = read_input(spark, odd_dir, "customer_staging")
     at_once, in_steps = new_table("at-once"), new_table("in-steps")
-    for dimension in (at_once, in_steps):
-        dimension.create(starting_rows(history, scd_type).repartition(20))
+    at_once.create(starting_rows(history, scd_type))
+    in_steps.create(starting_rows(history, scd_type), key="customer_id")
 
     catch_up(at_once, staging)
     for day in (1, 5, 9, 9):

@@ -1,3 +1,6 @@
+import pytest
+
+from starkiln.operators.table_writes import batch_ids
 from starkiln.plans.ledger.batches import totals_after_each_batch, update_daily_totals
 from starkiln.plans.ledger.lifecycle import compare_fares, raise_fares
 from starkiln.sources.inputs import read_input
@@ -40,3 +43,19 @@ def test_daily_totals_kept_up_in_steps_equal_a_recount(spark, odd_dir, new_table
 
     recount = run_sql(odd_dir, load_statement("incremental_daily_totals"))
     assert_same_table(totals_after_each_batch(new_table()).toArrow(), recount)
+
+
+def test_totals_fed_one_batch_per_call_equal_a_recount(spark, odd_dir, new_table, monkeypatch):
+    first_load = read_input(spark, odd_dir, "trip_ledger")
+    appends = read_input(spark, odd_dir, "trip_appends")
+    first, *others = batch_ids(appends, "batch_no")
+
+    # The first call stops after the trips are stored, and before the summary is.
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("starkiln.plans.ledger.batches.follow_ledger", None)
+        update_daily_totals(new_table(), first_load, appends.where(f"batch_no = {first}"))
+    for number in [*others, first]:
+        update_daily_totals(new_table(), first_load, appends.where(f"batch_no = {number}"))
+
+    recount = run_sql(odd_dir, load_statement("incremental_daily_totals"))
+    assert_same_table(totals_after_each_batch(new_table()).toArrow(), recount)

@@ -1,6 +1,11 @@
+from datetime import timedelta
+from pathlib import Path
+
 from starkiln.plans.upkeep import clustering, storage
+from starkiln.sources.inputs import read_input
 from starkiln.statements import load_statement
 from tests.comparison import assert_same_table, run_sql
+from tests.helpers import parquet_files
 
 
 def files_opened(rows, columns):
@@ -58,6 +63,19 @@ def test_only_stale_versions_have_files_to_free(spark, odd_dir):
     assert all(row.stale == (row.stale_files > 0) == (row.stale_bytes > 0) for row in report)
 
 
+def test_the_retention_report_writes_out_the_stale_paths(spark, odd_dir, new_table):
+    table = new_table()
+    storage.keep_staging_versions(table, read_input(spark, odd_dir, "customer_staging"))
+    stored = parquet_files(table.data_folder)
+
+    storage.retention_report(table, table.version(1).committed_at + timedelta(days=7, hours=1))
+
+    listed = spark.read.parquet(f"{table.root}/stale-files/*").collect()
+    first = parquet_files(f"{table.data_folder}/{table.version(0).folders[0]}")
+    assert {Path(row.path.removeprefix("file:")) for row in listed} == first != set()
+    assert parquet_files(table.data_folder) == stored
+
+
 def test_compacted_deliveries_keep_their_rows_and_days(spark, odd_dir, new_table):
     table = new_table()
     trips = spark.read.parquet(f"{odd_dir}/taxi_trips.parquet")

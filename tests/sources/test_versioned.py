@@ -75,17 +75,22 @@ def test_a_restore_copies_nothing_and_keeps_the_undone_version(spark, table):
     assert parquet_files(table.root) == files
 
 
-def test_a_slice_holds_only_the_files_with_picked_rows(spark, new_table):
-    table = new_table("odd name & more")
-    places = [(1, "a b"), (2, "50%/x=y"), (3, None), (4, "é+"), (5, "50%/x=y")]
-    table.create(literal_table(spark, places, "id int, place string").coalesce(1), ["place"])
+def test_a_version_names_folders_and_never_files(spark, new_table):
+    table = new_table()
+    table.create(spark.range(0, 40, numPartitions=10).withColumn("odd", F.col("id") % 2), ["odd"])
+    part = table.slice(table.version().folders_of("odd", [1]))
+
+    version = table.rewrite(part, part.rows.where("id < 5"), "delete")
 
-    part = table.slice(lambda rows: rows.where("id = 2"))
-    table.rewrite(part, part.rows.where("id = 5"), "delete")
+    assert [folder.split("/")[1:] for folder in version.folders] == [["odd=0"], ["odd=1"]]
+    assert version.row_count == table.read().count() == 22
+    assert [rows.count() for rows in table.read_rewritten(1)] == [20, 2]
 
-    assert bag(part.rows) == bag([places[1], places[4]])
-    assert bag(table.read()) == bag([row for row in places if row[0] != 2])
-    assert table.version().row_count == 4
+
+def test_a_type_cannot_change_while_other_folders_keep_the_old_one(spark, table):
+    part = table.slice(table.append(spark.range(5, 8)).folders[-1:])
+    with pytest.raises(SchemaMismatchError):
+        table.rewrite(part, part.rows.withColumn("id", F.col("id") * 1.5), "update")
 
 
 def test_a_named_table_shows_its_latest_version_to_sql(spark, database):

@@ -1,6 +1,8 @@
 """Streams must not care how their input is cut up, ordered, stopped or replayed."""
 
+import os
 import random
+from contextlib import ExitStack
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,11 +14,11 @@ from starkiln.plans.lake.silver import SILVER_COLUMNS
 from starkiln.sources.inputs import TRIP_COLUMNS, read_input
 from starkiln.statements import load_statement
 from starkiln.streaming import customers, orders, trips
-from starkiln.streaming.final_hours import start_final_hours
+from starkiln.streaming.final_hours import account_for_rows, start_final_hours
 from starkiln.streaming.runtime import StreamRun, read_feed_stream, run_to_end
 from tests.comparison import assert_same_table, run_sql
 from tests.feeds import arrow_table, odd_feeds, trip
-from tests.helpers import bag
+from tests.helpers import bag, unreadable
 
 
 class Inbox:
@@ -26,7 +28,7 @@ class Inbox:
         self.feed, self.folder = feed, folder / "inbox"
         self.folder.mkdir()
         self.rows = read_feed_stream(spark, str(self.folder), feed)
-        self.run = StreamRun(str(folder / "checkpoint"), compact_every=3)
+        self.run = StreamRun(str(folder / "checkpoint"), compact_every=3, state_partitions=2)
 
     def receive(self, rows):
         number = len(list(self.folder.iterdir()))
@@ -82,6 +84,46 @@ def test_repeats_are_dropped_across_restarts(inbox, new_table, assert_equals):
     assert new_table().version().operation == "compact"
 
 
+def test_a_batch_of_trips_reads_only_its_own_days(inbox, new_table):
+    raw, table = inbox("taxi_trips"), new_table()
+    days = [trip(datetime(2024, 1, day)) for day in (1, 2, 3)]
+    raw.receive(days)
+    run_to_end(trips.start_dedupe(raw.rows, table, raw.run))
+
+    raw.receive([days[1], trip(datetime(2024, 1, 2, 9))])
+    with unreadable(table, "pickup_day <> 20240102"):
+        run_to_end(trips.start_dedupe(raw.rows, table, raw.run))
+
+    assert table.read().count() == 4
+
+
+@pytest.mark.parametrize(
+    ("start", "feed", "key", "names"),
+    [
+        (orders.start_order_upsert, "food_orders", "order_id", ["orders"]),
+        (orders.start_overdue_watch, "food_orders", "order_id", ["milestones", "overdue"]),
+        (customers.start_customer_history, "customer_staging", "customer_id", ["days", "versions"]),
+    ],
+)
+def test_a_batch_of_neighbouring_keys_touches_only_their_ranges(
+    inbox, new_table, start, feed, key, names
+):
+    source, tables, noon = inbox(feed), [*map(new_table, names)], datetime(2024, 1, 1, 12)
+    row = {"revision": 1, "order_status": "placed", "ordered_at": noon, "batch_date": noon.date()}
+    source.receive([row | {key: n, "change_id": n} for n in range(100)])
+    run_to_end(start(source.rows, *tables, source.run))
+
+    source.receive([row | {key: n, "change_id": n} for n in range(97, 103)])
+    with ExitStack() as blocks:
+        for table in tables:
+            blocks.enter_context(unreadable(table, f"{key} < 80"))
+        run_to_end(start(source.rows, *tables, source.run))
+
+    for table in tables:
+        assert table.read().count() == 103
+        assert table.read_rewritten(table.version().number)[1].count() <= 20
+
+
 def test_late_trips_correct_their_own_hour(inbox, zones, new_table, assert_equals):
     raw = inbox("taxi_trips")
     raw.play_odd_feed(lambda: trips.start_hourly_revenue(raw.rows, zones, new_table(), raw.run))
@@ -121,7 +163,8 @@ def test_a_final_hour_never_changes_and_no_row_is_lost(inbox, new_table, monkeyp
     def catch_up():
         run_to_end(start_final_hours(raw.rows, hours, diverted, raw.run, timedelta(hours=2)))
 
-    raw.receive([trip(eight), trip(noon), trip(datetime(2088, 1, 1), file_year=2024)])
+    february = trip(ten, file_month=2)
+    raw.receive([trip(eight), trip(noon), trip(datetime(2088, 1, 1), file_year=2024), february])
     catch_up()
     raw.forget_commit(0)
     raw.receive([trip(eight), trip(ten), trip(noon, fare_amount=0.0)])
@@ -131,6 +174,28 @@ def test_a_final_hour_never_changes_and_no_row_is_lost(inbox, new_table, monkeyp
     catch_up()
 
     totals = hours.read().select("hour_start", "trips", "published_in")
-    assert bag(totals) == bag([(eight, 1, 0), (ten, 1, None), (noon, 1, None)])
+    assert bag(totals) == bag([(eight, 1, 0), (ten, 2, None), (noon, 1, None)])
     reasons = diverted.read().select("reason")
     assert bag(reasons) == bag([("wrong_clock",), ("late",), ("invalid",)])
+
+
+def test_a_backlog_gives_the_same_hours_in_one_micro_batch_and_in_many(spark, inbox, new_table):
+    raw, results = inbox("taxi_trips"), []
+    january = [trip(datetime(2024, 1, day, 8)) for day in range(1, 32)]
+    stragglers = [january[0] | {"file_month": 2}, january[-1] | {"file_month": 2}]
+    too_old = trip(datetime(2023, 12, 31), file_year=2024, file_month=2)
+    for number, rows in enumerate([*(january[n::4] for n in range(4)), [*stragglers, too_old]]):
+        raw.receive(rows)
+        os.utime(raw.folder / f"{number}.parquet", (number + 1, number + 1))
+
+    for batch_bytes, batches in [(1 << 30, 1), (1, 5)]:
+        hours, diverted = new_table(f"hours{batches}"), new_table(f"diverted{batches}")
+        rows = read_feed_stream(spark, str(raw.folder), "taxi_trips", batch_bytes)
+        run = StreamRun(f"{raw.run.checkpoint}{batches}")
+        run_to_end(start_final_hours(rows, hours, diverted, run, max_months_behind=1))
+        assert hours.version().number == batches
+        results.append(account_for_rows(hours, diverted))
+
+    assert bag(results[0]) == bag(results[1])
+    by_status = dict(results[1].groupBy("status").sum("trips").collect())
+    assert by_status == {"final": 28, "open": 4, "late": 1, "wrong_clock": 1}
