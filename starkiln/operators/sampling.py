@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.dedupe import expand_copies
 from starkiln.operators.joins import lookup_join
 from starkiln.operators.keys import number_rows
 from starkiln.sources.scratch import materialize
@@ -14,14 +13,20 @@ from starkiln.sources.scratch import materialize
 FIRST_MARGIN = 6.0
 
 
+def place_in_files() -> Column:
+    """For rows read from Parquet, a hash of the name of their file and their number in it."""
+    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+
+
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
     """Draw n / ``one_in`` rows, rounded up, from each stratum of n, each with equal chance.
 
     Adds ``stratum_rows`` and ``weight``, the number of rows that a drawn row stands for.
 
-    Every row gets a lottery ticket from its values, its number among its copies and the seed, so
-    the sample does not depend on file layout. The lowest tickets win. Only a shortlist slightly
-    above the quota is sorted; should it ever fall short, it is widened and the draw repeated.
+    Every row gets a lottery ticket from its values and the seed, and the lowest tickets win. So
+    that copies of a row have chances of their own, give them a column that tells them apart, such
+    as ``place_in_files``. Only a shortlist slightly above the quota is shuffled and sorted; should
+    it ever fall short, it is widened and the draw repeated.
     """
     stratum = F.struct(*strata).alias("_stratum")
     quotas = materialize(
@@ -31,11 +36,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     )
     wanted = quotas.agg(F.sum("_quota")).first()[0] or 0
 
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    ticket = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns), "_copy_no")
-    tickets = expand_copies(copies, "_copies", "_copy_no").select(
-        *rows.columns, stratum, ticket.alias("_ticket")
-    )
+    ticket = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    tickets = rows.select(*rows.columns, stratum, ticket.alias("_ticket"))
     entries = lookup_join(tickets, quotas, "_stratum")
 
     quota, size = F.col("_quota"), F.col("stratum_rows")

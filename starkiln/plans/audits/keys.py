@@ -5,10 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.functions.columns import constant_array
 from starkiln.operators.constraints import primary_key_report
 from starkiln.plans.lake.rules import DROPOFF, PICKUP
 from starkiln.session import run_together
 from starkiln.sources.inputs import DELIVERY, TRIP_COLUMNS, read_input
+from starkiln.sources.monthly import months_in
 
 # Trips have no id. These columns come closest to one.
 TRIP_IDENTITY = ("vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid")
@@ -30,19 +32,25 @@ INTENDED_KEYS = {
 def find_duplicate_trips(raw: DataFrame) -> DataFrame:
     """One row per set of raw trips that are equal in every trip column, across deliveries.
 
-    The rows are shuffled once. A set carries only its distinct deliveries, which are few however
-    many copies it has.
+    The rows are shuffled once. A set carries its deliveries as one bit each, so its totals have a
+    fixed width and Spark can add them up in a hash table, without sorting the trips.
     """
-    sets = raw.groupBy(*TRIP_COLUMNS).agg(
-        F.count("*").alias("copies"), F.collect_set(F.struct(*DELIVERY)).alias("months")
+    months = [(year << 32) + month for year, month in months_in(raw, DELIVERY)]
+    year, month = (F.col(name).cast("long") for name in DELIVERY)
+    place = F.array_position(constant_array(months, "bigint"), F.shiftleft(year, 32) + month)
+    bits = F.expr("shiftleft(1L, int(place % 64))")
+    words = (F.when(F.expr("place div 64") == n, bits) for n in range(len(months) // 64 + 1))
+    sets = (
+        raw.withColumn("place", place)
+        .groupBy(*TRIP_COLUMNS)
+        .agg(
+            F.count("*").alias("copies"),
+            sum(F.zeroifnull(F.bit_count(F.bit_or(word))) for word in words).alias("deliveries"),
+            F.min(year * 100 + month).alias("first_delivery"),
+        )
     )
-    numbers = F.transform("months", lambda m: m["file_year"].cast("long") * 100 + m["file_month"])
     return sets.where(F.col("copies") > 1).select(
-        *TRIP_IDENTITY,
-        "total_amount",
-        "copies",
-        F.size("months").cast("long").alias("deliveries"),
-        F.array_min(numbers).alias("first_delivery"),
+        *TRIP_IDENTITY, "total_amount", "copies", F.col("deliveries").cast("long"), "first_delivery"
     )
 
 

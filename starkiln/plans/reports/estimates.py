@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.clock import day_of, month_key
 from starkiln.operators.joins import lookup_join
-from starkiln.operators.sampling import stratified_sample
-from starkiln.plans.lake.gold import gold_trips
+from starkiln.operators.sampling import place_in_files, stratified_sample
+from starkiln.plans.lake.gold import gold_trips, with_zone_labels
 from starkiln.plans.lake.silver import ROUTE, silver_trips
 from starkiln.plans.warehouse.delivery_star import latest_revision
 from starkiln.sources.inputs import read_input
@@ -95,9 +95,14 @@ def find_frequent_routes(silver: DataFrame, share: Fraction = Fraction(2, 1000))
     )
 
 
-def sample_trips(gold: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """A repeatable, weighted sample in which every pickup borough is represented."""
-    candidates = gold.select("pickup_borough", *_SAMPLED_COLUMNS)
+def sample_trips(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
+    """A repeatable, weighted sample in which every pickup borough is represented.
+
+    Repeated trips are told apart by their ``place`` or, without that column, by the gold files
+    that they are read from.
+    """
+    place = F.col("place") if "place" in trips.columns else place_in_files()
+    candidates = trips.select("pickup_borough", *_SAMPLED_COLUMNS, place.alias("place"))
     drawn = stratified_sample(candidates, ["pickup_borough"], one_in, seed)
     return drawn.select("pickup_borough", "stratum_rows", "weight", *_SAMPLED_COLUMNS)
 
@@ -121,4 +126,6 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 1% sample of the gold trips, stratified by pickup borough."""
-    return sample_trips(gold_trips(spark, data_dir, roles=["pickup"]))
+    trips = silver_trips(spark, data_dir).withColumn("place", place_in_files())
+    zones = read_input(spark, data_dir, "taxi_zones")
+    return sample_trips(with_zone_labels(trips, zones, roles=["pickup"]))

@@ -4,13 +4,15 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from starkiln.operators import sampling
 from starkiln.operators.graph import cheapest_paths, connected_components
+from starkiln.operators.keys import number_rows
 from starkiln.operators.kmeans import kmeans
 from starkiln.operators.quantiles import exact_quantiles
 from starkiln.sources.literal import literal_table
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 
 
 def test_quantiles_are_the_values_at_their_rounded_up_positions(spark):
@@ -48,6 +50,25 @@ def test_a_sample_has_its_exact_size_and_depends_only_on_rows_and_seed(spark, mo
     assert bag(draw(spark, POPULATION[::-1])) == bag(sample)
 
 
+def test_only_a_shortlist_is_shuffled_and_copies_have_chances_of_their_own(
+    spark, tmp_path, monkeypatch
+):
+    spark.range(20_000).select((F.col("id") % 2).alias("n")).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows").withColumn("place", sampling.place_in_files())
+    shortlists = []
+
+    def spy(shortlist, *arguments, **options):
+        shortlists.append(shortlist)
+        return number_rows(shortlist, *arguments, **options)
+
+    monkeypatch.setattr(sampling, "number_rows", spy)
+    sample = sampling.stratified_sample(rows.withColumn("all", F.lit(0)), ["all"], 100, seed=0)
+
+    assert 70 < sample.where("n = 0").count() < 130
+    assert shortlists[0].count() < 400
+    assert "hashpartitioning" not in plan_of(shortlists[0])
+
+
 def test_a_long_chain_and_a_large_star_each_become_one_component(spark):
     chain = random.Random(7).sample(range(100, 140), 40)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 560)), (3, 3)]

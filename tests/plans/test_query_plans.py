@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from starkiln.plans.audits.keys import duplicate_trip_report
 from starkiln.plans.lake.gates import silver_gate
 from starkiln.plans.lake.gold import label_trips
 from starkiln.plans.lake.silver import silver_trips, stored_silver
@@ -59,3 +60,9 @@ def test_a_gate_reads_its_month_once_and_no_other(spark, small_dir):
 
     assert plan_of(report).count("FileScan") == 1
     assert all("pickup_month=1/" in file for file in report.inputFiles())
+
+
+def test_duplicate_trips_are_found_by_one_shuffle_and_no_sort(spark, small_dir):
+    plan = plan_of(duplicate_trip_report(spark, small_dir))
+    assert plan.count("Exchange") == 1
+    assert not re.search("ObjectHashAggregate|Sort", plan)
