@@ -5,16 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.errors import JobError
+from starkiln.operators.maintenance import TARGET_FILE_BYTES
 from starkiln.operators.quality import enforce
 from starkiln.plans.lake.backfill import backfill_late_trips, restated_daily_totals
-from starkiln.plans.lake.bronze import read_deliveries
+from starkiln.plans.lake.bronze import check_sizes, read_deliveries
 from starkiln.plans.lake.gates import GateLimits, gold_gate, silver_gate
 from starkiln.plans.lake.reload import reload_month
 from starkiln.plans.lake.run import Lake, run_months
 from starkiln.plans.lake.silver import load_quarantine, load_silver
 from starkiln.plans.lake.zones import read_zones, relabel_zones
+from starkiln.plans.upkeep.clustering import TRIP_FILTER_COLUMNS
+from starkiln.plans.upkeep.months import describe_months, maintain_months
 from starkiln.sources.catalog import Database
-from starkiln.sources.monthly import Month
+from starkiln.sources.conform import conform_deliveries
+from starkiln.sources.files import MIB
+from starkiln.sources.inputs import TRIP_COLUMNS
+from starkiln.sources.monthly import Month, MonthlyTable
 
 _VIEWS = "gold"
 
@@ -44,6 +50,25 @@ def run(
     return report
 
 
+def check_size(
+    spark: SparkSession,
+    deliveries: Sequence[tuple[Month, str]],
+    min_bytes: int = GateLimits.min_delivery_bytes,
+) -> DataFrame:
+    """Say which deliveries are large enough to be landed. No file is opened."""
+    return check_sizes(spark, dict(deliveries), min_bytes)
+
+
+def check_columns(spark: SparkSession, deliveries: Sequence[tuple[Month, str]]) -> DataFrame:
+    """List the columns that deliveries lack, add, spell or type differently."""
+    return conform_deliveries(spark, dict(deliveries), TRIP_COLUMNS).deviations
+
+
+def conform(spark: SparkSession, deliveries: Sequence[tuple[Month, str]]) -> DataFrame:
+    """Read deliveries of different layouts as one table with the usual trip columns."""
+    return conform_deliveries(spark, dict(deliveries), TRIP_COLUMNS).rows
+
+
 def land(
     spark: SparkSession,
     lake: str,
@@ -132,5 +157,33 @@ def relabel(spark: SparkSession, lake: str, zones: str, database: str = _VIEWS)
     return edition.inventory()
 
 
+def detail(spark: SparkSession, lake: str, layer: str, months: Sequence[Month] = ()) -> DataFrame:
+    """Report the location, files and bytes of some months of silver or gold, by default all."""
+    table = _layer(spark, lake, layer)
+    return describe_months(table, months or table.months())
+
+
+def maintain(
+    spark: SparkSession,
+    lake: str,
+    layer: str,
+    months: Sequence[Month],
+    file_mib: int = TARGET_FILE_BYTES // MIB,
+    columns: Sequence[str] = TRIP_FILTER_COLUMNS,
+) -> DataFrame:
+    """Compact and cluster months of silver or gold, keeping every row and key."""
+    return maintain_months(_layer(spark, lake, layer), months, file_mib * MIB, columns)
+
+
+def replaced_files(spark: SparkSession, lake: str) -> DataFrame:
+    """List the files that runs and upkeep have put out of use. Nothing is deleted."""
+    return Lake(spark, lake).replaced_files()
+
+
+def _layer(spark: SparkSession, lake: str, layer: str) -> MonthlyTable:
+    layers = Lake(spark, lake)
+    return layers.silver if layer == "silver" else layers.gold.fact
+
+
 def _views(spark: SparkSession, lake: str, database: str) -> Database:
     return Database.open(spark, database, f"{lake}/views")

@@ -7,8 +7,8 @@ from starkiln.plans.lake.run import Lake
 from starkiln.plans.lake.zones import read_zone_file, read_zones
 from starkiln.plans.warehouse.delivery_star import read_member_feeds, refresh_delivery_star
 from starkiln.plans.warehouse.dimensions import refresh_dimensions
-from starkiln.plans.warehouse.export import confirm_export, export_star
-from starkiln.plans.warehouse.schemas import TAXI_STAR
+from starkiln.plans.warehouse.export import confirm_keys, export_stars
+from starkiln.plans.warehouse.schemas import STARS
 from starkiln.plans.warehouse.taxi_star import refresh_taxi_star
 from starkiln.sources.catalog import Database
 from starkiln.sources.files import exists
@@ -33,14 +33,19 @@ def delivery_star(spark: SparkSession, database: str, location: str, feeds: str)
     refresh_delivery_star(Database.open(spark, database, location), orders, members)
 
 
-def export(spark: SparkSession, database: str, location: str) -> DataFrame:
-    """Copy the taxi star into the SQL database that the spark.starkiln.jdbc.* settings name."""
+def export(spark: SparkSession, database: str, location: str, star: str = "taxi") -> DataFrame:
+    """Copy a star, with its keys, into the SQL database that spark.starkiln.jdbc.* names."""
     if (target := SqlDatabase.configured(spark)) is None:
         raise JobError(f"set {SETTINGS_PREFIX}url to the database to export to")
-    if not exists(spark, f"{location}/{TAXI_STAR.fact.name}"):
-        raise JobError(f"{location} holds no taxi star")
+    if not exists(spark, f"{location}/{STARS[star].fact.name}"):
+        raise JobError(f"{location} holds no {star} star")
     source = Database.open(spark, database, location)
-    for spec in TAXI_STAR.tables:
+    for spec in STARS[star].tables:
         source.ensure_table(spec)
-    export_star(source, TAXI_STAR, target)
-    return confirm_export(target, TAXI_STAR, "fare_amount")
+    export_stars({star: source}, target)
+    return confirm_keys(target, star)
+
+
+def replaced_files(spark: SparkSession, database: str, location: str) -> DataFrame:
+    """List the files that reloads have put out of use. Nothing is deleted."""
+    return Database.open(spark, database, location).replaced_files()

@@ -1,17 +1,19 @@
 """Bronze: every monthly delivery kept as it came, so that later layers can always be rebuilt."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.errors import JobError
+from starkiln.operators.joins import stack
 from starkiln.session import run_together
-from starkiln.sources.files import MIB, data_files, exists, partition_value
+from starkiln.sources.files import MIB, data_files, exists
 from starkiln.sources.inputs import DELIVERY, TRIP_COLUMNS, read_input
-from starkiln.sources.monthly import Month, MonthlyTable, months_in
+from starkiln.sources.literal import literal_table
+from starkiln.sources.monthly import Month, MonthlyTable
 from starkiln.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -19,6 +21,8 @@ log = logging.getLogger(__name__)
 # A month of trips is never this small; such a delivery was cut off in transit.
 MIN_DELIVERY_BYTES = 10 * MIB
 
+_SIZE_SCHEMA = "file_year int, file_month int, files bigint, bytes bigint, passed boolean"
+
 
 class UndersizedDeliveryError(JobError):
     """A delivery is absent, or too small to be complete."""
@@ -32,9 +36,25 @@ def bronze_table(spark: SparkSession, path: str) -> MonthlyTable:
     )
 
 
-def check_size(spark: SparkSession, source: str, min_bytes: int = MIN_DELIVERY_BYTES) -> DataFrame:
-    """One row with a delivery's ``files`` and ``bytes``, and whether it ``passed`` the minimum."""
-    return data_files(spark, source).agg(*_size_figures(min_bytes))
+def check_sizes(
+    spark: SparkSession, deliveries: Mapping[Month, str], min_bytes: int = MIN_DELIVERY_BYTES
+) -> DataFrame:
+    """Each delivery's ``files`` and ``bytes``, and whether it ``passed`` the minimum for landing.
+
+    The files are only listed, not opened. A delivery that has not arrived has none and fails.
+    """
+
+    def measure(month: Month, source: str) -> DataFrame:
+        arrived, size = exists(spark, source), F.coalesce(F.sum("bytes"), F.lit(0))
+        return data_files(spark, *[source] * arrived).agg(
+            *(F.lit(value).alias(name) for name, value in zip(DELIVERY, month)),
+            F.count("*").alias("files"),
+            size.alias("bytes"),
+            ((size >= min_bytes) & F.lit(arrived)).alias("passed"),
+        )
+
+    measured = (measure(*delivery) for delivery in deliveries.items())
+    return stack([literal_table(spark, [], _SIZE_SCHEMA), *measured])
 
 
 def land_delivery(
@@ -52,7 +72,7 @@ def land_delivery(
     """
     if not exists(spark, source):
         raise UndersizedDeliveryError(f"{source} has not arrived")
-    _, size, passed = check_size(spark, source, min_bytes).first()
+    *_, size, passed = check_sizes(spark, {Month(year, month): source}, min_bytes).first()
     if not passed:
         raise UndersizedDeliveryError(f"{source} has {size} bytes, below the minimum {min_bytes}")
     rows = spark.read.parquet(source).withColumns({"year": F.lit(year), "month": F.lit(month)})
@@ -68,9 +88,8 @@ def read_deliveries(bronze: MonthlyTable, months: Iterable[Month] | None = None)
 def split_deliveries(raw: DataFrame, inbox: str) -> dict[Month, str]:
     """Write an extract of several deliveries as one folder of Parquet files each."""
     table = MonthlyTable(raw.sparkSession, inbox, DELIVERY, dict(raw.dtypes))
-    jobs = [partial(months_in, raw, DELIVERY), partial(table.replace, raw)]
-    months, _ = run_together(raw.sparkSession, jobs)
-    return {month: table.folder(month) for month in months}
+    table.append(raw)
+    return {month: table.folder(month) for month in table.months()}
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,17 +105,3 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, landings[-1:])
     landed = bronze.read(deliveries)
     return landed.withColumn("month", F.format_string(bronze.month_format, "month"))
-
-
-def delivery_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's size as Parquet files, and whether landing would accept it."""
-    inbox = scratch_folder(spark, "inbox")
-    deliveries = split_deliveries(read_input(spark, data_dir, "taxi_trips"), inbox)
-    delivery = [partition_value(name).cast("int").alias(name) for name in DELIVERY]
-    files = data_files(spark, *deliveries.values())
-    return files.groupBy(*delivery).agg(*_size_figures(MIN_DELIVERY_BYTES))
-
-
-def _size_figures(min_bytes: int) -> list[Column]:
-    size = F.coalesce(F.sum("bytes"), F.lit(0))
-    return [F.count("*").alias("files"), size.alias("bytes"), (size >= min_bytes).alias("passed")]

@@ -5,6 +5,7 @@ A gate returns its report as rows. Hand that to ``quality.enforce`` to stop at t
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from starkiln.operators.quality import (
 from starkiln.plans.lake.bronze import MIN_DELIVERY_BYTES
 from starkiln.plans.lake.gold import VENDOR_NAMES, gold_trips, stored_gold
 from starkiln.plans.lake.silver import PICKUP_MONTH, as_silver, stored_silver
+from starkiln.session import run_together
 from starkiln.sources.inputs import DELIVERY, read_input
 from starkiln.sources.literal import literal_table
 from starkiln.sources.monthly import Month, months_in
@@ -117,12 +119,15 @@ def trips_of_unknown_vendors(gold: DataFrame, limits: GateLimits = GateLimits())
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver gate's report on stored silver and, for contrast, on the unfiltered deliveries."""
     raw = read_input(spark, data_dir, "taxi_trips")
-    months = months_in(raw, DELIVERY)
-    candidates = {"silver": stored_silver(spark, data_dir).read(), "unfiltered": _unfiltered(raw)}
-    reports = stack(
-        silver_gate(trips, months).withColumn("candidate", F.lit(name))
-        for name, trips in candidates.items()
-    )
+    # The report on the raw rows has every delivery, so it also tells which months to expect.
+    on_raw = silver_gate(_unfiltered(raw), [])
+    checks, silver = run_together(spark, [on_raw.collect, partial(stored_silver, spark, data_dir)])
+    months = sorted({Month(check.file_year, check.file_month) for check in checks})
+    candidates = {
+        "silver": silver_gate(silver.read(), months),
+        "unfiltered": literal_table(spark, checks, on_raw.schema),
+    }
+    reports = stack(rows.withColumn("candidate", F.lit(name)) for name, rows in candidates.items())
     return reports.select(
         *DELIVERY, "candidate", "check_no", "check_name", "observed", "passed", "first_failure"
     )

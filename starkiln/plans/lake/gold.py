@@ -21,6 +21,7 @@ from starkiln.sources.files import exists, write_note, write_parquet
 from starkiln.sources.inputs import read_input
 from starkiln.sources.monthly import Month, MonthlyTable
 from starkiln.sources.scratch import scratch_folder
+from starkiln.sources.swaps import finish_swaps, staging_folder, swap_in
 
 log = logging.getLogger(__name__)
 
@@ -133,6 +134,7 @@ class GoldStar:
         star = cls(spark, root)
         while exists(spark, star.successor().path(_PUBLISHED)):
             star = star.successor()
+        finish_swaps(spark, star.folder)
         return star
 
     def successor(self) -> Self:
@@ -143,9 +145,14 @@ class GoldStar:
         """Make this edition the current one."""
         write_note(self.spark, self.path(_PUBLISHED), "")
 
+    @property
+    def folder(self) -> str:
+        """The folder of this edition."""
+        return f"{self.root}/edition-{self.edition}"
+
     def path(self, name: str) -> str:
         """The folder of one table."""
-        return f"{self.root}/edition-{self.edition}/{name}"
+        return f"{self.folder}/{name}"
 
     @property
     def fact(self) -> MonthlyTable:
@@ -163,12 +170,20 @@ class GoldStar:
         self.store(label_trips(split_codegen(silver), zones).select(key, "*"), zones, months)
 
     def store(self, facts: DataFrame, zones: DataFrame, months: Iterable[Month] = ()) -> None:
-        """Replace the facts' months, and all dimensions."""
+        """Replace the facts' months and, once every write has succeeded, all dimensions."""
+        staging = staging_folder(self.spark, self.folder)
         writes = [partial(self.fact.replace, facts, months)] + [
-            partial(write_parquet, rows, self.path(name), "overwrite")
+            partial(write_parquet, rows, f"{staging}/{name}")
             for name, rows in build_dimensions(zones).items()
         ]
         run_together(self.spark, writes)
+        self._adopt_dimensions(staging)
+
+    def promote(self, staged: Self, months: Iterable[Month]) -> None:
+        """Take over the dimensions and some months of a star that was built aside."""
+        self._adopt_dimensions(staged.folder)
+        for month in months:
+            self.fact.adopt(month, staged.fact.folder(month))
 
     def inventory(self) -> DataFrame:
         """The rows and columns of all seven tables as read back, and their total."""
@@ -189,6 +204,10 @@ class GoldStar:
         run_together(self.spark, definitions)
         return list(views)
 
+    def _adopt_dimensions(self, staging: str) -> None:
+        for name in DIMENSIONS:
+            swap_in(self.spark, f"{staging}/{name}", self.folder, name)
+
 
 def gold_trips(spark: SparkSession, data_dir: str, roles: Sequence[str] = ROLES) -> DataFrame:
     """The labelled trips of a data folder, computed on the fly.

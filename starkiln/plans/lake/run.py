@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.functions.money import sum_money, total_as_double
+from starkiln.operators.constraints import primary_key_report
 from starkiln.plans.lake.bronze import (
     MIN_DELIVERY_BYTES,
     UndersizedDeliveryError,
@@ -19,7 +20,7 @@ from starkiln.plans.lake.bronze import (
     split_deliveries,
 )
 from starkiln.plans.lake.gates import GateLimits, both_gates
-from starkiln.plans.lake.gold import DIMENSION_VIEWS, FACT_VIEW, GoldStar, label_trips
+from starkiln.plans.lake.gold import DIMENSION_VIEWS, FACT_VIEW, GoldStar
 from starkiln.plans.lake.silver import PICKUP_MONTH, clean_trips, quarantine_table, silver_table
 from starkiln.session import run_together
 from starkiln.sources.catalog import Database
@@ -27,6 +28,7 @@ from starkiln.sources.inputs import DELIVERY, read_input
 from starkiln.sources.literal import literal_table
 from starkiln.sources.monthly import Month, MonthlyTable
 from starkiln.sources.scratch import scratch_folder
+from starkiln.sources.swaps import replaced_files, staging_folder
 
 log = logging.getLogger(__name__)
 
@@ -66,14 +68,21 @@ class Lake:
         """Check a delivery's size and put it into bronze."""
         land_delivery(self.spark, source, self.bronze.path, *month, min_bytes)
 
-    def rebuild(self, months: Sequence[Month], zones: DataFrame) -> None:
-        """Rebuild months of silver and gold from bronze, without gates.
+    def rebuild(
+        self, months: Sequence[Month], zones: DataFrame, bronze: MonthlyTable | None = None
+    ) -> None:
+        """Rebuild months of silver and gold, without gates, from its own bronze or another's.
 
         The files and keys of all other months stay as they are.
         """
-        self.silver.replace(clean_trips(read_deliveries(self.bronze, months)), months)
+        self.silver.replace(clean_trips(read_deliveries(bronze or self.bronze, months)), months)
         self.gold.load(self.silver.read(months), zones, months)
 
+    def replaced_files(self) -> DataFrame:
+        """The files of silver and gold that runs and upkeep have replaced, and nothing reads."""
+        gold = self.gold
+        return replaced_files(self.spark, self.silver.path, gold.fact.path, gold.folder)
+
 
 class _Verdict(NamedTuple):
     silver_rows: int
@@ -89,20 +98,32 @@ def run_months(
 ) -> DataFrame:
     """Land, clean, gate and publish the deliveries at the given paths. One report row per month.
 
-    Both gates look at a month before any of it is written to silver or gold. A month that fails
-    is held with its ``failed_check``, leaves published data as it was, and stops no other month.
-    Every stage replaces whole months, so after a stop the run can simply be started again.
+    Silver and gold are built once, in a staging lake, and both gates read those very files. Months
+    that pass are then moved into place, together with the dimensions. A month that fails is held
+    with its ``failed_check`` and stops no other month; a zone lookup with a null or repeated id
+    holds them all. If none passes, no published file changes. Every stage replaces whole months,
+    so after a stop the run can simply be started again.
     """
     spark = lake.spark
     landings = (partial(_try_landing, lake, *delivery, limits) for delivery in deliveries.items())
     landed = [month for month, ok in zip(deliveries, run_together(spark, landings)) if ok]
-
     verdicts = dict.fromkeys(deliveries, _Verdict(0, "delivery_size"))
-    verdicts |= _gate_months(lake, landed, zones, limits)
+    if not primary_key_report({"zones": (zones, ["location_id"])}).first()["passed"]:
+        verdicts |= dict.fromkeys(landed, _Verdict(0, "zone_key"))
+        return _run_report(lake, verdicts, landed, published=[])
+
+    staged = Lake(spark, staging_folder(spark, lake.root))
+    staged.rebuild(landed, zones, lake.bronze)
+    verdicts |= _gate_months(staged, landed, limits)
     passed = [month for month, verdict in verdicts.items() if verdict.failed_check is None]
     log.info("Gates: %s", {str(month): verdict for month, verdict in verdicts.items()})
 
-    lake.rebuild(passed, zones)
+    for month in passed:
+        lake.silver.adopt(month, staged.silver.folder(month))
+    if passed:
+        lake.gold.promote(staged.gold, passed)
+    elif not lake.gold.fact.exists():
+        lake.rebuild([], zones)
     lake.gold.publish_views(database)
     return _run_report(lake, verdicts, landed, passed)
 
@@ -137,12 +158,10 @@ def _try_landing(lake: Lake, month: Month, source: str, limits: GateLimits) -> b
     return True
 
 
-def _gate_months(
-    lake: Lake, months: Sequence[Month], zones: DataFrame, limits: GateLimits
-) -> dict[Month, _Verdict]:
-    silver = clean_trips(read_deliveries(lake.bronze, months))
+def _gate_months(lake: Lake, months: Sequence[Month], limits: GateLimits) -> dict[Month, _Verdict]:
+    report = both_gates(lake.silver.read(months), lake.gold.fact.read(months), months, limits)
     rows, failures = {}, {}
-    for check in both_gates(silver, label_trips(silver, zones), months, limits).collect():
+    for check in report.collect():
         month = Month(check.file_year, check.file_month)
         if check.check_name == "row_count":
             rows[month] = check.observed

@@ -5,17 +5,16 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.operators.calendars import CALENDAR_END, CALENDAR_START, dim_date, dim_time
 from starkiln.operators.joins import stack
-from starkiln.plans.lake.zones import loaded_zones, parse_zone_lines, read_zone_file
+from starkiln.plans.lake.zones import loaded_zones, parse_zone_lines
 from starkiln.plans.warehouse.schemas import DIM_DATE, DIM_LOCATION, DIM_TIME
 from starkiln.session import run_together
 from starkiln.sources.catalog import Database
-from starkiln.sources.inputs import read_input
-from starkiln.sources.scratch import materialize, scratch_folder
+from starkiln.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -72,16 +71,3 @@ def list_dimension_rows(database: Database) -> DataFrame:
         )
         for spec, label, category in _LISTING
     )
-
-
-def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the zone lines back into a CSV file, refresh the tables from it twice, and list them."""
-    zone_file = f"{scratch_folder(spark, 'zones')}/zones.csv"
-    lines = read_input(spark, data_dir, "zone_file_lines").orderBy("line_no")
-    lines.select("line_text").write.text(zone_file, lineSep="\n")
-
-    database = Database.scratch(spark, "warehouse")
-    zone_lines = read_zone_file(spark, zone_file, line_break="\n")
-    refresh_dimensions(database, zone_lines)
-    refresh_dimensions(database, zone_lines)
-    return list_dimension_rows(database)

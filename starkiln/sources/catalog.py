@@ -1,5 +1,6 @@
 """Named tables and views in the session's catalog."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.errors import JobError
-from starkiln.sources.files import full_path, make_folder
+from starkiln.sources.files import data_files, entry_names, full_path, make_folder
 from starkiln.sources.schema import TableSpec, column_list, quoted, sql_text
 from starkiln.sources.scratch import scratch_folder
+from starkiln.sources.swaps import finish_swaps, replaced_files, swap_in
 from starkiln.sources.versioned import VersionedTable
 
 # A replacement is built under the table's name plus this ending before it takes over the name.
@@ -57,6 +59,7 @@ class Database:
     def ensure_table(self, spec: TableSpec) -> None:
         """Create a typed table if it is absent, and add the declared columns that it lacks."""
         folder = f"{self.location}/{spec.name}"
+        finish_swaps(self.spark, self.location)
         make_folder(self.spark, folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({column_list(spec.columns)})"
@@ -83,6 +86,12 @@ class Database:
         fitted.select(in_stored_order).write.insertInto(self.qualified(spec.name), overwrite=True)
         return written.get["rows"]
 
+    def adopt(self, spec: TableSpec, staged: str) -> None:
+        """Replace all rows of a typed table with a finished folder of rows that fit it."""
+        self.ensure_table(spec)
+        swap_in(self.spark, staged, self.location, spec.name)
+        self.spark.catalog.refreshTable(self.qualified(spec.name))
+
     def save(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store rows under a name, replacing any table of that name once they are complete.
 
@@ -126,6 +135,19 @@ class Database:
             f" AS SELECT {selected} FROM parquet.{quoted(full_path(self.spark, path))}"
         )
 
+    def replaced_files(self) -> DataFrame:
+        """The files that ``save`` and ``adopt`` have put out of use. Nothing deletes them."""
+        earlier = []
+        for entry in entry_names(self.spark, self.location):
+            saved = re.fullmatch(r"(.+)-[0-9a-f]{12}", entry)
+            if saved and self._has(saved[1]) and not self._folder(saved[1]).endswith(entry[-12:]):
+                earlier.append(f"{self.location}/{entry}")
+        return data_files(self.spark, *earlier).union(replaced_files(self.spark, self.location))
+
+    def _folder(self, table: str) -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect()
+        return {row["col_name"]: row["data_type"] for row in described}["Location"]
+
     def _has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))
 

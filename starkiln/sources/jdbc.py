@@ -1,20 +1,25 @@
-"""Copying typed tables into a relational database."""
+"""Copying typed tables, with their keys, into a relational database."""
 
+import logging
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
-from typing import Self
+from contextlib import closing
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.errors import JobError
 from starkiln.functions.predicates import all_of
-from starkiln.sources.schema import TableSpec, column_list
+from starkiln.sources.schema import TableSpec
 from starkiln.sources.scratch import is_local, scratch_folder
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.starkiln.jdbc."
 
-_WRITE_DEFAULTS = {"truncate": True, "batchsize": 10_000, "numPartitions": 32}
+_WRITE_DEFAULTS = {"batchsize": 10_000, "numPartitions": 32}
 _LOAD_ATTEMPTS = 3
 
 
@@ -22,17 +27,27 @@ class IncompleteLoadError(JobError):
     """The database does not hold the rows that were sent."""
 
 
+class DeclaredKey(NamedTuple):
+    """A key that the database enforces: 'primary', or 'foreign' with the table it refers to."""
+
+    column_name: str
+    key_type: str
+    referenced_table: str | None
+
+
 @dataclass(frozen=True)
 class SqlDatabase:
     """A database reached over JDBC.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. ``numPartitions``
-    limits the number of connections that a load opens, by default to 32.
+    limits the number of connections that a load opens, by default to 32. Tables lie in ``schema``,
+    or else in the connection's own.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    schema: str | None = None
 
     @classmethod
     def configured(cls, spark: SparkSession) -> Self | None:
@@ -51,7 +66,7 @@ class SqlDatabase:
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
         folder = scratch_folder(spark, "database").removeprefix("file:")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-        database = cls(spark, f"jdbc:derby:{folder}/warehouse;create=true")
+        database = cls(spark, f"jdbc:derby:{folder}/warehouse;create=true", {"numPartitions": "1"})
         # Derby creates the database on the first connection, which must not race with another.
         database.query("SELECT 1 AS ready FROM SYSIBM.SYSDUMMY1")
         return database
@@ -60,39 +75,101 @@ class SqlDatabase:
         """The result of a statement that the database itself runs."""
         return self.spark.read.load(format="jdbc", url=self.url, query=sql, **self.options)
 
+    def in_schema(self, name: str) -> Self:
+        """The same database with its tables in a schema, which is created if it is absent."""
+        with closing(self._connect()) as connection:
+            known = _records(connection.getMetaData().getSchemas(), "TABLE_SCHEM")
+        if (name.lower(),) not in known:
+            self._execute(f"CREATE SCHEMA {'' if self._is_derby else 'IF NOT EXISTS '}{name}")
+        return replace(self, schema=name)
+
     def identifier(self, column: str) -> str:
         """A column name as this database's SQL spells it."""
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
         return mark + column.replace(mark, mark * 2) + mark
 
+    def qualified(self, table: str) -> str:
+        """A table name as this database's SQL spells it."""
+        return f"{self.schema}.{table}" if self.schema else table
+
+    def ensure_table(self, spec: TableSpec, parents: Mapping[str, TableSpec]) -> None:
+        """Create a table with its primary and foreign keys, unless it exists.
+
+        ``parents`` has the tables that it refers to, by name. They must have been created.
+        """
+        if self._describe(spec.name, "getTables", None, columns=["TABLE_NAME"]):
+            return
+        # Derby measures text in UTF-16 units, of which one code point can take two.
+        units, name = 2 if self._is_derby else 1, self.identifier
+        texts = {column: f"varchar({n * units})" for column, n in spec.text_widths.items()}
+        parts = [f"{name(column)} {kind}" for column, kind in {**spec.columns, **texts}.items()]
+        parts.append(f"PRIMARY KEY ({name(spec.primary_key)})")
+        for column, parent in spec.foreign_keys.items():
+            target = f"{self.qualified(parent)} ({name(parents[parent].primary_key)})"
+            parts.append(f"FOREIGN KEY ({name(column)}) REFERENCES {target}")
+        self._execute(f"CREATE TABLE {self.qualified(spec.name)} ({', '.join(parts)})")
+
+    def declared_keys(self, table: str) -> list[DeclaredKey]:
+        """The keys of a table as the database itself reports them, with names in lower case."""
+        primary = self._describe(table, "getPrimaryKeys", columns=["COLUMN_NAME"])
+        links = self._describe(table, "getImportedKeys", columns=["FKCOLUMN_NAME", "PKTABLE_NAME"])
+        keys = [DeclaredKey(column, "primary", None) for (column,) in primary]
+        return keys + [DeclaredKey(column, "foreign", parent) for column, parent in links]
+
+    def clear(self, spec: TableSpec) -> None:
+        """Remove all rows. A fact is truncated; databases refuse that for tables it refers to."""
+        command = "TRUNCATE TABLE" if spec.foreign_keys else "DELETE FROM"
+        self._execute(f"{command} {self.qualified(spec.name)}")
+
     def reload(self, spec: TableSpec, rows: DataFrame) -> int:
-        """Replace a table's rows and keep its definition, creating it if it is absent.
+        """Replace the rows of an existing table that no row refers to. Returns the rows loaded.
 
-        A task that is run again after it has committed inserts its rows twice. The result is
-        therefore counted, and the load repeated if it is off. Returns the rows loaded.
+        A task that is run again after it has committed breaks the primary key or, in a table
+        without one, doubles its rows. The load is therefore counted, and repeated if it is off.
         """
-        rows = spec.fit(rows)
-        expected = rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            self._writer(spec, rows.where(F.lit(False))).save(mode="overwrite")
-            for part in self._insertable_parts(spec, rows):
-                self._writer(spec, part).save(mode="append")
-            stored = self.query(f"SELECT COUNT(*) AS stored_rows FROM {spec.name}").first()[0]
+        rows, table = spec.fit(rows), self.qualified(spec.name)
+        expected, options = rows.count(), {**_WRITE_DEFAULTS, **self.options}
+        for attempts_left in reversed(range(_LOAD_ATTEMPTS)):
+            self.clear(spec)
+            try:
+                for part in self._insertable_parts(spec, rows):
+                    writer = part.write.format("jdbc").options(url=self.url, **options)
+                    writer.save(mode="append", dbtable=table)
+            except Py4JJavaError:
+                if not attempts_left:
+                    raise
+                log.warning("Loading %s failed, and starts over", table, exc_info=True)
+                continue
+            stored = self.query(f"SELECT COUNT(*) AS stored_rows FROM {table}").first()[0]
             if stored == expected:
                 return expected
-        raise IncompleteLoadError(f"{spec.name} holds {stored} rows instead of {expected}")
+        raise IncompleteLoadError(f"{table} holds {stored} rows instead of {expected}")
 
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby")
 
-    def _writer(self, spec: TableSpec, rows: DataFrame) -> DataFrameWriter:
-        options = {**_WRITE_DEFAULTS, **self.options}
-        # Derby measures text in UTF-16 units, of which one code point can take two.
-        units = 2 if self._is_derby else 1
-        if texts := {name: f"varchar({n * units})" for name, n in spec.text_widths.items()}:
-            options["createTableColumnTypes"] = column_list(texts)
-        return rows.write.format("jdbc").options(url=self.url, dbtable=spec.name, **options)
+    def _connect(self):
+        """A connection of the kind that Spark's own tasks open, for what they cannot do."""
+        jvm, settings = self.spark._jvm, {**self.options, "url": self.url, "dbtable": "none"}
+        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
+        client = jdbc.DriverRegistry.get(options.driverClass())
+        return client.connect(self.url, options.asConnectionProperties())
+
+    def _execute(self, sql: str) -> None:
+        with closing(self._connect()) as connection:
+            connection.createStatement().executeUpdate(sql)
+
+    def _describe(self, table: str, question: str, *more: object, columns: list[str]) -> list:
+        with closing(self._connect()) as connection:
+            catalog = connection.getMetaData()
+            fold = str.upper if catalog.storesUpperCaseIdentifiers() else str
+            schema = fold(self.schema) if self.schema else connection.getSchema()
+            # Where a database has no schemas, JDBC calls that level a catalog.
+            has_schemas = catalog.supportsSchemasInTableDefinitions()
+            place = (None, schema) if has_schemas else (schema or connection.getCatalog(), None)
+            return _records(getattr(catalog, question)(*place, fold(table), *more), *columns)
 
     def _insertable_parts(self, spec: TableSpec, rows: DataFrame) -> Iterator[DataFrame]:
         """Derby refuses null text as Spark sends it, so such rows go without that column."""
@@ -104,3 +181,10 @@ class SqlDatabase:
             is_null = dict(zip(texts, pattern, strict=True))
             part = rows.where(all_of(F.isnull(name) == is_null[name] for name in texts))
             yield part.drop(*(name for name in texts if is_null[name]))
+
+
+def _records(result, *columns: str) -> list[tuple[str, ...]]:
+    found = []
+    while result.next():
+        found.append(tuple(result.getString(column).lower() for column in columns))
+    return found

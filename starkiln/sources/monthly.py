@@ -16,6 +16,7 @@ from starkiln.session import run_together
 from starkiln.sources.files import any_entry, entry_names, exists, write_parquet
 from starkiln.sources.literal import literal_table
 from starkiln.sources.schema import column_list
+from starkiln.sources.swaps import finish_swaps, swap_in
 
 
 class MissingDataError(JobError):
@@ -66,6 +67,7 @@ class MonthlyTable:
 
     def months(self) -> list[Month]:
         """The months that have a folder, in order."""
+        finish_swaps(self.spark, self.path)
         year_name, month_name = self.partition_by
         return sorted(
             Month(year, month)
@@ -91,6 +93,7 @@ class MonthlyTable:
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """Some months, of which absent ones are empty, or the whole table, which must exist."""
+        finish_swaps(self.spark, self.path)
         if months is None and not self.exists():
             raise MissingDataError(f"nothing has been loaded into {self.path}")
         wanted = map(self.folder, self.months() if months is None else months)
@@ -113,6 +116,7 @@ class MonthlyTable:
         Any of ``months`` that gets no rows is emptied. Spark swaps the folders only after every
         task has succeeded, so a stopped load can simply be run again.
         """
+        finish_swaps(self.spark, self.path)
         old_files = {month: any_entry(self.spark, self.folder(month)) for month in months}
         self._write(rows, "overwrite")
         for month, old_file in old_files.items():
@@ -123,8 +127,16 @@ class MonthlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the months that the rows belong to."""
+        finish_swaps(self.spark, self.path)
         self._write(rows, "append")
 
+    def adopt(self, month: Month, staged: str) -> None:
+        """Replace a month with a finished folder of the same file system, copying nothing.
+
+        Should a job stop halfway through, the next use of the table completes the exchange.
+        """
+        swap_in(self.spark, staged, self.path, self.folder(month).removeprefix(f"{self.path}/"))
+
     def partition_counts(self) -> DataFrame:
         """The ``row_count`` of each stored month. No data column is read."""
         return self.read().groupBy(*self.partition_by).agg(F.count("*").alias("row_count"))

@@ -49,14 +49,15 @@ class TableSpec:
             if (width := re.fullmatch(r"varchar\((\d+)\)", sql_type))
         }
 
-    def fit(self, rows: DataFrame) -> DataFrame:
-        """Select the declared columns by name and bring them to their types.
+    def fit(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """Select the declared columns by name, brought to their types, and any ``carried`` ones.
 
         Text is cut to its width. Doubles are rounded to their decimal type, and become null if
         they do not fit it.
         """
         found = dict(rows.dtypes)
-        return rows.select(*(self._fit(name, found[name]).alias(name) for name in self.columns))
+        fitted = (self._fit(name, found[name]).alias(name) for name in self.columns)
+        return rows.select(*fitted, *carried)
 
     def _fit(self, name: str, found_type: str) -> Column:
         if name in self.text_widths:

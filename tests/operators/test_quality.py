@@ -2,6 +2,7 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from starkiln.operators import quality
 from starkiln.operators.calendars import dim_date, dim_time
@@ -80,6 +81,18 @@ def test_a_star_sets_orphans_aside_and_notices_later_damage(spark, database):
         verify_star(database, star)
 
 
+def test_a_star_computes_its_facts_once_even_if_some_are_refused(spark, database):
+    sales = TableSpec("sales", {"sale": "bigint", "shop": "bigint"}, {"shop": "shops"})
+    star = StarSchema(sales, [TableSpec("shops", {"id": "bigint"})])
+    computed = spark.sparkContext.accumulator(0)
+    shop = F.udf(lambda sale: computed.add(1) or sale % 3, "long").asNondeterministic()
+    facts = spark.range(30).select(F.col("id").alias("sale"), shop("id").alias("shop"))
+
+    assert load_star(database, star, {"shops": spark.range(2)}, facts)["sales"] == 20
+    assert database.table(star.refused_table).count() == 10
+    assert computed.value == 30
+
+
 def test_the_calendar_has_every_day_once(spark):
     days = {row.date_key: row for row in dim_date(spark).collect()}
 

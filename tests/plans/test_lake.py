@@ -6,17 +6,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from starkiln.plans.lake import gold, run
 from starkiln.plans.lake.backfill import backfill_late_trips
-from starkiln.plans.lake.bronze import UndersizedDeliveryError, delivery_size_check
+from starkiln.plans.lake.bronze import UndersizedDeliveryError, check_sizes
 from starkiln.plans.lake.gates import GateLimits, gold_gate
-from starkiln.plans.lake.gold import FACT_KEY, FACT_VIEW, GoldStar, label_trips
+from starkiln.plans.lake.gold import DIMENSION_VIEWS, FACT_KEY, FACT_VIEW, GoldStar, label_trips
 from starkiln.plans.lake.reload import reload_month
 from starkiln.plans.lake.run import Lake, run_months
 from starkiln.plans.lake.silver import clean_trips, load_quarantine, load_silver, with_trip_keys
 from starkiln.plans.lake.zones import relabel_zones
+from starkiln.plans.upkeep.months import describe_months, maintain_months
+from starkiln.sources import swaps
 from starkiln.sources.monthly import Month
 from tests.feeds import ZONES, arrow_table, trip
-from tests.helpers import bag, feed, parquet_files
+from tests.helpers import bag, breaking, feed, parquet_files
 
 JANUARY, FEBRUARY, MARCH = (Month(2024, month) for month in (1, 2, 3))
 IN_FEBRUARY, IN_MARCH = datetime(2024, 2, 10), datetime(2024, 3, 10)
@@ -83,12 +86,20 @@ def test_an_undersized_delivery_replaces_nothing_but_the_exact_minimum_passes(la
     assert parquet_files(f"{lake.root}/bronze/year=2024/month=01") == parquet_files(lake.root)
 
 
-def test_every_delivery_is_measured(spark, odd_dir):
-    report = delivery_size_check(spark, odd_dir).collect()
-    months = spark.read.parquet(f"{odd_dir}/taxi_trips.parquet").select("file_year", "file_month")
+def test_deliveries_are_measured_without_being_opened(spark, tmp_path):
+    # These files are made up for the test, and are no Parquet at all.
+    for name, size in {"one": 99, "two/a": 40, "two/b": 60}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * size)
+    paths = {JANUARY: "one", FEBRUARY: "two", MARCH: "absent"}
 
-    assert bag([row[:2] for row in report]) == bag(months.distinct())
-    assert all(row.files == 1 and row.bytes > 0 and not row.passed for row in report)
+    report = check_sizes(spark, {m: str(tmp_path / name) for m, name in paths.items()}, 100)
+
+    assert sorted(report.collect()) == [
+        (2024, 1, 1, 99, False),
+        (2024, 2, 2, 100, True),
+        (2024, 3, 0, 0, False),
+    ]
 
 
 def test_deliveries_may_spell_and_type_their_columns_differently(lake, zones, deliver):
@@ -135,9 +146,9 @@ def test_trip_keys_do_not_depend_on_other_months(spark):
 
 def test_the_gold_gate_notices_a_lookup_that_multiplies_trips(spark):
     silver = clean_trips(feed(spark, "taxi_trips", [trip()]))
-    gold = label_trips(silver, feed(spark, "taxi_zones", [ZONES[0], *ZONES]))
+    facts = label_trips(silver, feed(spark, "taxi_zones", [ZONES[0], *ZONES]))
 
-    failures = gold_gate(silver, gold, [JANUARY], NO_MINIMUM).where("NOT passed")
+    failures = gold_gate(silver, facts, [JANUARY], NO_MINIMUM).where("NOT passed")
 
     assert bag(failures.select("check_name", "observed")) == bag([("gold_rows", 2)])
 
@@ -168,12 +179,62 @@ def test_a_delivery_that_is_cut_off_or_absent_is_held(lake, zones, deliver, data
     assert bag(report) == bag([(*m, 0, 0, "delivery_size", "held", 0, 0) for m in deliveries])
 
 
-def test_a_run_that_stopped_before_gold_can_be_started_again(
+@pytest.mark.parametrize(
+    ("vendor", "new_zones", "check"), [(6, ZONES[:1], "invalid_vendor"), (1, ZONES * 2, "zone_key")]
+)
+def test_a_run_that_holds_every_month_changes_no_published_file(
+    spark, lake, zones, deliver, database, vendor, new_zones, check
+):
+    run_months(lake, {JANUARY: deliver(trip())}, zones, database, NO_MINIMUM)
+    published = parquet_files(lake.silver.path), parquet_files(lake.gold.root)
+    delivery, lookup = deliver(trip(vendorid=vendor)), feed(spark, "taxi_zones", new_zones)
+
+    report = run_months(lake, {JANUARY: delivery}, lookup, database, NO_MINIMUM)
+
+    assert report.first().failed_check == check
+    assert (parquet_files(lake.silver.path), parquet_files(lake.gold.root)) == published
+
+
+def test_bronze_is_cleaned_once_and_the_gated_files_are_those_published(
+    lake, zones, deliver, database, monkeypatch
+):
+    cleaned, gated, both_gates = [], set(), run.both_gates
+
+    def watch_gates(silver, facts, *arguments):
+        gated.update(file.split("/")[-1] for file in silver.inputFiles() + facts.inputFiles())
+        return both_gates(silver, facts, *arguments)
+
+    monkeypatch.setattr(run, "both_gates", watch_gates)
+    monkeypatch.setattr(run, "clean_trips", lambda raw: cleaned.append(raw) or clean_trips(raw))
+    run_months(lake, {JANUARY: deliver(trip())}, zones, database, NO_MINIMUM)
+
+    published = parquet_files(lake.silver.path) | parquet_files(lake.gold.fact.path)
+    assert len(cleaned) == 1
+    assert gated == {file.name for file in published}
+
+
+def test_a_stopped_dimension_write_leaves_all_views_readable(
     lake, zones, deliver, database, monkeypatch
+):
+    run_months(lake, {JANUARY: deliver(trip())}, zones, database, NO_MINIMUM)
+    views = [FACT_VIEW, *DIMENSION_VIEWS]
+    sizes = [database.table(view).count() for view in views]
+    doomed = {name: breaking(rows) for name, rows in gold.build_dimensions(zones).items()}
+
+    monkeypatch.setattr(gold, "build_dimensions", lambda _: doomed)
+    with pytest.raises(Exception, match="stopped for the test"):
+        lake.rebuild([JANUARY], zones)
+
+    assert [database.table(view).count() for view in views] == sizes
+
+
+@pytest.mark.parametrize("step", ["load", "promote"])
+def test_a_run_that_stopped_before_gold_can_be_started_again(
+    lake, zones, deliver, database, monkeypatch, step
 ):
     deliveries = {JANUARY: deliver(trip(), trip())}
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(GoldStar, "load", stop)
+        patch.setattr(GoldStar, step, stop)
         run_months(lake, deliveries, zones, database, NO_MINIMUM)
 
     report = run_months(lake, deliveries, zones, database, NO_MINIMUM)
@@ -224,3 +285,42 @@ def test_relabelling_keeps_keys_and_counts_only_when_complete(spark, lake, zones
     relabel_zones(lake.gold, new_zones)
     labels = lake.gold.fact.read().select(FACT_KEY, "pickup_zone", "dropoff_zone")
     assert bag(labels) == bag([(row[0], "Pier", None) for row in before])
+
+
+def test_upkeep_of_one_month_keeps_rows_keys_views_and_other_months(spark, lake, zones, database):
+    trips = [trip(fare_amount=1.0 + n, pulocationid=n % 5) for n in range(30)]
+    raw = feed(spark, "taxi_trips", [*trips, trip(IN_FEBRUARY), trip(extra=7.0, file_month=2)])
+    lake.silver.replace(clean_trips(raw))
+    backfill_late_trips(raw, lake.silver, [JANUARY])
+    lake.gold.load(lake.silver.read(), zones)
+    lake.gold.publish_views(database)
+    facts = bag(database.table(FACT_VIEW))
+
+    for table in (lake.silver, lake.gold.fact):
+        rows, january, february = bag(table.read()), *map(table.folder, (JANUARY, FEBRUARY))
+        sizes = [file.stat().st_size for file in parquet_files(january)]
+        untouched = parquet_files(february)
+        described = describe_months(table, [JANUARY]).collect()
+        assert described == [(*JANUARY, "parquet", f"file:{january}", len(sizes), sum(sizes))]
+
+        report = maintain_months(table, [JANUARY]).first()
+
+        assert report.files_before == len(sizes) > report.files_after == 1
+        assert bag(table.read()) == rows and parquet_files(february) == untouched
+
+    backfill_late_trips(raw, lake.silver, [JANUARY])
+    assert lake.silver.read().count() == 32
+    assert bag(database.table(FACT_VIEW)) == facts
+    assert lake.replaced_files().count() > 2
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_upkeep_that_stops_at_any_step_loses_and_doubles_no_row(spark, lake, monkeypatch, moves):
+    lake.silver.replace(clean_trips(feed(spark, "taxi_trips", [trip()] * 5)))
+    steps = iter([swaps.move] * moves + [stop])
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(swaps, "move", lambda *arguments: next(steps)(*arguments))
+        maintain_months(lake.silver, [JANUARY])
+
+    assert lake.silver.read().count() == 5

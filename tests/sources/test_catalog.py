@@ -53,6 +53,14 @@ def test_impossible_renames_are_refused(shops, renames):
         shops.rename_columns("shops", renames)
 
 
+def test_the_files_of_a_replaced_table_are_listed(shops):
+    old = shops.table("shops").inputFiles()
+    assert shops.replaced_files().count() == 0
+    shops.rename_columns("shops", {"old": "new"})
+    listed = shops.replaced_files().collect()
+    assert [row.path.split("/")[-2:] for row in listed] == [file.split("/")[-2:] for file in old]
+
+
 def test_a_failed_replacement_keeps_the_old_table(shops):
     with pytest.raises(Exception, match="stopped for the test"):
         shops.save("shops", breaking(shops.table("shops")))
@@ -71,6 +79,7 @@ def test_a_replacement_stopped_before_taking_the_name_is_finished_later(shops, m
 
 def test_rows_reach_an_sql_database_unchanged_and_only_once(spark, offered):
     target = SqlDatabase.embedded(spark)
+    target.ensure_table(PRICES, {})
     assert [target.reload(PRICES, offered) for _ in range(2)] == [3, 3]
     assert bag(target.query("SELECT * FROM prices")) == bag(FITTED)
 

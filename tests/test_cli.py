@@ -74,7 +74,28 @@ def test_a_month_goes_step_by_step_from_its_file_to_a_database(
     run(f"warehouse dimensions {star} --zone-file {zone_file}")
     run(f"warehouse export {star}", status=1)
     configure(f"{SETTINGS_PREFIX}url", SqlDatabase.embedded(spark).url)
-    assert ask(f"warehouse export {star}").drop_null()["total"].to_pylist() == [10]
+    assert ask(f"warehouse export {star}").drop_null()["amount"].to_pylist() == [12] * 9
+
+    assert ask(f"lake maintain {month} --layer gold")["files_after"].to_pylist() == [1]
+    assert ask(f"lake detail {lake} --layer silver")["pickup_month"].to_pylist() == [1]
+    assert ask(f"lake replaced-files {lake}").num_rows == 1
+
+
+def test_a_delivery_is_looked_at_before_it_is_landed(ask, delivery):
+    deliveries = f"--deliveries 2024-01={delivery}"
+    assert ask(f"lake check-size {deliveries}")["passed"].to_pylist() == [False]
+    assert ask(f"lake check-columns {deliveries}").num_rows == 0
+    assert ask(f"lake conform {deliveries}").num_rows == 4
+
+
+def test_a_csv_file_is_appended_with_the_types_of_the_table(run, ask, tmp_path, odd_dir):
+    table, more = f"--table {tmp_path}/zones", tmp_path / "more.csv"
+    more.write_text('location_id,borough,zone_name,service_zone\n77,West,"Pier, Old",\n')
+    run(f"table create {table} --source {odd_dir}/taxi_zones.parquet --key location_id")
+    run(f"table append {table} --source {more}")
+
+    added = ask(f"table changes {table} --key location_id --since 0").to_pylist()
+    assert [tuple(row.values()) for row in added] == [(77, "insert", "West", "Pier, Old", None)]
 
 
 def test_an_enforcing_run_fails_if_it_holds_a_month(run, tmp_path, zone_file, delivery, capsys):
