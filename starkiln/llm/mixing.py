@@ -65,9 +65,10 @@ def mix_sources(
     leaf's very last document. Input columns of these names are replaced. No leaf is read more than
     ``max_epochs`` times, so the mix is smaller than asked if the whole tree runs short.
 
-    ``tokens`` is a column of token counts; without it, words are counted. Rows without tokens,
-    null and empty texts among them, are not drawn. Rows that repeat id and text count each time,
-    and are drawn together; where the cut falls on them they share what is left, rounded up.
+    ``tokens`` is a column of counts, such as ``tokens.token_count``; without it, words are counted.
+    It is evaluated in two scans, so store a costly one first. Rows without tokens, null and empty
+    texts among them, are not drawn. Rows that repeat id and text count each time, and are drawn
+    together; where the cut falls on them they share what is left, rounded up.
     """
     if not levels or max_epochs < 0 or (total_tokens or 0) < 0:
         raise ValueError("a mix needs a level, and neither epochs nor tokens can be negative")

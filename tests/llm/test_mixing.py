@@ -2,9 +2,12 @@ import random
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from starkiln.llm.mixing import Level, allocate_budgets, mix_sources
 from starkiln.llm.queries import DOMAIN_WEIGHTS, training_mix
+from starkiln.llm.tokens import token_count
 from starkiln.sources.inputs import read_input
 from starkiln.sources.literal import literal_table
 from tests.helpers import bag, plan_of
@@ -103,6 +106,20 @@ def test_given_token_counts_and_an_empty_table(spark):
     assert mix_sources(docs.limit(0), [Level("lang")]).count() == 0
 
 
+def test_a_budget_in_the_tokens_of_a_tokenizer(spark, tmp_path):
+    # A vocabulary that is made up for the test: "ab" is one token, and other letters one each.
+    tokenizer = Tokenizer(BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")]))
+    tokenizer.enable_truncation(3)
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    rows = [(1, "ab" * 9, "en", "s"), (2, "bba", "de", "s"), (3, None, "de", "s")]
+
+    counts = token_count(spark, str(tmp_path / "tokenizer.json"))
+    mixed = mix_sources(literal_table(spark, rows, COLUMNS), [Level("lang")], tokens=counts)
+
+    taken = mixed.select("doc_id", "n_tokens", "n_taken")
+    assert bag(taken) == bag([(1, 9, 6), (2, 3, 3), (2, 3, 3)])
+
+
 def test_the_standard_mix_meets_its_weights_without_shuffling_text(spark, medium_dir):
     texts = read_input(spark, medium_dir, "documents").collect()
     total, taken = sum(len(row.text.encode().split()) for row in texts), Counter()
