@@ -26,6 +26,9 @@ _IN_URL = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}(?=@)"
 _LONG_TOKEN = r"[A-Za-z0-9_+/-]{16,}+(?:\.[A-Za-z0-9_-]{16,}+){0,2}={0,2}"
 CANDIDATE = f"(?<![A-Za-z0-9])(?:{_ASSIGNED}|{_IN_URL}|{_LONG_TOKEN})"
 
+# How the keys of some well-known services begin. That is a hint to the forest, not a verdict.
+_ISSUER_PREFIX = "^(AIza|AKIA|ASIA|eyJ|gh[opsu]_|glpat-|sk[-_]|xox[abp]-)"
+
 CONTEXT_CHARS, NEIGHBOURS = 60, 3
 
 # Words that identifiers and placeholders are often made of. Training adds those of the corpus.
@@ -192,6 +195,8 @@ def _features(vocabulary: dict[str, list[str]]) -> dict[str, Column]:
         "kind_changes": share(kinds, r"(.)(?!\1|$)"),
         "digit_letter_changes": share(kinds, "0(?=[aA])|[aA](?=0)"),
         "case_changes": share(kinds, "a(?=A)|A(?=a)"),
+        "consonant_pairs": share("value", "(?i)[b-df-hj-np-tv-z](?=[b-df-hj-np-tv-z])"),
+        "issuer_prefix": F.col("value").rlike(_ISSUER_PREFIX),
         "doubled_characters": share("value", r"(.)(?=\1)"),
         "digit_share": share(kinds, "0"),
         "symbol_share": share(kinds, "[^aA0]"),
