@@ -126,7 +126,8 @@ def scd2_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save dimension and staging as named tables, merge them, and cluster the result."""
     database = Database.scratch(spark, "customers")
     dimension = database.versioned_table("dim_customer")
-    dimension.create(read_input(spark, data_dir, "customer_history"), key=CUSTOMER.key)
+    # Without key ranges, so that a name is in a few files of the table and not of every range.
+    dimension.create(read_input(spark, data_dir, "customer_history"))
     database.save("customer_staging", read_input(spark, data_dir, "customer_staging"))
     merge_staging(dimension, database.table("customer_staging"))
     cluster_for_lookups(dimension)

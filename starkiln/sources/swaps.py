@@ -5,6 +5,7 @@ replaces moves to ``_replaced``, where it stays until someone clears it away. Sp
 both. If a job stops between these steps, ``finish_swaps`` takes the remaining ones.
 """
 
+from threading import RLock
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -14,6 +15,9 @@ from starkiln.sources.files import data_files, entry_names, exists, make_tempora
 
 _INCOMING, _REPLACED = "_incoming", "_replaced"
 
+# Jobs run side by side, and none may take another's swap for one that was left unfinished.
+_ONE_SWAP_AT_A_TIME = RLock()
+
 
 def staging_folder(spark: SparkSession, root: str) -> str:
     """A new folder that readers of the root skip. What is left in it goes with the application."""
@@ -22,18 +26,20 @@ def staging_folder(spark: SparkSession, root: str) -> str:
 
 def swap_in(spark: SparkSession, staged: str, root: str, name: str) -> None:
     """Make a staged folder of the same file system the folder ``name`` under the root."""
-    finish_swaps(spark, root)
-    move(spark, staged, f"{root}/{_INCOMING}/{quote(name, safe='')}")
-    finish_swaps(spark, root)
+    with _ONE_SWAP_AT_A_TIME:
+        finish_swaps(spark, root)
+        move(spark, staged, f"{root}/{_INCOMING}/{quote(name, safe='')}")
+        finish_swaps(spark, root)
 
 
 def finish_swaps(spark: SparkSession, root: str) -> None:
     """Complete the swaps that were begun under a root, if any."""
-    for entry in entry_names(spark, f"{root}/{_INCOMING}"):
-        target = f"{root}/{unquote(entry)}"
-        if exists(spark, target):
-            move(spark, target, f"{root}/{_REPLACED}/{entry}-{uuid4().hex[:12]}")
-        move(spark, f"{root}/{_INCOMING}/{entry}", target)
+    with _ONE_SWAP_AT_A_TIME:
+        for entry in entry_names(spark, f"{root}/{_INCOMING}"):
+            target = f"{root}/{unquote(entry)}"
+            if exists(spark, target):
+                move(spark, target, f"{root}/{_REPLACED}/{entry}-{uuid4().hex[:12]}")
+            move(spark, f"{root}/{_INCOMING}/{entry}", target)
 
 
 def replaced_files(spark: SparkSession, *roots: str) -> DataFrame:
