@@ -1,9 +1,11 @@
-"""From raw documents to a training mix, in five stages.
+"""From raw documents to a training mix, in five stages: ``corpus_pipeline.py DATA TARGET``.
 
 Each stage takes what the one before it kept. All but the last return the columns that they were
 given. An empty table stays empty, and columns beyond those of ``documents`` are carried along.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from starkiln.llm.line_dedup import drop_repeated_lines
 from starkiln.llm.mixing import mix_sources
 from starkiln.llm.quality_classifier import score_quality, train_line_model
 from starkiln.llm.queries import standard_mix, training_labels
+from starkiln.session import job_session
 from starkiln.sources.inputs import read_input
 from starkiln.sources.scratch import materialize
 
@@ -71,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("target", help="the new folder to write the mix to")
+    arguments = parser.parse_args()
+    run(job_session(), arguments.data).write.parquet(arguments.target)
+
+
+if __name__ == "__main__":
+    main()
