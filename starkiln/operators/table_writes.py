@@ -72,7 +72,9 @@ def merge_update(
     merged = update_where(match_source(part.rows, source, key), changed, incoming)
     merged = merged.observe(seen, F.count_if(matched).alias("matched")).drop("source")
     version = table.rewrite(part, merged, "merge")
-    return MergeReport(version.number, seen.get["matched"], version.rows_updated)
+    # Spark drops a stage without rows from the plan, and what was observed in it too.
+    rows_matched = seen.get["matched"] if version.row_count > part.other_rows else 0
+    return MergeReport(version.number, rows_matched, version.rows_updated)
 
 
 def upsert_batches(table: VersionedTable, batches: DataFrame, key: str, batch_no: str) -> None:

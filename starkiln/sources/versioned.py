@@ -18,7 +18,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from starkiln.errors import JobError
 from starkiln.sources.files import exists, partition_folders, read_note, write_note, write_parquet
@@ -211,7 +211,7 @@ class VersionedTable:
     ) -> None:
         """Create the table without rows unless it exists."""
         if not self.version_count():
-            self.commit("create", Contents(schema, Layout(partition_by, key, self._rows_per_range)))
+            self.commit("create", Contents(schema, self._new_layout(schema, partition_by, key)))
 
     def create(
         self, rows: DataFrame, partition_by: Sequence[str] = (), key: str | None = None
@@ -220,7 +220,7 @@ class VersionedTable:
 
         Name the ``key`` that later batches will be merged on, to store the rows by its ranges.
         """
-        layout = Layout(partition_by, key, self._rows_per_range)
+        layout = self._new_layout(rows.schema, partition_by, key)
         contents = self.stage(_all_inserted(rows), layout.split_for(rows) if key else layout)
         return self.commit("create", contents, progress={})
 
@@ -336,6 +336,13 @@ class VersionedTable:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {self._select(version)}")
         return version
 
+    def _new_layout(
+        self, schema: StructType, partition_by: Sequence[str], key: str | None
+    ) -> Layout:
+        if key and not (key in schema.names and isinstance(schema[key].dataType, IntegralType)):
+            raise SchemaMismatchError(f"key ranges need a column of whole numbers, not {key}")
+        return Layout(partition_by, key, self._rows_per_range)
+
     def _select(self, version: Version) -> str:
         if not version.row_count:
             typed = (

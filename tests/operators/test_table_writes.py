@@ -83,6 +83,22 @@ def test_a_batch_of_neighbouring_keys_reads_and_rewrites_only_their_ranges(spark
     assert dict(table.read().groupBy("value").count().collect()) == {0: 96, 2: 4}
 
 
+def test_key_ranges_take_nulls_extremes_moved_keys_and_empty_batches(spark, new_table):
+    keys = [None, -(2**63), *range(2**63 - 60, 2**63), *range(30), *[7] * 40]
+    table, rows = new_table(), literal_table(spark, [(k, 0) for k in keys], "id long, value int")
+    table.create(rows, key="id")
+
+    update_table(table, F.col("id") == 2**63 - 1, {"id": F.lit(-5)})
+    source = table.read().distinct().withColumn("value", F.lit(1))
+
+    assert merge_update(table, source.limit(0), "id", ["value"])[1:] == (0, 0)
+    assert merge_update(table, source.where("id IN (-5, 7)"), "id", ["value"])[1:] == (42, 42)
+    assert merge_update(table, source, "id", ["value"]).rows_matched == len(keys) - 1
+    assert table.version().row_count == table.read().count() == len(keys)
+    with pytest.raises(SchemaMismatchError):
+        table.create(rows.select(F.col("id").cast("string")), key="id")
+
+
 def test_a_range_that_keeps_growing_is_split(spark, new_table):
     table = new_table()
     batches = spark.range(-50, 100).withColumn("batch", ((F.col("id") + 50) / 50).cast("int"))
