@@ -67,7 +67,7 @@ def train_languages(
         return pa.table({"language": chosen["language"][:1], "size": [len(text)], "edges": [edges]})
 
     start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1)))
-    passage = F.substring("text", start.cast("int") + 1, PASSAGE_CHARS)
+    passage = F.make_valid_utf8(F.substring("text", start.cast("int") + 1, PASSAGE_CHARS))
     automata = (
         labelled.join(F.broadcast(docs.sparkSession.createDataFrame(shares)), "language")
         .where(F.col("draw") <= F.col("share"))
@@ -97,7 +97,8 @@ def identify_languages(docs: DataFrame, automata: Sequence[Automaton]) -> DataFr
         parts = arrays.text_portions(texts, _PARSED_AT_ONCE)
         return pa.concat_arrays([_identify(known, texts[part]) for part in parts])
 
-    judged = docs.select(whole_row(), computed_once(identify("text").alias("found")))
+    found = identify(F.make_valid_utf8("text")).alias("found")
+    judged = docs.select(whole_row(), computed_once(found))
     return unpack_row(judged, lang_pred=F.col("found.language"), score=F.col("found.score"))
 
 

@@ -88,6 +88,12 @@ def test_odd_rows(spark, automata):
     assert_columns_survive(rows[0], replaced=["score"])
 
 
+def test_half_a_character_does_no_harm(spark, automata):
+    # The last character is cut on purpose, as removing a substring may leave it.
+    text = F.lit(speak("other", 20, 1).encode()[:-1]).cast("string").alias("text")
+    assert identify_languages(spark.range(1).select(text), automata).first().lang_pred == "other"
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = [Automaton(name, 5, suffix_automaton(b" abc ")) for name in ("one", "two")]
     assert identify_languages(documents(spark, ["abc"]), twins).first()[2:] == ("one", 0.5)
