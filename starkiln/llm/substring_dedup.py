@@ -4,38 +4,43 @@ A *window* is any ``length`` consecutive bytes of a text. Its *anchor* is the pl
 gram of a third of that length has the lowest hash. Equal windows have equal anchors, so it is
 enough to sort the suffixes that start at anchors, and each gram's suffixes can be sorted apart.
 
-1. Documents are dealt into blocks of a few megabytes, and the anchor grams are counted.
+1. Documents are dealt into blocks of a few megabytes, equal texts together, and the anchor grams
+   are counted.
 2. Around each anchor whose gram repeats, the *piece* of text that holds its windows is cut out.
 3. The pieces of a gram are sorted by the suffix at the anchor, and by the text before it read
    backwards. Two windows are equal when their pieces agree far enough in both orders.
 4. The windows that are not the first of their kind go back to their blocks and are cut out.
 
-Step 3 runs within each block before any piece is shuffled, which disposes of most mass copies. A
+Step 3 runs within each block before any piece is shuffled, which disposes of most copies. A
 gram that is still frequent is *crowded* and never gathered: its pieces meet their exact copies
 first, and what is left of them meets window by window.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starkiln.llm import arrays
-from starkiln.llm.documents import IDENTITY, block_count, identity
+from starkiln.llm.documents import IDENTITY, identity
 from starkiln.llm.suffix_sort import BASES, suffix_array
+from starkiln.operators.joins import lookup_join
 from starkiln.session import shuffle_partitions
+from starkiln.sources.scratch import materialize
 
 _HASHED_AT_ONCE = 1 << 15
 _SORTED_AT_ONCE = 1 << 13
+_BYTES_PER_ROW = 64
 
-# A piece is bytes ``start`` to ``end`` of a document, with the anchor ``lead`` bytes in. A row
-# without gram and bytes is a span that has been found to repeat.
+# A piece is bytes ``start`` to ``end`` of a document, with the anchor ``lead`` bytes in. Whether
+# it is ``crowded`` is null if no other block has its gram. A row without gram and bytes is a span
+# that has been found to repeat.
 _PIECE = pa.schema(
     {
         "id": pa.int64(),
@@ -68,31 +73,51 @@ def remove_repeated_substrings(
     if length < 1:
         raise ValueError("a repeated string has at least one byte")
     windows, piece_schema = _Windows(length), from_arrow_schema(_PIECE)
-    count = max(block_count(docs, block_bytes), shuffle_partitions(docs.sparkSession))
-    block = F.pmod(F.xxhash64(*IDENTITY), F.lit(count))
     texts = docs.select(F.col("doc_id").cast("long"), "text", *identity())
+    by_block = _plan_blocks(texts, block_bytes)
 
-    def blocks():
-        # The three uses are the same exchange, so the texts are shuffled once.
-        return texts.toDF(*texts.columns).withColumn("block", block).groupBy("block")
-
-    uses = F.sum("uses").over(Window.partitionBy("gram"))
+    everywhere = Window.partitionBy("gram")
+    uses, blocks = F.sum("uses").over(everywhere), F.count("*").over(everywhere)
     repeated_grams = (
-        blocks()
-        .applyInArrow(lambda docs: windows.count_grams(docs), "block long, gram long, uses long")
-        .withColumn("uses", uses)
+        by_block(texts)
+        .applyInArrow(lambda block: windows.count_grams(block), "block int, gram long, uses long")
+        .withColumns({"uses": uses, "crowded": F.when(blocks > 1, uses > crowd)})
         .where(F.col("uses") > 1)
-        .select("block", "gram", (F.col("uses") > crowd).alias("crowded"))
+        .drop("uses")
     )
     pieces = (
-        blocks()
-        .cogroup(repeated_grams.groupBy("block"))
-        .applyInArrow(lambda docs, grams: windows.sort_within_block(docs, grams), piece_schema)
+        by_block(texts)
+        .cogroup(by_block(repeated_grams))
+        .applyInArrow(lambda block, grams: windows.sort_within_block(block, grams), piece_schema)
     )
     pieces = _gathered(pieces).mapInArrow(windows.sort_across_blocks, piece_schema)
     spans = _gathered(pieces).mapInArrow(windows.sort_single_windows, piece_schema)
-    spans = spans.select(*IDENTITY, "start", "end", block.alias("block"))
-    return blocks().cogroup(spans.groupBy("block")).applyInArrow(_cut_spans, _RESULT)
+    spans = spans.select(*IDENTITY, "start", "end")
+    return by_block(texts).cogroup(by_block(spans)).applyInArrow(_cut_spans, _RESULT)
+
+
+def _plan_blocks(texts: DataFrame, block_bytes: int) -> Callable[[DataFrame], GroupedData]:
+    """A function that groups rows by their ``block`` or, failing that, by their document's.
+
+    Copies of a text that would fill half a block are spread over several. However often the texts
+    are grouped, that is the same exchange, and they are shuffled once.
+    """
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW).alias("size")
+    kinds = materialize(texts.groupBy("variant").agg(size, F.count("*").alias("copies")))
+    spread = F.least(F.ceil(2 * F.col("size") / block_bytes), "copies").alias("spread")
+    frequent = materialize(kinds.select("variant", spread).where(F.col("spread") > 1))
+    spark, total = texts.sparkSession, kinds.agg(F.sum("size")).first()[0] or 0
+    count = max(total // block_bytes + 1, spark.sparkContext.defaultParallelism)
+    salt = F.pmod(F.xxhash64("id"), F.coalesce("spread", F.lit(1)))
+    block = F.pmod(F.xxhash64("variant", salt), F.lit(count)).cast("int").alias("block")
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        if "block" not in rows.columns:
+            joined = lookup_join(rows, frequent, "variant", keys_like=texts)
+            rows = joined.select(*rows.columns, block)
+        return rows.repartitionById(min(count, shuffle_partitions(spark)), "block").groupBy("block")
+
+    return by_block
 
 
 def _gathered(pieces: DataFrame) -> DataFrame:
@@ -115,14 +140,15 @@ class _Windows:
         """How many anchors of a block have each gram."""
         anchors = self._anchors(*arrays.flat_bytes(_in_order(block)["text"]))
         grams, uses = np.unique(anchors["gram"], return_counts=True)
-        number = np.full(len(grams), block["block"][0].as_py())
+        number = np.full(len(grams), block["block"][0].as_py(), np.int32)
         return pa.table({"block": number, "gram": grams, "uses": uses})
 
     def sort_within_block(self, block: pa.Table, repeated_grams: pa.Table) -> pa.Table:
         """The spans that repeat within a block, and the pieces that may repeat another block."""
         found = []
         for pieces, first, repeated in self._sift(self._cut_pieces(block, repeated_grams)):
-            found += [self._spans(pieces, repeated), pieces.filter(first.any(axis=0))]
+            travelling = pc.and_(pieces["crowded"].is_valid(), first.any(axis=0))
+            found += [self._spans(pieces, repeated), pieces.filter(travelling)]
         return pa.Table.from_batches(found, _PIECE)
 
     def sort_across_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +203,7 @@ class _Windows:
                 start=start - offsets[doc],
                 end=end - offsets[doc],
                 gram=anchors["gram"][rows],
-                crowded=repeated_grams["crowded"].to_numpy()[known[rows]],
+                crowded=repeated_grams["crowded"].combine_chunks().take(known[rows]),
                 lead=anchors["at"][rows] - start,
                 bytes=_substrings(data, start, end - start),
             )

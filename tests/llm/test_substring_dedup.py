@@ -115,4 +115,4 @@ def test_the_report_equals_brute_force_and_shuffles_the_texts_once(spark, medium
     ]
     report = repeated_substrings(spark, medium_dir)
     assert [row[2:] for row in sorted(report.collect())] == expected
-    assert plan_of(report).split("Initial Plan")[0].count("FileScan") == 1
+    assert plan_of(report).split("Initial Plan")[0].count("FileScan parquet [doc_id") == 1
