@@ -20,6 +20,7 @@ from xxhash import xxh3_64_intdigest
 
 from starkiln.llm import arrays
 from starkiln.llm.documents import block_count
+from starkiln.session import shuffle_partitions
 
 # The most frequent shingles are not gathered in one task; they stay columns of their own. Any
 # beyond this many is rarer than all of those, and is gathered like the rest.
@@ -45,7 +46,8 @@ def shingle_rows(docs: DataFrame, words: int, block_bytes: int, crowd: int) -> D
 
     column = F.when(F.isnotnull("name"), F.struct("spread", "name", "leader", "weight"))
     return (
-        texts.mapInArrow(transposer.deal, "block long, sizes boolean, ids binary, values binary")
+        texts.mapInArrow(transposer.deal, "block int, sizes boolean, ids binary, values binary")
+        .repartitionById(min(blocks, shuffle_partitions(docs.sparkSession)), "block")
         .groupBy("block")
         .applyInArrow(
             lambda block: transposer.merge_columns(block),
@@ -159,7 +161,7 @@ class _Transposer:
         bounds = 8 * np.append(firsts, len(block))
         return pa.RecordBatch.from_pydict(
             {
-                "block": block[firsts].astype(np.int64),
+                "block": block[firsts].astype(np.int32),
                 "sizes": np.full(len(firsts), are_sizes),
                 "ids": arrays.binary_array(steps, bounds),
                 "values": arrays.binary_array(values[order], bounds),
