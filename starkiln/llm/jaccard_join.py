@@ -11,6 +11,9 @@ For a threshold t:
 
 Equal rows are multiplied once. A large block is cut into tiles of bounded size, which are spread
 over the cluster. A tile returns a forest that spans its links, and their number, not the pairs.
+
+Counting every link takes every tile. Components alone do not: all rows of a large block first meet
+one band of it, and those that this has joined to the block's main component need not meet again.
 """
 
 from dataclasses import dataclass
@@ -37,6 +40,7 @@ def jaccard_components(
     docs: DataFrame,
     words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     tile_rows: int = 512,
     block_bytes: int = 6 << 20,
     crowd: int = 50_000,
@@ -46,6 +50,8 @@ def jaccard_components(
     Words are split at ASCII white space, with A-Z in lower case. A shingle is ``words`` consecutive
     words, or all of a shorter text. The result has each ``doc_id`` with its ``n_shingles``, its
     ``component_id`` (the smallest id that links lead to) and its ``n_links`` to other documents.
+    Without ``count_links`` that last column is absent, and a huge group of near copies costs work
+    in proportion to its size rather than to the square of its different texts.
 
     A text that is null or has no words links with nothing. Rows of one id are one document with
     the shingles of them all. Rows without an id cannot be referred to and are left out. Other
@@ -56,24 +62,22 @@ def jaccard_components(
     bounds = _Bounds(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
     rows = materialize(_mark_equal_rows(shingle_rows(docs, words, block_bytes, crowd), bounds))
     classes = materialize(_distinct_rows(rows, bounds))
-    forests = materialize(
-        _tiles(classes, tile_rows)
-        .groupBy("leader", "low", "high")
-        .applyInArrow(lambda tile: bounds.multiply(tile), "source long, target long, links long")
-    )
+    members = _block_members(classes, tile_rows)
+    open_bands = F.col("bands") if count_links else F.lit(1)
+    forests = _multiply_tiles(members.withColumn("open_bands", open_bands), bounds)
+    roots = connected_components(forests)
+    if not count_links and not (crowded := materialize(members.where("bands > 1"))).isEmpty():
+        more = _multiply_tiles(_set_main_components_apart(crowded, roots, tile_rows), bounds)
+        roots = connected_components(more.drop("links").union(roots.select("node", "root")))
 
     links = forests.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
-    outcomes = (
-        classes.select("kind", "node", "copies")
-        .join(links, "node", "left")
-        .join(connected_components(forests), "node", "left")
-    )
-    return lookup_join(rows.select("doc_id", "size", "kind"), outcomes, "kind").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("root", "node", "doc_id").alias("component_id"),
-        (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
-    )
+    outcomes = classes.select("kind", "node", "copies").join(roots, "node", "left")
+    columns = [F.coalesce("root", "node", "doc_id").alias("component_id")]
+    if count_links:
+        outcomes = outcomes.join(links, "node", "left")
+        columns.append((F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"))
+    found = lookup_join(rows.select("doc_id", "size", "kind"), outcomes, "kind")
+    return found.select("doc_id", F.col("size").alias("n_shingles"), *columns)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -82,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     Of rows that share an id, the one with the first text in sort order stays. Rows without an id
     all stay, and so do those without words.
     """
-    components = jaccard_components(docs, words, threshold)
+    components = jaccard_components(docs, words, threshold, count_links=False)
     first_ids = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     rows = docs.select(whole_row(), "doc_id")
     same_id = Window.partitionBy("doc_id").orderBy(F.col("row.text").asc_nulls_last())
@@ -175,15 +179,43 @@ def _distinct_rows(rows: DataFrame, bounds: _Bounds) -> DataFrame:
     )
 
 
-def _tiles(classes: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal each block's rows into bands, and send every row to the tiles of its band."""
-    members = classes.drop("kind").withColumn("leader", F.explode("leaders"))
+def _block_members(classes: DataFrame, tile_rows: int) -> DataFrame:
+    """Each row once per block that it shares, in one ``band`` of that block's ``bands``."""
     load = 1 + F.size("names") / _COLUMNS_PER_TILE_ROW
-    bands = F.ceil(F.col("load") / tile_rows)
+    members = classes.drop("kind").withColumns({"leader": F.explode("leaders"), "load": load})
+    return (
+        with_group_totals(members, ["leader"], ["node"], total=(F.sum, F.col("load")))
+        .withColumn("bands", F.ceil(F.col("total") / tile_rows))
+        .withColumn("band", F.pmod(F.hash("node"), "bands"))
+    )
+
+
+def _set_main_components_apart(members: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal blocks anew: the rows of a block's largest component last, in bands that are closed."""
+    labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mains = (
+        labelled.groupBy("leader", "root")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("leader")
+        .agg(F.max(F.struct("load", "root")).alias("main"))
+    )
+    closed = F.ceil(F.col("main.load") / tile_rows)
+    opened = F.ceil((F.col("total") - F.col("main.load")) / tile_rows)
+    band = F.when(F.col("root") == F.col("main.root"), opened + F.pmod(F.hash("node"), closed))
     return (
-        with_group_totals(members, ["leader"], ["node"], load=(F.sum, load))
-        .withColumn("band", F.pmod(F.hash("node"), bands))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), bands - 1)))
+        lookup_join(labelled, materialize(mains), "leader", keys_like=members)
+        .where(opened > 0)
+        .withColumns({"open_bands": opened, "bands": opened + closed})
+        .withColumn("band", band.otherwise(F.pmod(F.hash("node"), opened)))
+    )
+
+
+def _multiply_tiles(members: DataFrame, bounds: _Bounds) -> DataFrame:
+    """Multiply each of a block's first ``open_bands`` with all its bands, and store the forests."""
+    partners = F.when(F.col("band") < F.col("open_bands"), F.col("bands"))
+    others = F.sequence(F.lit(0), F.coalesce(partners, "open_bands") - 1)
+    return materialize(
+        members.withColumn("other", F.explode(others))
         .select(
             "leader",
             F.least("band", "other").alias("low"),
@@ -196,6 +228,8 @@ def _tiles(classes: DataFrame, tile_rows: int) -> DataFrame:
             "weights",
             F.filter("leaders", lambda other: other < F.col("leader")).alias("earlier_leaders"),
         )
+        .groupBy("leader", "low", "high")
+        .applyInArrow(lambda tile: bounds.multiply(tile), "source long, target long, links long")
     )
 
 

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from starkiln.llm import jaccard_join
 from starkiln.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from starkiln.llm.queries import near_duplicate_components
 from starkiln.sources.inputs import read_input
@@ -62,6 +63,8 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
         (5, 0.8, {"tile_rows": 4, "crowd": 6, "block_bytes": 2000}),
         (2, 0.5, {"tile_rows": 16, "crowd": 60}),
         (1, 1.0, {}),
+        (5, 0.8, {"tile_rows": 3, "count_links": False}),
+        (3, 0.9, {"tile_rows": 8, "count_links": False}),
     ],
 )
 def test_families_of_edited_texts_equal_brute_force(spark, width, threshold, options):
@@ -72,7 +75,8 @@ def test_families_of_edited_texts_equal_brute_force(spark, width, threshold, opt
     texts += [*ODD_TEXTS, *ODD_TEXTS, "A b\tc", "a  B c\n", "a b", "É", "é", "a " * 5, "a " * 9]
     dice.shuffle(texts)
     found = jaccard_components(documents(spark, texts), width, threshold, **options)
-    assert sorted(found.collect()) == by_brute_force(texts, width, threshold)
+    expected = [row[: len(found.columns)] for row in by_brute_force(texts, width, threshold)]
+    assert sorted(found.collect()) == expected
 
 
 def test_large_groups_of_copies_and_near_copies(spark, as_if_large):
@@ -83,6 +87,22 @@ def test_large_groups_of_copies_and_near_copies(spark, as_if_large):
     assert sorted(found.collect()) == by_brute_force(texts)
 
 
+def test_components_of_a_dense_group_take_few_tiles(spark, monkeypatch):
+    dice, page, forests = random.Random(1), prose(400, 1), []
+    texts = [edited(page, dice, 3) for _ in range(600)]
+    multiply = jaccard_join._multiply_tiles
+
+    def watched(*arguments):
+        forests.append(multiply(*arguments))
+        return forests[-1]
+
+    monkeypatch.setattr(jaccard_join, "_multiply_tiles", watched)
+    found = jaccard_components(documents(spark, texts), count_links=False, tile_rows=20)
+
+    assert bag(found.select("component_id")) == bag([(0,)] * 600)
+    assert sum(forest.count() for forest in forests) < 5 * 600
+
+
 def test_very_long_texts_are_compared_whole(spark):
     start, rest = prose(60_000, 1), prose(200_000, 2)
     texts = [f"{start} {rest}", f"{start} {prose(200_000, 3)}", f"{prose(9000, 4)} {start} {rest}"]
