@@ -98,8 +98,9 @@ def train_secret_model(
 ) -> SecretModel:
     """Fit the forest to at most ``max_examples`` labelled rows like those of ``find_candidates``.
 
-    Each word list has at most ``list_size`` words. Rows without a label are ignored, and other
-    nulls count as empty text. With no example at all, every candidate is taken for a secret.
+    At most ``list_size`` ordinary words are learned, and as many that speak for or against a
+    secret. Rows without a label are ignored, and other nulls count as empty text. With no example
+    at all, every candidate is taken for a secret.
     """
     sample = materialize(
         findings.where(F.isnotnull(label))
@@ -156,9 +157,9 @@ def _learn_vocabulary(sample: DataFrame, size: int) -> dict[str, list[str]]:
     harmless_words = F.concat(*map(_words, ("before", "value", "after")))
     ordinary = F.when(~F.col("secret"), F.filter(harmless_words, lambda word: F.length(word) > 3))
     places = _words_by_place() | {"dictionary": ordinary}
-    lists = F.array(*(F.struct(F.lit(place), F.array_distinct(places[place])) for place in places))
+    found = F.array(*(F.struct(F.lit(place), F.array_distinct(places[place])) for place in places))
     counts = (
-        sample.select("secret", F.inline(lists).alias("place", "words"))
+        sample.select("secret", F.inline(found).alias("place", "words"))
         .select("secret", "place", F.explode("words").alias("word"))
         .groupBy("place", "word")
         .agg(F.count("*").alias("uses"), F.count_if("secret").alias("secrets"))
@@ -167,16 +168,16 @@ def _learn_vocabulary(sample: DataFrame, size: int) -> dict[str, list[str]]:
     share = sample.agg(F.avg(F.col("secret").cast("double"))).scalar()
     uses = F.col("uses")
     lean = F.try_divide(F.col("secrets") - uses * share, F.sqrt(uses * share * (1 - share)))
-    name = (
-        F.when(F.col("place") == "dictionary", F.when(uses > 1, F.col("place")))
-        .when(lean > 3, F.concat(F.lit("alarming_"), "place"))
-        .when(lean < -3, F.concat(F.lit("calming_"), "place"))
-    )
-    rank = F.row_number().over(Window.partitionBy("name").orderBy(uses.desc(), "word"))
-    listed = counts.withColumn("name", name).where(F.isnotnull("name")).withColumn("rank", rank)
+    is_ordinary = F.col("place") == "dictionary"
+    side = F.when(lean > 0, "alarming_").otherwise("calming_")
+    lists = [
+        counts.where(is_ordinary & (uses > 1)),
+        counts.where(~is_ordinary & (F.abs(lean) > 3)).withColumn("place", F.concat(side, "place")),
+    ]
     vocabulary = {}
-    for row in listed.where(F.col("rank") <= size).select("name", "word").collect():
-        vocabulary.setdefault(row["name"], []).append(row["word"])
+    for listed in lists:
+        for row in listed.orderBy(uses.desc(), "place", "word").take(size):
+            vocabulary.setdefault(row["place"], []).append(row["word"])
     return vocabulary
 
 
