@@ -25,16 +25,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 def unseen_rows(rows: DataFrame, seen: DataFrame, digest: str | None = None) -> DataFrame:
     """The distinct rows that ``seen`` lacks, each with its number of ``copies``.
 
-    The sides first meet as distinct hashes alone, or as their ``digest`` column if they have one.
-    Only seen rows with a shared hash are then compared whole. Both sides are counted in one
-    aggregation, so no task meets all copies of a row, and null and NaN equal themselves.
+    Only seen rows with the hash of one of the rows, or its ``digest`` column, are compared whole.
+    The distinct hashes are broadcast if they are few. If not, the sides first meet as hashes alone,
+    and whole seen rows are shuffled only if even the shared hashes are too many. Both sides are
+    counted in one aggregation, so no task meets all copies of a row. Null and NaN equal themselves.
     """
     hashed = F.col(digest) if digest else F.xxhash64(*rows.columns)
     ours, theirs = (side.select(hashed.alias("_digest")).distinct() for side in (rows, seen))
-    shared = ours.join(theirs, "_digest")
-    found = shared.limit(MAX_BROADCAST_DIGESTS + 1).toArrow()
-    if found.num_rows <= MAX_BROADCAST_DIGESTS:
-        shared = F.broadcast(rows.sparkSession.createDataFrame(found, shared.schema))
+    for shared in (ours, ours.join(theirs, "_digest")):
+        found = shared.limit(MAX_BROADCAST_DIGESTS + 1).toArrow()
+        if found.num_rows <= MAX_BROADCAST_DIGESTS:
+            shared = F.broadcast(rows.sparkSession.createDataFrame(found, shared.schema))
+            break
     seen = seen.join(shared, hashed == F.col("_digest"), "left_semi")
     return (
         stack([rows.withColumn("_new", F.lit(True)), seen.select(*rows.columns)])

@@ -26,6 +26,7 @@ from starkiln.operators.table_writes import (
     progress_after,
     slice_with_keys,
 )
+from starkiln.session import run_together
 from starkiln.sources.catalog import Database
 from starkiln.sources.inputs import read_input
 from starkiln.sources.versioned import CHANGE, Slice, Version, VersionedTable
@@ -126,9 +127,12 @@ def scd2_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save dimension and staging as named tables, merge them, and cluster the result."""
     database = Database.scratch(spark, "customers")
     dimension = database.versioned_table("dim_customer")
-    # Without key ranges, so that a name is in a few files of the table and not of every range.
-    dimension.create(read_input(spark, data_dir, "customer_history"))
-    database.save("customer_staging", read_input(spark, data_dir, "customer_staging"))
+    saves = [
+        # Without key ranges, so that a name is in a few files of the table and not of every range.
+        lambda: dimension.create(read_input(spark, data_dir, "customer_history")),
+        lambda: database.save("customer_staging", read_input(spark, data_dir, "customer_staging")),
+    ]
+    run_together(spark, saves)
     merge_staging(dimension, database.table("customer_staging"))
     cluster_for_lookups(dimension)
     return dimension.read()

@@ -1,4 +1,4 @@
--- The outcome when each delivery arrives as one micro-batch, in order.
+-- The outcome when deliveries arrive in order. The last one closes no hour yet.
 WITH trips AS (
     SELECT
         *,
@@ -8,6 +8,12 @@ WITH trips AS (
         if(plausible AND is_valid, hour_start - INTERVAL 2 DAY, NULL) AS closes_before
     FROM ${judged_trips}
 ),
+lined AS (
+    SELECT *, max(closes_before) OVER (
+        ORDER BY file_year, file_month RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
+    ) AS line
+    FROM trips
+),
 judged AS (
     SELECT
         hour_start,
@@ -15,13 +21,11 @@ judged AS (
         CASE
             WHEN NOT plausible THEN 'wrong_clock'
             WHEN NOT is_valid THEN 'invalid'
-            WHEN hour_start < max(closes_before) OVER (
-                ORDER BY file_year, file_month RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
-            ) THEN 'late'
-            WHEN hour_start < max(closes_before) OVER () THEN 'final'
+            WHEN hour_start < line THEN 'late'
+            WHEN hour_start < max(line) FILTER (plausible AND is_valid) OVER () THEN 'final'
             ELSE 'open'
         END AS status
-    FROM trips
+    FROM lined
 )
 SELECT hour_start, status, count(*) AS trips, coalesce(sum(exact_fare), 0)::DOUBLE AS revenue
 FROM judged

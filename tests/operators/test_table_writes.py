@@ -166,11 +166,12 @@ def test_a_small_batch_gives_the_same_without_shuffling_a_large_table(spark, con
     )
 
 
-def test_millions_of_copies_of_a_row_broadcast_one_hash(spark):
-    copies = spark.range(3_000_000).select((F.col("id") / 2_999_999).cast("long").alias("id"))
-    unseen = unseen_rows(copies, spark.range(-1000, 1))
+@pytest.mark.parametrize("new_rows", [0, 600_000])
+def test_millions_of_copies_of_a_seen_row_broadcast_one_hash(spark, new_rows):
+    rows = spark.range(-3_000_000, new_rows + 1).select(F.greatest("id", F.lit(0)).alias("id"))
+    unseen = unseen_rows(rows, spark.range(-1000, 1))
 
-    assert unseen.collect() == [(1, 1)]
+    assert unseen.count() == new_rows
     assert re.search(r"LocalRelation \[_digest.*rowCount=1\)", plan_of(unseen, "cost"))
     assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(unseen))
 
