@@ -47,7 +47,11 @@ class PositionalIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str, segment_bytes: int = 2 << 20) -> "PositionalIndex":
-        """Index every word of every ``text`` into a new folder. A null text has no words."""
+        """Index every word of every ``text`` into a new folder.
+
+        A null text has no words, and a very long one fills a segment by itself. A null ``doc_id``
+        is kept as it is. Other columns are ignored.
+        """
         texts = docs.select(F.col("doc_id").cast("long"), *identity(), "text")
         segments = texts.mapInArrow(partial(_index_segments, segment_bytes), _SEGMENT)
         writer = segments.write.option("parquet.page.size.row.check.min", 1)
@@ -70,8 +74,9 @@ class PositionalIndex:
         whether they are ``exact``; ranges of one item and kind are joined where they touch.
         ``n_hit`` of the ``n_words`` words lie in an exact match.
 
-        An item without words matches nothing, and one without an id matches under a null id.
-        Rows of the corpus that repeat id and text give one row. The benchmark is sent to the
+        An item without words matches nothing, one without an id matches under a null id, and a
+        repeated one counts once. Rows of the corpus that repeat id and text give one row. An empty
+        corpus gives no rows, and an empty benchmark no matches. The benchmark is sent to the
         executors in blocks of about ``block_bytes``, with one scan of the index for each.
         """
         if window < 1 or slop < 0:
@@ -102,7 +107,8 @@ class PositionalIndex:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, unchanged, in whose text no window of a benchmark item occurs as a phrase.
 
-    Null and empty texts stay. Each row is judged by its own text, whatever its id.
+    Null and empty texts stay. Each row is judged by its own whole text, whatever its id, so
+    repeated rows fare alike. All columns are kept, and an empty table stays empty.
     """
     found = PositionalIndex.scratch(docs).search(benchmark, window)
     contaminated = materialize(found.where(F.col("n_hit") > 0).select(*IDENTITY))

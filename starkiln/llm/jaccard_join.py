@@ -53,9 +53,10 @@ def jaccard_components(
     Without ``count_links`` that last column is absent, and a huge group of near copies costs work
     in proportion to its size rather than to the square of its different texts.
 
-    A text that is null or has no words links with nothing. Rows of one id are one document with
-    the shingles of them all. Rows without an id cannot be referred to and are left out. Other
-    columns are ignored. The last three parameters bound the work of a task, not the result.
+    A text that is null or has no words links with nothing, and one of any length is compared whole.
+    Rows of one id are one document with the shingles of them all. Rows without an id cannot be
+    referred to and are left out. Other columns are ignored, and an empty table gives no rows. The
+    last three parameters bound the work of a task, not the result.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle has at least one word, and the threshold lies in (0, 1]")
@@ -84,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     """Keep, unchanged, the document of the smallest id in each component.
 
     Of rows that share an id, the one with the first text in sort order stays. Rows without an id
-    all stay, and so do those without words.
+    all stay, and so do those without words. All columns are kept, and an empty table stays empty.
     """
     components = jaccard_components(docs, words, threshold, count_links=False)
     first_ids = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")

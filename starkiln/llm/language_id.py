@@ -87,7 +87,8 @@ def identify_languages(docs: DataFrame, automata: Sequence[Automaton]) -> DataFr
 
     A text that is null or has no letter is ``und`` with a score of 0, and so is every text if no
     language was learned. Of languages that tie, the first wins. Every row is judged by its text
-    alone and without a shuffle. Input columns of those two names are replaced.
+    alone, however long, and without a shuffle, so repeated rows fare alike and an empty table stays
+    empty. Input columns of those two names are replaced, and all others kept.
     """
     model = docs.sparkSession.sparkContext.broadcast([tuple(automaton) for automaton in automata])
 

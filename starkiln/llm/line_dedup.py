@@ -35,9 +35,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     above them. The rows keep their columns and get ``n_lines`` and the numbers, from 0, of their
     ``removed_lines``, which replace input columns of those names.
 
-    A null text stays null and has no lines. Documents without an id come last, and different texts
-    under one id come in the order of their hashes. Rows that repeat id and text are one document:
-    they delete nothing from each other, and all get the same result.
+    A null text stays null and has no lines, a text of any length is taken whole, and an empty table
+    stays empty. Documents without an id come last, and different texts under one id come in the
+    order of their hashes. Rows that repeat id and text are one document: they delete nothing from
+    each other, and all get the same result.
     """
     cleaned = _delete(docs, _repeated_lines(docs, min_lines, min_chars))
     return unpack_row(cleaned, **{name: F.col(name) for name in cleaned.columns[1:]})

@@ -67,7 +67,8 @@ def mix_sources(
 
     ``tokens`` is a column of counts, such as ``tokens.token_count``; without it, words are counted.
     It is evaluated in two scans, so store a costly one first. Rows without tokens, null and empty
-    texts among them, are not drawn. Rows that repeat id and text count each time, and are drawn
+    texts among them, are not drawn, and an empty table gives an empty mix. A text longer than its
+    leaf's budget comes back whole. Rows that repeat id and text count each time, and are drawn
     together; where the cut falls on them they share what is left, rounded up.
     """
     if not levels or max_epochs < 0 or (total_tokens or 0) < 0:

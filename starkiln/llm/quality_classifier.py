@@ -67,7 +67,8 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
 
     A line's score is its probability of being good, and its weight is its length. Lines without a
     word have a null score, and a text without words, or null, scores 0. Every row is scored by its
-    text alone and without a shuffle. Input columns of those two names are replaced.
+    whole text alone and without a shuffle, so repeated rows score alike and an empty table stays
+    empty. Input columns of those two names are replaced, and all others kept.
     """
 
     @F.arrow_udf("score double, line_scores array<double>")

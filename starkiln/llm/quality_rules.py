@@ -61,8 +61,9 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     (``n_symbols``), lines with a word that equal an earlier one (``n_dup_lines``) and words inside
     a window that occurs twice in the text (``n_repeat_words``).
 
-    A null text has no words and so fails the fixed limits. Every row is judged by its text alone.
-    Input columns with the names of the added ones are replaced.
+    A null or empty text has no words and so fails the fixed limits. Every row is judged by its
+    whole text alone, so repeated rows fare alike and an empty table stays empty. Input columns with
+    the names of the added ones are replaced, and all others kept.
     """
     judged = _measure(docs).withColumn("rejected_by", first_matching_rule(rules))
     return unpack_row(

@@ -59,7 +59,9 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate: ``doc_id``, ``path``, ``start``, ``value``, ``before`` and ``after``.
 
     ``start`` counts characters from 0. The context reaches up to the next candidate on either side.
-    Null texts have no candidates, and rows that repeat id, path and text give theirs once.
+    Texts of any length are scanned whole. Null and empty ones, like an empty table, have no
+    candidates. Null ids and paths stay null, and rows that repeat id, path and text give their
+    candidates once. Other columns are ignored.
     """
 
     def candidate(value: Column, number: Column) -> Column:
@@ -121,7 +123,8 @@ def judge_candidates(
 ) -> DataFrame:
     """Add each candidate's ``probability`` of being a secret, and the verdict ``is_secret``.
 
-    Nulls count as empty text. Input columns of those two names are replaced.
+    Nulls count as empty text, and a vote right on the threshold is a secret. Every row is judged by
+    itself. Input columns of those two names are replaced, and all others kept.
     """
     features = (feature.alias(name) for name, feature in _features(model.vocabulary).items())
     voted = (

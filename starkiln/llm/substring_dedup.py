@@ -65,10 +65,11 @@ def remove_repeated_substrings(
     UTF-8, and strings are judged on the input. The result has ``doc_id``, ``n_bytes``, the removed
     half-open byte ``spans`` and the ``kept`` bytes, which a cut may leave with half a character.
 
-    A null text is empty. Documents without an id come last, and different texts under one id come
-    in the order of their hashes. Rows that repeat id and text are one document and give one row.
-    Other columns are ignored. ``block_bytes`` and ``crowd``, the most pieces of one gram that are
-    sorted together, bound the work of a task and do not affect the result.
+    A null text is empty, a text of any length is taken whole, and an empty table gives no rows.
+    Documents without an id come last, and different texts under one id come in the order of their
+    hashes. Rows that repeat id and text are one document and give one row. Other columns are
+    ignored. ``block_bytes`` and ``crowd``, the most pieces of one gram that are sorted together,
+    bound the work of a task and do not affect the result.
     """
     if length < 1:
         raise ValueError("a repeated string has at least one byte")

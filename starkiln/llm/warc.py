@@ -57,6 +57,7 @@ def write_warc(
     response and the others as revisits of it. Every row gets a record: rows that tie for the
     smallest id are all responses, and a row without an id is never the one that others revisit.
     Null html is an empty payload, a null URL is ``about:blank``, and other columns are ignored.
+    Payloads of any size are stored whole, and an empty table gives a folder without archives.
 
     The folder must be new or empty. A task names its file only when it is complete, so repeated
     tasks double nothing. ``_SUCCESS`` marks the finished archive.
@@ -94,7 +95,7 @@ def read_warc(
 
     Rows have the ``file``, ``offset`` and ``stored_bytes``, the ``record_type``, the ``headers`` by
     lower-case name, any ``http_headers`` and the ``payload``. Bytes that are no record fail the
-    job, or, unless ``strict``, come back as a row of the type ``damaged``.
+    job or, unless ``strict``, come back as a row of the type ``damaged``. Empty files give no rows.
     """
     files = data_files(spark, path).where(F.col("bytes") > 0)
     count = files.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
