@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages: ``corpus_pipeline.py DATA TARGET``.
 
 Each stage takes what the one before it kept. All but the last return the columns that they were
-given. An empty table stays empty, and columns beyond those of ``documents`` are carried along.
+given. In every stage an empty table stays empty, a text of any length is taken whole, and other
+columns than those of ``documents`` are carried along, whatever their names and values.
 """
 
 import argparse
@@ -24,7 +25,8 @@ from starkiln.sources.scratch import materialize
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that score below one half, null and empty texts among them.
 
-    The classifier learns from the folder's labelled documents, and judges each row by its text.
+    The classifier learns from the folder's labelled documents, and judges each row by its text
+    alone, so repeated rows fare alike. A score of exactly one half stays.
     """
     labelled = read_input(spark, sf_dir, "documents")
     model = train_line_model(labelled, training_labels(spark, sf_dir))
@@ -54,7 +56,8 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The standard mix, with a row per document and epoch.
 
-    Rows without words are not drawn, and a null language or source is a branch of its own.
+    Rows without words are not drawn, a null language or source is a branch of its own, and repeated
+    rows are drawn together. The columns that ``mix_sources`` adds replace any of the same name.
     """
     return mix_sources(docs, standard_mix())
 
