@@ -33,9 +33,8 @@ def unseen_rows(rows: DataFrame, seen: DataFrame, digest: str | None = None) ->
     hashed = F.col(digest) if digest else F.xxhash64(*rows.columns)
     ours, theirs = (side.select(hashed.alias("_digest")).distinct() for side in (rows, seen))
     for shared in (ours, ours.join(theirs, "_digest")):
-        found = shared.limit(MAX_BROADCAST_DIGESTS + 1).toArrow()
-        if found.num_rows <= MAX_BROADCAST_DIGESTS:
-            shared = F.broadcast(rows.sparkSession.createDataFrame(found, shared.schema))
+        if shared.count() <= MAX_BROADCAST_DIGESTS:
+            shared = F.broadcast(shared)
             break
     seen = seen.join(shared, hashed == F.col("_digest"), "left_semi")
     return (

@@ -127,7 +127,8 @@ def append_unseen(table: VersionedTable, batch: DataFrame, digest: str | None =
     folders, partition_by = set(current.folders), current.layout.partition_by
     for name in partition_by if folders else ():
         folders &= set(current.folders_of(name, batch_ids(batch, F.col(name).cast("string"))))
-    unseen = unseen_rows(batch, table.scan(current, sorted(folders)), digest).drop("copies")
+    stored = table.scan(current, sorted(folders))
+    unseen = unseen_rows(batch, stored, digest).drop("copies") if folders else batch.distinct()
     return table.append(unseen.hint("rebalance", *partition_by) if partition_by else unseen)
 
 

@@ -171,8 +171,8 @@ def test_millions_of_copies_of_a_seen_row_broadcast_one_hash(spark, new_rows):
     rows = spark.range(-3_000_000, new_rows + 1).select(F.greatest("id", F.lit(0)).alias("id"))
     unseen = unseen_rows(rows, spark.range(-1000, 1))
 
-    assert unseen.count() == new_rows
-    assert re.search(r"LocalRelation \[_digest.*rowCount=1\)", plan_of(unseen, "cost"))
+    assert unseen.toArrow().num_rows == new_rows
+    assert re.search(r"BroadcastQueryStage.*rowCount=1\)", plan_of(unseen, "formatted"))
     assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(unseen))
 
 
