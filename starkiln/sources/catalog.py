@@ -89,6 +89,9 @@ class Database:
     def adopt(self, spec: TableSpec, staged: str) -> None:
         """Replace all rows of a typed table with a finished folder of rows that fit it."""
         self.ensure_table(spec)
+        own, actual = f"{self.location}/{spec.name}", self._folder(spec.name)
+        if full_path(self.spark, actual) != full_path(self.spark, own):
+            raise JobError(f"{spec.name} is defined on {actual}, not on {own}")
         swap_in(self.spark, staged, self.location, spec.name)
         self.spark.catalog.refreshTable(self.qualified(spec.name))
 

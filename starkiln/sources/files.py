@@ -63,18 +63,12 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def partition_folders(
-    spark: SparkSession, root: str, name: str, columns: Sequence[str]
-) -> list[str]:
-    """The innermost folders of a write to ``name`` with these partition columns, from the root."""
+def partition_folders(spark: SparkSession, root: str, name: str, depth: int) -> list[str]:
+    """The innermost folders of a write to ``name`` by so many partition columns, from the root."""
     folders = [name]
-    for column in columns:
-        folders = [
-            f"{folder}/{entry}"
-            for folder in folders
-            for entry in entry_names(spark, f"{root}/{folder}")
-            if entry.startswith(f"{column}=")
-        ]
+    for _ in range(depth):
+        inside = ((at, entry) for at in folders for entry in entry_names(spark, f"{root}/{at}"))
+        folders = [f"{at}/{entry}" for at, entry in inside if "=" in entry]
     return folders
 
 

@@ -72,8 +72,9 @@ class Version:
 
     def folders_of(self, column: str, values: Iterable[object]) -> list[str]:
         """The folders in which a partition column has one of some numbers, dates or texts."""
-        wanted = {f"{column}={value}" for value in values}
-        return [name for name in self.folders if wanted & set(map(unquote, name.split("/")))]
+        level, wanted = 1 + self.layout.folder_columns.index(column), set(map(str, values))
+        found = {name: unquote(name.split("/")[level].partition("=")[2]) for name in self.folders}
+        return [name for name, value in found.items() if value in wanted]
 
     def to_json(self) -> str:
         plain = {"committed_at": self.committed_at.isoformat(), "schema": self.schema.jsonValue()}
@@ -298,7 +299,7 @@ class VersionedTable:
         )
         write, columns = f"{_WRITE_PREFIX}w{uuid4().hex}", layout.folder_columns
         write_parquet(counted.drop(CHANGE), f"{self.data_folder}/{write}", partition_by=columns)
-        folders = partition_folders(self.spark, self.data_folder, write, columns)
+        folders = partition_folders(self.spark, self.data_folder, write, len(columns))
         return Contents(rows.drop(CHANGE).schema, layout, folders, **counts.get)
 
     def commit(

@@ -61,6 +61,18 @@ def test_the_files_of_a_replaced_table_are_listed(shops):
     assert [row.path.split("/")[-2:] for row in listed] == [file.split("/")[-2:] for file in old]
 
 
+def test_a_folder_is_adopted_only_where_the_table_lies(spark, tmp_path, offered):
+    home, elsewhere = (Database.open(spark, "moved", f"{tmp_path}/{n}") for n in ("a b", "c"))
+    PRICES.fit(offered).write.parquet(f"{tmp_path}/staged")
+    home.ensure_table(PRICES)
+
+    with pytest.raises(JobError, match="is defined on"):
+        elsewhere.adopt(PRICES, f"{tmp_path}/staged")
+    home.adopt(PRICES, f"{tmp_path}/staged")
+
+    assert bag(home.table("prices")) == bag(FITTED)
+
+
 def test_a_failed_replacement_keeps_the_old_table(shops):
     with pytest.raises(Exception, match="stopped for the test"):
         shops.save("shops", breaking(shops.table("shops")))

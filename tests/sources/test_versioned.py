@@ -77,8 +77,8 @@ def test_a_restore_copies_nothing_and_keeps_the_undone_version(spark, table):
 
 def test_a_version_names_folders_and_never_files(spark, new_table):
     table = new_table()
-    table.create(spark.range(0, 40, numPartitions=10).withColumn("odd", F.col("id") % 2), ["odd"])
-    part = table.slice(table.version().folders_of("odd", [1]))
+    table.create(spark.range(0, 40, numPartitions=10).withColumn("odd", F.col("id") % 2), ["ODD"])
+    part = table.slice(table.version().folders_of("ODD", [1]))
 
     version = table.rewrite(part, part.rows.where("id < 5"), "delete")
 
