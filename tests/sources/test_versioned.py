@@ -76,13 +76,13 @@ def test_a_restore_copies_nothing_and_keeps_the_undone_version(spark, table):
 
 
 def test_a_version_names_folders_and_never_files(spark, new_table):
-    table = new_table()
-    table.create(spark.range(0, 40, numPartitions=10).withColumn("odd", F.col("id") % 2), ["ODD"])
-    part = table.slice(table.version().folders_of("ODD", [1]))
+    table, rows = new_table(), spark.range(0, 40, numPartitions=10)
+    table.create(rows.withColumn("odd?", F.col("id") % 2), ["odd?"])
+    part = table.slice(table.version().folders_of("odd?", [1]))
 
     version = table.rewrite(part, part.rows.where("id < 5"), "delete")
 
-    assert [folder.split("/")[1:] for folder in version.folders] == [["odd=0"], ["odd=1"]]
+    assert [folder.split("/")[1:] for folder in version.folders] == [["odd%3F=0"], ["odd%3F=1"]]
     assert version.row_count == table.read().count() == 22
     assert [rows.count() for rows in table.read_rewritten(1)] == [20, 2]
 
