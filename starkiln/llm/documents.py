@@ -77,19 +77,27 @@ def with_group_totals(
     return salted.join(summed.where(F.col("members") > 1), [*keys, "salt"]).drop("salt")
 
 
+def lowest_draws(rows: DataFrame, draw: Column, size: int) -> DataFrame:
+    """At most ``size`` rows: those that are lowest in ``draw``, a 64-bit hash.
+
+    About twice as many are let through first. Otherwise every task would send its own ``size``.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """The ``text``, ``label`` and a random ``draw`` of the documents of at most ``size`` ids.
 
     Only labels 0 and 1 count. An id that has both is left out, and so is a text without words.
     """
-    chosen = (
+    usable = (
         labels.where(F.col(label).isin(0, 1) & F.isnotnull("doc_id"))
         .groupBy("doc_id")
         .agg(F.min(label).cast("int").alias("label"), F.max(label).alias("highest"))
         .where(F.col("label") == F.col("highest"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(size)
     )
+    chosen = lowest_draws(usable, F.xxhash64("doc_id"), size)
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     draw = F.xxhash64("doc_id", "text").alias("draw")
     return found.where(F.col("text").rlike(WORD)).select("text", "label", draw)

@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkiln.llm.documents import computed_once, unpack_row, whole_row
+from starkiln.llm.documents import computed_once, lowest_draws, unpack_row, whole_row
 from starkiln.llm.trees import Examples, forest_vote, learn_forest
 from starkiln.sources.scratch import materialize
 
@@ -104,13 +104,12 @@ def train_secret_model(
     secret. Rows without a label are ignored, and other nulls count as empty text. With no example
     at all, every candidate is taken for a secret.
     """
-    sample = materialize(
+    usable = (
         findings.where(F.isnotnull(label))
         .select(*_texts(), F.col(label).cast("boolean").alias("secret"))
         .withColumn("draw", F.xxhash64(*_TEXT_COLUMNS, "secret"))
-        .orderBy("draw")
-        .limit(max_examples)
     )
+    sample = materialize(lowest_draws(usable, F.col("draw"), max_examples))
     vocabulary = _learn_vocabulary(sample, list_size)
     features = _features(vocabulary)
     described = sample.withColumns(features)
