@@ -12,8 +12,9 @@ For a threshold t:
 Equal rows are multiplied once. A large block is cut into tiles of bounded size, which are spread
 over the cluster. A tile returns a forest that spans its links, and their number, not the pairs.
 
-Counting every link takes every tile. Components alone do not: all rows of a large block first meet
-one band of it, and those that this has joined to the block's main component need not meet again.
+Most tiles of a dense group are never needed. If links are counted, the rows that are close enough
+to the group's consensus are all linked, and their links follow from their number. If not, all rows
+first meet one band, and those that this has joined to the main component need not meet again.
 """
 
 from dataclasses import dataclass
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 
 from starkiln.llm.documents import unpack_row, whole_row, with_group_totals
 from starkiln.llm.shingle_matrix import shingle_rows
+from starkiln.operators.dedupe import latest_per_key
 from starkiln.operators.graph import connected_components
-from starkiln.operators.joins import lookup_join
+from starkiln.operators.joins import lookup_join, stack
 from starkiln.sources.scratch import materialize
 
 # A row counts as one row of a tile, and as one more for every so many of its columns.
@@ -50,8 +52,8 @@ def jaccard_components(
     Words are split at ASCII white space, with A-Z in lower case. A shingle is ``words`` consecutive
     words, or all of a shorter text. The result has each ``doc_id`` with its ``n_shingles``, its
     ``component_id`` (the smallest id that links lead to) and its ``n_links`` to other documents.
-    Without ``count_links`` that last column is absent, and a huge group of near copies costs work
-    in proportion to its size rather than to the square of its different texts.
+    Without ``count_links`` that last column is absent. That spares work which grows with the square
+    of a group's size where its texts are connected but not all linked with one another.
 
     A text that is null or has no words links with nothing, and one of any length is compared whole.
     Rows of one id are one document with the shingles of them all. Rows without an id cannot be
@@ -64,19 +66,16 @@ def jaccard_components(
     rows = materialize(_mark_equal_rows(shingle_rows(docs, words, block_bytes, crowd), bounds))
     classes = materialize(_distinct_rows(rows, bounds))
     members = _block_members(classes, tile_rows)
-    open_bands = F.col("bands") if count_links else F.lit(1)
-    forests = _multiply_tiles(members.withColumn("open_bands", open_bands), bounds)
-    roots = connected_components(forests)
-    if not count_links and not (crowded := materialize(members.where("bands > 1"))).isEmpty():
-        more = _multiply_tiles(_set_main_components_apart(crowded, roots, tile_rows), bounds)
-        roots = connected_components(more.drop("links").union(roots.select("node", "root")))
-
-    links = forests.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
-    outcomes = classes.select("kind", "node", "copies").join(roots, "node", "left")
+    outcomes = classes.select("kind", "node", "copies")
     columns = [F.coalesce("root", "node", "doc_id").alias("component_id")]
     if count_links:
-        outcomes = outcomes.join(links, "node", "left")
+        forests = _all_links(members, bounds, tile_rows)
+        links = forests.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
+        outcomes, roots = outcomes.join(links, "node", "left"), connected_components(forests)
         columns.append((F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"))
+    else:
+        roots = _components_alone(members, bounds, tile_rows)
+    outcomes = outcomes.join(roots, "node", "left")
     found = lookup_join(rows.select("doc_id", "size", "kind"), outcomes, "kind")
     return found.select("doc_id", F.col("size").alias("n_shingles"), *columns)
 
@@ -111,11 +110,15 @@ class _Bounds:
         """Whether that overlap links two rows. Takes columns or arrays."""
         return overlap * (self.whole + self.part) >= both_sizes * self.part
 
+    def is_central(self, difference: Column, size: Column) -> Column:
+        """Whether a row differs from a set by so few shingles that all such rows are linked."""
+        return difference * (self.whole + self.part) <= size * (self.whole - self.part)
+
     def multiply(self, tile: pa.Table) -> pa.Table:
         """Each linked row of a tile, the smallest row that its links reach there, and its links."""
         tile = tile.sort_by("node")
-        node, size, copies, band = (
-            tile[name].to_numpy() for name in ("node", "size", "copies", "band")
+        node, size, copies, band, group = (
+            tile[name].to_numpy() for name in ("node", "size", "copies", "band", "group")
         )
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         left, right = np.flatnonzero(band == low), np.flatnonzero(band == high)
@@ -124,6 +127,7 @@ class _Bounds:
         linked = self.is_link(overlaps, size[left, None] + size[right])
         # A pair that meets in several blocks counts in that of the smallest leader.
         linked &= _product(tile["earlier_leaders"], 1, left, right) == 0
+        linked &= group[left, None] != group[right]
         if low == high:
             linked &= left[:, None] < right
 
@@ -187,24 +191,75 @@ def _block_members(classes: DataFrame, tile_rows: int) -> DataFrame:
     return (
         with_group_totals(members, ["leader"], ["node"], total=(F.sum, F.col("load")))
         .withColumn("bands", F.ceil(F.col("total") / tile_rows))
-        .withColumn("band", F.pmod(F.hash("node"), "bands"))
+        .withColumns({"band": F.pmod(F.hash("node"), "bands"), "open_bands": F.lit(1)})
     )
 
 
-def _set_main_components_apart(members: DataFrame, roots: DataFrame, tile_rows: int) -> DataFrame:
-    """Deal blocks anew: the rows of a block's largest component last, in bands that are closed."""
-    labelled = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _all_links(members: DataFrame, bounds: _Bounds, tile_rows: int) -> DataFrame:
+    """Edges that span all links. Their ``links`` add up to those of each ``source``."""
+    crowded = materialize(members.where(F.col("bands") > 1))
+    if crowded.isEmpty():
+        return _multiply_tiles(members.withColumn("group", F.col("node")), bounds)
+    cliques = materialize(_find_cliques(crowded, bounds))
+    blocks = [
+        _with_groups(members.where(F.col("bands") == 1), cliques),
+        _set_main_groups_apart(_with_groups(crowded, cliques), tile_rows),
+    ]
+    return _multiply_tiles(stack(blocks), bounds).union(cliques)
+
+
+def _components_alone(members: DataFrame, bounds: _Bounds, tile_rows: int) -> DataFrame:
+    forests = _multiply_tiles(members.withColumn("group", F.col("node")), bounds)
+    roots, crowded = connected_components(forests), materialize(members.where(F.col("bands") > 1))
+    if crowded.isEmpty():
+        return roots
+    more = _multiply_tiles(_set_main_groups_apart(_with_groups(crowded, roots), tile_rows), bounds)
+    return connected_components(more.drop("links").union(roots.select("node", "root")))
+
+
+def _find_cliques(members: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The ``node``, ``root`` and ``links`` of the rows that are central in their largest block.
+
+    A block's consensus is the set of the columns that most of its rows have.
+    """
+    homes = latest_per_key(members, ["node"], ["members", "leader"])
+    row = ["leader", "node", "size", "copies"]
+    entries = homes.select(*row, "members", F.inline(F.arrays_zip("names", "weights")))
+    consensus = (
+        entries.groupBy("leader", "members", "names", "weights")
+        .count()
+        .where(2 * F.col("count") > F.col("members"))
+        .select("leader", "names", F.sum("weights").over(Window.partitionBy("leader")).alias("all"))
+    )
+    central = (
+        lookup_join(entries, materialize(consensus), ["leader", "names"], "inner")
+        .groupBy(*row, "all")
+        .agg(F.sum("weights").alias("agreed"))
+        .where(bounds.is_central(F.col("size") + F.col("all") - 2 * F.col("agreed"), F.col("size")))
+    )
+    totals = {"root": (F.min, F.col("node")), "total": (F.sum, F.col("copies"))}
+    cliques = with_group_totals(materialize(central), ["leader"], ["node"], **totals)
+    return cliques.select("node", "root", (F.col("total") - F.col("copies")).alias("links"))
+
+
+def _with_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = members.join(roots.select("node", "root"), "node", "left")
+    return joined.withColumn("group", F.coalesce("root", "node"))
+
+
+def _set_main_groups_apart(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Deal blocks anew: the rows of a block's largest ``group`` last, in bands that are closed."""
     mains = (
-        labelled.groupBy("leader", "root")
+        members.groupBy("leader", "group")
         .agg(F.sum("load").alias("load"))
         .groupBy("leader")
-        .agg(F.max(F.struct("load", "root")).alias("main"))
+        .agg(F.max(F.struct("load", "group")).alias("main"))
     )
     closed = F.ceil(F.col("main.load") / tile_rows)
     opened = F.ceil((F.col("total") - F.col("main.load")) / tile_rows)
-    band = F.when(F.col("root") == F.col("main.root"), opened + F.pmod(F.hash("node"), closed))
+    band = F.when(F.col("group") == F.col("main.group"), opened + F.pmod(F.hash("node"), closed))
     return (
-        lookup_join(labelled, materialize(mains), "leader", keys_like=members)
+        lookup_join(members, materialize(mains), "leader")
         .where(opened > 0)
         .withColumns({"open_bands": opened, "bands": opened + closed})
         .withColumn("band", band.otherwise(F.pmod(F.hash("node"), opened)))
@@ -212,7 +267,10 @@ def _set_main_components_apart(members: DataFrame, roots: DataFrame, tile_rows:
 
 
 def _multiply_tiles(members: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Multiply each of a block's first ``open_bands`` with all its bands, and store the forests."""
+    """Multiply each of a block's first ``open_bands`` with all its bands, and store the forests.
+
+    Links within a ``group`` are known already and are left out.
+    """
     partners = F.when(F.col("band") < F.col("open_bands"), F.col("bands"))
     others = F.sequence(F.lit(0), F.coalesce(partners, "open_bands") - 1)
     return materialize(
@@ -222,6 +280,7 @@ def _multiply_tiles(members: DataFrame, bounds: _Bounds) -> DataFrame:
             F.least("band", "other").alias("low"),
             F.greatest("band", "other").alias("high"),
             "band",
+            "group",
             "node",
             "copies",
             "size",

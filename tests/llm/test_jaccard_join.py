@@ -87,7 +87,8 @@ def test_large_groups_of_copies_and_near_copies(spark, as_if_large):
     assert sorted(found.collect()) == by_brute_force(texts)
 
 
-def test_components_of_a_dense_group_take_few_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_dense_group_takes_few_tiles(spark, monkeypatch, count_links):
     dice, page, forests = random.Random(1), prose(400, 1), []
     texts = [edited(page, dice, 3) for _ in range(600)]
     multiply = jaccard_join._multiply_tiles
@@ -97,12 +98,20 @@ def test_components_of_a_dense_group_take_few_tiles(spark, monkeypatch):
         return forests[-1]
 
     monkeypatch.setattr(jaccard_join, "_multiply_tiles", watched)
-    found = jaccard_components(documents(spark, texts), count_links=False, tile_rows=20)
+    found = jaccard_components(documents(spark, texts), count_links=count_links, tile_rows=20)
 
-    assert bag(found.select("component_id")) == bag([(0,)] * 600)
+    assert [row[2:] for row in found.collect()] == [(0, 599) if count_links else (0,)] * 600
     assert sum(forest.count() for forest in forests) < 5 * 600
 
 
+@pytest.mark.parametrize("shingles", [89, 90])
+def test_rows_on_either_side_of_the_clique_bound(spark, shingles):
+    page = [f"w{n}" for n in range(shingles + 4)]
+    texts = [" ".join([*page[:n], f"new{n}", *page[n + 1 :]]) for n in range(len(page))] * 2
+    found = jaccard_components(documents(spark, texts), tile_rows=10)
+    assert sorted(found.collect()) == by_brute_force(texts)
+
+
 def test_very_long_texts_are_compared_whole(spark):
     start, rest = prose(60_000, 1), prose(200_000, 2)
     texts = [f"{start} {rest}", f"{start} {prose(200_000, 3)}", f"{prose(9000, 4)} {start} {rest}"]
