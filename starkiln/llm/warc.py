@@ -6,7 +6,7 @@ Arrow can reach: a mounted folder, HDFS or an object store.
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -95,7 +95,9 @@ def read_warc(
 
     Rows have the ``file``, ``offset`` and ``stored_bytes``, the ``record_type``, the ``headers`` by
     lower-case name, any ``http_headers`` and the ``payload``. Bytes that are no record fail the
-    job or, unless ``strict``, come back as a row of the type ``damaged``. Empty files give no rows.
+    job or, unless ``strict``, come back as a row of the type ``damaged`` that ends with the next
+    member that decodes. So no intact record is lost, though a damaged one that holds an archive
+    uncompressed may give up the records of that. Empty files give no rows.
     """
     files = data_files(spark, path).where(F.col("bytes") > 0)
     count = files.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
@@ -204,20 +206,22 @@ class _Archive:
 
     def owned(self, start: int, end: int) -> Iterator[_Record]:
         """The records from the first boundary in a range up to the first one beyond it."""
-        offset = self._next_boundary(start, end) if start else 0
+        offset = self._find(self._is_boundary, start, end) if start else 0
         if offset >= end:
             return
         while offset < self.size and not (offset >= end and self._is_boundary(offset)):
-            record = self._decode(offset) or _Record(offset, self._next_boundary(offset, self.size))
+            if not (record := self._decode(offset)):
+                record = _Record(offset, self._find(self._decode, offset, self.size))
             yield record
             offset = record.end
 
-    def _next_boundary(self, offset: int, end: int) -> int:
+    def _find(self, accepts: Callable[[int], object], offset: int, end: int) -> int:
+        """The place of the first gzip magic that is accepted, or one not before ``end``."""
         while offset < min(end, self.size):
             found = self._read(offset).find(_GZIP_MAGIC)
             if found < 0:
                 offset += _INFLATE_BYTES - len(_GZIP_MAGIC) + 1
-            elif offset + found >= end or self._is_boundary(offset + found):
+            elif offset + found >= end or accepts(offset + found):
                 return offset + found
             else:
                 offset += found + 1

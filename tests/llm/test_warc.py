@@ -94,6 +94,21 @@ def test_damage_fails_the_job_or_is_reported(spark, tmp_path, split_bytes):
         read_warc(spark, str(tmp_path), split_bytes).collect()
 
 
+@pytest.mark.parametrize("split_bytes", [20_000, 1 << 20])
+def test_records_between_damaged_ones_are_kept(spark, tmp_path, split_bytes):
+    # These records are cut short on purpose: some near each other, and both ends of the file.
+    broken = {0, 10, 12, 40, 300, 399}
+    blocks = [random.Random(seed).randbytes(500) for seed in range(400)]
+    stored = [member(block)[: 40 if n in broken else None] for n, block in enumerate(blocks)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(stored))
+
+    records = sorted(read_warc(spark, str(tmp_path), split_bytes, strict=False).collect())
+    assert [record.stored_bytes for record in records] == [len(part) for part in stored]
+    assert [record.payload for record in records] == [
+        None if n in broken else block for n, block in enumerate(blocks)
+    ]
+
+
 def test_no_pages_give_an_empty_archive_that_is_not_overwritten(spark, tmp_path):
     assert write_warc(pages(spark, []), str(tmp_path)) == 0
     assert read_warc(spark, str(tmp_path)).count() == 0
