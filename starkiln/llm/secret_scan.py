@@ -1,9 +1,9 @@
 """Finding credentials in text: a generous pattern, and a random forest that sorts out its finds.
 
-The pattern takes every long token, whatever is assigned to a name such as ``password``, and
-passwords in URLs. Most of that is harmless: checksums, identifiers, long words, placeholders. The
-forest learns the difference from findings that people have labelled. Scanning, features and the
-forest's vote are built-in expressions, and only the candidates are shuffled.
+The pattern takes every long token, whatever is assigned to a name such as ``password``, passwords
+in URLs and whole private keys. Most of that is harmless: checksums, identifiers, long words,
+placeholders. The forest learns the difference from findings that people have labelled. Scanning,
+features and the forest's vote are built-in expressions, and only the candidates are shuffled.
 """
 
 import re
@@ -18,16 +18,22 @@ from starkiln.llm.trees import Examples, forest_vote, learn_forest
 from starkiln.sources.scratch import materialize
 
 # What makes a candidate. Each pattern matches the value alone, and looks back for its reason.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:[^-]++|-(?!----))*+"
+    r"-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+)
+# The first look back is a cheap one, which spares ordinary words the second.
 _ASSIGNED = (
-    r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)"""
-    r"""[^\s"',;]{6,}"""
+    r"""(?<=[=:>"']|[=:> \t][ \t])"""
+    r"""(?<=(?i:password|passwd|pwd|secret|token|key)["']?[ \t]{0,24}(?:=>|:=|[=:])[ \t]{0,24}"""
+    r"""["']?)(?!(?<=[=:])=|(?<==)>)[^\s"',;]{6,}"""
 )
 _IN_URL = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}(?=@)"
 _LONG_TOKEN = r"[A-Za-z0-9_+/-]{16,}+(?:\.[A-Za-z0-9_-]{16,}+){0,2}={0,2}"
-CANDIDATE = f"(?<![A-Za-z0-9])(?:{_ASSIGNED}|{_IN_URL}|{_LONG_TOKEN})"
+CANDIDATE = f"(?<![A-Za-z0-9])(?:{_PRIVATE_KEY}|{_ASSIGNED}|{_IN_URL}|{_LONG_TOKEN})"
 
 # How the keys of some well-known services begin. That is a hint to the forest, not a verdict.
-_ISSUER_PREFIX = "^(AIza|AKIA|ASIA|eyJ|gh[opsu]_|glpat-|sk[-_]|xox[abp]-)"
+_ISSUER_PREFIX = "^(-----BEGIN|AIza|AKIA|ASIA|eyJ|gh[opsu]_|glpat-|sk[-_]|xox[abp]-)"
 
 CONTEXT_CHARS, NEIGHBOURS = 60, 3
 
