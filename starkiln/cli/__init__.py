@@ -7,7 +7,8 @@ options, and what it returns is printed.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +27,12 @@ _PRINTED_ROWS = 100
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command line. Returns 0, or 1 if the job refused its input or failed a check."""
-    options = vars(build_parser().parse_args(arguments))
+    return run_command(build_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
+    """Run the command that the arguments name, deliver its result and return the exit status."""
+    options = vars(parser.parse_args(arguments))
     command, output = options.pop("command"), options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starkiln").setLevel(logging.INFO)
@@ -51,21 +57,26 @@ def build_parser() -> argparse.ArgumentParser:
     groups = parser.add_subparsers(required=True, metavar="GROUP")
     for module in GROUPS:
         group = groups.add_parser(module.__name__.rpartition(".")[2], help=module.__doc__)
-        commands = group.add_subparsers(required=True, metavar="COMMAND")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                text = inspect.getdoc(function)
-                about = {"help": text.splitlines()[0], "description": text}
-                _add_options(commands.add_parser(_dashed(name), **about), function)
+        add_commands(group, module, OPTIONS)
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
+def add_commands(parser: argparse.ArgumentParser, module: ModuleType, options: Mapping) -> None:
+    """Offer each public function of a module. ``options`` describes their parameters by name."""
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        if function.__module__ == module.__name__ and not name.startswith("_"):
+            text = inspect.getdoc(function)
+            about = {"help": text.splitlines()[0], "description": text}
+            _add_options(commands.add_parser(_dashed(name), **about), function, options)
+
+
+def _add_options(parser: argparse.ArgumentParser, command: Callable, options: Mapping) -> None:
     signature = inspect.signature(command)
     for parameter in list(signature.parameters.values())[1:]:
         required = parameter.default is parameter.empty
         presence = {"required": True} if required else {"default": parameter.default}
-        parser.add_argument(f"--{_dashed(parameter.name)}", **OPTIONS[parameter.name], **presence)
+        parser.add_argument(f"--{_dashed(parameter.name)}", **options[parameter.name], **presence)
     if signature.return_annotation is DataFrame:
         parser.add_argument("--output", help="write the whole result to this new Parquet folder")
     parser.set_defaults(command=command)
