@@ -106,6 +106,32 @@ def read_warc(
     return ranges.mapInArrow(partial(_read_ranges, split_bytes, strict), from_arrow_schema(_RECORD))
 
 
+def restore_pages(records: DataFrame) -> DataFrame:
+    """The ``page_id``, ``url`` and ``html`` of each response and revisit of ``read_warc``.
+
+    A revisit gets the html of the response that it refers to, or null if that is not among the
+    records. Payloads of any size are read as UTF-8, with a replacement character for what is not.
+    Archives of other writers have null ids. Repeated records give repeated rows, other types and
+    columns are ignored, and an empty table stays empty. A much revisited response is salted.
+    """
+    headers, is_response = F.col("headers"), F.col("record_type") == "response"
+    response = F.when(is_response, headers["warc-record-id"]).otherwise(headers["warc-refers-to"])
+    pages = materialize(
+        records.where(F.col("record_type").isin("response", "revisit")).select(
+            headers["warc-page-id"].try_cast("long").alias("page_id"),
+            headers["warc-target-uri"].alias("url"),
+            F.make_valid_utf8(F.col("payload").cast("string")).alias("html"),
+            "record_type",
+            response.alias("response"),
+        )
+    )
+    responses, revisits = pages.where(is_response), pages.where(~is_response).drop("html")
+    wanted = materialize(revisits.select("response").distinct())
+    revisited = lookup_join(responses.select("response", "html"), wanted, "response", "inner")
+    filled = lookup_join(revisits, materialize(revisited.dropDuplicates(["response"])), "response")
+    return responses.unionByName(filled).select("page_id", "url", "html")
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import PythonException
 
-from starkiln.llm.warc import read_warc, write_warc
+from starkiln.llm.warc import read_warc, restore_pages, write_warc
 from starkiln.sources.literal import literal_table
 from tests.helpers import bag
 from tests.llm.corpus import prose, with_clashing_columns
@@ -60,6 +60,21 @@ def test_copies_revisit_the_smallest_id(spark, tmp_path, as_if_large):
     }
 
 
+def test_revisits_get_their_content_back_unless_the_response_is_missing(
+    spark, tmp_path, as_if_large
+):
+    rows = [(page_id, "http://example.com/", prose(40, 1)) for page_id in (None, 1, *range(1, 40))]
+    rows += [(50, "http://example.com/long", prose(200_000, 2)), (51, "http://example.com/", "")]
+    write_warc(pages(spark, rows), str(tmp_path))
+    (tmp_path / "other.warc.gz").write_bytes(member(b"no page"))
+    records = with_clashing_columns(read_warc(spark, str(tmp_path)))
+
+    assert bag(restore_pages(records)) == bag(rows)
+    orphans = restore_pages(records.where("record_type = 'revisit'"))
+    assert bag(orphans.select("html")) == bag([(None,)] * 39)
+    assert restore_pages(records.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("split_bytes", [len(member(b"first")), 1000, 1 << 20])
 def test_every_record_is_read_once_however_the_file_is_split(spark, tmp_path, split_bytes):
     # Without compression the gzip magic, and whole inner records, show through in the file.
