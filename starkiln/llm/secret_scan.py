@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starkiln.llm.documents import computed_once, lowest_draws, unpack_row, whole_row
 from starkiln.llm.trees import Examples, forest_vote, learn_forest
+from starkiln.operators.joins import lookup_join
 from starkiln.sources.scratch import materialize
 
 # What makes a candidate. Each pattern matches the value alone, and looks back for its reason.
@@ -47,6 +48,7 @@ COMMON_WORDS = """
 """.split()
 
 _TEXT_COLUMNS = ("path", "before", "value", "after")
+_DOCUMENT = ("doc_id", "path", "variant")
 
 
 @dataclass(frozen=True)
@@ -69,30 +71,9 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     candidates. Null ids and paths stay null, and rows that repeat id, path and text give their
     candidates once. Other columns are ignored.
     """
-
-    def candidate(value: Column, number: Column) -> Column:
-        gap, next_gap = F.get("gaps", number), F.get("gaps", number + 1)
-        return F.struct(
-            number.alias("number"),
-            (F.length(gap) + F.length(value)).alias("advance"),
-            value.alias("value"),
-            F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(next_gap, F.lit(CONTEXT_CHARS)).alias("after"),
-        )
-
-    document = ["doc_id", "path", "variant"]
-    values = F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("values")
-    end = F.sum("advance").over(Window.partitionBy(*document).orderBy("number"))
-    return (
-        docs.select("doc_id", F.col(path).cast("string").alias("path"), "text")
-        .select("*", computed_once(values))
-        .where(F.size("values") > 0)
-        .select("*", computed_once(F.split("text", CANDIDATE).alias("gaps")))
-        .withColumn("variant", F.xxhash64("text"))
-        .select(*document, F.inline(F.transform("values", candidate)))
-        .distinct()
-        .select("doc_id", "path", (end - F.length("value")).alias("start"), *_TEXT_COLUMNS[1:])
-    )
+    end = F.sum("advance").over(Window.partitionBy(*_DOCUMENT).orderBy("number"))
+    start = (end - F.length("value")).alias("start")
+    return _numbered_candidates(docs, path).select("doc_id", "path", start, *_TEXT_COLUMNS[1:])
 
 
 def train_secret_model(
@@ -140,6 +121,70 @@ def judge_candidates(
     return unpack_row(voted, probability=F.col("vote"), is_secret=F.col("vote") >= threshold)
 
 
+def redact_secrets(
+    docs: DataFrame,
+    model: SecretModel,
+    path: str = "source",
+    threshold: float = 0.5,
+    mask: str = "<SECRET>",
+) -> DataFrame:
+    """Put the ``mask`` in the place of each secret in ``text``, and add their number ``n_secrets``.
+
+    All else in a text, of whatever length, stays as it is, and so do null texts. Each row is judged
+    by its own text and path, whatever its id, so repeated rows fare alike and an empty table stays
+    empty. An input column ``n_secrets`` is replaced, and all others kept. The texts are shuffled
+    only if those with a secret are too many to list in a broadcast.
+    """
+    judged = judge_candidates(_numbered_candidates(docs, path), model, threshold)
+    filler = F.when(F.col("is_secret"), mask).otherwise(F.col("value")).alias("filler")
+    affected = (
+        judged.groupBy(F.struct(*_DOCUMENT).alias("document"))
+        .agg(
+            F.count_if("is_secret").alias("n_secrets"),
+            F.sort_array(F.collect_list(F.struct("number", filler))).filler.alias("fillers"),
+        )
+        .where(F.col("n_secrets") > 0)
+    )
+    rows = docs.select(whole_row(), F.struct(*_document(path)).alias("document"))
+    pieces = F.zip_with(
+        F.split("row.text", CANDIDATE), "fillers", lambda gap, found: F.concat_ws("", gap, found)
+    )
+    return unpack_row(
+        lookup_join(rows, materialize(affected), "document"),
+        text=F.when(F.isnull("fillers"), F.col("row.text")).otherwise(F.array_join(pieces, "")),
+        n_secrets=F.zeroifnull("n_secrets"),
+    )
+
+
+def _document(path: str) -> list[Column]:
+    parts = F.col("doc_id"), F.col(path).cast("string"), F.xxhash64("text")
+    return [part.alias(name) for part, name in zip(parts, _DOCUMENT)]
+
+
+def _numbered_candidates(docs: DataFrame, path: str) -> DataFrame:
+    """Each candidate with its ``number`` in its text, and how far past the last one it ends."""
+
+    def candidate(value: Column, number: Column) -> Column:
+        gap, next_gap = F.get("gaps", number), F.get("gaps", number + 1)
+        return F.struct(
+            number.alias("number"),
+            (F.length(gap) + F.length(value)).alias("advance"),
+            value.alias("value"),
+            F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(next_gap, F.lit(CONTEXT_CHARS)).alias("after"),
+        )
+
+    values = F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("values")
+    return (
+        docs.select(*_document(path), "text")
+        .select("*", computed_once(values))
+        .where(F.size("values") > 0)
+        .select("*", computed_once(F.split("text", CANDIDATE).alias("gaps")))
+        .select(*_DOCUMENT, F.inline(F.transform("values", candidate)))
+        .distinct()
+    )
+
+
 def _texts() -> list[Column]:
     return [F.coalesce(name, F.lit("")).alias(name) for name in _TEXT_COLUMNS]
 
