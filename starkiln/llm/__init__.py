@@ -5,6 +5,7 @@
 - ``substring_dedup``, ``line_dedup``, ``jaccard_join``: removing what repeats.
 - ``decontamination``: finding benchmark items in the corpus.
 - ``mixing``: drawing a training mix with target weights.
+- ``models``, ``commands``: storing what was trained, and running each job from the command line.
 
 Documents are rows with an integer ``doc_id`` and a ``text``. ``queries`` applies each operator to
 the tables of a data folder. Nothing else in the library depends on this package.
