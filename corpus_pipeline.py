@@ -10,6 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.errors import JobError
 from starkiln.llm.decontamination import drop_contaminated
 from starkiln.llm.documents import unpack_row, whole_row
 from starkiln.llm.jaccard_join import drop_near_duplicates
@@ -18,8 +19,13 @@ from starkiln.llm.mixing import mix_sources
 from starkiln.llm.quality_classifier import score_quality, train_line_model
 from starkiln.llm.queries import standard_mix, training_labels
 from starkiln.session import job_session
-from starkiln.sources.inputs import read_input
+from starkiln.sources.files import data_files, exists, move, read_note, write_note
+from starkiln.sources.inputs import input_path, read_input
+from starkiln.sources.literal import literal_table
 from starkiln.sources.scratch import materialize
+from starkiln.sources.swaps import staging_folder
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,13 +85,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    """Keep each stage's result in ``target/<stage>``, and report its ``rows_in`` and ``rows_out``.
+
+    A stage's folder appears only when it is complete, so after a stop the same call goes on with
+    the first stage that has none. A target that was begun from other input files is refused.
+    """
+    _claim(spark, sf_dir, target)
+    docs, report = read_input(spark, sf_dir, "documents"), []
+    for name, stage in STAGES:
+        if not exists(spark, f"{target}/{name}"):
+            draft = f"{staging_folder(spark, target)}/{name}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            move(spark, draft, f"{target}/{name}")
+        given, docs = docs, spark.read.parquet(f"{target}/{name}")
+        report.append((name, given.count(), docs.count()))
+    return literal_table(spark, report, "stage string, rows_in long, rows_out long")
+
+
+def _claim(spark: SparkSession, sf_dir: str, target: str) -> None:
+    files = data_files(spark, *(input_path(sf_dir, name) for name in INPUTS))
+    digest, note = str(files.agg(F.bit_xor(F.xxhash64("*"))).first()[0]), f"{target}/_input_digest"
+    if not exists(spark, note):
+        write_note(spark, note, digest)
+    elif read_note(spark, note) != digest:
+        raise JobError(f"{target} was begun from other input files; name a new folder")
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data", help="a folder with documents, labels and benchmark as Parquet")
-    parser.add_argument("target", help="the new folder to write the mix to")
+    parser.add_argument("target", help="the folder for all stages; name it again to resume")
     arguments = parser.parse_args()
-    run(job_session(), arguments.data).write.parquet(arguments.target)
+    run_into(job_session(), arguments.data, arguments.target).show(truncate=False)
 
 
 if __name__ == "__main__":
