@@ -1,8 +1,12 @@
+import shutil
+
 import pytest
 
 import corpus_pipeline
+from starkiln.errors import JobError
 from starkiln.sources.literal import literal_table
 from starkiln.sources.scratch import materialize
+from tests.helpers import breaking, parquet_files
 from tests.llm.corpus import ODD_TEXTS, assert_columns_survive, prose, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -48,6 +52,27 @@ def test_the_run_keeps_the_clean_documents_and_nothing_else(spark, corpus_dir):
     assert texts[EXTENDED] == prose(60, 5)
 
 
+def test_a_stopped_run_resumes_unless_its_input_has_changed(
+    spark, corpus_dir, tmp_path, monkeypatch
+):
+    data, target = str(shutil.copytree(corpus_dir, tmp_path / "data")), tmp_path / "stages"
+    first, second, (third, _), *_ = corpus_pipeline.STAGES
+    stopping = [first, second, (third, lambda spark, docs, sf_dir: breaking(docs))]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(corpus_pipeline, "STAGES", stopping)
+        corpus_pipeline.run_into(spark, data, str(target))
+    finished = parquet_files(target / first[0]) | parquet_files(target / second[0])
+    assert finished and not (target / third).exists()
+
+    report = corpus_pipeline.run_into(spark, data, str(target)).collect()
+    assert [row[1:] for row in report] == [(107, 56), (56, 55), (55, 54), (54, 53), (53, 53)]
+    assert finished < parquet_files(target)
+
+    table(spark, [(200, PAGE)]).write.parquet(f"{data}/documents.parquet", mode="append")
+    with pytest.raises(JobError, match="other input files"):
+        corpus_pipeline.run_into(spark, data, str(target))
+
+
 def test_each_stage_acts_on_its_own_case_and_keeps_the_columns(spark, corpus_dir):
     docs, dropped = table(spark, PLANTED.items()), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
