@@ -12,7 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starkiln.functions.columns import ColumnOrName, as_column
@@ -21,6 +21,9 @@ from starkiln.llm.documents import WORD, computed_once, unpack_row, whole_row
 from starkiln.operators.joins import lookup_join
 from starkiln.sources.scratch import materialize
 
+# Siblings of one weight are dealt into this many lots, so that no task has to number them all.
+_LOTS = 1024
+
 
 @dataclass(frozen=True)
 class Level:
@@ -121,28 +124,62 @@ def allocate_budgets(
             .where(F.col("capacity") > 0)
             .withColumn("weight", level.weight_of(F.col("path")))
         )
-        budgets = _share_among_siblings(nodes.join(budgets.toDF("parent", "available"), "parent"))
+        fills = materialize(_fill_siblings(nodes, budgets.toDF("parent", "available")))
+        budgets = _share_among_siblings(lookup_join(nodes, fills, "parent", "inner"))
     return leaves.join(budgets.toDF("leaf", "budget"), "leaf", "left").fillna(0, "budget")
 
 
+def _fill_siblings(nodes: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Fill a parent's children like vessels, as fast as their weights, until its budget is spent.
+
+    The children of up to ``brim`` tokens per unit of weight are then full, and ``rest`` tokens lie
+    in the others. Children of one capacity and weight are filled as one row, so a parent of n
+    tokens brings at most √(2n) rows of each weight together, however many children it has.
+    """
+    depth = F.col("capacity") / F.col("weight")
+    capacity, weight = (F.sum(F.col(name) * F.col("count")) for name in ("capacity", "weight"))
+    so_far, everyone = _running_and_whole(Window.partitionBy("parent").orderBy(depth, "weight"))
+
+    later_weight = weight.over(everyone) - weight.over(so_far)
+    full = capacity.over(so_far) + depth * later_weight <= F.col("available")
+    return (
+        nodes.groupBy("parent", "capacity", "weight")
+        .count()
+        .join(budgets, "parent")
+        .withColumns({"brim": F.when(full, depth), "spent": F.when(full, capacity.over(so_far))})
+        .groupBy("parent")
+        .agg(
+            F.zeroifnull(F.max("brim")).alias("brim"),
+            F.min(F.col("available") - F.zeroifnull("spent")).alias("rest"),
+        )
+    )
+
+
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:
-    """Fill the siblings like vessels, each as fast as its weight, until the budget is spent."""
-    capacity, weight, available = F.col("capacity"), F.col("weight"), F.col("available")
-    siblings = Window.partitionBy("parent").orderBy(capacity / weight, "path")
-    so_far = siblings.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everyone = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    later_weight = F.sum(weight).over(everyone) - F.sum(weight).over(so_far)
-    spent_when_full = F.sum(capacity).over(so_far) + capacity / weight * later_weight
-    nodes = nodes.withColumn("full", spent_when_full <= available)
-
-    # The others share the rest. Rounding their running total keeps the sum exact.
-    rest = available - F.sum(F.when(F.col("full"), capacity).otherwise(0)).over(everyone)
-    open_weight = F.sum(F.when(~F.col("full"), weight))
-    reached = F.round(rest * (open_weight.over(so_far) / open_weight.over(everyone))).cast("long")
-    nodes = nodes.withColumn("reached", F.coalesce(reached, F.lit(0)))
-    share = F.least(F.col("reached") - F.lag("reached", 1, 0).over(siblings), capacity)
-    return nodes.select("path", F.when(F.col("full"), capacity).otherwise(share).alias("budget"))
+    """Give the full nodes their capacity, and the others the ``rest`` by weight, to the token."""
+    full = F.col("capacity") / F.col("weight") <= F.col("brim")
+    others = nodes.where(~full).withColumn("lot", F.pmod(F.xxhash64("path"), F.lit(_LOTS)))
+    lot = ["parent", "rest", "weight", "lot"]
+
+    # Rounding the running total of the lots keeps the sum exact.
+    in_turn = Window.partitionBy("parent").orderBy("weight", "lot")
+    so_far, everyone = _running_and_whole(in_turn)
+    weight = F.sum(F.col("weight") * F.col("count"))
+    reached = F.round(F.col("rest") * (weight.over(so_far) / weight.over(everyone))).cast("long")
+    lots = others.groupBy(*lot).count().withColumn("reached", reached)
+    lots = lots.withColumn("due", F.col("reached") - F.lag("reached", 1, 0).over(in_turn))
+
+    place = F.row_number().over(Window.partitionBy(*lot).orderBy("path"))
+    share = F.least(F.expr("(due + place - 1) div count"), "capacity").alias("budget")
+    shares = others.join(lots, lot).withColumn("place", place).select("path", share)
+    return shares.union(nodes.where(full).select("path", "capacity"))
+
+
+def _running_and_whole(ordered: WindowSpec) -> tuple[WindowSpec, WindowSpec]:
+    return (
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    )
 
 
 def _epoch_order(seed: int, epoch: str) -> Column:

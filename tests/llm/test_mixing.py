@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
@@ -65,6 +66,19 @@ def test_budgets_equal_repeated_sharing(spark, total):
     assert found == pytest.approx(by_repeated_sharing(supplies, weights, total), abs=3)
 
 
+def test_very_many_siblings_get_even_shares_however_they_are_partitioned(spark, as_if_large):
+    # Of 60,000 hosts, a third are too small for their share, and the others are all alike.
+    supply = F.when(F.col("id") % 3 == 0, 1 + F.col("id") % 2).otherwise(50).alias("supply")
+    hosts = spark.range(60_000).select(F.array(F.col("id").cast("string")).alias("leaf"), supply)
+    levels, total = [Level("host")], 30_000 + 7 * 40_000 + 12_345
+
+    found = allocate_budgets(hosts, levels, total, 1).collect()
+    shares = Counter((row.supply, row.budget) for row in found)
+    assert shares == {(1, 1): 10_000, (2, 2): 10_000, (50, 7): 40_000 - 12_345, (50, 8): 12_345}
+    again = allocate_budgets(hosts.repartition(3), levels, total, 1).collect()
+    assert sorted(again) == sorted(found)
+
+
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, as_if_large):
     rows = [(n, "w " * (1 + n % 9), "en", "rare" if n < 30 else "hot") for n in range(400)]
     docs, levels = literal_table(spark, rows, COLUMNS), [Level("source")]
