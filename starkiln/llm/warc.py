@@ -30,6 +30,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
 _LARGEST_STORED_BLOCK = 65_535
 _VERSION = re.compile(r"WARC/\d+\.\d+")
+_LENGTH = re.compile("[0-9]{1,20}")
 _BLANK_LINE = b"\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -203,6 +204,15 @@ def _read_ranges(
         yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
+def _parse_headers(head: bytes) -> dict[str, str] | None:
+    """A record's headers by lower-case name, if they have a version, a type and a length."""
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    fields = (line.partition(":") for line in lines)
+    headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
+    sound = _VERSION.fullmatch(version) and _LENGTH.fullmatch(headers.get("content-length", ""))
+    return headers if sound and "warc-type" in headers else None
+
+
 class _Record(NamedTuple):
     """A gzip member and its content or, without headers, a stretch of damaged bytes."""
 
@@ -266,26 +276,33 @@ class _Archive:
         return True
 
     def _decode(self, start: int) -> _Record | None:
+        """The record that fills the member at this place, if there is one.
+
+        Inflating ends at unsound headers, or where the length that they declare is exceeded. So a
+        whole archive that was compressed in one piece is refused without being held in memory.
+        """
         inflater, content, offset = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
+        headers, length = None, 0
         while not inflater.eof:
             chunk = self._read(offset)
             try:
                 content += inflater.decompress(chunk)
             except zlib.error:
                 return None
-            if not chunk or not b"WARC/".startswith(content[:5]):
+            if not chunk or not (headers or b"WARC/".startswith(content[:5])):
                 return None
             offset += len(chunk) - len(inflater.unused_data)
 
-        head, _, rest = bytes(content).partition(_BLANK_LINE)
-        version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-        fields = (line.partition(":") for line in lines)
-        headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
-        length = headers.get("content-length", "")
-        if not (_VERSION.fullmatch(version) and length.isdecimal() and "warc-type" in headers):
-            return None
-        block, closing = rest[: int(length)], rest[int(length) :]
-        return _Record(start, offset, headers, block) if closing == _BLANK_LINE else None
+            if not headers and _BLANK_LINE in content:
+                head, _, content = content.partition(_BLANK_LINE)
+                if not (headers := _parse_headers(head)):
+                    return None
+                length = int(headers["content-length"])
+            if headers and not _BLANK_LINE.startswith(content[length:]):
+                return None
+
+        whole = headers and content[length:] == _BLANK_LINE
+        return _Record(start, offset, headers, bytes(content[:length])) if whole else None
 
     def _read(self, offset: int) -> bytes:
         skipped = offset - self.buffer_start

@@ -1,11 +1,13 @@
 import gzip
 import random
+import tracemalloc
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from starkiln.llm.warc import read_warc, restore_pages, write_warc
+from starkiln.llm.warc import _Archive, read_warc, restore_pages, write_warc
 from starkiln.sources.literal import literal_table
 from tests.helpers import bag
 from tests.llm.corpus import prose, with_clashing_columns
@@ -124,6 +126,29 @@ def test_records_between_damaged_ones_are_kept(spark, tmp_path, split_bytes):
     ]
 
 
+def blocks_of(stored):
+    return [record.block for record in _Archive(pa.BufferReader(stored)).owned(0, len(stored))]
+
+
+def test_an_archive_compressed_in_one_piece_is_refused_without_being_held():
+    record = gzip.decompress(member(random.Random(0).randbytes(5000)))
+    stored = gzip.compress(record * 20_000, 1) + member(b"intact")
+
+    tracemalloc.start()
+    blocks = blocks_of(stored)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert blocks == [b"", b"intact"]
+    assert peak < 10 << 20
+
+
+@pytest.mark.parametrize("length", ["", "-1", "2", "4", "9" * 5000], ids=lambda text: text[:5])
+def test_a_record_with_an_unsound_length_is_damaged(length):
+    # The declared length of this record is falsified for the test.
+    content = gzip.decompress(member(b"one")).replace(b"Length: 3", b"Length: " + length.encode())
+    assert blocks_of(gzip.compress(content) + member(b"two")) == [b"", b"two"]
+
+
 def test_no_pages_give_an_empty_archive_that_is_not_overwritten(spark, tmp_path):
     assert write_warc(pages(spark, []), str(tmp_path)) == 0
     assert read_warc(spark, str(tmp_path)).count() == 0
