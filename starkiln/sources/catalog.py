@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.errors import JobError
+from starkiln.session import write_partitions_unsorted
 from starkiln.sources.files import data_files, entry_names, full_path, make_folder
 from starkiln.sources.schema import TableSpec, column_list, quoted, sql_text
 from starkiln.sources.scratch import scratch_folder
@@ -104,6 +105,8 @@ class Database:
         successor = self.qualified(table + _SUCCESSOR)
         self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
         folder = f"{self.location}/{table}-{uuid4().hex[:12]}"
+        if partition_by:
+            write_partitions_unsorted(rows.sparkSession)
         rows.write.partitionBy(*partition_by).saveAsTable(successor, format="parquet", path=folder)
         self._retire(table)
         self._finish_replacement(table)

@@ -7,6 +7,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.session import write_partitions_unsorted
+
 MIB = 1024 * 1024
 
 
@@ -16,6 +18,8 @@ def write_parquet(
     """Write rows without a shuffle. Overwriting replaces only the partitions that get rows."""
     if mode == "overwrite" and not partition_by and _reads_from(rows, path):
         raise ValueError(f"{path} would be emptied before the rows are read from it")
+    if partition_by:
+        write_partitions_unsorted(rows.sparkSession)
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode=mode)
 

@@ -3,6 +3,7 @@
 import io
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
+from itertools import takewhile
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -30,6 +31,22 @@ def plan_of(rows, mode="simple"):
     return text.getvalue()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the block, has the text of every plan that ran in it."""
+
+    def latest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+        while runs.hasNext():
+            yield runs.next()
+
+    plans, last = [], next((run.executionId() for run in latest()), -1)
+    yield plans
+    new = takewhile(lambda run: run.executionId() > last, latest())
+    plans.extend(run.physicalPlanDescription() for run in new)
+
+
 def parquet_files(folder):
     """The data files under a local folder."""
     return set(Path(str(folder).removeprefix("file:")).rglob("part-*.parquet"))
