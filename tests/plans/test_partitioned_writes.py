@@ -13,6 +13,7 @@ from tests.test_statements import JOBS
 
 LAKE_JOBS = [
     "silver_partition_counts",
+    "gold_zone_relabel",
 ]
 
 
