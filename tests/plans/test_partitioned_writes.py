@@ -15,6 +15,7 @@ LAKE_JOBS = [
     "silver_partition_counts",
     "gold_zone_relabel",
     "gold_quality_gate",
+    "gold_table_inventory",
 ]
 
 
