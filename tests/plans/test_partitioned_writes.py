@@ -16,6 +16,7 @@ LAKE_JOBS = [
     "gold_zone_relabel",
     "gold_quality_gate",
     "gold_table_inventory",
+    "silver_to_gold",
 ]
 
 
