@@ -17,7 +17,7 @@ from starkiln.plans.lake.gates import GateLimits
 from starkiln.plans.lake.gold import LABELLED_TYPES, label_trips, with_zone_labels
 from starkiln.plans.lake.rules import PICKUP, cleaning_rules
 from starkiln.plans.lake.silver import PICKUP_MONTH, clean_trips
-from starkiln.session import split_codegen
+from starkiln.session import split_codegen, write_partitions_unsorted
 from starkiln.sources.inputs import DELIVERY, TRIP_COLUMNS, read_input
 from starkiln.sources.schema import column_list
 from starkiln.sources.scratch import scratch_folder
@@ -34,6 +34,7 @@ def start_lake_stream(
 
     Spark's file sink logs the files of each finished micro-batch, and readers see no others.
     """
+    write_partitions_unsorted(raw.sparkSession)
     silver = clean_trips(raw)
     gold = label_trips(split_codegen(silver), zones)
     layers = {"silver": (silver, silver_path), "gold": (gold, gold_path)}
