@@ -17,6 +17,7 @@ LAKE_JOBS = [
     "gold_quality_gate",
     "gold_table_inventory",
     "silver_to_gold",
+    "monthly_lake_run",
 ]
 
 
