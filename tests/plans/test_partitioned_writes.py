@@ -18,6 +18,7 @@ LAKE_JOBS = [
     "gold_table_inventory",
     "silver_to_gold",
     "monthly_lake_run",
+    "publish_gold_views",
 ]
 
 
