@@ -1,16 +1,19 @@
 """Reducing repeated keys and rows to one, and the way back."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.joins import stack
+from starkiln.operators.joins import MAX_HOT_KEYS, stack
 from starkiln.operators.ranking import top_per_group
 from starkiln.session import shuffle_partitions
 
 COPIES_PER_TASK = 50_000
 MAX_BROADCAST_DIGESTS = 500_000
+GROUPS_PER_TASK = 250_000
+_SAMPLES_PER_TASK = 100
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -22,6 +25,24 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return top_per_group(rows, keys, highest_first, 1, "_place").drop("_place")
 
 
+def group_copies(rows: DataFrame, columns: Sequence[str], *totals: Column) -> DataFrame:
+    """One row per set of rows that are equal in the columns, with its ``copies`` and other totals.
+
+    This is for rows that are nearly all different, of which a plain ``groupBy`` would hold as many
+    in memory as a task reads. They are dealt to tasks of a fixed size first. Only rows that a
+    sample shows to be frequent are added up before the shuffle, so no task meets all their copies.
+    """
+    needed = math.ceil(rows.count() / GROUPS_PER_TASK)
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    hashed = rows.withColumn("_digest", F.hash(*columns))
+    parts = [hashed.repartition(tasks, "_digest")]
+    if needed > 1 and (digests := _frequent_digests(hashed)):
+        frequent = F.col("_digest").isin(digests)
+        parts = [hashed.where(frequent), hashed.where(~frequent).repartition(tasks, "_digest")]
+    groups = (part.groupBy("_digest", *columns) for part in parts)
+    return stack(sets.agg(F.count("*").alias("copies"), *totals).drop("_digest") for sets in groups)
+
+
 def unseen_rows(rows: DataFrame, seen: DataFrame, digest: str | None = None) -> DataFrame:
     """The distinct rows that ``seen`` lacks, each with its number of ``copies``.
 
@@ -61,3 +82,11 @@ def expand_copies(rows: DataFrame, copies: str, copy_no: str = "copy_no") -> Dat
     last = F.least(F.col("_first") + (COPIES_PER_TASK - 1), count)
     numbers = F.explode(F.sequence("_first", last))
     return few.unionByName(many).withColumn(copy_no, numbers).drop("_first", copies)
+
+
+def _frequent_digests(hashed: DataFrame) -> list[int]:
+    """The digests whose rows alone would fill half a task. They decide a route, never a result."""
+    share = min(_SAMPLES_PER_TASK / GROUPS_PER_TASK, 1.0)
+    counts = hashed.sample(share, seed=0).groupBy("_digest").count()
+    frequent = counts.where(F.col("count") > share * GROUPS_PER_TASK / 2)
+    return [digest for digest, _ in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.operators.dedupe import group_copies
 from starkiln.plans.lake.bronze import MIN_DELIVERY_BYTES
 from starkiln.plans.lake.gold import FACT_KEY
 from starkiln.plans.lake.run import Lake, month_totals
@@ -44,7 +45,6 @@ def reload_month(
 
 
 def _unique_keys(facts: DataFrame) -> DataFrame:
-    uses = facts.groupBy(FACT_KEY).agg(
-        F.count("*").alias("uses"), *(F.min(name).alias(name) for name in PICKUP_MONTH)
-    )
-    return uses.groupBy(*PICKUP_MONTH).agg(F.count_if(F.col("uses") == 1).alias("unique_keys"))
+    month = (F.min(name).alias(name) for name in PICKUP_MONTH)
+    uses = group_copies(facts, [FACT_KEY], *month)
+    return uses.groupBy(*PICKUP_MONTH).agg(F.count_if(F.col("copies") == 1).alias("unique_keys"))
