@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.columns import constant_array
 from starkiln.operators.constraints import primary_key_report
+from starkiln.operators.dedupe import group_copies
 from starkiln.plans.lake.rules import DROPOFF, PICKUP
 from starkiln.session import run_together
 from starkiln.sources.inputs import DELIVERY, TRIP_COLUMNS, read_input
@@ -40,14 +41,11 @@ def find_duplicate_trips(raw: DataFrame) -> DataFrame:
     place = F.array_position(constant_array(months, "bigint"), F.shiftleft(year, 32) + month)
     bits = F.expr("shiftleft(1L, int(place % 64))")
     words = (F.when(F.expr("place div 64") == n, bits) for n in range(len(months) // 64 + 1))
-    sets = (
-        raw.withColumn("place", place)
-        .groupBy(*TRIP_COLUMNS)
-        .agg(
-            F.count("*").alias("copies"),
-            sum(F.zeroifnull(F.bit_count(F.bit_or(word))) for word in words).alias("deliveries"),
-            F.min(year * 100 + month).alias("first_delivery"),
-        )
+    sets = group_copies(
+        raw.withColumn("place", place),
+        list(TRIP_COLUMNS),
+        sum(F.zeroifnull(F.bit_count(F.bit_or(word))) for word in words).alias("deliveries"),
+        F.min(year * 100 + month).alias("first_delivery"),
     )
     return sets.where(F.col("copies") > 1).select(
         *TRIP_IDENTITY, "total_amount", "copies", F.col("deliveries").cast("long"), "first_delivery"

@@ -66,3 +66,8 @@ def test_duplicate_trips_are_found_by_one_shuffle_and_no_sort(spark, small_dir):
     plan = plan_of(duplicate_trip_report(spark, small_dir))
     assert plan.count("Exchange") == 1
     assert not re.search("ObjectHashAggregate|Sort", plan)
+
+
+def test_no_task_gathers_the_trips_that_it_reads_to_find_duplicates(spark, small_dir):
+    after, _, before = plan_of(duplicate_trip_report(spark, small_dir)).partition("Exchange")
+    assert "HashAggregate" in after and "HashAggregate" not in before
