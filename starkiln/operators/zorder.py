@@ -6,13 +6,18 @@ any distribution. Interleaving the bits of the ranks gives the order in which ro
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starkiln.functions.columns import constant_array
-from starkiln.session import split_codegen
+from starkiln.operators.joins import stack
+from starkiln.session import run_together, split_codegen
+from starkiln.sources.files import make_temporary_folder, move, part_files, write_parquet
+
+ROWS_PER_SORT = 250_000
 
 _MIN_RANK_BITS, _MAX_RANK_BITS = 8, 14
 _CURVE_BITS = 62
@@ -51,6 +56,32 @@ def cluster_zorder(
     )
 
 
+def write_zordered(rows: DataFrame, columns: Sequence[str], files: int, path: str) -> None:
+    """Write rows read from Parquet to a new folder, as at most ``files`` files in Z-order.
+
+    Unpacked for sorting, the rows of one file take many times its size. So the curve is sorted and
+    stored in short stretches, and neighbouring ones are then copied into one file in turn.
+    """
+    spark, stretches = rows.sparkSession, files * math.ceil(rows.count() / files / ROWS_PER_SORT)
+    if stretches <= files:
+        write_parquet(cluster_zorder(rows, columns, files), path)
+        return
+    work = make_temporary_folder(spark, path.rpartition("/")[0], "_stretches")
+    cluster_zorder(rows, columns, stretches).write.parquet(f"{work}/sorted", compression="zstd")
+    names = part_files(spark, f"{work}/sorted")
+    files = min(files, len(names))
+
+    def join_up(number: int) -> None:
+        own = names[number * len(names) // files : (number + 1) * len(names) // files]
+        scans = (spark.read.schema(rows.schema).parquet(f"{work}/sorted/{name}") for name in own)
+        write_parquet(stack(scans).coalesce(1), f"{work}/{number}")
+        for name in part_files(spark, f"{work}/{number}"):
+            numbered = name.replace("part-00000", f"part-{number:05d}")
+            move(spark, f"{work}/{number}/{name}", f"{path}/{numbered}")
+
+    run_together(spark, (partial(join_up, number) for number in range(files)))
+
+
 def interleave_bits(columns: Sequence[str], bits: int) -> Column:
     """Weave the low bits of whole numbers into one. The first column gives the highest bit."""
     gap = "0" * (len(columns) - 1)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.operators.maintenance import TARGET_FILE_BYTES, require_same_rows
-from starkiln.operators.zorder import cluster_zorder
+from starkiln.operators.zorder import write_zordered
 from starkiln.plans.upkeep.clustering import TRIP_FILTER_COLUMNS
 from starkiln.session import run_together
-from starkiln.sources.files import data_files, partition_value, write_parquet
+from starkiln.sources.files import data_files, partition_value
 from starkiln.sources.literal import literal_table
 from starkiln.sources.monthly import Month, MonthlyTable
 from starkiln.sources.swaps import staging_folder
@@ -47,7 +47,7 @@ def maintain_months(
         # Merging schemas keeps columns that only some files have, such as the backfill's mark.
         stored = spark.read.parquet(table.folder(month), mergeSchema=True)
         wanted, staged = min(math.ceil(size / target_bytes), files), f"{staging}/{month}"
-        write_parquet(cluster_zorder(stored, cluster_by, wanted), staged)
+        write_zordered(stored, cluster_by, wanted, staged)
         require_same_rows(stored, spark.read.parquet(staged))
         table.adopt(month, staged)
 

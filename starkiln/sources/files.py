@@ -67,6 +67,12 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the data files that one write left in a folder, in the order of its tasks."""
+    names = (name for name in entry_names(spark, folder) if name.startswith("part-"))
+    return sorted(names, key=lambda name: int(name.split("-")[1]))
+
+
 def partition_folders(spark: SparkSession, root: str, name: str, depth: int) -> list[str]:
     """The innermost folders of a write to ``name`` by so many partition columns, from the root."""
     folders = [name]

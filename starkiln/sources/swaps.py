@@ -42,6 +42,12 @@ def finish_swaps(spark: SparkSession, root: str) -> None:
             move(spark, f"{root}/{_INCOMING}/{entry}", target)
 
 
+def replaced_folders(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Where the earlier contents of the folder ``name`` under the root lie now."""
+    entries = entry_names(spark, f"{root}/{_REPLACED}")
+    return [f"{root}/{_REPLACED}/{at}" for at in entries if unquote(at.rpartition("-")[0]) == name]
+
+
 def replaced_files(spark: SparkSession, *roots: str) -> DataFrame:
     """The data files that swaps under these roots have put out of use."""
     folders = (f"{root}/{_REPLACED}" for root in roots)
