@@ -13,7 +13,7 @@ from starkiln.session import run_together
 from starkiln.sources.files import MIB, data_files, exists
 from starkiln.sources.inputs import DELIVERY, TRIP_COLUMNS, read_input
 from starkiln.sources.literal import literal_table
-from starkiln.sources.monthly import Month, MonthlyTable
+from starkiln.sources.monthly import Month, MonthlyTable, months_in
 from starkiln.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -85,6 +85,11 @@ def read_deliveries(bronze: MonthlyTable, months: Iterable[Month] | None = None)
     return bronze.read(months).withColumnsRenamed(dict(zip(bronze.partition_by, DELIVERY)))
 
 
+def delivered_months(raw: DataFrame) -> list[Month]:
+    """The deliveries that raw trips name, in order. No other column is read."""
+    return months_in(raw.dropna(subset=DELIVERY), DELIVERY)
+
+
 def split_deliveries(raw: DataFrame, inbox: str) -> dict[Month, str]:
     """Write an extract of several deliveries as one folder of Parquet files each."""
     table = MonthlyTable(raw.sparkSession, inbox, DELIVERY, dict(raw.dtypes))

@@ -14,12 +14,13 @@ from starkiln.operators.calendars import code_table, dim_date, dim_time
 from starkiln.operators.joins import role_playing_join
 from starkiln.operators.keys import monthly_surrogate_key
 from starkiln.operators.profile import table_inventory
+from starkiln.plans.lake.bronze import delivered_months
 from starkiln.plans.lake.silver import PICKUP_MONTH, SILVER_COLUMNS, silver_trips, stored_silver
 from starkiln.session import run_together, split_codegen
 from starkiln.sources.catalog import Database
 from starkiln.sources.files import exists, write_note, write_parquet
 from starkiln.sources.inputs import read_input
-from starkiln.sources.monthly import Month, MonthlyTable
+from starkiln.sources.monthly import Month, MonthlyTable, few_months_per_task
 from starkiln.sources.scratch import scratch_folder
 from starkiln.sources.swaps import finish_swaps, staging_folder, swap_in
 
@@ -165,9 +166,14 @@ class GoldStar:
         return self.spark.read.parquet(self.path(name))
 
     def load(self, silver: DataFrame, zones: DataFrame, months: Iterable[Month] = ()) -> None:
-        """Label and key silver rows, and ``store`` them. The trips are not shuffled."""
-        key = monthly_surrogate_key(*PICKUP_MONTH).alias(FACT_KEY)
-        self.store(label_trips(split_codegen(silver), zones).select(key, "*"), zones, months)
+        """Label and key silver rows, and ``store`` them.
+
+        The trips are not shuffled. Name their ``months``, and they are not sorted either, however
+        many years they span.
+        """
+        key, months = monthly_surrogate_key(*PICKUP_MONTH).alias(FACT_KEY), list(months)
+        trips = split_codegen(few_months_per_task(silver, PICKUP_MONTH, months))
+        self.store(label_trips(trips, zones).select(key, "*"), zones, months)
 
     def store(self, facts: DataFrame, zones: DataFrame, months: Iterable[Month] = ()) -> None:
         """Replace the facts' months and, once every write has succeeded, all dimensions."""
@@ -224,7 +230,8 @@ def stored_gold(spark: SparkSession, data_dir: str, silver: DataFrame | None = N
     """The gold star of a data folder, or of given silver rows, in scratch storage."""
     star = GoldStar(spark, scratch_folder(spark, "gold"))
     trips = silver_trips(spark, data_dir) if silver is None else silver
-    star.load(trips, read_input(spark, data_dir, "taxi_zones"))
+    months = delivered_months(read_input(spark, data_dir, "taxi_trips"))
+    star.load(trips, read_input(spark, data_dir, "taxi_zones"), months)
     return star
 
 

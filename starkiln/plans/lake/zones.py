@@ -12,6 +12,7 @@ from starkiln.plans.lake.gold import ROLES, ZONE_LABELS, GoldStar, stored_gold,
 from starkiln.plans.lake.silver import ROUTE, silver_trips
 from starkiln.sources.csv_files import parse_line, read_lines
 from starkiln.sources.inputs import read_input
+from starkiln.sources.monthly import few_months_per_task
 from starkiln.sources.scratch import materialize
 
 ZONE_COLUMNS = ("location_id", "borough", "zone_name", "service_zone")
@@ -84,7 +85,8 @@ def relabel_zones(star: GoldStar, zones: DataFrame) -> GoldStar:
     views of the returned edition to move SQL users over.
     """
     edition = star.successor()
-    facts = with_zone_labels(star.fact.read(), zones).select(*star.fact.columns)
+    stored = few_months_per_task(star.fact.read(), star.fact.partition_by, star.fact.months())
+    facts = with_zone_labels(stored, zones).select(*star.fact.columns)
     edition.store(facts, zones, months=edition.fact.months())
     edition.mark_complete()
     return edition

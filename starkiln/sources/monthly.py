@@ -5,14 +5,15 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkiln.errors import JobError
-from starkiln.session import run_together
+from starkiln.session import OPEN_FILES_PER_TASK, run_together
 from starkiln.sources.files import any_entry, entry_names, exists, write_parquet
 from starkiln.sources.literal import literal_table
 from starkiln.sources.schema import column_list
@@ -43,12 +44,37 @@ class Month(NamedTuple):
 # A table without rows keeps one empty file under this month, so that readers find its schema.
 _NO_MONTH = Month(0, 0)
 
+# A task that has opened the last file it may have holds and sorts all its remaining rows.
+_MONTHS_PER_TASK = OPEN_FILES_PER_TASK - 1
+
 
 def months_in(rows: DataFrame, columns: Sequence[str]) -> list[Month]:
     """The distinct values of a year and a month column, in order."""
     return sorted(Month(*row) for row in rows.select(*columns).distinct().collect())
 
 
+def few_months_per_task(
+    rows: DataFrame, columns: Sequence[str], months: Iterable[Month]
+) -> DataFrame:
+    """The same rows, in tasks that can keep a file open for every month that they meet.
+
+    Many months are cut into spans, each read by tasks of its own, so nothing is shuffled. A file
+    is read once for each span that it reaches into. The expected ``months`` only place the cuts:
+    rows of any other month, or of none, are kept too.
+    """
+    year, month = map(F.col, columns)
+
+    def since(start: Month) -> Column:
+        later = (year > start.year) | ((year == start.year) & (month >= start.month))
+        return year.isNotNull() & month.isNotNull() & later
+
+    if not (cuts := sorted(set(months))[_MONTHS_PER_TASK::_MONTHS_PER_TASK]):
+        return rows
+    spans = pairwise([F.lit(True), *map(since, cuts), F.lit(False)])
+    scans = (rows.where(begun & ~ended) for begun, ended in spans)
+    return reduce(lambda left, right: left.union(right), scans)
+
+
 @dataclass(frozen=True)
 class MonthlyTable:
     """A Parquet folder partitioned by the year and month columns named in ``partition_by``.

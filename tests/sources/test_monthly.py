@@ -1,11 +1,12 @@
 import pytest
 
 from starkiln.sources.literal import literal_table
-from starkiln.sources.monthly import MissingDataError, Month, MonthlyTable
-from tests.helpers import bag, breaking, parquet_files
+from starkiln.sources.monthly import MissingDataError, Month, MonthlyTable, few_months_per_task
+from tests.helpers import bag, breaking, parquet_files, plan_of
 
 JANUARY, FEBRUARY = Month(2024, 1), Month(2024, 2)
 STORED = [(10, 2024, 1), (20, 2024, 2)]
+SIX_YEARS = [Month(year, month) for year in range(2019, 2025) for month in range(1, 13)]
 
 
 def rows(spark, values):
@@ -53,6 +54,26 @@ def test_months_with_different_schemas_are_read_together(spark, tmp_path):
     assert bag(table.read().select("m", "fee", "new")) == bag([(1, 1.0, None), (2, 1.5, 7)])
 
 
+def test_many_months_are_cut_into_spans_by_the_reader(spark, tmp_path):
+    rows(spark, [(1, *month) for month in SIX_YEARS]).coalesce(1).write.parquet(f"{tmp_path}/all")
+    cut = few_months_per_task(spark.read.parquet(f"{tmp_path}/all"), ("y", "m"), SIX_YEARS[::-1])
+
+    assert sorted(bag(cut.selectExpr("spark_partition_id()")).values()) == [10, 31, 31]
+    assert "GreaterThan(y,2021)" in plan_of(cut, "formatted")
+    assert "Exchange" not in plan_of(cut)
+
+
+def test_spans_keep_repeats_and_rows_of_unexpected_or_missing_months(spark):
+    others = [(1900, 1), (2021, 13), (9999, 0), (2021, None), (2030, None), (None, 8), (None, None)]
+    values = [(1, *month) for month in (*SIX_YEARS, *others)] * 2
+    assert bag(few_months_per_task(rows(spark, values), ("y", "m"), SIX_YEARS)) == bag(values)
+
+
+def test_months_that_fit_into_one_task_are_read_once(spark):
+    stored = rows(spark, STORED)
+    assert few_months_per_task(stored, ("y", "m"), SIX_YEARS[:31]) is stored
+
+
 def test_months_are_written_and_parsed_alike():
     assert Month.parse(str(FEBRUARY)) == FEBRUARY
     with pytest.raises(ValueError, match="YYYY-MM"):
