@@ -13,7 +13,7 @@ from starkiln.session import run_together
 from starkiln.sources.files import MIB, data_files, exists
 from starkiln.sources.inputs import DELIVERY, TRIP_COLUMNS, read_input
 from starkiln.sources.literal import literal_table
-from starkiln.sources.monthly import Month, MonthlyTable, months_in
+from starkiln.sources.monthly import Month, MonthlyTable, few_months_per_task, months_in
 from starkiln.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -90,6 +90,11 @@ def delivered_months(raw: DataFrame) -> list[Month]:
     return months_in(raw.dropna(subset=DELIVERY), DELIVERY)
 
 
+def few_deliveries_per_task(raw: DataFrame) -> DataFrame:
+    """The same raw trips, read so that they can be written by delivery without a sort."""
+    return few_months_per_task(raw, DELIVERY, delivered_months(raw))
+
+
 def split_deliveries(raw: DataFrame, inbox: str) -> dict[Month, str]:
     """Write an extract of several deliveries as one folder of Parquet files each."""
     table = MonthlyTable(raw.sparkSession, inbox, DELIVERY, dict(raw.dtypes))

@@ -6,7 +6,10 @@ from datetime import datetime
 
 import pytest
 
+from starkiln.plans.lake.run import Lake
+from starkiln.plans.lake.silver import load_quarantine, load_silver
 from starkiln.session import OPEN_FILES_PER_TASK
+from starkiln.sources.inputs import read_input
 from starkiln.sources.scratch import shared_folder
 from starkiln.statements import load_statement
 from tests.comparison import assert_same_table, run_sql
@@ -18,6 +21,7 @@ LAKE_JOBS = [
     "gold_zone_relabel",
     "gold_quality_gate",
     "gold_table_inventory",
+    "silver_to_gold",
 ]
 PICKUPS = [datetime(year, month, 10) for month in range(1, 13) for year in (2023, 2024, 2025)]
 
@@ -52,3 +56,15 @@ def test_a_lake_job_stores_three_years_from_one_file(spark, tmp_path, name):
     expected = run_sql(data_dir, load_statement(statement))
     assert_same_table(result.drop_columns(open_columns), expected)
     assert all(len(result[key].unique()) == len(result) for key in open_columns)
+
+
+def test_three_years_of_kept_and_rejected_trips_are_counted_once(spark, tmp_path):
+    trips = [trip(pickup, fare_amount=fare) for fare in (10.0, -1.0, 10.0) for pickup in PICKUPS]
+    raw = read_input(spark, write_feeds(tmp_path, {"taxi_trips": trips}), "taxi_trips")
+    lake = Lake(spark, f"{tmp_path}/lake")
+    with no_task_runs_out_of_files(tmp_path):
+        load, reasons = load_silver(raw, lake.silver), load_quarantine(raw, lake.quarantine)
+
+    assert (load.rows_read, load.rows_kept, load.rows_removed) == (108, 72, 36)
+    assert load.stored_rows == {(pickup.year, pickup.month): 2 for pickup in PICKUPS}
+    assert reasons["fare"] == lake.quarantine.read().count() == 36
