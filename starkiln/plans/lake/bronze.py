@@ -98,7 +98,7 @@ def few_deliveries_per_task(raw: DataFrame) -> DataFrame:
 def split_deliveries(raw: DataFrame, inbox: str) -> dict[Month, str]:
     """Write an extract of several deliveries as one folder of Parquet files each."""
     table = MonthlyTable(raw.sparkSession, inbox, DELIVERY, dict(raw.dtypes))
-    table.append(raw)
+    table.append(few_deliveries_per_task(raw))
     return {month: table.folder(month) for month in table.months()}
 
 

@@ -26,7 +26,7 @@ from starkiln.session import run_together
 from starkiln.sources.catalog import Database
 from starkiln.sources.inputs import DELIVERY, read_input
 from starkiln.sources.literal import literal_table
-from starkiln.sources.monthly import Month, MonthlyTable
+from starkiln.sources.monthly import Month, MonthlyTable, few_months_per_task
 from starkiln.sources.scratch import scratch_folder
 from starkiln.sources.swaps import replaced_files, staging_folder
 
@@ -75,7 +75,8 @@ class Lake:
 
         The files and keys of all other months stay as they are.
         """
-        self.silver.replace(clean_trips(read_deliveries(bronze or self.bronze, months)), months)
+        raw = few_months_per_task(read_deliveries(bronze or self.bronze, months), DELIVERY, months)
+        self.silver.replace(clean_trips(raw), months)
         self.gold.load(self.silver.read(months), zones, months)
 
     def replaced_files(self) -> DataFrame:

@@ -22,6 +22,7 @@ LAKE_JOBS = [
     "gold_quality_gate",
     "gold_table_inventory",
     "silver_to_gold",
+    "monthly_lake_run",
 ]
 PICKUPS = [datetime(year, month, 10) for month in range(1, 13) for year in (2023, 2024, 2025)]
 
