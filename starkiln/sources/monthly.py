@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkiln.errors import JobError
-from starkiln.session import OPEN_FILES_PER_TASK, run_together
+from starkiln.session import OPEN_FILES_PER_TASK, open_files_per_task, run_together
 from starkiln.sources.files import any_entry, entry_names, exists, write_parquet
 from starkiln.sources.literal import literal_table
 from starkiln.sources.schema import column_list
@@ -44,9 +44,6 @@ class Month(NamedTuple):
 # A table without rows keeps one empty file under this month, so that readers find its schema.
 _NO_MONTH = Month(0, 0)
 
-# A task that has opened the last file it may have holds and sorts all its remaining rows.
-_MONTHS_PER_TASK = OPEN_FILES_PER_TASK - 1
-
 
 def months_in(rows: DataFrame, columns: Sequence[str]) -> list[Month]:
     """The distinct values of a year and a month column, in order."""
@@ -60,7 +57,8 @@ def few_months_per_task(
 
     Many months are cut into spans, each read by tasks of its own, so nothing is shuffled. A file
     is read once for each span that it reaches into. The expected ``months`` only place the cuts:
-    rows of any other month, or of none, are kept too.
+    rows of any other month, or of none, are kept too. A session that allows few open files gets
+    shorter spans; with only one, Spark sorts whatever a task meets, so nothing is cut.
     """
     year, month = map(F.col, columns)
 
@@ -68,7 +66,9 @@ def few_months_per_task(
         later = (year > start.year) | ((year == start.year) & (month >= start.month))
         return year.isNotNull() & month.isNotNull() & later
 
-    if not (cuts := sorted(set(months))[_MONTHS_PER_TASK::_MONTHS_PER_TASK]):
+    # A task that has opened the last file it may have holds and sorts all its remaining rows.
+    length = min(open_files_per_task(rows.sparkSession), OPEN_FILES_PER_TASK) - 1
+    if length < 1 or not (cuts := sorted(set(months))[length::length]):
         return rows
     spans = pairwise([F.lit(True), *map(since, cuts), F.lit(False)])
     scans = (rows.where(begun & ~ended) for begun, ended in spans)

@@ -8,7 +8,7 @@ import pytest
 
 from starkiln.plans.lake.run import Lake
 from starkiln.plans.lake.silver import load_quarantine, load_silver
-from starkiln.session import OPEN_FILES_PER_TASK
+from starkiln.session import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING
 from starkiln.sources.inputs import read_input
 from starkiln.sources.scratch import shared_folder
 from starkiln.statements import load_statement
@@ -35,12 +35,12 @@ def full_tasks(configure):
 
 
 @contextmanager
-def no_task_runs_out_of_files(folder):
+def no_task_runs_out_of_files(folder, limit=OPEN_FILES_PER_TASK):
     earlier = parquet_files(folder)
     yield
     # Up to its first dot, the name of a file is that of its task and its write.
     opened = Counter(file.name.partition(".")[0] for file in parquet_files(folder) - earlier)
-    assert 0 < max(opened.values()) < OPEN_FILES_PER_TASK
+    assert 0 < max(opened.values()) < limit
 
 
 @pytest.mark.parametrize("name", LAKE_JOBS)
@@ -60,6 +60,18 @@ def test_a_lake_job_stores_three_years_from_one_file(spark, tmp_path, name):
     assert all(len(result[key].unique()) == len(result) for key in open_columns)
 
 
+@pytest.mark.parametrize("name", ["gold_table_inventory", "publish_gold_views"])
+def test_gold_is_stored_within_the_files_that_a_session_allows(spark, tmp_path, configure, name):
+    configure(OPEN_FILES_SETTING, "8")
+    feeds = {"taxi_trips": [trip(pickup) for pickup in PICKUPS * 2], "taxi_zones": ZONES}
+    data_dir = write_feeds(tmp_path, feeds)
+    with no_task_runs_out_of_files(shared_folder(spark), limit=8):
+        result = JOBS[name](spark, data_dir).toArrow()
+
+    assert_same_table(result, run_sql(data_dir, load_statement(name)))
+    assert spark.conf.get(OPEN_FILES_SETTING) == "8"
+
+
 def test_three_years_of_kept_and_rejected_trips_are_counted_once(spark, tmp_path):
     trips = [trip(pickup, fare_amount=fare) for fare in (10.0, -1.0, 10.0) for pickup in PICKUPS]
     raw = read_input(spark, write_feeds(tmp_path, {"taxi_trips": trips}), "taxi_trips")

@@ -1,5 +1,6 @@
 import pytest
 
+from starkiln.session import OPEN_FILES_SETTING
 from starkiln.sources.literal import literal_table
 from starkiln.sources.monthly import MissingDataError, Month, MonthlyTable, few_months_per_task
 from tests.helpers import bag, breaking, parquet_files, plan_of
@@ -63,6 +64,15 @@ def test_many_months_are_cut_into_spans_by_the_reader(spark, tmp_path):
     assert "Exchange" not in plan_of(cut)
 
 
+@pytest.mark.parametrize(("limit", "spans"), [(1, [72]), (25, [24, 24, 24]), (500, [10, 31, 31])])
+def test_spans_fit_the_files_that_a_session_allows(spark, tmp_path, configure, limit, spans):
+    configure(OPEN_FILES_SETTING, limit)
+    rows(spark, [(1, *month) for month in SIX_YEARS]).coalesce(1).write.parquet(f"{tmp_path}/all")
+    cut = few_months_per_task(spark.read.parquet(f"{tmp_path}/all"), ("y", "m"), SIX_YEARS)
+
+    assert sorted(bag(cut.selectExpr("spark_partition_id()")).values()) == spans
+
+
 def test_spans_keep_repeats_and_rows_of_unexpected_or_missing_months(spark):
     others = [(1900, 1), (2021, 13), (9999, 0), (2021, None), (2030, None), (None, 8), (None, None)]
     values = [(1, *month) for month in (*SIX_YEARS, *others)] * 2
