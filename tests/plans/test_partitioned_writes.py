@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from starkiln.operators.maintenance import compact
+from starkiln.session import OPEN_FILES_SETTING
 from tests.feeds import ZONE_LINES, ZONES, trip, write_feeds
 from tests.helpers import bag, executed_plans
 from tests.test_statements import JOBS
@@ -52,3 +53,16 @@ def test_a_lake_job_writes_its_months_without_a_sort(spark, tmp_path, name):
     }
     with no_write_sorts(spark):
         assert JOBS[name](spark, write_feeds(tmp_path, feeds)).collect()
+
+
+@pytest.mark.parametrize("name", ["gold_table_inventory", "publish_gold_views"])
+def test_gold_is_not_sorted_where_the_default_is_spelled_out(spark, tmp_path, configure, name):
+    configure(OPEN_FILES_SETTING, "0")
+    trips = [trip(datetime(2024, month, 10)) for month in (1, 2, 1, 2)]
+    data_dir = write_feeds(tmp_path, {"taxi_trips": trips, "taxi_zones": ZONES})
+    with executed_plans(spark) as plans:
+        shapes = bag(JOBS[name](spark, data_dir).select("row_count", "column_count"))
+
+    assert shapes[4, 29] == 1
+    assert any("WriteFiles" in plan for plan in plans)
+    assert not any(re.search(r"\bSort\b", plan) for plan in plans)

@@ -2,7 +2,14 @@ import time
 
 import pytest
 
-from starkiln.session import fewer_shuffle_partitions, run_together, shuffle_partitions
+from starkiln.session import (
+    OPEN_FILES_SETTING,
+    fewer_shuffle_partitions,
+    open_files_per_task,
+    run_together,
+    shuffle_partitions,
+    write_partitions_unsorted,
+)
 
 
 def test_jobs_that_run_together_all_end_before_a_failure_is_raised(spark):
@@ -27,3 +34,11 @@ def test_a_limit_on_shuffles_only_lowers_and_only_inside_its_block(spark, limit)
     with fewer_shuffle_partitions(spark, limit):
         assert shuffle_partitions(spark) == min(usual, limit)
     assert shuffle_partitions(spark) == usual
+
+
+@pytest.mark.parametrize(("own", "used"), [(-1, 32), (0, 32), (1, 1), (8, 8), (500, 500)])
+def test_a_session_keeps_any_positive_limit_on_open_files(spark, configure, own, used):
+    configure(OPEN_FILES_SETTING, own)
+    assert open_files_per_task(spark) == used
+    write_partitions_unsorted(spark)
+    assert spark.conf.get(OPEN_FILES_SETTING) == str(used)
